@@ -57,6 +57,11 @@ def round_half_away(value: Column, places: int) -> Column:
     return F.round(without_noise(value), places)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the limits. A null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """Aggregate: a sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

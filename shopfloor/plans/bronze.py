@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from shopfloor import codes
 from shopfloor.clock import EPOCH, day_of
 from shopfloor.functions.dates import utc_date
-from shopfloor.operators.frames import literal_rows
 from shopfloor.operators.merge import insert_if_absent
 from shopfloor.sources.catalog import READING_KEY, READINGS, TableSpec
 from shopfloor.sources.extracts import Source
@@ -118,7 +117,7 @@ def _set_aside_on_failure(batch: DataFrame, dead_letters: Folder) -> Iterator[No
         letter = dead_letters / datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
         log.error("Setting a failed batch aside in %s", letter.path)
         try:
-            literal_rows(batch.sparkSession, [[str(failure)]], "error string").write.text((letter / "error").path)
+            (letter / "error.txt").write_text(str(failure))
             batch.write.parquet((letter / "rows").path)
         except Exception as second_failure:
             failure.add_note(f"The dead letter is incomplete: {type(second_failure).__name__}")

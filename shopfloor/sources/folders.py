@@ -1,6 +1,7 @@
 """Folders on whichever file system Spark is configured for, and scratch space on the shared one."""
 
 import tempfile
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -41,6 +42,15 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def write_text(self, text: str) -> None:
+        """Make this path a small text file."""
+        with closing(self._files.create(self._location, True)) as file:
+            file.write(bytearray(text.encode()))
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def rename(self, target: "Folder") -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.arithmetic import exact_mean, ratio, without_noise
 from shopfloor.functions.columns import named
 from shopfloor.functions.dates import utc_date
-from shopfloor.telemetry.readings import trusted
+from shopfloor.telemetry.readings import trusted, values_of
 
 DAYS_BACK = 7
 
@@ -18,7 +18,7 @@ BEARING_VIBRATION_RISE = 0.15
 
 def bearing_wear(readings: DataFrame, limit: float = BEARING_VIBRATION_RISE) -> DataFrame:
     """Machine-days on which vibration is well above, and temperature above, that of a week before."""
-    means = {kind: exact_mean(_values_of(kind)) for kind in ("vibration", "temperature")}
+    means = {kind: exact_mean(values_of(kind)) for kind in ("vibration", "temperature")}
     changes = _beside_last_week(trusted(readings, means), means).select(
         "machine_id",
         "alert_date",
@@ -28,10 +28,6 @@ def bearing_wear(readings: DataFrame, limit: float = BEARING_VIBRATION_RISE) ->
     return changes.where((without_noise("vibration_increase") > limit) & (F.col("temperature_rise") > 0))
 
 
-def _values_of(sensor_type: str) -> Column:
-    return F.when(F.col("sensor_type") == sensor_type, F.col("value"))
-
-
 def _beside_last_week(readings: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
     """Daily statistics per machine, each beside its value exactly a week earlier, if there is one."""
     daily = readings.groupBy("machine_id", utc_date("reading_timestamp").alias("alert_date")).agg(*named(statistics))

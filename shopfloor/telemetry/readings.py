@@ -31,6 +31,11 @@ def is_measurement() -> Column:
     return ~F.col("value").isin(*codes.SENSOR_FAULT_VALUES)
 
 
+def values_of(sensor_type: str) -> Column:
+    """The value of a reading of that type; null for all others."""
+    return F.when(F.col("sensor_type") == sensor_type, F.col("value"))
+
+
 def trusted(readings: DataFrame, sensor_types: Collection[str] | None = None) -> DataFrame:
     """One measurement per sensor and instant: the first one written, unless that is a fault code."""
     if sensor_types is not None:
