@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions.columns import ColumnOrName, as_column
 
 # Wide enough for sums over any table. Spark keeps six places through every product of such values.
-EXACT = "decimal(38,6)"
-_EXACT_UNITS = 10**6
+_EXACT = "decimal(38,6)"
+_MILLION = 1e6
 
 
 def quotient(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Column:
@@ -20,9 +20,17 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName | float) -> Column:
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))
 
 
-def exact_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """Like ``ratio``, for results that are compared: equal fractions of decimals give equal doubles."""
-    return ratio(as_column(dividend).cast(EXACT) * _EXACT_UNITS, as_column(divisor).cast(EXACT) * _EXACT_UNITS)
+def millionths(value: ColumnOrName) -> Column:
+    """A value of up to six places as a whole number of millionths, held in a double.
+
+    These add up several times faster than decimals, and just as exactly while the total stays below nine billion.
+    """
+    return F.rint(as_column(value).cast("double") * _MILLION)
+
+
+def mean_from_millionths(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """The mean behind a sum of ``millionths``. Equal means give equal doubles, so they can be compared."""
+    return ratio(total, as_column(count) * _MILLION)
 
 
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName | float, places: int, times: int = 1) -> Column:
@@ -31,8 +39,8 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName | float, places:
     Rounding a double would misplace halves such as 1.005, so the last digit is found by whole-number
     division of decimals.
     """
-    top = as_column(dividend).cast(EXACT) * (2 * times * 10**places)
-    bottom = as_column(divisor).cast(EXACT)
+    top = as_column(dividend).cast(_EXACT) * (2 * times * 10**places)
+    bottom = as_column(divisor).cast(_EXACT)
     half_step = F.when(top < 0, -F.abs(bottom)).otherwise(F.abs(bottom))
     return quotient(top + half_step, F.when(bottom != 0, bottom * 2)) / float(10**places)
 
@@ -68,8 +76,8 @@ def sum_or_zero(value: ColumnOrName) -> Column:
 
 
 def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean of decimals, independent of the order in which they are added."""
-    return exact_ratio(F.sum(value), F.count(value))
+    """Aggregate: the mean of values of up to six places, independent of the order in which they are added."""
+    return mean_from_millionths(F.sum(millionths(value)), F.count(value))
 
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:

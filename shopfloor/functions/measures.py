@@ -16,6 +16,9 @@ class Measure(NamedTuple):
     merge: Callable[[str], Column]
 
 
+type Measures = Mapping[str, Measure]
+
+
 def row_count(condition: ColumnOrName = True) -> Measure:
     """The number of rows, or of those that meet a condition."""
     return Measure(as_column(condition).cast("int"), F.sum)
@@ -33,11 +36,11 @@ def highest(value: ColumnOrName) -> Measure:
     return Measure(as_column(value), F.max)
 
 
-def contributions(measures: Mapping[str, Measure]) -> list[Column]:
+def contributions(measures: Measures) -> list[Column]:
     """What a row contributes, as columns named after the measures."""
     return [measure.value.alias(name) for name, measure in measures.items()]
 
 
-def merged(measures: Mapping[str, Measure]) -> list[Column]:
+def merged(measures: Measures) -> list[Column]:
     """Aggregates that merge the columns named after the measures."""
     return [measure.merge(name).alias(name) for name, measure in measures.items()]

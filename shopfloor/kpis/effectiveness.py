@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor import codes
-from shopfloor.functions.arithmetic import exact_ratio, ratio, without_noise
+from shopfloor.functions.arithmetic import ratio, without_noise
 from shopfloor.functions.business import due_time, is_complete, scheduled_hours
 from shopfloor.functions.columns import ColumnOrName, named
 from shopfloor.functions.dates import date_key, seconds_between, utc_date
@@ -94,7 +94,7 @@ def oee_overview(runs: DataFrame) -> DataFrame:
 def throughput_by(runs: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Output per run hour, and actual against standard cycle time, per group and product."""
     gross, good, run = F.sum("actual_units"), F.sum("good_units"), F.sum("run_sec")
-    actual_cycle, standard_cycle = exact_ratio(run, gross), F.max("standard_cycle_time_sec")
+    actual_cycle, standard_cycle = ratio(run, gross), F.max("standard_cycle_time_sec")
     measures = {
         "gross_units": gross,
         "good_units": good,

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopfloor.functions.arithmetic import ratio
+from shopfloor.functions.arithmetic import exact_mean, mean_from_millionths, millionths, ratio
 from shopfloor.functions.business import is_failure, is_planned_work
 from shopfloor.functions.dates import utc_date
 from shopfloor.operators.frames import union_all
@@ -29,27 +29,33 @@ def sensor_features(readings: DataFrame, work_orders: DataFrame) -> DataFrame:
     daily = (
         trusted(readings)
         .groupBy(*SENSOR, utc_date("reading_timestamp").alias("feature_date"))
-        .agg(F.count("*").alias("readings"), F.sum("value").alias("total"), F.var_pop("value").alias("variance"))
-        .withColumns({"mean": ratio("total", "readings"), "day_no": F.unix_date("feature_date")})
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum(millionths("value")).alias("millionths"),
+            F.var_pop("value").alias("variance"),
+            exact_mean("value").alias("mean"),
+        )
+        .transform(with_maintenance_history, work_orders, "feature_date")
+        .withColumn("day_no", F.unix_date("feature_date"))
     )
     series = Window.partitionBy(*SENSOR).orderBy("day_no")
     week = trailing(series, 7)
     means = {
-        days: ratio(F.sum("total").over(trailing(series, days)), F.sum("readings").over(trailing(series, days)))
+        days: mean_from_millionths(*(F.sum(part).over(trailing(series, days)) for part in ("millionths", "readings")))
         for days in WINDOW_DAYS
     }
-    days_of_week = F.collect_list(F.struct("readings", "mean", "variance")).over(week)
-    rolled = daily.select(
+    return daily.withColumn("drift", F.col("mean") - F.first("mean").over(series)).select(
         *SENSOR,
         "feature_date",
         F.col("mean").alias("mean_1d"),
         *(mean.alias(f"mean_{days}d") for days, mean in means.items()),
-        days_of_week.alias("variance_7d"),
+        _pooled_variance(week).alias("variance_7d"),
         F.max("mean").over(series.rangeBetween(-1, -1)).alias("lag_1d"),
         ratio(means[7], means[30]).alias("ratio_7d_30d"),
         F.regr_slope("mean", "day_no").over(week).alias("slope_7d"),
-    ).withColumn("variance_7d", _pooled_variance(F.col("variance_7d"), F.col("mean_7d")))
-    return with_maintenance_history(rolled, work_orders, "feature_date").drop("days_since_failure")
+        "days_since_pm",
+        "failures_30d",
+    )
 
 
 def with_maintenance_history(machine_days: DataFrame, work_orders: DataFrame, day: str) -> DataFrame:
@@ -93,11 +99,14 @@ def _beside_maintenance(rows: DataFrame, work_orders: DataFrame, day: str, colum
     return timeline.withColumns(dict(columns)).where(F.col("_pms").isNull()).select(*rows.columns, *columns)
 
 
-def _pooled_variance(days: Column, overall_mean: Column) -> Column:
-    """The sample variance of all readings of a few days, from each day's count, mean and variance."""
-
-    def add_squares(squares: Column, day: Column) -> Column:
-        return squares + day["readings"] * (day["variance"] + (day["mean"] - overall_mean) ** 2)
+def _pooled_variance(days: WindowSpec) -> Column:
+    """The sample variance of all readings of some days: the squares within each day plus those between days.
 
-    readings = F.aggregate(days, F.lit(0.0), lambda count, day: count + day["readings"])
-    return ratio(F.aggregate(days, F.lit(0.0), add_squares), readings - 1)
+    Daily means enter as their ``drift`` from the series' first, which keeps the subtracted terms small.
+    """
+    readings, drift = F.col("readings"), F.col("drift")
+    count = F.sum(readings).over(days)
+    within = F.sum(readings * F.col("variance")).over(days)
+    between = F.sum(readings * drift * drift).over(days) - F.sum(readings * drift).over(days) ** 2 / count
+    days_differ = F.min(drift).over(days) < F.max(drift).over(days)
+    return ratio(within + F.when(days_differ, between).otherwise(0.0), count - 1)

@@ -24,8 +24,9 @@ class Scaling:
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> "Scaling":
-        values = training.select([F.col(name).cast("double") for name in features])
-        return cls(values.agg(*(F.array(F.avg(name), sample_stddev(name)).alias(name) for name in features)).first().asDict())
+        values = training.select([F.col(name).cast("double") for name in features]).unpivot([], None, "name", "value")
+        found = dict(values.groupBy("name").agg(F.array(F.avg("value"), sample_stddev("value"))).collect())
+        return cls({name: found.get(name, [None, None]) for name in features})
 
     def scores(self) -> dict[str, Column]:
         """Each feature in standard deviations from its mean; 0 if it is missing, or never varied in training."""

@@ -50,7 +50,7 @@ def asof_join(
 
     on_a_tie = F.asc("_asks") if inclusive else F.desc("_asks")
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_block", *keys)
         .orderBy(F.asc_nulls_first("_time"), on_a_tie)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

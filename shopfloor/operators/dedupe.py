@@ -23,6 +23,15 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
     return first_per_key(rows, keys, [F.desc(name) for name in by])
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key, for tables in which rows with one key are copies.
+
+    Unlike ``dropDuplicates`` it does not pass every other column through an aggregate, and it leaves the rows
+    sorted by key, so that their files can be skipped by key range.
+    """
+    return first_per_key(rows, keys, keys)
+
+
 def collapse_resubmissions(rows: DataFrame, submission: Sequence[str]) -> DataFrame:
     """Merge rows that differ only in the ``submission`` columns, keeping the least of those, in that order.
 

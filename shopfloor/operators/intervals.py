@@ -12,7 +12,7 @@ covers it. On a busy key with overlapping intervals both grow with the square of
 The work is one sort of the events, plus a logarithmic number of rows per interval and day.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import DAY, HOUR, floor_time, micros, shifted
-from shopfloor.functions.measures import Measure, contributions, merged
+from shopfloor.functions.measures import Measures, contributions, merged
 from shopfloor.operators.frames import union_all
 
 
@@ -39,31 +39,23 @@ class Intervals:
     end: str
     block: timedelta = HOUR
 
-    def summarize(
-        self, events: DataFrame, time: str, measures: Mapping[str, Measure], by: Sequence[str] = ()
-    ) -> DataFrame:
+    def summarize(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
         """The measures per interval and ``by``, over covered events. An event counts for all its intervals."""
-        node = [self.key, "_day", "_node"]
-        per_node = (
-            self._slots(events, time, measures, by)
-            .withColumn("_node", F.explode(_nodes_above(F.col("_slot"))))
-            .groupBy(*node, *by)
-            .agg(*merged(measures))
-        )
-        return self._nodes().join(per_node, node).groupBy(self.name, *by).agg(*merged(measures))
+        node = [self.key, "_day", "_level", "_index"]
+        per_node = _nodes_above(self._slots(events, time, measures, by)).groupBy(*node, *by).agg(*merged(measures))
+        return _nodes_spanning(self._spans()).join(per_node, node).groupBy(self.name, *by).agg(*merged(measures))
 
-    def allocate(self, events: DataFrame, time: str, measures: Mapping[str, Measure]) -> DataFrame:
+    def allocate(self, events: DataFrame, time: str, measures: Measures) -> DataFrame:
         """The measures per key, UTC ``day`` and interval, when every event counts exactly once.
 
         An event goes to the covering interval that started last, on a tie to the one with the greatest name.
         Events that nothing covers are reported under a null name.
         """
-        node = [self.key, "_day", "_node"]
-        claims = self._nodes().groupBy(*node).agg(F.max(F.struct(self.start, self.name)).alias("_claim"))
+        node = [self.key, "_day", "_level", "_index"]
+        strongest = F.max(F.struct(self.start, self.name)).alias("_claim")
         owned = (
-            self._slots(events, time, measures, by=())
-            .withColumn("_node", F.explode_outer(_nodes_above(F.col("_slot"))))
-            .join(claims, node, "left")
+            _nodes_above(self._slots(events, time, measures, by=()))
+            .join(_nodes_spanning(self._spans()).groupBy(*node).agg(strongest), node, "left")
             .groupBy(self.key, "_day", "_time", *measures)
             .agg(F.max("_claim")[self.name].alias(self.name))
         )
@@ -78,32 +70,33 @@ class Intervals:
         days = F.sequence(F.unix_micros(floor_time(self.start, DAY)), F.unix_micros(self.end) - 1, F.lit(micros(DAY)))
         pieces = self._proper().withColumn("_day", F.explode(days)).withColumn("_day", F.timestamp_micros("_day"))
         edges = F.array(F.greatest(self.start, "_day"), F.least(self.end, shifted("_day", DAY)))
-        return pieces.withColumn("_time", F.explode(edges))
+        return pieces.withColumn("_time", F.explode(edges)).withColumn("_is_cut", F.lit(True))
+
+    def _slot_number(self) -> Column:
+        """The number of the day's cuts up to and including a row's time."""
+        return F.count("_is_cut").over(Window.partitionBy("_day", self.key).orderBy("_time"))
 
-    def _nodes(self) -> DataFrame:
-        """The nodes that make up each interval. A slot's number is the count of the day's cuts up to it."""
-        slot = F.count("*").over(Window.partitionBy(self.key, "_day").orderBy("_time"))
-        spans = (
+    def _spans(self) -> DataFrame:
+        """For each interval and day, the slots that it covers: from ``_first`` up to, not including, ``_stop``."""
+        return (
             self._daily_cuts()
-            .withColumn("_slot", slot)
+            .withColumn("_slot", self._slot_number())
             .groupBy(self.key, "_day", self.name, self.start)
             .agg(F.min("_slot").alias("_first"), F.max("_slot").alias("_stop"))
         )
-        return spans.withColumn("_node", F.explode(_nodes_spanning(F.col("_first"), F.col("_stop"))))
 
-    def _slots(self, events: DataFrame, time: str, measures: Mapping[str, Measure], by: Sequence[str]) -> DataFrame:
+    def _slots(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str]) -> DataFrame:
         """Partial measures of the events, each row lying within the one slot that it names."""
         stretches = self._stretches(events, time, measures, by).withColumn("_day", floor_time("_time", DAY))
-        cuts = self._daily_cuts().select(self.key, "_day", "_time", F.lit(True).alias("_is_cut"))
-        slot = F.count("_is_cut").over(Window.partitionBy(self.key, "_day").orderBy("_time"))
-        return union_all([stretches, cuts]).withColumn("_slot", slot).where(F.col("_is_cut").isNull())
+        timeline = union_all([stretches, self._daily_cuts().select(self.key, "_day", "_time", "_is_cut")])
+        return timeline.withColumn("_slot", self._slot_number()).where(F.col("_is_cut").isNull())
 
-    def _stretches(self, events: DataFrame, time: str, measures: Mapping[str, Measure], by: Sequence[str]) -> DataFrame:
+    def _stretches(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str]) -> DataFrame:
         """Sum up the events from each cut or block border to the next. Only this step sees single events."""
         points = events.select(self.key, F.col(time).alias("_time"), *by, *contributions(measures))
         cuts = self._proper().select(self.key, F.explode(F.array(self.start, self.end)).alias("_cut"))
         timeline = union_all([points, cuts.withColumn("_time", F.col("_cut"))])
-        last_cut = F.max("_cut").over(Window.partitionBy(self.key, "_block").orderBy("_time"))
+        last_cut = F.max("_cut").over(Window.partitionBy("_block", self.key).orderBy("_time"))
         return (
             timeline.withColumn("_block", floor_time("_time", self.block))
             .withColumn("_time", F.coalesce(last_cut, "_block"))
@@ -114,35 +107,28 @@ class Intervals:
         )
 
 
-def _halved(number: Column, times: Column) -> Column:
-    return F.call_function("shiftright", number, times)
-
-
-def _levels(slot: Column) -> Column:
-    return F.sequence(F.lit(0), F.length(F.bin(slot)) - 1)
+def _nodes_above(slots: DataFrame) -> DataFrame:
+    """A row for each node that holds a slot. Higher nodes also hold slot 0, which no interval reaches."""
+    return slots.withColumn("_level", _each_level("_slot")).withColumn("_index", _index_on_level(F.col("_slot")))
 
 
-def _node(level: Column, index: Column) -> Column:
-    """Level and index packed into one number. There are fewer than 64 levels."""
-    return index * 64 + level
+def _nodes_spanning(spans: DataFrame) -> DataFrame:
+    """A row for each of the fewest nodes that make up a span.
 
-
-def _nodes_above(slot: Column) -> Column:
-    """The nodes that hold a slot, but for those that also hold slot 0, which no interval reaches."""
-    return F.when(slot > 0, F.transform(_levels(slot), lambda level: _node(level, _halved(slot, level))))
+    On each level these are the outermost nodes inside the span whose sibling sticks out of it.
+    """
+    low, high = _index_on_level(F.col("_first") - 1) + 1, _index_on_level(F.col("_stop")) - 1
+    return (
+        spans.withColumn("_level", _each_level("_stop"))
+        .where(low <= high)
+        .withColumn("_index", F.explode(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))))
+        .where(F.col("_index").isNotNull())
+    )
 
 
-def _nodes_spanning(first: Column, stop: Column) -> Column:
-    """The fewest nodes that hold exactly the slots from ``first`` up to, not including, ``stop``.
+def _each_level(slot: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(slot)) - 1))
 
-    On each level these are the outermost nodes inside the run whose sibling sticks out of it.
-    """
-
-    def outermost(level: Column) -> Column:
-        low, high = _halved(first - 1, level) + 1, _halved(stop, level) - 1
-        return F.array(
-            F.when((low <= high) & (low % 2 == 1), _node(level, low)),
-            F.when((low <= high) & (high % 2 == 0), _node(level, high)),
-        )
 
-    return F.array_compact(F.flatten(F.transform(_levels(stop), outermost)))
+def _index_on_level(slot: Column) -> Column:
+    return F.call_function("shiftright", slot, F.col("_level"))

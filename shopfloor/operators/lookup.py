@@ -1,22 +1,24 @@
 """Joining many rows to the one row that describes each."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``details``, which has at most one row per key, however the keys are distributed.
+def lookup(
+    rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Add the columns of ``details``, which has at most one row per key, however the keys are distributed.
 
-    Master data grows with the company, so nothing is forced into a broadcast. Spark broadcasts ``details``
-    when its size is under the session's threshold, and otherwise shuffles both sides and splits the partitions
-    of hot keys.
+    Master data grows with the company, so nothing is forced into a broadcast. Spark broadcasts ``details`` when
+    its size is under the session's threshold, and otherwise shuffles both sides and splits the partitions of hot
+    keys among several tasks.
 
-    It can only split a join that reads both sides straight from a shuffle. Details that were just reduced to
-    one row per key would keep that step's partitioning and so rule the split out. Restating the key as an
-    expression gives the join shuffles of its own, and costs nothing in the broadcast case.
+    Spark gives up that split if the step before or after the join shares its partitioning, which would leave a
+    hot key in one task. The join therefore runs on private copies of the keys that no other step can share.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    restated = details.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
-    return rows.join(restated, keys, how)
+    keys = [on] if isinstance(on, str) else on
+    copies = {f"_lookup_{key}": F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    return rows.withColumns(copies).join(details.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)

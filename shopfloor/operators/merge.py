@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import SECOND
-from shopfloor.operators.dedupe import newest_per_key
+from shopfloor.operators.dedupe import drop_copies, newest_per_key
 from shopfloor.operators.frames import bounds
 from shopfloor.sources.tables import MonthlyTable, StagedRows, Table
 
@@ -22,11 +22,10 @@ def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], newes
     return newest_per_key(both, keys, [*newest_by, "_is_stored"]).select(*changes.columns)
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> int:
-    """Apply ``merge_rows`` to a stored table and return the number of changes, which have one row per key."""
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
+    """Apply ``merge_rows`` to a stored table. The changes have one row per key and are computed only once."""
     with table.stage(changes) as staged:
         upsert_staged(table, staged, keys, newest_by)
-    return staged.count
 
 
 def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
@@ -35,10 +34,10 @@ def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_
     If a monthly table holds none of their keys, their files are simply added. Otherwise only the months that
     lose or gain a row are rewritten.
     """
-    if not staged.count or not table.exists():
+    if staged.is_empty or not table.exists():
         table.append_staged(staged)
         return
-    changes = staged.read()
+    changes = staged.rows
     if not isinstance(table, MonthlyTable):
         table.rewrite(merge_rows(table.read(), changes, keys, newest_by))
     elif losing := table.months_of(stored_with_keys(table, changes, keys)):
@@ -48,15 +47,15 @@ def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_
         table.append_staged(staged)
 
 
-def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Append one row for each key that the table lacks, and return their number. Stored rows never change."""
+def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append one row for each key that the table lacks. Stored rows never change."""
     table.recover()
-    return table.append(absent_rows(table, rows, keys))
+    table.append(absent_rows(table, rows, keys))
 
 
 def absent_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of ``rows`` for each key that the table lacks."""
-    absent = rows.dropDuplicates(list(keys))
+    absent = drop_copies(rows, keys)
     if table.exists():
         absent = absent.join(_stored_near(table, rows, keys), list(keys), "left_anti")
     return absent.select(*rows.columns)

@@ -1,13 +1,13 @@
 """Gaps and runs in time series, found without sorting a whole series in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import HOUR, floor_time, micros, micros_between
-from shopfloor.functions.measures import Measure, contributions, highest, lowest, merged
+from shopfloor.functions.measures import Measures, contributions, highest, lowest, merged
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:
@@ -30,7 +30,7 @@ def find_runs(
     time: str,
     condition: Column,
     max_step: timedelta,
-    measures: Mapping[str, Measure],
+    measures: Measures,
     block: timedelta = HOUR,
 ) -> DataFrame:
     """``run_start``, ``run_end`` and the measures of each unbroken run of rows that meet a condition.
@@ -49,7 +49,7 @@ def find_runs(
         *contributions(measures),
     )
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy("run_start")
+    in_block = Window.partitionBy("_block", *keys).orderBy("run_start")
     neighbours = {
         "_continues": F.lag("_meets").over(in_block) & _comes_soon(in_block, max_step),
         "_opens": F.lag("run_start").over(in_block).isNull(),

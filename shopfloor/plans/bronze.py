@@ -73,19 +73,19 @@ def load_increment(source: Source, table: BronzeTable, dead_letters: Folder) ->
     spec = table.spec
     mark = table.high_water_mark(spec.mark) or EPOCH
     batch = stamp(source.raw(spec).where(F.col(spec.mark) > mark), source.name)
-    with _set_aside_on_failure(batch, dead_letters / spec.name):
-        added = 0 if batch.isEmpty() else table.append(batch)
+    with _set_aside_on_failure(batch, dead_letters / spec.name), table.stage(batch) as staged:
+        added = 0 if staged.is_empty else staged.rows.count()
+        table.append_staged(staged)
     log.info("bronze %s: added %d rows after %s", spec.name, added, mark)
     return mark, added
 
 
-def load_in_full(source: Source, table: BronzeTable, dead_letters: Folder) -> int:
+def load_in_full(source: Source, table: BronzeTable, dead_letters: Folder) -> None:
     """Replace the table by the whole source table. An empty or failed extract leaves it as it was."""
     batch = stamp(source.raw(table.spec), source.name)
     with _set_aside_on_failure(batch, dead_letters / table.spec.name):
-        loaded = table.rewrite(batch)
-    log.info("bronze %s: loaded %d rows in full", table.spec.name, loaded)
-    return loaded
+        table.rewrite(batch)
+    log.info("bronze %s: loaded in full", table.spec.name)
 
 
 def telemetry_table(spark: SparkSession, folder: str) -> MonthlyTable:
@@ -97,11 +97,11 @@ def telemetry_table(spark: SparkSession, folder: str) -> MonthlyTable:
 
 def load_with_lookback(
     readings: DataFrame, source_name: str, table: MonthlyTable, lookback: timedelta = DEFAULT_LOOKBACK
-) -> int:
-    """Append the readings after the mark less ``lookback`` that are not stored yet; return their number."""
+) -> None:
+    """Append the readings after the mark less ``lookback`` that are not stored yet."""
     if mark := table.high_water_mark(READINGS.mark):
         readings = readings.where(F.col(READINGS.mark) > mark - lookback)
-    return insert_if_absent(table, stamp(readings, source_name), READING_KEY)
+    insert_if_absent(table, stamp(readings, source_name), READING_KEY)
 
 
 def _load_date() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 from shopfloor import codes
 from shopfloor.functions.business import stop_category, yield_pct
 from shopfloor.operators.cleaning import enforce_types, fill_missing, normalize_names
-from shopfloor.operators.dedupe import newest_per_key
+from shopfloor.operators.dedupe import drop_copies, newest_per_key
 from shopfloor.operators.merge import upsert_staged
 from shopfloor.plans.bronze import LOADED_AT, BronzeTable
 from shopfloor.sources.catalog import ORDERS, READINGS, STOPS, TableSpec
@@ -48,7 +48,7 @@ def clean(spec: TableSpec, bronze_rows: DataFrame) -> DataFrame:
     """Normalise the column names, keep the newest row per key and apply the table's own refinement."""
     rows = normalize_names(bronze_rows)
     versions = _version_columns(spec)
-    rows = newest_per_key(rows, [spec.key], versions) if versions else rows.dropDuplicates([spec.key])
+    rows = newest_per_key(rows, [spec.key], versions) if versions else drop_copies(rows, [spec.key])
     return REFINEMENTS[spec](rows) if spec in REFINEMENTS else rows
 
 
@@ -60,7 +60,7 @@ def check(spec: TableSpec, rows: DataFrame, strict: bool = False) -> None:
 def rebuild(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool = False) -> None:
     """Replace a silver table. Rows that fail a strict check are never published."""
     with silver.stage(clean(spec, bronze_rows)) as staged:
-        check(spec, staged.read(), strict)
+        check(spec, staged.rows, strict)
         silver.replace_by_staged(staged)
 
 
@@ -72,7 +72,7 @@ def catch_up(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
         rebuild(spec, bronze.read(), silver, strict)
     elif loaded and loaded > merged:
         with silver.stage(clean(spec, bronze.loaded_after(merged))) as staged:
-            check(spec, staged.read(), strict)
+            check(spec, staged.rows, strict)
             upsert_staged(silver, staged, [spec.key], _version_columns(spec))
 
 

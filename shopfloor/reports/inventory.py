@@ -5,14 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.arithmetic import ratio, rounded_ratio, sum_or_zero
-from shopfloor.functions.columns import recode
+from shopfloor.functions.arithmetic import ratio, rounded_ratio
 from shopfloor.functions.dates import key_date
 from shopfloor.warehouse.calendar import in_calendar, key_of
 
-# What one unit moved does to the stock. Other kinds of movement leave it as it is.
-STOCK_EFFECT = {"RECEIPT": 1, "ADJUSTMENT": 1, "ISSUE": -1}
-
 DAYS_PER_MONTH = 30
 
 # The days of cover that are shown for a spare that is not being used up.
@@ -66,7 +62,7 @@ def stockout_risk(fact_inventory: DataFrame, dim_item: DataFrame, today: date, d
 
 
 def _issues(fact_inventory: DataFrame) -> DataFrame:
-    return fact_inventory.where(F.col("movement_type") == "ISSUE")
+    return fact_inventory.where(F.col("stock_effect") < 0)
 
 
 def _stock_levels(fact_inventory: DataFrame) -> DataFrame:
@@ -74,7 +70,7 @@ def _stock_levels(fact_inventory: DataFrame) -> DataFrame:
         in_calendar(fact_inventory)
         .groupBy("product_key")
         .agg(
-            sum_or_zero(F.col("quantity") * recode("movement_type", STOCK_EFFECT)).alias("current_stock_level"),
+            F.sum(F.col("quantity") * F.col("stock_effect")).alias("current_stock_level"),
             key_date(F.max("date_key")).alias("last_movement_date"),
         )
     )

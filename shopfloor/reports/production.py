@@ -63,7 +63,7 @@ def bottlenecks(performance: DataFrame, today: date, days: int = 30, count: int
     return (
         daily_stats(performance.where(F.col("date_key") >= key_of(today - timedelta(days))))
         .groupBy("machine_name", "line_code")
-        .agg(*(exact_mean(F.col(rate).cast("decimal(18,2)")).alias(f"avg_{name}") for name, rate in rates.items()))
+        .agg(*(exact_mean(rate).alias(f"avg_{name}") for name, rate in rates.items()))
         .orderBy(F.asc_nulls_last("avg_oee"), "machine_name", "line_code")
         .limit(count)
     )

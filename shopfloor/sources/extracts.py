@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.clock import month_starts_before
-from shopfloor.operators.dedupe import newest_per_key
+from shopfloor.operators.dedupe import drop_copies, newest_per_key
 from shopfloor.sources.catalog import Repeats, TableSpec
 
 
@@ -30,7 +30,7 @@ class Source(ABC):
         if spec.repeats is Repeats.VERSIONS:
             return newest_per_key(rows, [spec.key], ["updated_at"])
         if spec.repeats is Repeats.COPIES:
-            return rows.dropDuplicates([spec.key])
+            return drop_copies(rows, [spec.key])
         return rows
 
 

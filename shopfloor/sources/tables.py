@@ -9,8 +9,9 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -38,12 +39,17 @@ class StagedRows:
 
     change: Folder
     schema: StructType
-    count: int
+    is_partitioned: bool
 
-    def read(self) -> DataFrame:
+    @cached_property
+    def rows(self) -> DataFrame:
         written = self.change.spark.read.schema(self.schema).parquet((self.change / _WRITTEN).path)
         return written.select(*self.schema.names)
 
+    @cached_property
+    def is_empty(self) -> bool:
+        return not (self.change / _WRITTEN).names() if self.is_partitioned else self.rows.isEmpty()
+
     def months(self) -> list[int]:
         """The months of rows that were staged for a monthly table."""
         return _months_in(self.change / _WRITTEN)
@@ -93,11 +99,10 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         return self.read()
 
-    def append(self, rows: DataFrame) -> int:
-        """Add all of the rows or none, and return their number. An empty batch changes nothing."""
+    def append(self, rows: DataFrame) -> None:
+        """Add all of the rows or none. An empty batch changes nothing."""
         with self.stage(rows) as staged:
             self.append_staged(staged)
-        return staged.count
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The table then belongs to that stream alone."""
@@ -105,32 +110,31 @@ class Table:
         writer = rows.withColumns(self._folders).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self._folders)
 
-    def rewrite(self, rows: DataFrame) -> int:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace the contents by rows that may be computed from them. An empty batch changes nothing."""
         with self.stage(rows) as staged:
             self.replace_by_staged(staged)
-        return staged.count
 
     @contextmanager
     def stage(self, rows: DataFrame) -> Iterator[StagedRows]:
         """Compute rows once, into files of the table's layout, to inspect them before they are added."""
         self.recover()
-        change, seen = OwnFolder(self._pending), Observation()
+        change = OwnFolder(self._pending)
         try:
-            self._writer(rows.observe(seen, F.count("*").alias("rows"))).parquet((change / _WRITTEN).path)
-            yield StagedRows(change, rows.schema, seen.get["rows"])
+            self._writer(rows).parquet((change / _WRITTEN).path)
+            yield StagedRows(change, rows.schema, bool(self._folders))
         finally:
             if _COMMITTED.isdisjoint(change.names()):
                 change.remove()
 
     def append_staged(self, staged: StagedRows) -> None:
         """Add staged rows by moving their files."""
-        if staged.count:
+        if not staged.is_empty:
             self._commit(staged.change, _APPEND)
 
     def replace_by_staged(self, staged: StagedRows) -> None:
         """Make staged rows the whole contents, unless there are none."""
-        if staged.count:
+        if not staged.is_empty:
             self._commit(staged.change, _REPLACE_ALL if self.exists() else _APPEND)
 
     def recover(self) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopfloor.functions.dates import HOUR, SECOND, micros, micros_between, utc_date
+from shopfloor.clock import EPOCH
+from shopfloor.functions.dates import HOUR, SECOND, floor_time, micros, micros_between, utc_date
 from shopfloor.operators.dedupe import newest_per_key
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.merge import insert_if_absent, upsert
@@ -17,6 +18,7 @@ from shopfloor.telemetry.readings import SENSOR, is_measurement, value_statistic
 from shopfloor.validation.quarantine import CLOCK_TOLERANCE
 
 MAX_LATENESS = 24 * HOUR
+EVENT_TIME = "_event_time"
 
 
 def ingest(
@@ -57,19 +59,21 @@ def timely(readings: DataFrame, lateness: timedelta = MAX_LATENESS) -> DataFrame
     """The readings that arrived in time, with a watermark that drops none of them if they come in arrival order.
 
     Lateness is judged by each row's own arrival time, so the outcome does not depend on batch boundaries. The
-    watermark also allows for the fastest clock, which moves it forward for all machines.
+    watermark also allows for the fastest clock, which moves it forward for all machines. It starts at the epoch,
+    where an unset clock stands too, so it is kept on ``EVENT_TIME``, the reading's time raised above that.
     """
     delay = micros_between("reading_timestamp", "received_at")
     patience = lateness + CLOCK_TOLERANCE + SECOND
     in_time = readings.where(delay.between(-micros(CLOCK_TOLERANCE), micros(lateness)))
-    return in_time.withWatermark("reading_timestamp", f"{patience // SECOND} seconds")
+    event_time = F.greatest("reading_timestamp", F.lit(EPOCH + SECOND))
+    return in_time.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, f"{patience // SECOND} seconds")
 
 
 def drop_repeated_writes(
     readings: DataFrame, table: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
 ) -> list[DataStreamWriter]:
     """Append one timely reading per sensor and instant."""
-    distinct = timely(readings, lateness).dropDuplicates([*SENSOR, "reading_timestamp"])
+    distinct = timely(readings, lateness).dropDuplicates([*SENSOR, "reading_timestamp", EVENT_TIME]).drop(EVENT_TIME)
     return [table.append_stream(distinct).option("checkpointLocation", checkpoints)]
 
 
@@ -77,13 +81,13 @@ def roll_up_hourly(
     readings: DataFrame, table: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
 ) -> list[DataStreamWriter]:
     """Keep hourly statistics of the timely measurements. An hour is stored at once and revised while it is open."""
+    hour_start = floor_time("reading_timestamp", HOUR).alias("hour_start")
     hours = (
         timely(readings.where(is_measurement()), lateness)
-        .dropDuplicates(list(READING_KEY))
-        .groupBy(*SENSOR, F.window("reading_timestamp", "1 hour"))
+        .dropDuplicates([READINGS.key, EVENT_TIME])
+        .groupBy(*SENSOR, hour_start, F.window(EVENT_TIME, "1 hour"))
         .agg(*value_statistics())
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "hour_start")
+        .drop("window")
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:

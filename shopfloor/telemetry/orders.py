@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.arithmetic import correlation, exact_ratio, ratio, sum_or_zero
+from shopfloor.functions.arithmetic import correlation, mean_from_millionths, millionths, ratio, sum_or_zero
 from shopfloor.functions.business import is_complete
 from shopfloor.functions.dates import utc_date
 from shopfloor.functions.measures import highest, lowest, row_count, total
@@ -22,11 +22,11 @@ def conditions_during(orders: DataFrame, measurements: DataFrame) -> DataFrame:
         "reading_count": row_count(),
         "flagged_count": row_count("is_anomaly_flagged"),
         "min_value": lowest("value"),
-        "sum_value": total("value"),
+        "millionths": total(millionths("value")),
         "max_value": highest("value"),
     }
     summary = _run_times(orders).summarize(measurements, "reading_timestamp", measures, by=["sensor_type"])
-    mean = exact_ratio("sum_value", "reading_count").alias("mean_value")
+    mean = mean_from_millionths("millionths", "reading_count").alias("mean_value")
     return summary.select("order_id", "sensor_type", "reading_count", "flagged_count", "min_value", mean, "max_value")
 
 

@@ -67,10 +67,9 @@ def key_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_quarantine(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store valid and impossible readings apart, and list the rejected ones with every reason."""
     source = Extracts(spark, data_dir)
-    intake = Intake.at(spark, output_folder(spark, target), READINGS)
-    # Copies get the same verdict, so judging first lets each output shuffle only its own share.
-    intake.replace(judge_readings(source.raw(READINGS), source.current(MACHINES)).distinct())
-    return decimals_as_doubles(intake.quarantine.read().select("reading_id", "machine_id", "sensor_type", "value", REASONS))
+    intake = Intake(spark, output_folder(spark, target), READINGS)
+    intake.replace(judge_readings(source.current(READINGS), source.current(MACHINES)))
+    return decimals_as_doubles(intake.quarantined().select("reading_id", "machine_id", "sensor_type", "value", REASONS))
 
 
 def sensor_fault_injection(

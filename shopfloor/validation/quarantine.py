@@ -1,7 +1,6 @@
 """Keeping invalid rows out of a table without losing them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,7 @@ from pyspark.sql import functions as F
 from shopfloor import codes
 from shopfloor.functions.business import reading_within
 from shopfloor.functions.dates import shifted
-from shopfloor.operators.frames import union_all
 from shopfloor.operators.lookup import lookup
-from shopfloor.session import map_concurrently
 from shopfloor.sources.catalog import TableSpec
 from shopfloor.sources.files import MALFORMED
 from shopfloor.sources.tables import Table
@@ -24,29 +21,27 @@ REASONS = "reasons"
 CLOCK_TOLERANCE = timedelta(minutes=5)
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The two tables between which incoming rows are divided."""
+class Intake(Table):
+    """Rows from ``with_reasons``, divided between the folders ``outcome=accepted`` and ``outcome=quarantine``.
 
-    accepted: Table
-    quarantine: Table
+    One job writes both, so the input is read once and every row ends up in exactly one of them.
+    """
 
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str, spec: TableSpec) -> "Intake":
-        return cls(Table(spark, f"{folder}/accepted/{spec.name}"), Table(spark, f"{folder}/quarantine/{spec.name}"))
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        outcome = F.when(F.col(REASONS).isNull(), "accepted").otherwise("quarantine")
+        super().__init__(spark, f"{folder}/intake/{spec.name}", folders={"outcome": outcome})
 
-    def replace(self, judged: DataFrame) -> None:
-        """Store each row from ``with_reasons`` in exactly one table. Only the quarantine keeps the reasons."""
-        is_valid = F.col(REASONS).isNull()
-        shares = {
-            self.accepted: judged.where(is_valid).drop(REASONS, MALFORMED),
-            self.quarantine: judged.where(~is_valid),
-        }
-        map_concurrently(judged.sparkSession, lambda table: table.replace(shares[table]), shares)
+    def accepted(self) -> DataFrame:
+        """The valid rows, ready for silver."""
+        return self._read_folders(F.col("outcome") == "accepted").drop(REASONS, MALFORMED)
 
-    def read_all(self) -> DataFrame:
-        """The rows of both tables, told apart by ``accepted``."""
-        return union_all([self.accepted.read(), self.quarantine.read()]).withColumn("accepted", F.col(REASONS).isNull())
+    def quarantined(self) -> DataFrame:
+        """The rejected rows, whole and with their reasons."""
+        return self._read_folders(F.col("outcome") == "quarantine")
+
+    def verdicts(self) -> DataFrame:
+        """All rows, told apart by ``accepted``."""
+        return self.read().withColumn("accepted", F.col(REASONS).isNull())
 
 
 def with_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -16,6 +16,9 @@ MOVEMENT_CODES = {
     "RETURN": "ADJUSTMENT",
 }
 
+# What one unit moved does to the stock. Other kinds of movement leave it as it is.
+STOCK_EFFECT = {"GOODS_RECEIPT": 1, "GOODS_ISSUE": -1, "RETURN": 1}
+
 
 def machines(rows: DataFrame) -> DataFrame:
     return rows.select("machine_id", "machine_name", "machine_type_code", "line_code", "is_active")
@@ -103,12 +106,14 @@ def with_parts_cost(staged_work_orders: DataFrame, source_movements: DataFrame)
 
 
 def movements(rows: DataFrame) -> DataFrame:
+    """An unlisted type keeps its name and has no ``stock_effect``, even if that name is one of the warehouse's."""
     return rows.select(
         "movement_id",
         date_key("movement_date").alias("date_key"),
         F.col("part_code").alias("product_id"),
         F.coalesce(recode("movement_type", MOVEMENT_CODES), "movement_type").alias("movement_type"),
         F.col("qty").alias("quantity"),
+        F.coalesce(recode("movement_type", STOCK_EFFECT), F.lit(0)).alias("stock_effect"),
     )
 
 
