@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shopfloor.clock import AS_OF
 from shopfloor.conform import identity, standardize
 from shopfloor.conform.schedules import advanced_schedules
+from shopfloor.functions.business import is_failure
+from shopfloor.kpis.reliability import maintenance_by
 from shopfloor.operators.dedupe import collapse_resubmissions
 from shopfloor.operators.dimensions import overwritten_dimension, with_key_or_unknown
-from shopfloor.operators.frames import decimals_as_doubles, union_all
+from shopfloor.operators.frames import decimals_as_doubles, labelled, union_all
 from shopfloor.operators.merge import insert_if_absent, upsert
 from shopfloor.session import map_concurrently
 from shopfloor.sources.catalog import (
@@ -35,7 +37,7 @@ def resolve_machine_ids(spark: SparkSession, data_dir: str, *, target: str | Non
     def resolve(spec: TableSpec) -> DataFrame:
         resolved = identity.resolve_machines(source.raw(spec), source.current(MACHINES), identity.ALIAS_COLUMNS[spec])
         stored = Table(spark, f"{folder}/resolved/{spec.name}").replace(resolved)
-        return identity.summarize_resolution(stored).select(F.lit(spec.name).alias("table_name"), "*")
+        return labelled(identity.summarize_resolution(stored), table_name=spec.name)
 
     return union_all(map_concurrently(spark, resolve, identity.ALIAS_COLUMNS))
 
@@ -53,7 +55,7 @@ def derived_field_repair(spark: SparkSession, data_dir: str, *, target: str | No
     def repair(spec: TableSpec) -> DataFrame:
         rows, derived = source.current(spec), derivations[spec]
         Table(spark, f"{folder}/repaired/{spec.name}").replace(standardize.apply_derivations(rows, derived))
-        return standardize.list_disagreements(rows, spec.key, derived).select(F.lit(spec.name).alias("table_name"), "*")
+        return labelled(standardize.list_disagreements(rows, spec.key, derived), table_name=spec.name)
 
     return union_all(map_concurrently(spark, repair, derivations))
 
@@ -71,6 +73,14 @@ def standardize_inspections(spark: SparkSession, data_dir: str, *, target: str |
     )
 
 
+def dim_failure_code_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Overwrite the dimension of the failure codes in use, with how often each occurs and its usual repair time."""
+    breakdowns = standardize.default_failure_codes(Extracts(spark, data_dir).current(WORK_ORDERS).where(is_failure()))
+    members = maintenance_by(breakdowns, ["failure_code"]).select("failure_code", "failures", "mttr_hours")
+    table = Table(spark, f"{output_folder(spark, target)}/dim_failure_code")
+    return table.replace(overwritten_dimension(members, "failure_code", "failure_code_sk"))
+
+
 def catalog_insert_if_absent(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -18,7 +18,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-type Grain = Literal["day", "week", "month"]
+Grain = Literal["day", "week", "month"]
 
 _TIME_WITH_ZONE = r":\d\d(\.\d*)?\s*[A-Za-z+-]"
 

@@ -30,6 +30,14 @@ def oee_summary(spark: SparkSession, data_dir: str, *, selection: Selection = EV
     return effectiveness.oee_overview(_runs(Extracts(spark, data_dir), selection))
 
 
+def shift_oee_trend(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "week"
+) -> DataFrame:
+    """OEE of each shift over time, to show whether one crew gets less out of the same machines."""
+    runs = _runs(Extracts(spark, data_dir), selection)
+    return effectiveness.oee_by(runs, ["shift_code", period_of("actual_end", grain)])
+
+
 def throughput_cycle_time(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """How fast each machine makes each product, against the plan and the standard cycle time."""
     return effectiveness.throughput_by(_runs(Extracts(spark, data_dir), selection), ["machine_id"])
@@ -48,6 +56,14 @@ def production_summary(
     return decimals_as_doubles(output.production_by(_orders(source, selection), source.current(PRODUCTS), by))
 
 
+def machine_production_trend(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "day"
+) -> DataFrame:
+    """Each machine's output against plan, its yield and the cost of its scrap over time."""
+    source, by = Extracts(spark, data_dir), ["machine_id", period_of("actual_end", grain)]
+    return decimals_as_doubles(output.production_by(_orders(source, selection), source.current(PRODUCTS), by))
+
+
 def schedule_attainment(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The share of orders that each line completed on time, by the month in which they were due."""
     source = Extracts(spark, data_dir)

@@ -31,6 +31,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+    """Put constant columns in front, to tell these rows from others in a union."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     stacked = union_all(summaries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.ordering import number_rows
 
-DEFAULT_PAGE_SIZE = 50
+PAGE_SIZE = 50
 MAX_PAGE_SIZE = 500
 
 # Up to this depth a page is cut from a top-k, which needs no shuffle but holds k rows in one task.
@@ -20,7 +20,7 @@ class Page:
     """A page of a listing, counted from 1."""
 
     number: int = 1
-    size: int = DEFAULT_PAGE_SIZE
+    size: int = PAGE_SIZE
 
     def __post_init__(self):
         if not 1 <= self.size <= MAX_PAGE_SIZE:

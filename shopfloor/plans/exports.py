@@ -55,7 +55,7 @@ def export_table(
 
     def export(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}/{name}"
-        write_dataset(rows, path, file_format)
+        write_dataset(rows, path, file_format, mode="overwrite")
         return read_dataset(spark, path, file_format, rows.schema).agg(
             F.lit(name).alias("table_name"),
             F.lit(file_format).alias("file_format"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.clock import AS_OF, day_of
+from shopfloor.kpis.selection import EVERYTHING, Selection
 from shopfloor.operators.frames import decimals_as_doubles, side_by_side, union_all
-from shopfloor.reports import finance, inventory, live, maintenance, production, publish, quality, workforce
+from shopfloor.operators.paging import PAGE_SIZE, Page
+from shopfloor.reports import finance, inventory, listings, live, maintenance, production, publish, quality, workforce
 from shopfloor.sources.catalog import (
     DEFECT_TYPES,
     INSPECTIONS,
@@ -18,6 +20,7 @@ from shopfloor.sources.catalog import (
     READINGS,
     SPARE_PARTS,
     STOPS,
+    WORK_ORDERS,
 )
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.folders import output_folder
@@ -188,6 +191,30 @@ def reorder_list(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF)
     return decimals_as_doubles(live.spares_to_reorder(Extracts(spark, data_dir).current(SPARE_PARTS), day_of(as_of)))
 
 
+def production_order_page(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, page: int = 1, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of the production orders, the last planned first."""
+    rows = Extracts(spark, data_dir).current(ORDERS)
+    return decimals_as_doubles(listings.order_listing(rows, selection, Page(page, page_size)))
+
+
+def maintenance_event_page(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, page: int = 1, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of the maintenance work orders, the last started first."""
+    rows = Extracts(spark, data_dir).current(WORK_ORDERS)
+    return decimals_as_doubles(listings.work_order_listing(rows, selection, Page(page, page_size)))
+
+
+def sensor_anomaly_page(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, page: int = 1, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of all readings that were ever flagged, the newest first."""
+    rows = Extracts(spark, data_dir).raw(READINGS)
+    return decimals_as_doubles(listings.anomaly_listing(rows, selection, Page(page, page_size)))
+
+
 def _star(spark: SparkSession, data_dir: str) -> LiveStar:
     return LiveStar(Extracts(spark, data_dir))
 

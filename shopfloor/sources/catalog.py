@@ -157,8 +157,10 @@ MASTER_TABLES = (MACHINES, PRODUCTS, EMPLOYEES, DEFECT_TYPES, SPARE_PARTS, PM_SC
 ACTIVITY_TABLES = (ORDERS, STOPS, INSPECTIONS, WORK_ORDERS, MOVEMENTS, READINGS)
 STANDARD_TABLES = MASTER_TABLES + ACTIVITY_TABLES
 
-# Not every plant keeps lines and shifts as tables, so they are loaded only when asked for by name.
-TABLES_BY_NAME = {spec.name: spec for spec in (PRODUCTION_LINES, SHIFTS, *STANDARD_TABLES)}
+# Not every plant keeps lines and shifts as tables, so they are read only on request.
+LAYOUT_TABLES = (PRODUCTION_LINES, SHIFTS)
+
+TABLES_BY_NAME = {spec.name: spec for spec in LAYOUT_TABLES + STANDARD_TABLES}
 
 # Telemetry's primary key includes the time, so that a stored reading can be looked for in its month alone.
 READING_KEY = ("reading_id", "reading_timestamp")

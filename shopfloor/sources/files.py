@@ -14,14 +14,14 @@ ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_dataset(rows: DataFrame, path: str, file_format: str) -> None:
+def write_dataset(rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> None:
     """Write rows as CSV with a header, as JSON lines with explicit nulls, or as Parquet."""
     options = {
         "csv": {**_CSV_DIALECT, **ISO_TIMES, "quoteAll": True, "lineSep": "\n"},
         "json": {**ISO_TIMES, "ignoreNullFields": False},
         "parquet": {},
     }
-    rows.write.format(file_format).options(**options[file_format]).mode("overwrite").save(path)
+    rows.write.format(file_format).options(**options[file_format]).mode(mode).save(path)
 
 
 def read_dataset(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables: plain Parquet data sets that any reader can open, each with one writer at a time.
 
 A change that could not simply be recomputed is first written in full beside the table and committed by one
-rename. If the process stops before that rename, the table is untouched; if it stops later, the next writer
+marker. If the process stops before that marker, the table is untouched; if it stops later, the next writer
 finishes the change. A restart therefore neither loses nor doubles rows.
 """
 
@@ -27,7 +27,7 @@ from shopfloor.sources.folders import Folder, OwnFolder
 MONTH = "stored_month"
 UNDATED = 0
 
-# The folder of a staged change is renamed from "written" to its kind, which commits it, and then to "done".
+# A change keeps its rows in "written". A marker named for its kind commits it, and is later renamed to "done".
 _WRITTEN, _DONE = "written", "done"
 _APPEND, _REPLACE_ALL, _REPLACE_FOLDERS = "append", "replace-all", "replace-folders"
 _COMMITTED = {_APPEND, _REPLACE_ALL, _REPLACE_FOLDERS}
@@ -162,20 +162,20 @@ class Table:
         return rows.withColumns(self._folders).write.partitionBy(*self._folders)
 
     def _commit(self, change: Folder, kind: str) -> None:
-        (change / _WRITTEN).rename(change / kind)
+        (change / kind).create()
         self._apply(change, kind)
 
     def _apply(self, change: Folder, kind: str) -> None:
-        files = change / kind
+        files = change / _WRITTEN
         if kind == _APPEND:
             self._home.create()
             files.merge_into(self._home)
         elif kind == _REPLACE_ALL:
             _copy_over(files, self._home, list(self._folders))
         else:
-            inner = list(self._folders)[1:]
-            map_concurrently(self.spark, lambda name: _copy_over(files / name, self._home / name, inner), files.names())
-        files.rename(change / _DONE)
+            names, inner = files.names(), list(self._folders)[1:]
+            map_concurrently(self.spark, lambda name: _copy_over(files / name, self._home / name, inner), names)
+        (change / kind).rename(change / _DONE)
 
 
 class MonthlyTable(Table):

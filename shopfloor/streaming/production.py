@@ -30,8 +30,11 @@ class DailyOee:
     def __init__(self, spark: SparkSession, folder: str):
         self.orders = MonthlyTable(spark, f"{folder}/{ORDERS.name}", "actual_start", ORDERS.schema)
         self.stops = MonthlyTable(spark, f"{folder}/{STOPS.name}", "downtime_start", STOPS.schema)
-        schema = daily_machine_oee(self.orders.read(), self.stops.read()).schema
-        self.gold = MonthlyTable(spark, f"{folder}/{DAILY_OEE}", start_of_day("production_date"), schema)
+        self.gold = MonthlyTable(spark, f"{folder}/{DAILY_OEE}", start_of_day("production_date"))
+
+    def read(self) -> DataFrame:
+        """The gold table, which is empty until an order has started."""
+        return self.gold.read() if self.gold.exists() else daily_machine_oee(self.orders.read(), self.stops.read())
 
     def follow(self, order_changes: DataFrame, stops: DataFrame, checkpoints: str) -> list[DataStreamWriter]:
         """Consume both streams as one, so that the tables have a single writer."""

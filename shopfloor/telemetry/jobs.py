@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.clock import AS_OF
 from shopfloor.operators.frames import decimals_as_doubles
-from shopfloor.operators.paging import DEFAULT_PAGE_SIZE, Page
+from shopfloor.operators.paging import PAGE_SIZE, Page
 from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, READINGS, STOPS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.folders import output_folder
@@ -59,6 +59,21 @@ def bearing_wear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return precursors.bearing_wear(Extracts(spark, data_dir).raw(READINGS))
 
 
+def coolant_pump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine-days that point to a failing coolant pump: flow down by over 10% in a week, and running warmer."""
+    return precursors.coolant_pump_wear(Extracts(spark, data_dir).raw(READINGS))
+
+
+def hydraulic_seal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine-days that point to a leaking seal: pressure scatters more than twice as much as a week before."""
+    return precursors.seal_wear(Extracts(spark, data_dir).raw(READINGS))
+
+
+def tool_wear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine-hours that point to a tool about to break: a peak in cutting force together with more vibration."""
+    return precursors.tool_wear(Extracts(spark, data_dir).raw(READINGS))
+
+
 def order_sensor_profile(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The process conditions during each order, for tracing a faulty batch back to them."""
     source = Extracts(spark, data_dir)
@@ -94,7 +109,7 @@ def sensor_history_page(
     start: datetime = datetime(2026, 1, 15, tzinfo=UTC),
     end: datetime = datetime(2026, 2, 15, tzinfo=UTC),
     page: int = 3,
-    page_size: int = DEFAULT_PAGE_SIZE,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Store the readings by month, and serve a page of one sensor type's history from the months it spans."""
     wanted = Page(page, page_size)

@@ -1,19 +1,25 @@
-"""Slow changes in a machine's readings that tend to come days before a particular failure."""
+"""Changes in a machine's readings that tend to come before a particular failure."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.arithmetic import exact_mean, ratio, without_noise
+from shopfloor import codes
+from shopfloor.functions.arithmetic import exact_mean, ratio, sample_stddev, without_noise
+from shopfloor.functions.business import reading_within
 from shopfloor.functions.columns import named
-from shopfloor.functions.dates import utc_date
+from shopfloor.functions.dates import DAY, HOUR, floor_time, micros, utc_date
 from shopfloor.telemetry.readings import trusted, values_of
 
 DAYS_BACK = 7
 
-# The rise in mean vibration over a week, as a share, beyond which a bearing is suspect.
+# The changes against a week before, as shares, beyond which a part is suspect.
 BEARING_VIBRATION_RISE = 0.15
+PUMP_FLOW_DROP = 0.10
+SEAL_SCATTER_RISE = 1.0
+TOOL_FORCE_RISE = 0.25
+TOOL_VIBRATION_RISE = 0.10
 
 
 def bearing_wear(readings: DataFrame, limit: float = BEARING_VIBRATION_RISE) -> DataFrame:
@@ -28,6 +34,53 @@ def bearing_wear(readings: DataFrame, limit: float = BEARING_VIBRATION_RISE) ->
     return changes.where((without_noise("vibration_increase") > limit) & (F.col("temperature_rise") > 0))
 
 
+def coolant_pump_wear(readings: DataFrame, limit: float = PUMP_FLOW_DROP) -> DataFrame:
+    """Machine-days on which coolant flow is well below, and temperature above, that of a week before."""
+    means = {kind: exact_mean(values_of(kind)) for kind in ("coolant_flow", "temperature")}
+    changes = _beside_last_week(trusted(readings, means), means).select(
+        "machine_id",
+        "alert_date",
+        (-_relative_change("coolant_flow")).alias("flow_decrease"),
+        _change("temperature").alias("temperature_rise"),
+    )
+    return changes.where((without_noise("flow_decrease") > limit) & (F.col("temperature_rise") > 0))
+
+
+def seal_wear(readings: DataFrame, limit: float = SEAL_SCATTER_RISE) -> DataFrame:
+    """Machine-days on which pressure scatters far more than a week before.
+
+    Only readings in the normal range count, since a single spike would dominate the standard deviation.
+    """
+    steady = trusted(readings, ["pressure"]).where(reading_within(codes.NORMAL_RANGES))
+    changes = _beside_last_week(steady, {"pressure_stddev": sample_stddev("value")}).select(
+        "machine_id", "alert_date", "pressure_stddev", _relative_change("pressure_stddev").alias("scatter_increase")
+    )
+    return changes.where(without_noise("scatter_increase") > limit)
+
+
+def tool_wear(
+    readings: DataFrame, force_limit: float = TOOL_FORCE_RISE, vibration_limit: float = TOOL_VIBRATION_RISE
+) -> DataFrame:
+    """Machine-hours in which peak cutting force and mean vibration both jump above their usual hourly levels.
+
+    A tool fails within a shift, so each hour is compared with the mean over the hours of the week before it.
+    """
+    levels = {"force": F.max(values_of("cutting_force")).cast("double"), "vibration": exact_mean(values_of("vibration"))}
+    hourly = (
+        trusted(readings, ["cutting_force", "vibration"])
+        .groupBy("machine_id", floor_time("reading_timestamp", HOUR).alias("hour_start"))
+        .agg(*named(levels))
+    )
+    by_time = Window.partitionBy("machine_id").orderBy(F.unix_micros("hour_start"))
+    week_before = by_time.rangeBetween(-micros(DAYS_BACK * DAY), -1)
+    changes = hourly.withColumns({f"{name}_before": F.avg(name).over(week_before) for name in levels}).select(
+        "machine_id", "hour_start", *(_relative_change(name).alias(f"{name}_increase") for name in levels)
+    )
+    return changes.where(
+        (without_noise("force_increase") > force_limit) & (without_noise("vibration_increase") > vibration_limit)
+    )
+
+
 def _beside_last_week(readings: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
     """Daily statistics per machine, each beside its value exactly a week earlier, if there is one."""
     daily = readings.groupBy("machine_id", utc_date("reading_timestamp").alias("alert_date")).agg(*named(statistics))

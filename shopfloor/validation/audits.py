@@ -27,10 +27,13 @@ class ForeignKey(NamedTuple):
 FOREIGN_KEYS = tuple(
     ForeignKey(child.name, column, parent.name, parent.key)
     for child, parents in {
+        catalog.MACHINES: {"line_code": catalog.PRODUCTION_LINES},
+        catalog.EMPLOYEES: {"shift_assignment": catalog.SHIFTS},
         catalog.PM_SCHEDULES: {"machine_id": catalog.MACHINES},
         catalog.ORDERS: {
             "machine_id": catalog.MACHINES,
             "product_code": catalog.PRODUCTS,
+            "shift_code": catalog.SHIFTS,
             "operator_id": catalog.EMPLOYEES,
         },
         catalog.STOPS: {"machine_id": catalog.MACHINES, "order_id": catalog.ORDERS, "reported_by": catalog.EMPLOYEES},

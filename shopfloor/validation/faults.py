@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 OUTLIER_FACTORS = (0.5, 1.5)
 
+# How far outside its range a value is put at most, as a share of the range's width.
+MAX_OVERSHOOT = 0.25
+
 
 def inject_nulls(rows: DataFrame, key: str, column: str, rate: float, seed: int) -> DataFrame:
     """Blank a share of a column's values, marked by ``was_blanked``."""
@@ -24,6 +27,17 @@ def inject_outliers(rows: DataFrame, key: str, column: str, flag: str, rate: flo
     return rows.withColumns({"was_scaled": chosen, column: F.col(column) * factor, flag: F.col(flag) | chosen})
 
 
+def inject_out_of_range(
+    rows: DataFrame, key: str, column: str, flag: str, low: Column, high: Column, rate: float, seed: int
+) -> DataFrame:
+    """Move a share of a column's values just outside their range, marked by ``was_moved``, and raise their flag."""
+    chosen = (_draw(key, seed, f"move {column}") < rate) & (low < high).eqNullSafe(True)
+    overshoot = (high - low) * (1 - _draw(key, seed, f"distance {column}")) * MAX_OVERSHOOT
+    outside = F.when(_draw(key, seed, f"side {column}") < 0.5, low - overshoot).otherwise(high + overshoot)
+    moved = F.when(chosen, outside).otherwise(F.col(column))
+    return rows.withColumns({"was_moved": chosen, column: moved, flag: F.col(flag) | chosen})
+
+
 def inject_duplicates(rows: DataFrame, key: str, rate: float, seed: int, suffix: str | None = None) -> DataFrame:
     """Deliver a share of the rows twice: exactly, or with ``suffix`` added to the copy's text key.
 

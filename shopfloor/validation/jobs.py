@@ -1,12 +1,13 @@
 """Data quality jobs over a folder of extracts."""
 
+from collections.abc import Mapping, Sequence
 from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.frames import decimals_as_doubles, literal_rows, union_all
+from shopfloor.operators.frames import decimals_as_doubles, labelled, literal_rows, union_all
 from shopfloor.sources import catalog
 from shopfloor.sources.catalog import MACHINES, ORDERS, PRODUCTS, READINGS, STOPS, TableSpec
 from shopfloor.sources.extracts import Extracts, Source
@@ -14,7 +15,7 @@ from shopfloor.sources.folders import output_folder
 from shopfloor.sources.tables import Table
 from shopfloor.validation import audits, expectations, faults
 from shopfloor.validation.quarantine import REASONS, Intake, judge_readings
-from shopfloor.validation.rules import SCHEMA_RULES
+from shopfloor.validation.rules import SCHEMA_RULES, Rule, one_of
 
 
 def expectation_suite(
@@ -28,21 +29,27 @@ def expectation_suite(
     return literal_rows(spark, expectations.run_expectations(tables, checks, strict), expectations.RESULT_SCHEMA)
 
 
-def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_audit(spark: SparkSession, data_dir: str, *, lines_and_shifts: bool = False) -> DataFrame:
     """Count, for every foreign key, the delivered rows that point at something that does not exist."""
-    source = Extracts(spark, data_dir)
-    return audits.count_orphans({spec.name: source.raw(spec) for spec in catalog.STANDARD_TABLES}, audits.FOREIGN_KEYS)
+    specs = catalog.STANDARD_TABLES + (catalog.LAYOUT_TABLES if lines_and_shifts else ())
+    tables = {spec.name: Extracts(spark, data_dir).raw(spec) for spec in specs}
+    return audits.count_orphans(tables, [key for key in audits.FOREIGN_KEYS if key.parent_table in tables])
 
 
 def transaction_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered transactions and readings that break each value, range or time-order rule."""
-    outcomes = _audit_rules(Extracts(spark, data_dir), catalog.ACTIVITY_TABLES)
+    outcomes = _audit_rules(Extracts(spark, data_dir), {spec: SCHEMA_RULES[spec] for spec in catalog.ACTIVITY_TABLES})
     return outcomes.withColumnRenamed("rule_name", "column_name")
 
 
-def master_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the delivered master data rows that break each value or range rule."""
-    return _audit_rules(Extracts(spark, data_dir), catalog.MASTER_TABLES)
+def master_rule_audit(
+    spark: SparkSession, data_dir: str, *, lines_and_shifts: bool = False, plants: tuple[str, ...] = ()
+) -> DataFrame:
+    """Count the delivered master data rows that break each rule, and, given the plants' codes, name another."""
+    specs = catalog.MASTER_TABLES + (catalog.LAYOUT_TABLES if lines_and_shifts else ())
+    known_plant = (one_of("plant_code", plants),) if plants else ()
+    rules = {spec: SCHEMA_RULES[spec] + (known_plant if "plant_code" in spec.schema.names else ()) for spec in specs}
+    return _audit_rules(Extracts(spark, data_dir), rules)
 
 
 def key_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def key_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (READINGS, readings, "sensor_instant", ["machine_id", "sensor_type", "reading_timestamp"]),
     )
     return union_all(
-        audits.profile_key(rows, columns).select(F.lit(spec.name).alias("table_name"), F.lit(name).alias("key_name"), "*")
+        labelled(audits.profile_key(rows, columns), table_name=spec.name, key_name=name)
         for spec, rows, name, columns in keys
     )
 
@@ -102,8 +109,7 @@ def sensor_fault_injection(
     )
 
 
-def _audit_rules(source: Source, specs: tuple[TableSpec, ...]) -> DataFrame:
+def _audit_rules(source: Source, rules: Mapping[TableSpec, Sequence[Rule]]) -> DataFrame:
     return union_all(
-        audits.count_broken_rules(source.raw(spec), SCHEMA_RULES[spec]).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec in specs
+        labelled(audits.count_broken_rules(source.raw(spec), rules[spec]), table_name=spec.name) for spec in rules
     )

@@ -67,6 +67,12 @@ class Warehouse:
         map_concurrently(self.spark, lambda model: self._load_dimension(model, source), dimensions)
         map_concurrently(self.spark, lambda model: self._load_fact(model, source, full_refresh), chosen_facts)
 
+    def register_views(self) -> None:
+        """Make every stored model queryable by name in the session's SQL."""
+        for model, table in self.tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(model)
+
     def describe(self) -> DataFrame:
         """The row count of every model, and the first and last date key of every fact."""
         size = F.count("*").alias("row_count")

@@ -43,6 +43,9 @@ def dim_date(
         is_weekend.alias("is_weekend"),
         is_holiday.alias("is_holiday"),
         (~is_weekend & ~is_holiday).alias("is_working_day"),
+        F.dayofyear(day).alias("day_of_year"),
+        F.quarter(day).alias("fiscal_quarter"),
+        F.ceil(F.dayofyear(day) / 7).cast("int").alias("fiscal_week"),
     )
 
 

@@ -123,7 +123,7 @@ def fact_inventory_load(spark: SparkSession, data_dir: str, *, target: str | Non
 
 def production_calendar(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store the date dimension, and show how many orders started on each of its days."""
-    days = _build(spark, data_dir, target, "dim_date")
+    days = _build(spark, data_dir, target, "dim_date").drop("day_of_year", "fiscal_quarter", "fiscal_week")
     return calendar.with_order_starts(days, Extracts(spark, data_dir).current(ORDERS))
 
 
