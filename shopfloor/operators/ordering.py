@@ -6,7 +6,6 @@ before it.
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +55,8 @@ def number_in_time(
 
 def _totals_before(totals: DataFrame) -> DataFrame:
     """Turn each block's totals into those of all blocks before it. There is one row per shuffle partition."""
-    blocks = sorted(totals.collect())
-    before = [accumulate((block[name] for block in blocks), initial=0) for name in totals.columns[1:]]
-    return literal_rows(totals.sparkSession, zip((block[0] for block in blocks), *before), totals.schema)
+    offsets, so_far = [], [0] * len(totals.columns[1:])
+    for block, *amounts in sorted(totals.collect()):
+        offsets.append((block, *so_far))
+        so_far = [earlier + amount for earlier, amount in zip(so_far, amounts, strict=True)]
+    return literal_rows(totals.sparkSession, offsets, totals.schema)

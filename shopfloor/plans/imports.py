@@ -11,28 +11,17 @@ from shopfloor.conform.standardize import default_failure_codes, tenure_years
 from shopfloor.sources.catalog import EMPLOYEES, INSPECTIONS, WORK_ORDERS
 from shopfloor.sources.files import MALFORMED, read_csv, read_json_lines
 from shopfloor.validation.quarantine import Intake, with_reasons
-from shopfloor.validation.rules import Rule, at_least, at_most, one_of, present, required
+from shopfloor.validation.rules import at_least, at_most, one_of, present, required
 
-WELL_FORMED = Rule("malformed", f"{MALFORMED} IS NULL")
 WORK_ORDER_RULES = (
-    WELL_FORMED,
     present("work_order_id"),
     present("machine_id"),
     present("downtime_start"),
     required(one_of("event_type", codes.EVENT_TYPES)),
     at_least("downtime_minutes"),
 )
-ROSTER_RULES = (
-    WELL_FORMED,
-    present("employee_id"),
-    present("shift_assignment"),
-    required(one_of("role_code", codes.ROLES)),
-)
-INSPECTION_RULES = (
-    WELL_FORMED,
-    required(at_most("defects_found", "sample_size")),
-    required(one_of("pass_fail", codes.VERDICTS)),
-)
+ROSTER_RULES = (present("employee_id"), present("shift_assignment"), required(one_of("role_code", codes.ROLES)))
+INSPECTION_RULES = (required(at_most("defects_found", "sample_size")), required(one_of("pass_fail", codes.VERDICTS)))
 
 PERSONAL_COLUMNS = ("first_name", "last_name")
 
@@ -47,8 +36,13 @@ def import_work_orders(
 
 
 def import_roster(spark: SparkSession, path: str, today: date, intake: Intake, line_end: str | None = None) -> None:
-    """Import the CSV roster with each employee's tenure, and without anything that holds a personal name."""
-    judged = with_reasons(read_csv(spark, path, EMPLOYEES.schema, line_end), ROSTER_RULES)
+    """Import the CSV roster with each employee's tenure, and without anything that holds a personal name.
+
+    In a malformed line a name may have slipped into any column, so only the fact that there was one is kept.
+    """
+    delivered = read_csv(spark, path, EMPLOYEES.schema, line_end)
+    blanked = {name: F.when(F.col(MALFORMED).isNull(), F.col(name)) for name in EMPLOYEES.schema.names}
+    judged = with_reasons(delivered.withColumns(blanked), ROSTER_RULES)
     intake.replace(judged.drop(*PERSONAL_COLUMNS, MALFORMED).withColumn("tenure_years", tenure_years(today)))
 
 

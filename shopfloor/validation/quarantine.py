@@ -45,8 +45,13 @@ class Intake(Table):
 
 
 def with_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``reasons``: the names of all broken rules, in order and joined by commas; null for a valid row."""
+    """Add ``reasons``: the names of all broken rules, in order and joined by commas; null for a valid row.
+
+    A record that a file reader could not parse has no values to judge; its one reason is 'malformed'.
+    """
     broken = F.concat_ws(",", *(F.when(rule.is_broken(), rule.name) for rule in rules))
+    if MALFORMED in rows.columns:
+        broken = F.when(F.col(MALFORMED).isNull(), broken).otherwise("malformed")
     return rows.withColumn(REASONS, F.nullif(broken, F.lit("")))
 
 
