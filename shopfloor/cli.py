@@ -61,7 +61,8 @@ def _add_arguments(parser: argparse.ArgumentParser, action: Callable) -> None:
         elif parameter.default is parameter.empty:
             parser.add_argument(parameter.name, **_parsing_of(parameter.annotation))
         else:
-            option, how = f"--{parameter.name.replace('_', '-')}", _parsing_of(parameter.annotation)
+            option = f"--{parameter.name.replace('_', '-')}"
+            how = _parsing_of(parameter.annotation)
             parser.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 
 

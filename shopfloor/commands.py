@@ -47,7 +47,9 @@ def verify_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     return check_warehouse(Warehouse(spark, warehouse)).orderBy("passed", "model", "column_name")
 
 
-def publish(spark: SparkSession, warehouse: str, *, as_of: datetime = AS_OF, sql: str | None = None) -> DataFrame | None:
+def publish(
+    spark: SparkSession, warehouse: str, *, as_of: datetime = AS_OF, sql: str | None = None
+) -> DataFrame | None:
     """Refresh the reports over a star schema, and answer a query over them and its models, if one is given."""
     star = Warehouse(spark, warehouse)
     check_headline_ranges(publish_reports(star, f"{warehouse}/reports", day_of(as_of)))

@@ -25,14 +25,13 @@ def resolve_machines(rows: DataFrame, machines: DataFrame, alias_column: str) ->
     ``source_id`` keeps the delivered value. ``matched_by`` is 'id', 'alias', 'ambiguous' or 'none'; in the last
     two cases ``machine_id`` stays as delivered.
     """
-    names = F.array(record(source_id=F.col("machine_id"), is_id=True), record(source_id=F.col(alias_column), is_id=False))
+    own_id = record(source_id=F.col("machine_id"), is_id=True)
+    alias = record(source_id=F.col(alias_column), is_id=False)
+    outcome = F.when(F.bool_or("is_id"), "id").when(F.count("*") == 1, "alias").otherwise("ambiguous")
     directory = (
-        machines.select("machine_id", F.inline(names))
+        machines.select("machine_id", F.inline(F.array(own_id, alias)))
         .groupBy("source_id")
-        .agg(
-            F.when(F.bool_or("is_id"), "id").when(F.count("*") == 1, "alias").otherwise("ambiguous").alias("matched_by"),
-            F.min("machine_id").alias("_owner"),
-        )
+        .agg(outcome.alias("matched_by"), F.min("machine_id").alias("_owner"))
     )
     matched = lookup(rows.withColumn("source_id", F.col("machine_id")), directory, "source_id")
     resolved = {

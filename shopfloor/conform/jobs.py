@@ -32,7 +32,8 @@ from shopfloor.sources.tables import Table
 
 def resolve_machine_ids(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store four tables with aliases turned into machine ids, and show how each delivered id was resolved."""
-    source, folder = Extracts(spark, data_dir), output_folder(spark, target)
+    source = Extracts(spark, data_dir)
+    folder = output_folder(spark, target)
 
     def resolve(spec: TableSpec) -> DataFrame:
         resolved = identity.resolve_machines(source.raw(spec), source.current(MACHINES), identity.ALIAS_COLUMNS[spec])
@@ -50,7 +51,9 @@ def inspection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derived_field_repair(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store stops, work orders and movements with recomputed values, and list the ones that were keyed in wrong."""
-    source, folder, derivations = Extracts(spark, data_dir), output_folder(spark, target), standardize.derivations()
+    source = Extracts(spark, data_dir)
+    folder = output_folder(spark, target)
+    derivations = standardize.derivations()
 
     def repair(spec: TableSpec) -> DataFrame:
         rows, derived = source.current(spec), derivations[spec]
@@ -62,14 +65,20 @@ def derived_field_repair(spark: SparkSession, data_dir: str, *, target: str | No
 
 def standardize_inspections(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store inspections in millimetres and keyed to a defect dimension that has a member for unknown codes."""
-    source, folder = Extracts(spark, data_dir), output_folder(spark, target)
+    source = Extracts(spark, data_dir)
+    folder = output_folder(spark, target)
     defect_types = Table(spark, f"{folder}/dim_defect_type").replace(
         overwritten_dimension(source.current(DEFECT_TYPES), DEFECT_TYPES.key, "defect_type_sk")
     )
     measured = standardize.standardize_measurements(*map(source.current, (INSPECTIONS, ORDERS, PRODUCTS)))
     keyed = with_key_or_unknown(measured, defect_types, DEFECT_TYPES.key, "defect_type_sk")
     return decimals_as_doubles(Table(spark, f"{folder}/standardized/{INSPECTIONS.name}").replace(keyed)).select(
-        "inspection_id", "measurement_mm", "measurement_deviation", "defect_type_code", "defect_type_sk", "defect_rate_ppm"
+        "inspection_id",
+        "measurement_mm",
+        "measurement_deviation",
+        "defect_type_code",
+        "defect_type_sk",
+        "defect_rate_ppm",
     )
 
 

@@ -14,6 +14,10 @@ def advanced_schedules(schedules: DataFrame, work_orders: DataFrame, as_of: date
     finished = work_orders.where(is_planned_work() & F.col("downtime_end").isNotNull())
     last_done = finished.groupBy("pm_schedule_id").agg(utc_date(F.max("downtime_end")).alias("done_on"))
     lags = F.col("last_performed_date").isNull() | (F.col("last_performed_date") < F.col("done_on"))
-    moved = {"last_performed_date": F.col("done_on"), "next_due_date": next_due_date("done_on"), "updated_at": F.lit(as_of)}
+    moved = {
+        "last_performed_date": F.col("done_on"),
+        "next_due_date": next_due_date("done_on"),
+        "updated_at": F.lit(as_of),
+    }
     overtaken = schedules.where("is_active").join(last_done, "pm_schedule_id").where(lags)
     return overtaken.withColumns(moved).select(*schedules.columns)

@@ -94,7 +94,8 @@ def oee_overview(runs: DataFrame) -> DataFrame:
 def throughput_by(runs: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Output per run hour, and actual against standard cycle time, per group and product."""
     gross, good, run = F.sum("actual_units"), F.sum("good_units"), F.sum("run_sec")
-    actual_cycle, standard_cycle = ratio(run, gross), F.max("standard_cycle_time_sec")
+    actual_cycle = ratio(run, gross)
+    standard_cycle = F.max("standard_cycle_time_sec")
     measures = {
         "gross_units": gross,
         "good_units": good,
@@ -110,7 +111,8 @@ def throughput_by(runs: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame
 
 def monthly_utilization(runs: DataFrame) -> DataFrame:
     """Run time against scheduled hours, and standard against worked hours, per machine and month of the end."""
-    operating, available = ratio(F.sum("run_sec"), 3600), scheduled_hours("month_start", F.last_day("month_start"))
+    operating = ratio(F.sum("run_sec"), 3600)
+    available = scheduled_hours("month_start", F.last_day("month_start"))
     standard, worked = F.sum("standard_sec"), F.sum(seconds_between("actual_start", "actual_end"))
     measures = {
         "operating_hours": operating,

@@ -52,7 +52,8 @@ def production_summary(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "week"
 ) -> DataFrame:
     """Output, yield and the cost of scrap over time, by product and shift."""
-    source, by = Extracts(spark, data_dir), [period_of("actual_end", grain), "product_code", "shift_code"]
+    source = Extracts(spark, data_dir)
+    by = [period_of("actual_end", grain), "product_code", "shift_code"]
     return decimals_as_doubles(output.production_by(_orders(source, selection), source.current(PRODUCTS), by))
 
 
@@ -60,7 +61,8 @@ def machine_production_trend(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "day"
 ) -> DataFrame:
     """Each machine's output against plan, its yield and the cost of its scrap over time."""
-    source, by = Extracts(spark, data_dir), ["machine_id", period_of("actual_end", grain)]
+    source = Extracts(spark, data_dir)
+    by = ["machine_id", period_of("actual_end", grain)]
     return decimals_as_doubles(output.production_by(_orders(source, selection), source.current(PRODUCTS), by))
 
 

@@ -31,12 +31,13 @@ ERROR_QUANTILES = [0.05, 0.95]
 
 def inspected_orders(orders: DataFrame, inspections: DataFrame, readings: DataFrame) -> DataFrame:
     """``FEATURES`` and ``LABEL`` of the completed orders that have a credible production inspection."""
-    runs = orders.where(is_complete() & F.col("actual_start").isNotNull() & F.col("actual_end").isNotNull())
+    times = ["actual_start", "actual_end"]
+    runs = orders.where(is_complete()).dropna(subset=times).select("order_id", "machine_id", "shift_code", *times)
     conditions = conditions_during(runs, trusted(readings, PROCESS_SENSORS))
     process = conditions.groupBy("order_id").agg(*(_usual_level(kind).alias(kind) for kind in PROCESS_SENSORS))
     shifts = {name: (F.col("shift_code") == code).cast("int") for name, code in SHIFT_FEATURES.items()}
     return (
-        _with_defect_rates(runs.select("order_id", "machine_id", "shift_code", "actual_start", "actual_end"), inspections)
+        _with_defect_rates(runs, inspections)
         .join(process, "order_id", "left")
         .withColumns(shifts)
         .select("order_id", "actual_end", *FEATURES, LABEL)

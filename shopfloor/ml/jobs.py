@@ -32,7 +32,8 @@ TARGET_RMSE = 0.005
 
 def machine_features(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store the daily features of every sensor, for anyone who wants to model the machines."""
-    source, table = Extracts(spark, data_dir), Table(spark, f"{output_folder(spark, target)}/machine_features")
+    source = Extracts(spark, data_dir)
+    table = Table(spark, f"{output_folder(spark, target)}/machine_features")
     return table.replace(sensor_features(source.raw(READINGS), source.current(WORK_ORDERS)))
 
 
@@ -48,7 +49,8 @@ def failure_risk_model(
 
     Training ends a week before that month, so that not even its labels look into it.
     """
-    folder, test_from = _model_folder(spark, target, "failure_risk"), day_of(_last_month(as_of))
+    folder = _model_folder(spark, target, "failure_risk")
+    test_from = day_of(_last_month(as_of))
     days = _machine_days(Extracts(spark, data_dir), first_day, last_full_day(as_of) - HORIZON_DAYS * DAY)
     failure.train(days.where(F.col("score_date") < test_from - HORIZON_DAYS * DAY)).save(folder)
 
@@ -73,7 +75,8 @@ def sensor_anomaly_model(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """How unusual each machine-day of the last month was, beside the controllers' own verdict on it."""
-    folder, is_recent = _model_folder(spark, target, "sensor_anomaly"), F.col("score_date") >= day_of(_last_month(as_of))
+    folder = _model_folder(spark, target, "sensor_anomaly")
+    is_recent = F.col("score_date") >= day_of(_last_month(as_of))
     days = materialize(anomaly.sensor_days(Extracts(spark, data_dir).raw(READINGS)))
     anomaly.AnomalyModel.fit(days.where(~is_recent)).save(folder)
 
@@ -87,9 +90,11 @@ def defect_rate_model(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The predicted defect rate, with an interval, of each order that ended in the last month."""
-    source, folder = Extracts(spark, data_dir), _model_folder(spark, target, "defect_rate")
+    source = Extracts(spark, data_dir)
+    folder = _model_folder(spark, target, "defect_rate")
     inputs = source.current(ORDERS), source.current(INSPECTIONS), source.raw(READINGS)
-    orders, is_recent = materialize(defects.inspected_orders(*inputs)), F.col("actual_end") >= _last_month(as_of)
+    orders = materialize(defects.inspected_orders(*inputs))
+    is_recent = F.col("actual_end") >= _last_month(as_of)
     defects.DefectModel.fit(orders.where(~is_recent)).save(folder)
 
     model = defects.DefectModel.load(folder)

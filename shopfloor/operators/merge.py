@@ -62,8 +62,9 @@ def absent_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def stored_with_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that have the key of one of ``rows``."""
-    return _stored_near(table, rows, keys).join(rows, list(keys), "left_semi")
+    """The stored rows that have the key of one of ``rows``. A batch of rising new ids needs no join for that."""
+    near = _stored_near(table, rows, keys)
+    return near.limit(0) if near.select(*keys).isEmpty() else near.join(rows, list(keys), "left_semi")
 
 
 def _stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -71,7 +71,8 @@ def run_etl(
         raise ValueError(f"there is no layer named {', '.join(sorted(unknown))}")
 
     def load(spec: TableSpec) -> None:
-        landed, in_full = lake.bronze(spec), full_refresh or spec.mark is None
+        landed = lake.bronze(spec)
+        in_full = full_refresh or spec.mark is None
         if "bronze" in layers:
             land = bronze.load_in_full if in_full else bronze.load_increment
             land(source, landed, lake.dead_letters())

@@ -67,7 +67,8 @@ def rebuild(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool
 def catch_up(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
     """Merge in the bronze loads that silver has not seen, so that a run costs what arrived since the last."""
     spec = bronze.spec
-    loaded, merged = bronze.high_water_mark(LOADED_AT), silver.high_water_mark(LOADED_AT)
+    loaded = bronze.high_water_mark(LOADED_AT)
+    merged = silver.high_water_mark(LOADED_AT)
     if merged is None:
         rebuild(spec, bronze.read(), silver, strict)
     elif loaded and loaded > merged:

@@ -29,7 +29,9 @@ UNDATED = 0
 
 # A change keeps its rows in "written". A marker named for its kind commits it, and is later renamed to "done".
 _WRITTEN, _DONE = "written", "done"
-_APPEND, _REPLACE_ALL, _REPLACE_FOLDERS = "append", "replace-all", "replace-folders"
+_APPEND = "append"
+_REPLACE_ALL = "replace-all"
+_REPLACE_FOLDERS = "replace-folders"
 _COMMITTED = {_APPEND, _REPLACE_ALL, _REPLACE_FOLDERS}
 
 
@@ -167,8 +169,8 @@ class Table:
 
     def _apply(self, change: Folder, kind: str) -> None:
         files = change / _WRITTEN
+        self._home.create()
         if kind == _APPEND:
-            self._home.create()
             files.merge_into(self._home)
         elif kind == _REPLACE_ALL:
             _copy_over(files, self._home, list(self._folders))
@@ -243,5 +245,9 @@ def _months_in(folder: Folder) -> list[int]:
 
 
 def _copy_over(source: Folder, target: Folder, folders: list[str]) -> None:
+    """Overwrite the target from a source that stays intact for a retry. A new target just gets the files."""
+    if not target.exists():
+        source.rename(target)
+        return
     writer = source.spark.read.parquet(source.path).write.partitionBy(*folders)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target.path)

@@ -15,7 +15,9 @@ class Streams:
     """Each method named in ``STREAMS`` returns writers for ``feeds.run``. Each table has one stream writing it."""
 
     def __init__(self, spark: SparkSession, inbox: str, target: str, max_batch_bytes: int | None = None):
-        self._spark, self._inbox, self._max_batch_bytes = spark, inbox, max_batch_bytes
+        self._spark = spark
+        self._inbox = inbox
+        self._max_batch_bytes = max_batch_bytes
         self._checkpoints = f"{target}/checkpoints"
         self.bronze_readings = BronzeTable(spark, f"{target}/bronze", READINGS)
         self.silver_readings = table_for(spark, f"{target}/silver", READINGS)

@@ -100,7 +100,8 @@ def keep_latest_alerts(
     readings: DataFrame, machines: DataFrame, table: Table, checkpoints: str
 ) -> list[DataStreamWriter]:
     """Keep the newest flagged reading of each sensor of a known machine. The table itself is the only state."""
-    reading, recency = ["reading_id", "reading_timestamp", "value"], ["reading_timestamp", "reading_id"]
+    reading = ["reading_id", "reading_timestamp", "value"]
+    recency = ["reading_timestamp", "reading_id"]
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         located = lookup(newest_per_key(batch, SENSOR, recency), machines, "machine_id", "inner")

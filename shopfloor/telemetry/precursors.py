@@ -65,7 +65,8 @@ def tool_wear(
 
     A tool fails within a shift, so each hour is compared with the mean over the hours of the week before it.
     """
-    levels = {"force": F.max(values_of("cutting_force")).cast("double"), "vibration": exact_mean(values_of("vibration"))}
+    peak_force = F.max(values_of("cutting_force")).cast("double")
+    levels = {"force": peak_force, "vibration": exact_mean(values_of("vibration"))}
     hourly = (
         trusted(readings, ["cutting_force", "vibration"])
         .groupBy("machine_id", floor_time("reading_timestamp", HOUR).alias("hour_start"))

@@ -54,7 +54,10 @@ def required(rule: Rule) -> Rule:
 
 SCHEMA_RULES = {
     catalog.PRODUCTION_LINES: (within("oee_target", 0, 1),),
-    catalog.SHIFTS: (positive("planned_production_hours"), at_least("shift_duration_hours", "planned_production_hours")),
+    catalog.SHIFTS: (
+        positive("planned_production_hours"),
+        at_least("shift_duration_hours", "planned_production_hours"),
+    ),
     catalog.MACHINES: (one_of("machine_type_code", codes.MACHINE_TYPES), positive("rated_capacity_per_hour")),
     catalog.PRODUCTS: (
         positive("standard_cycle_time_sec"),

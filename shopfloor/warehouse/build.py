@@ -93,7 +93,8 @@ class Warehouse:
 
         The history only ever grows, so a member that is missing from a snapshot stays open.
         """
-        history, member_id = Table(self.spark, f"{self.root}/snapshots/{subject}"), f"{subject}_id"
+        history = Table(self.spark, f"{self.root}/snapshots/{subject}")
+        member_id = f"{subject}_id"
         history.recover()
         history.append(new_versions(members, history.read(), member_id, "updated_at") if history.exists() else members)
         dimension = versioned_dimension(history.read(), member_id, "updated_at", f"{subject}_key")

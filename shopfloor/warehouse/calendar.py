@@ -51,7 +51,8 @@ def dim_date(
 
 def dim_time(spark: SparkSession) -> DataFrame:
     """One row per minute of the day."""
-    hour, minute = quotient("id", 60).cast("int"), (F.col("id") % 60).cast("int")
+    hour = quotient("id", 60).cast("int")
+    minute = (F.col("id") % 60).cast("int")
     return spark.range(MINUTES_PER_DAY, numPartitions=1).select(
         (hour * 100 + minute).alias("time_key"),
         F.format_string("%02d:%02d:00", hour, minute).alias("full_time"),

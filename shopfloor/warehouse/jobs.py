@@ -35,7 +35,8 @@ def dim_machine_load(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Load the machines that were on record two months ago, then all of them. The earlier ones keep their keys."""
-    machines, warehouse = Extracts(spark, data_dir).current(MACHINES), Warehouse(spark, output_folder(spark, target))
+    machines = Extracts(spark, data_dir).current(MACHINES)
+    warehouse = Warehouse(spark, output_folder(spark, target))
     warehouse.merge_machines(machines.where(F.col("created_at") < month_starts_before(as_of, 2)[0]))
     warehouse.merge_machines(machines)
     return warehouse["dim_machine"].select(
@@ -144,7 +145,8 @@ def _backfill(
     spark: SparkSession, data_dir: str, target: str | None, model: str, as_of: datetime, months: int
 ) -> DataFrame:
     """Replay the source month by month. Machines have no history, so all of them are loaded beforehand."""
-    source, warehouse = Extracts(spark, data_dir), Warehouse(spark, output_folder(spark, target))
+    source = Extracts(spark, data_dir)
+    warehouse = Warehouse(spark, output_folder(spark, target))
     models = {model, *DIMENSIONS_OF.get(model, ())}
     warehouse.build(source, models & {"dim_machine"})
     for step in source.month_by_month(as_of, months):

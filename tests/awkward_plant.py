@@ -281,7 +281,10 @@ class AwkwardPlant(random.Random):
             }
 
         submissions = self.with_copies([sample() for _ in range(1200)])
-        return [row | {"inspection_id": f"Q{n}", "created_at": self.recent_instant()} for n, row in enumerate(submissions)]
+        return [
+            row | {"inspection_id": f"Q{number}", "created_at": self.recent_instant()}
+            for number, row in enumerate(submissions)
+        ]
 
     def readings(self) -> list[dict]:
         steps = [timedelta(seconds=seconds) for seconds in (0, 0.5, 30, 30, 30, 60, 300, 300.000001)]

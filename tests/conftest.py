@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 from shopfloor.operators.frames import literal_rows
 from tests.awkward_plant import AwkwardPlant, write_tables
 
+# No test runs long enough to repay the optimising compiler.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone has daylight saving and is far from UTC, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

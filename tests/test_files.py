@@ -92,4 +92,5 @@ def test_each_json_line_is_accepted_or_quarantined_with_its_reason(spark, tmp_pa
     intake = Intake(spark, str(tmp_path), INSPECTIONS)
     imports.import_inspections(spark, f"{tmp_path}/in.json", intake)
     assert contents(intake.accepted(), "inspection_id", "defect_description") == [("Q1", "")]
-    assert contents(intake.quarantined(), "reasons", files.MALFORMED) == [("defects_found", None), ("malformed", whole[:60])]
+    rejected = contents(intake.quarantined(), "reasons", files.MALFORMED)
+    assert rejected == [("defects_found", None), ("malformed", whole[:60])]

@@ -16,8 +16,8 @@ def measured(*subgroups: list[str]) -> dict:
     """One series with these sizes, seven hours apart so that subgroups straddle days."""
     sizes = [Decimal(size) for subgroup in subgroups for size in subgroup]
     inspections = [
-        inspection(f"Q{number}", inspection_timestamp=after(420 * number), measurement_value=size, measurement_unit="mm")
-        for number, size in enumerate(sizes)
+        inspection(f"Q{n}", inspection_timestamp=after(420 * n), measurement_value=size, measurement_unit="mm")
+        for n, size in enumerate(sizes)
     ]
     return {ORDERS: [order()], PRODUCTS: [product(spec_lower=4, spec_upper=13)], INSPECTIONS: inspections}
 
@@ -34,7 +34,8 @@ def test_oee_of_one_order(spark, plant):
 
 
 def test_an_oee_exactly_on_a_border_earns_the_better_rating(spark, plant):
-    runs = [order(f"O{good}", machine_id=f"M{good}", actual_units=171, good_units=good) for good in (107, 108, 135, 153)]
+    good_units = 107, 108, 135, 153
+    runs = [order(f"O{good}", machine_id=f"M{good}", actual_units=171, good_units=good) for good in good_units]
     summary = jobs.oee_summary(spark, plant({ORDERS: runs, PRODUCTS: [product()]})).where("scope = 'machine'")
     assert listed(summary.orderBy("member"), "band") == ["Poor", "Acceptable", "Good", "World-Class"]
 

@@ -32,7 +32,8 @@ def test_loading_month_by_month_equals_loading_at_once(spark, awkward_dir, lake)
     for step in extracts.month_by_month(AS_OF, 2):
         run_etl(step, lake, specs=specs)
     for spec in specs:
-        assert_same_rows(lake.current(spec).drop(bronze.LOADED_AT, bronze.SOURCE), silver.clean(spec, extracts.raw(spec)))
+        unstamped = lake.current(spec).drop(bronze.LOADED_AT, bronze.SOURCE)
+        assert_same_rows(unstamped, silver.clean(spec, extracts.raw(spec)))
     assert_same_rows(lake.gold().read(), jobs.gold_daily_machine_oee(spark, awkward_dir))
 
 

@@ -89,7 +89,8 @@ def test_failure_features_do_not_look_ahead(spark, plant):
 
     def features_until_today(tables: dict):
         source = Extracts(spark, plant({MACHINES: [machine()], **tables}))
-        days = failure.machine_days(*map(source.raw, (READINGS, WORK_ORDERS, MACHINES)), date(2026, 3, 1), date(2026, 3, 20))
+        inputs = map(source.raw, (READINGS, WORK_ORDERS, MACHINES))
+        days = failure.machine_days(*inputs, date(2026, 3, 1), date(2026, 3, 20))
         return days.where(F.col("score_date") <= MORNING.date()).drop(failure.LABEL)
 
     with_hindsight = features_until_today({READINGS: past + future, WORK_ORDERS: later_work})
@@ -112,7 +113,9 @@ def test_anomaly_scores_find_the_days_that_the_controllers_flagged(spark, sample
     days = """
         SELECT machine_id, reading_timestamp::DATE AS score_date, count(*) AS reading_count,
                20 * count(*) FILTER (is_anomaly_flagged) >= count(*) AS source_alert
-        FROM (SELECT DISTINCT ON (machine_id, sensor_type, reading_timestamp) * FROM sensor_readings ORDER BY reading_id)
+        FROM (
+            SELECT DISTINCT ON (machine_id, sensor_type, reading_timestamp) * FROM sensor_readings ORDER BY reading_id
+        )
         WHERE value NOT IN (-999, 9999) AND sensor_type IN ('temperature', 'vibration', 'pressure', 'rpm')
             AND score_date >= DATE '2026-03-01'
         GROUP BY ALL"""

@@ -70,7 +70,8 @@ def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(spark, configu
         }
     )
     rows = spark.range(0, 40_000, numPartitions=8).withColumn("key", F.greatest(F.lit(0), 200 - F.col("id")))
-    details = dedupe.newest_per_key(spark.range(600).selectExpr("id % 300 AS key", "id AS version"), ["key"], ["version"])
+    versions = spark.range(600).selectExpr("id % 300 AS key", "id AS version")
+    details = dedupe.newest_per_key(versions, ["key"], ["version"])
     per_key = lookup(rows, details, "key").groupBy("key").agg(F.sum("id"), F.max("version"))
     assert len(per_key.collect()) == 201
     assert "skew=true" in executed_plan(per_key)
@@ -87,7 +88,8 @@ def test_running_totals_continue_across_partitions(frame, configure, dice):
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_numbering_in_time_continues_across_blocks(frame, dice, newest_first):
     rows = half_hours(dice, 300)
-    numbered = number_in_time(frame(rows, "id int, key string, t timestamp"), ["key"], "t", "id", "n", HOUR, newest_first)
+    events = frame(rows, "id int, key string, t timestamp")
+    numbered = number_in_time(events, ["key"], "t", "id", "n", HOUR, newest_first)
     in_order = sorted(rows, key=lambda row: (row[2], row[0]), reverse=newest_first)
     expected = [(key, n, row[0]) for key in "ab" for n, row in enumerate((r for r in in_order if r[1] == key), 1)]
     assert contents(numbered, "key", "n", "id") == expected
@@ -166,7 +168,8 @@ def test_shallow_and_deep_pages_together_give_the_whole_listing(frame, configure
     monkeypatch.setattr(paging, "MAX_TOP_ROWS", 80)
     entries = [(dice.randrange(10), number) for number in range(130)]
     rows = frame(entries, "day int, id int")
-    served = [row for number in range(1, 6) for row in listed(paging.Page(number, 40).newest_first(rows, ["day", "id"]))]
+    pages = [paging.Page(number, size=40) for number in range(1, 6)]
+    served = [row for page in pages for row in listed(page.newest_first(rows, ["day", "id"]))]
     assert served == [(place, *entry, 130) for place, entry in enumerate(sorted(entries, reverse=True), start=1)]
 
 

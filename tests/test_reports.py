@@ -81,8 +81,9 @@ def test_maintenance_is_due_soon_for_three_days_either_way(spark, plant):
         {"pm_schedule_id": number, "machine_id": "M1", "is_active": True, "next_due_date": day}
         for number, day in enumerate(due)
     ]
-    status = jobs.pm_due_status(spark, plant({MACHINES: [machine()], PM_SCHEDULES: schedules})).orderBy("pm_schedule_id")
-    assert listed(status, "compliance_status") == ["Overdue", "Due Soon", "Due Soon", "Compliant", "Unknown"]
+    status = jobs.pm_due_status(spark, plant({MACHINES: [machine()], PM_SCHEDULES: schedules}))
+    verdicts = listed(status.orderBy("pm_schedule_id"), "compliance_status")
+    assert verdicts == ["Overdue", "Due Soon", "Due Soon", "Compliant", "Unknown"]
 
 
 def test_an_open_stop_lowers_the_mean_repair_time(spark, plant):

@@ -12,7 +12,6 @@ from shopfloor.validation import audits, faults, jobs
 from shopfloor.validation.expectations import Expectation, ExpectationFailed, parse_expectations, run_expectations
 from shopfloor.validation.rules import positive, required
 from tests.rows import after, contents, listed, machine, reading
-from tests.sql_twins import assert_same_rows
 
 
 @pytest.fixture
@@ -106,7 +105,8 @@ def test_the_seed_alone_decides_which_rows_get_a_fault(spark):
 
 
 def test_copies_can_get_a_key_of_their_own(frame):
-    assert contents(faults.inject_duplicates(frame([["Q1"]], "id string"), "id", 1.0, 0, "-DUP"), "id") == ["Q1", "Q1-DUP"]
+    doubled = faults.inject_duplicates(frame([["Q1"]], "id string"), "id", rate=1.0, seed=0, suffix="-DUP")
+    assert contents(doubled, "id") == ["Q1", "Q1-DUP"]
 
 
 def test_a_range_check_finds_exactly_the_values_moved_out_of_range(spark):
