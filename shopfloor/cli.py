@@ -8,11 +8,14 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from shopfloor.commands import COMMANDS
 from shopfloor.jobs import all_jobs
 from shopfloor.kpis.selection import Selection
 from shopfloor.session import build_session
 from shopfloor.sources.files import FORMATS, write_dataset
+from shopfloor.sources.metastore import save_as_table
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shopfloor").setLevel(logging.INFO)
     try:
         result = chosen.action(build_session(), **_values_for(chosen.action, chosen))
-        if result is not None and chosen.output:
-            write_dataset(result, chosen.output, chosen.format)
-        elif result is not None:
-            result.show(PREVIEW_ROWS, truncate=False)
+        if result is not None:
+            _deliver(result, chosen)
     except Exception:
         log.exception("%s failed", chosen.action.__name__)
         return 1
@@ -44,12 +45,28 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         subcommand = subcommands.add_parser(action.__name__, help=summary, description=description)
         _add_arguments(subcommand, action)
-        subcommand.add_argument("--output", help="write the result to this new folder instead of showing its start")
-        subcommand.add_argument("--format", choices=FORMATS, default="parquet")
+        if inspect.signature(action).return_annotation is not None:
+            _add_destinations(subcommand)
         subcommand.set_defaults(action=action)
     return parser
 
 
+def _add_destinations(parser: argparse.ArgumentParser) -> None:
+    destination = parser.add_mutually_exclusive_group()
+    destination.add_argument("--output", help="write the result to this new folder instead of showing its start")
+    destination.add_argument("--table", help="store the result as this table of the session's catalogue")
+    parser.add_argument("--format", choices=FORMATS, default="parquet", help="of the files under --output")
+
+
+def _deliver(result: DataFrame, chosen: argparse.Namespace) -> None:
+    if chosen.output:
+        write_dataset(result, chosen.output, chosen.format)
+    elif chosen.table:
+        save_as_table(result, chosen.table)
+    else:
+        result.show(PREVIEW_ROWS, truncate=False)
+
+
 def _parameters(action: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(action).parameters.values() if parameter.name != "spark"]
 

@@ -52,6 +52,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str |
     return enforce_types(rows.select(*schema.names, MALFORMED), {field.name: field.dataType for field in schema})
 
 
+def explore(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """Read files that have no declared schema yet. Inferring their types costs an extra pass over them."""
+    options = {**_CSV_DIALECT, "multiLine": True, "inferSchema": True} if file_format == "csv" else {}
+    return normalize_names(spark.read.format(file_format).options(**options, timeZone="UTC").load(path))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one record per line into a declared schema, plus ``MALFORMED``. A missing file is an error."""
     declared = StructType([*schema, StructField(MALFORMED, StringType())])

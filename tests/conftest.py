@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from shopfloor.operators.frames import literal_rows
 from tests.awkward_plant import AwkwardPlant, write_tables
 
-# No test runs long enough to repay the optimising compiler.
-SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# No test runs long enough to repay the optimising compiler or a large young generation.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalogue")),
     }
     return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
 

@@ -46,6 +46,14 @@ def test_a_missing_file_is_an_error(spark, tmp_path, read):
         read(spark, f"{tmp_path}/nothing", INSPECTIONS.schema)
 
 
+@pytest.mark.parametrize(
+    ("file_format", "text"), [("csv", "Part Code,Qty\nS1,2"), ("json", '{"Part Code":"S1","Qty":2}')]
+)
+def test_types_of_an_undeclared_file_are_inferred(spark, tmp_path, file_format, text):
+    (tmp_path / "delivery").write_text(text)
+    assert contents(files.explore(spark, str(tmp_path), file_format), "part_code", "qty") == [("S1", 2)]
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "short.csv").write_text("Id\n1\n")
     with pytest.raises(ValueError, match="lacks the columns name"):

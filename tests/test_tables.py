@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators.merge import insert_if_absent, upsert
 from shopfloor.sources import tables
 from shopfloor.sources.folders import Folder, materialize, shared_folder
+from shopfloor.sources.metastore import save_as_table
 from shopfloor.sources.tables import MonthlyTable, Table
 from tests.rows import at, contents, crashing, executed_plan
 
@@ -101,6 +102,12 @@ def test_insert_if_absent_never_touches_a_stored_key(frame, reopen):
     assert contents(reopen().read()) == [*STORED, (5, MARCH, 1)]
 
 
+def test_a_catalogue_table_gets_its_database_and_survives_empty_input(spark, frame):
+    for rows, mode in ((STORED, "append"), (STORED[:1], "overwrite"), (STORED[1:2], "append"), ([], "overwrite")):
+        save_as_table(frame(rows, SCHEMA), "gold.saved", mode)
+    assert contents(spark.table("gold.saved")) == STORED[:2]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
