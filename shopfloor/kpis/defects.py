@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shopfloor import codes
 from shopfloor.functions.arithmetic import ratio, sum_or_zero
 from shopfloor.functions.business import is_failure, is_production_sample
-from shopfloor.functions.columns import ColumnOrName, as_column, record
+from shopfloor.functions.columns import ColumnOrName, as_column, named, record
 from shopfloor.operators.frames import union_all
+from shopfloor.operators.lookup import lookup
 from shopfloor.operators.ordering import running_totals
 
 
@@ -60,14 +61,12 @@ def pareto(amounts: DataFrame) -> DataFrame:
         F.min(F.col("so_far") - F.col("amount")).alias("amount_before"),
         F.sum("amount").alias("total"),
     )
-    return ranked.join(charts, "chart").select(
-        "chart",
-        "category",
-        "amount",
-        (F.col("row") - F.col("rows_before")).cast("int").alias("rank_no"),
-        ratio("amount", "total").alias("share"),
-        ratio(F.col("so_far") - F.col("amount_before"), "total").alias("cumulative_share"),
-    )
+    shares = {
+        "rank_no": (F.col("row") - F.col("rows_before")).cast("int"),
+        "share": ratio("amount", "total"),
+        "cumulative_share": ratio(F.col("so_far") - F.col("amount_before"), "total"),
+    }
+    return lookup(ranked, charts, "chart").select(*categories.columns, *named(shares)).orderBy("chart", "rank_no")
 
 
 def _loss(chart: str, category: str, amount: str | int, uncoded: str | None = None) -> Column:

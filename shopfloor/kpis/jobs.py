@@ -1,7 +1,7 @@
 """Engineering KPIs over a folder of extracts.
 
 ``as_of`` is the instant that counts as now. A ``selection`` dates orders by their end, inspections by their time
-and work orders by their start.
+and work orders by their start. Work orders have no product or shift, so jobs that read them cannot select by those.
 """
 
 from datetime import date, datetime
@@ -148,7 +148,11 @@ def _orders(source: Source, selection: Selection) -> DataFrame:
 
 
 def _inspections(source: Source, selection: Selection) -> DataFrame:
-    return selection.apply(source.current(INSPECTIONS), "inspection_timestamp")
+    inspections = source.current(INSPECTIONS)
+    if selection.product_code is not None or selection.shift_code is not None:
+        of_orders = source.current(ORDERS).select("order_id", "product_code", "shift_code")
+        inspections = lookup(inspections, of_orders, "order_id", "inner")
+    return selection.apply(inspections, "inspection_timestamp").drop("product_code", "shift_code")
 
 
 def _work_orders(source: Source, selection: Selection) -> DataFrame:
@@ -160,5 +164,4 @@ def _runs(source: Source, selection: Selection) -> DataFrame:
 
 
 def _measurements(source: Source, selection: Selection) -> DataFrame:
-    measured = process_control.measurements(source.current(INSPECTIONS), source.current(ORDERS))
-    return selection.apply(measured, "inspection_timestamp")
+    return process_control.measurements(_inspections(source, selection), source.current(ORDERS))

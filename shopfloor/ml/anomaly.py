@@ -90,14 +90,15 @@ class AnomalyModel:
 def _baselines(days: DataFrame) -> DataFrame:
     low, usual, high = (F.percentile_approx("level", [0.1, 0.5, 0.9])[place] for place in range(3))
     natural_range = F.greatest(high - low + F.percentile_approx("spread", 0.5), F.lit(_RESOLUTION))
-    learnt = days.rollup("sensor_type", "machine_id").agg(
+    learnt = days.groupingSets([SENSOR, ["sensor_type"]], *SENSOR).agg(
         F.count("*").alias("days"), F.struct(usual.alias("level"), natural_range.alias("range")).alias("baseline")
     )
     is_usable = F.col("machine_id").isNull() | (F.col("days") >= MIN_BASELINE_DAYS)
-    return learnt.where(F.col("sensor_type").isNotNull() & is_usable).drop("days")
+    return learnt.where(is_usable).drop("days")
 
 
 def _describe(days: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The ``FEATURES`` of each machine-day. The fallback baselines are at most one per watched sensor type."""
     of_type = baselines.where(F.col("machine_id").isNull()).select("sensor_type", F.col("baseline").alias("of_type"))
     baseline = F.coalesce("baseline", "of_type")
     aspects = {"offset": F.abs(F.col("level") - baseline["level"]), "scatter": F.col("spread")}
@@ -107,7 +108,7 @@ def _describe(days: DataFrame, baselines: DataFrame) -> DataFrame:
         for aspect, amount in aspects.items()
     )
     return (
-        lookup(lookup(days, baselines, SENSOR), of_type, "sensor_type")
+        lookup(lookup(days, baselines, SENSOR), F.broadcast(of_type), "sensor_type")
         .groupBy("machine_id", "score_date")
         .agg(
             F.sum("readings").alias("reading_count"),

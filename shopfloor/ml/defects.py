@@ -16,7 +16,6 @@ from shopfloor.operators.frames import union_all
 from shopfloor.operators.lookup import lookup
 from shopfloor.sources.folders import Folder
 from shopfloor.telemetry.orders import conditions_during
-from shopfloor.telemetry.readings import trusted
 
 LABEL = "actual_rate"
 PROCESS_SENSORS = ("rpm", "temperature", "pressure")
@@ -33,7 +32,7 @@ def inspected_orders(orders: DataFrame, inspections: DataFrame, readings: DataFr
     """``FEATURES`` and ``LABEL`` of the completed orders that have a credible production inspection."""
     times = ["actual_start", "actual_end"]
     runs = orders.where(is_complete()).dropna(subset=times).select("order_id", "machine_id", "shift_code", *times)
-    conditions = conditions_during(runs, trusted(readings, PROCESS_SENSORS))
+    conditions = conditions_during(runs, readings, PROCESS_SENSORS)
     process = conditions.groupBy("order_id").agg(*(_usual_level(kind).alias(kind) for kind in PROCESS_SENSORS))
     shifts = {name: (F.col("shift_code") == code).cast("int") for name, code in SHIFT_FEATURES.items()}
     return (

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import DAY, HOUR, floor_time, micros, shifted
 from shopfloor.functions.measures import Measures, contributions, merged
-from shopfloor.operators.frames import union_all
+from shopfloor.operators.frames import Bounds, union_all
 
 
 @dataclass(frozen=True)
 class Intervals:
     """Rows that each cover ``start <= time < end`` for one ``key`` and are identified by ``name``.
 
-    An interval that lacks a start or an end, or does not end after it starts, covers nothing. A task sorts the
-    events of one key and one ``block`` of time, which must divide a day.
+    An interval that lacks a start or an end, or does not end after it starts, covers nothing. ``period`` bounds
+    the times of the events, so that an interval left open until the year 9999 costs no more than any other.
+    A task sorts the events of one key and one ``block`` of time, which must divide a day.
     """
 
     rows: DataFrame
@@ -37,6 +38,7 @@ class Intervals:
     name: str
     start: str
     end: str
+    period: Bounds
     block: timedelta = HOUR
 
     def summarize(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
@@ -61,14 +63,18 @@ class Intervals:
         )
         return owned.groupBy(self.key, F.col("_day").alias("day"), self.name).agg(*merged(measures))
 
-    def _proper(self) -> DataFrame:
-        rows = self.rows.select(self.key, self.name, self.start, self.end)
-        return rows.where(F.col(self.key).isNotNull() & (F.col(self.end) > F.col(self.start)))
+    def _relevant(self) -> DataFrame:
+        """The intervals that cover some part of the period."""
+        start, end = F.col(self.start), F.col(self.end)
+        overlaps = (start < end) & (start <= self.period.greatest) & (end > self.period.least)
+        return self.rows.where(F.col(self.key).isNotNull() & overlaps).select(self.key, self.name, start, end)
 
     def _daily_cuts(self) -> DataFrame:
         """Two rows for each interval and day that it touches: where it enters the day and where it leaves."""
-        days = F.sequence(F.unix_micros(floor_time(self.start, DAY)), F.unix_micros(self.end) - 1, F.lit(micros(DAY)))
-        pieces = self._proper().withColumn("_day", F.explode(days)).withColumn("_day", F.timestamp_micros("_day"))
+        first = F.greatest(self.start, F.lit(self.period.least))
+        last = F.least(shifted(self.end, -timedelta.resolution), F.lit(self.period.greatest))
+        days = F.sequence(F.unix_micros(floor_time(first, DAY)), F.unix_micros(last), F.lit(micros(DAY)))
+        pieces = self._relevant().withColumn("_day", F.explode(days)).withColumn("_day", F.timestamp_micros("_day"))
         edges = F.array(F.greatest(self.start, "_day"), F.least(self.end, shifted("_day", DAY)))
         return pieces.withColumn("_time", F.explode(edges)).withColumn("_is_cut", F.lit(True))
 
@@ -94,7 +100,7 @@ class Intervals:
     def _stretches(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str]) -> DataFrame:
         """Sum up the events from each cut or block border to the next. Only this step sees single events."""
         points = events.select(self.key, F.col(time).alias("_time"), *by, *contributions(measures))
-        cuts = self._proper().select(self.key, F.explode(F.array(self.start, self.end)).alias("_cut"))
+        cuts = self._relevant().select(self.key, F.explode(F.array(self.start, self.end)).alias("_cut"))
         timeline = union_all([points, cuts.withColumn("_time", F.col("_cut"))])
         last_cut = F.max("_cut").over(Window.partitionBy("_block", self.key).orderBy("_time"))
         return (

@@ -13,7 +13,7 @@ from shopfloor import codes
 from shopfloor.clock import EPOCH, day_of
 from shopfloor.functions.dates import utc_date
 from shopfloor.operators.merge import insert_if_absent
-from shopfloor.sources.catalog import READING_KEY, READINGS, TableSpec
+from shopfloor.sources.catalog import READINGS, TableSpec
 from shopfloor.sources.extracts import Source
 from shopfloor.sources.folders import Folder
 from shopfloor.sources.tables import MonthlyTable, Table
@@ -101,7 +101,7 @@ def load_with_lookback(
     """Append the readings after the mark less ``lookback`` that are not stored yet."""
     if mark := table.high_water_mark(READINGS.mark):
         readings = readings.where(F.col(READINGS.mark) > mark - lookback)
-    insert_if_absent(table, stamp(readings, source_name), READING_KEY)
+    insert_if_absent(table, stamp(readings, source_name), READINGS.identity)
 
 
 def _load_date() -> Column:

@@ -74,7 +74,7 @@ def catch_up(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
     elif loaded and loaded > merged:
         with silver.stage(clean(spec, bronze.loaded_after(merged))) as staged:
             check(spec, staged.rows, strict)
-            upsert_staged(silver, staged, [spec.key], _version_columns(spec))
+            upsert_staged(silver, staged, spec.identity, _version_columns(spec))
 
 
 def _version_columns(spec: TableSpec) -> list[str]:

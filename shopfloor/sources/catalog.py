@@ -34,6 +34,11 @@ class TableSpec:
     def key(self) -> str:
         return self.ddl.split()[0]
 
+    @property
+    def identity(self) -> list[str]:
+        """The key, plus the row's time where that cannot change, so that it is looked for in one month alone."""
+        return [self.key, self.dated_by] if self.repeats is Repeats.COPIES else [self.key]
+
     @property
     def arrival(self) -> str | None:
         """The column that tells when a row became visible in the source."""
@@ -161,6 +166,3 @@ STANDARD_TABLES = MASTER_TABLES + ACTIVITY_TABLES
 LAYOUT_TABLES = (PRODUCTION_LINES, SHIFTS)
 
 TABLES_BY_NAME = {spec.name: spec for spec in LAYOUT_TABLES + STANDARD_TABLES}
-
-# Telemetry's primary key includes the time, so that a stored reading can be looked for in its month alone.
-READING_KEY = ("reading_id", "reading_timestamp")

@@ -5,6 +5,7 @@ marker. If the process stops before that marker, the table is untouched; if it s
 finishes the change. A restart therefore neither loses nor doubles rows.
 """
 
+import posixpath
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -75,8 +76,9 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self._folders = dict(folders or {})
+        parent, name = posixpath.split(self.path)
         self._home = Folder(spark, self.path)
-        self._pending = Folder(spark, f"{self.path}.pending")
+        self._pending = Folder(spark, posixpath.join(parent, "_pending", name))
 
     def exists(self) -> bool:
         return bool(self._home.names())

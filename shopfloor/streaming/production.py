@@ -55,7 +55,7 @@ class DailyOee:
         self.stops.recover()
         with (
             self.orders.stage(newest_per_key(order_changes, _ORDER_KEY, _VERSION)) as changed,
-            self.stops.stage(absent_rows(self.stops, stops, [STOPS.key])) as added,
+            self.stops.stage(absent_rows(self.stops, stops, STOPS.identity)) as added,
         ):
             self._refresh_gold(changed, added)
             upsert_staged(self.orders, changed, _ORDER_KEY, _VERSION)

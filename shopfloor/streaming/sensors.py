@@ -12,7 +12,7 @@ from shopfloor.operators.dedupe import newest_per_key
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.merge import insert_if_absent, upsert
 from shopfloor.plans import bronze, silver
-from shopfloor.sources.catalog import READING_KEY, READINGS
+from shopfloor.sources.catalog import READINGS
 from shopfloor.sources.tables import Table
 from shopfloor.telemetry.readings import SENSOR, is_measurement, value_statistics
 from shopfloor.validation.quarantine import CLOCK_TOLERANCE
@@ -32,7 +32,7 @@ def ingest(
     def store_in_silver(batch: DataFrame, _batch_id: int) -> None:
         typed = silver.type_values(bronze.stamp(batch, source_name))
         silver.check(READINGS, typed)
-        insert_if_absent(silver_table, typed, READING_KEY)
+        insert_if_absent(silver_table, typed, READINGS.identity)
 
     landed = bronze.stamp(readings, source_name, F.current_timestamp())
     return [

@@ -1,5 +1,6 @@
 """Tying readings to the orders that were running on their machine: conditions, energy and defects."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from shopfloor.functions.arithmetic import correlation, mean_from_millionths, mi
 from shopfloor.functions.business import is_complete
 from shopfloor.functions.dates import utc_date
 from shopfloor.functions.measures import highest, lowest, row_count, total
+from shopfloor.operators.frames import bounds
 from shopfloor.operators.intervals import Intervals
 from shopfloor.operators.lookup import lookup
 from shopfloor.telemetry.readings import trusted
@@ -16,7 +18,7 @@ from shopfloor.telemetry.readings import trusted
 PRICE_PER_KWH = 0.12
 
 
-def conditions_during(orders: DataFrame, measurements: DataFrame) -> DataFrame:
+def conditions_during(orders: DataFrame, readings: DataFrame, sensor_types: Collection[str] | None = None) -> DataFrame:
     """Statistics of trusted readings per order and sensor type. Overlapping orders each get the reading."""
     measures = {
         "reading_count": row_count(),
@@ -25,14 +27,15 @@ def conditions_during(orders: DataFrame, measurements: DataFrame) -> DataFrame:
         "millionths": total(millionths("value")),
         "max_value": highest("value"),
     }
-    summary = _run_times(orders).summarize(measurements, "reading_timestamp", measures, by=["sensor_type"])
+    measurements = trusted(readings, sensor_types)
+    summary = _run_times(orders, readings).summarize(measurements, "reading_timestamp", measures, by=["sensor_type"])
     mean = mean_from_millionths("millionths", "reading_count").alias("mean_value")
     return summary.select("order_id", "sensor_type", "reading_count", "flagged_count", "min_value", mean, "max_value")
 
 
 def sensor_profiles(orders: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
     """The conditions under which each started order ran. One without an end is still running at ``as_of``."""
-    return conditions_during(orders.withColumn("actual_end", F.coalesce("actual_end", F.lit(as_of))), trusted(readings))
+    return conditions_during(orders.withColumn("actual_end", F.coalesce("actual_end", F.lit(as_of))), readings)
 
 
 def defect_correlations(
@@ -46,7 +49,7 @@ def defect_correlations(
     )
     completed = orders.where(is_complete())
     return (
-        conditions_during(completed, trusted(readings))
+        conditions_during(completed, readings)
         .join(completed.join(defect_rates, "order_id"), "order_id")
         .transform(lookup, machines.select("machine_id", "machine_type_code"), "machine_id", "inner")
         .groupBy("machine_type_code", "sensor_type")
@@ -85,11 +88,12 @@ def idle_energy(orders: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _run_times(orders: DataFrame) -> Intervals:
-    return Intervals(orders, key="machine_id", name="order_id", start="actual_start", end="actual_end")
+def _run_times(orders: DataFrame, readings: DataFrame) -> Intervals:
+    period = bounds(readings, ["reading_timestamp"])["reading_timestamp"]
+    return Intervals(orders, key="machine_id", name="order_id", start="actual_start", end="actual_end", period=period)
 
 
 def _allocated_energy(orders: DataFrame, readings: DataFrame) -> DataFrame:
     """Each power reading is the energy drawn since the one before, in kWh."""
     measures = {"reading_count": row_count(), "kwh": total("value")}
-    return _run_times(orders).allocate(trusted(readings, ["power"]), "reading_timestamp", measures)
+    return _run_times(orders, readings).allocate(trusted(readings, ["power"]), "reading_timestamp", measures)

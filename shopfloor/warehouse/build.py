@@ -121,7 +121,7 @@ class Warehouse:
         elif full_refresh:
             table.rewrite(self._fact_rows(model, source))
         else:
-            upsert(table, self._fact_rows(model, source, after=table.high_water_mark(spec.mark)), [spec.key])
+            upsert(table, self._fact_rows(model, source, after=table.high_water_mark(spec.mark)), spec.identity)
 
     def _fact_rows(self, model: str, source: Source, after: datetime | None = None) -> DataFrame:
         dimensions = [self[dimension] for dimension in DIMENSIONS_OF[model]]

@@ -52,6 +52,12 @@ def test_a_selection_includes_its_last_day_and_applies_to_the_newest_version(spa
     assert listed(summary, "month_start", "total_production_orders") == [(date(2026, 3, 1), 1)]
 
 
+def test_inspections_are_selected_by_the_shift_of_their_order(spark, plant):
+    orders = [order("O1"), order("O2", shift_code="SHIFT-C")]
+    folder = plant({ORDERS: orders, INSPECTIONS: [inspection("Q1"), inspection("Q2", order_id="O2", defects_found=3)]})
+    assert listed(jobs.quality_trend(spark, folder, selection=Selection(shift_code="SHIFT-C")), "defect_rate") == [0.3]
+
+
 def test_an_open_failure_counts_but_has_no_repair_time(spark, plant):
     work = [
         work_order("W1", downtime_end=after(60)),

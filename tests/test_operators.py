@@ -13,6 +13,7 @@ from shopfloor.functions.dates import DAY, HOUR, MINUTE
 from shopfloor.functions.measures import lowest, row_count, total
 from shopfloor.operators import cleaning, dedupe, paging
 from shopfloor.operators.asof import asof_join
+from shopfloor.operators.frames import bounds
 from shopfloor.operators.intervals import Intervals
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.ordering import number_in_time, running_totals
@@ -114,11 +115,12 @@ class TestIntervals:
     def heavily_overlapping(self, frame, dice):
         lengths = [timedelta(minutes=minutes) for minutes in (-30, 0, 1, 30, 60, 450, 3000)]
         self.spans = [(n, key, start, start + dice.choice(lengths)) for n, key, start in half_hours(dice, 250)]
+        self.spans += [(251, "b", at("1900-01-01"), at("9999-12-31")), (252, "a", at("2001-01-01"), at("2002-01-01"))]
         self.points = [(n, key, time + dice.choice([0, 0, 7]) * MINUTE) for n, key, time in half_hours(dice, 600)]
         self.points += [(600, "a", after(-600)), (601, "c", after(0))]
         rows = frame([*self.spans, (250, "a", after(0), None)], "name int, key string, start timestamp, end timestamp")
-        self.intervals = Intervals(rows, "key", "name", "start", "end")
         self.events = frame(self.points, "value int, key string, t timestamp")
+        self.intervals = Intervals(rows, "key", "name", "start", "end", bounds(self.events, ["t"])["t"])
 
     def covering(self, key, time):
         return [(start, name) for name, k, start, end in self.spans if k == key and start <= time < end]
