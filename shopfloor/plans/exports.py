@@ -39,11 +39,10 @@ def count_invalid_rows(name: str, rows: DataFrame, rules: Sequence[Rule]) -> int
     return invalid
 
 
-def export_table(
-    name: str, rows: DataFrame, rules: Sequence[Rule], folder: str, formats: Sequence[str] = FORMATS
-) -> DataFrame:
+def export_table(name: str, rows: DataFrame, rules: Sequence[Rule], folder: str, gzip_text: bool = True) -> DataFrame:
     """Validate a table, write all of it to ``folder/<format>/<name>`` and describe each data set as read back.
 
+    Telemetry as plain text takes some thirty times the room of its Parquet, hence the compression.
     A blank cell is null or empty text, two things that CSV cannot tell apart.
     """
     spark = rows.sparkSession
@@ -55,7 +54,7 @@ def export_table(
 
     def export(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}/{name}"
-        write_dataset(rows, path, file_format, mode="overwrite")
+        write_dataset(rows, path, file_format, mode="overwrite", gzip_text=gzip_text)
         return read_dataset(spark, path, file_format, rows.schema).agg(
             F.lit(name).alias("table_name"),
             F.lit(file_format).alias("file_format"),
@@ -65,4 +64,4 @@ def export_table(
             F.lit(invalid == 0).alias("is_valid"),
         )
 
-    return union_all(map_concurrently(spark, export, formats))
+    return union_all(map_concurrently(spark, export, FORMATS))

@@ -11,14 +11,18 @@ FORMATS = ("csv", "json", "parquet")
 MALFORMED = "_malformed"
 
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_dataset(rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> None:
+def write_dataset(
+    rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists", gzip_text: bool = False
+) -> None:
     """Write rows as CSV with a header, as JSON lines with explicit nulls, or as Parquet."""
+    text_options = {**ISO_TIMES, **(_FAST_GZIP if gzip_text else {})}
     options = {
-        "csv": {**_CSV_DIALECT, **ISO_TIMES, "quoteAll": True, "lineSep": "\n"},
-        "json": {**ISO_TIMES, "ignoreNullFields": False},
+        "csv": {**text_options, **_CSV_DIALECT, "quoteAll": True, "lineSep": "\n"},
+        "json": {**text_options, "ignoreNullFields": False},
         "parquet": {},
     }
     rows.write.format(file_format).options(**options[file_format]).mode(mode).save(path)

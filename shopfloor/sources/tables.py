@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -29,7 +29,8 @@ MONTH = "stored_month"
 UNDATED = 0
 
 # A change keeps its rows in "written". A marker named for its kind commits it, and is later renamed to "done".
-_WRITTEN, _DONE = "written", "done"
+_WRITTEN = "written"
+_DONE = "done"
 _APPEND = "append"
 _REPLACE_ALL = "replace-all"
 _REPLACE_FOLDERS = "replace-folders"
@@ -100,7 +101,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Overwrite a table that a rerun can rebuild, and return it as stored."""
         self.recover()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        _overwrite(self._writer(rows), self.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -149,10 +150,8 @@ class Table:
                 self._apply(change, kind)
 
     def _read_folders(self, wanted: Column) -> DataFrame:
-        if self.schema is None:
-            rows = self.spark.read.parquet(self.path)
-        elif self.exists():
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
+        if self.schema is None or self.exists():
+            rows = self._reader().parquet(self.path)
         else:
             rows = literal_rows(self.spark, [], self.schema).withColumns(self._folders)
         return rows.where(wanted).drop(*self._folders)
@@ -161,6 +160,9 @@ class Table:
         """Parts of the table such that the first one with rows holds the greatest value of the column."""
         yield self.read()
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.schema = rows.schema
         return rows.withColumns(self._folders).write.partitionBy(*self._folders)
@@ -175,12 +177,19 @@ class Table:
         if kind == _APPEND:
             files.merge_into(self._home)
         elif kind == _REPLACE_ALL:
-            _copy_over(files, self._home, list(self._folders))
+            self._copy_over(files, self._home, list(self._folders))
         else:
             names, inner = files.names(), list(self._folders)[1:]
-            map_concurrently(self.spark, lambda name: _copy_over(files / name, self._home / name, inner), names)
+            map_concurrently(self.spark, lambda name: self._copy_over(files / name, self._home / name, inner), names)
         (change / kind).rename(change / _DONE)
 
+    def _copy_over(self, source: Folder, target: Folder, folders: list[str]) -> None:
+        """Overwrite the target from a source that stays intact for a retry. A new target just gets the files."""
+        if target.exists():
+            _overwrite(self._reader().parquet(source.path).write.partitionBy(*folders), target.path)
+        else:
+            source.rename(target)
+
 
 class MonthlyTable(Table):
     """A table with a folder per UTC month (yyyyMM) of ``dated_by``. Undated rows go to month 0."""
@@ -242,14 +251,9 @@ def table_for(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
     return MonthlyTable(spark, path, spec.dated_by) if spec.dated_by else Table(spark, path)
 
 
-def _months_in(folder: Folder) -> list[int]:
-    return sorted(int(name.removeprefix(f"{MONTH}=")) for name in folder.names())
+def _overwrite(writer: DataFrameWriter, path: str) -> None:
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def _copy_over(source: Folder, target: Folder, folders: list[str]) -> None:
-    """Overwrite the target from a source that stays intact for a retry. A new target just gets the files."""
-    if not target.exists():
-        source.rename(target)
-        return
-    writer = source.spark.read.parquet(source.path).write.partitionBy(*folders)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target.path)
+def _months_in(folder: Folder) -> list[int]:
+    return sorted(int(name.removeprefix(f"{MONTH}=")) for name in folder.names())

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators.merge import insert_if_absent, upsert
-from shopfloor.sources import tables
 from shopfloor.sources.folders import Folder, materialize, shared_folder
 from shopfloor.sources.metastore import save_as_table
 from shopfloor.sources.tables import MonthlyTable, Table
@@ -84,7 +83,7 @@ def test_an_upsert_of_new_keys_rewrites_nothing(frame, reopen):
 
 @pytest.mark.parametrize("months_done", [0, 1])
 def test_an_upsert_that_stops_between_two_months_neither_loses_nor_doubles_a_moved_row(frame, reopen, months_done):
-    with crashing(tables, "_copy_over", after_calls=months_done):
+    with crashing(Table, "_copy_over", after_calls=months_done):
         upsert(reopen(), frame([(1, MARCH, 2)], SCHEMA), ["id"])
     upsert(reopen(), frame([(3, MARCH, 2)], SCHEMA), ["id"])
     reopen().recover()
