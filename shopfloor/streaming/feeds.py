@@ -12,9 +12,10 @@ _POLL_SECONDS = 1
 
 
 def file_feed(spark: SparkSession, inbox: str, spec: TableSpec, max_batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that appear in ``inbox/<table>``. A size limit spreads a backlog over several batches."""
+    """The Parquet files that appear below ``inbox/<table>``. A size limit spreads a backlog over several batches."""
     limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.schema(spec.schema).options(**limits).parquet(f"{inbox}/{spec.name}")
+    reader = spark.readStream.schema(spec.schema).options(recursiveFileLookup=True, **limits)
+    return reader.parquet(f"{inbox}/{spec.name}")
 
 
 def run(writers: Iterable[DataStreamWriter], every: timedelta | None = None) -> None:

@@ -18,7 +18,6 @@ from shopfloor.telemetry.readings import SENSOR, is_measurement, value_statistic
 from shopfloor.validation.quarantine import CLOCK_TOLERANCE
 
 MAX_LATENESS = 24 * HOUR
-EVENT_TIME = "_event_time"
 
 
 def ingest(
@@ -56,36 +55,45 @@ def reconcile(bronze_rows: DataFrame, silver_rows: DataFrame) -> DataFrame:
 
 
 def timely(readings: DataFrame, lateness: timedelta = MAX_LATENESS) -> DataFrame:
-    """The readings that arrived in time, with a watermark that drops none of them if they come in arrival order.
-
-    Lateness is judged by each row's own arrival time, so the outcome does not depend on batch boundaries. The
-    watermark also allows for the fastest clock, which moves it forward for all machines. It starts at the epoch,
-    where an unset clock stands too, so it is kept on ``EVENT_TIME``, the reading's time raised above that.
-    """
+    """The readings that arrived in time. Each row's own arrival decides, so batch boundaries do not matter."""
     delay = micros_between("reading_timestamp", "received_at")
-    patience = lateness + CLOCK_TOLERANCE + SECOND
-    in_time = readings.where(delay.between(-micros(CLOCK_TOLERANCE), micros(lateness)))
-    event_time = F.greatest("reading_timestamp", F.lit(EPOCH + SECOND))
-    return in_time.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, f"{patience // SECOND} seconds")
+    return readings.where(delay.between(-micros(CLOCK_TOLERANCE), micros(lateness)))
 
 
 def drop_repeated_writes(
     readings: DataFrame, table: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
 ) -> list[DataStreamWriter]:
-    """Append one timely reading per sensor and instant."""
-    distinct = timely(readings, lateness).dropDuplicates([*SENSOR, "reading_timestamp", EVENT_TIME]).drop(EVENT_TIME)
-    return [table.append_stream(distinct).option("checkpointLocation", checkpoints)]
+    """Append one timely reading per sensor and instant.
+
+    The stored rows are the state: a batch is compared with those of its own time range, which the limit on
+    lateness keeps to about a day. That is cheaper than a state store entry per reading, and thins out a flood of
+    copies before the shuffle.
+    """
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        insert_if_absent(table, batch, ["reading_timestamp", *SENSOR])
+
+    return [timely(readings, lateness).writeStream.foreachBatch(store).option("checkpointLocation", checkpoints)]
 
 
 def roll_up_hourly(
     readings: DataFrame, table: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
 ) -> list[DataStreamWriter]:
-    """Keep hourly statistics of the timely measurements. An hour is stored at once and revised while it is open."""
+    """Keep hourly statistics of the timely measurements, which must come in the order of their arrival.
+
+    An hour is stored at once and revised until the watermark closes it. The watermark never drops a timely
+    reading: it allows for the fastest clock, which moves it forward for all machines, and since it starts at the
+    epoch, where an unset clock stands too, it follows a time that is raised above that.
+    """
+    patience = lateness + CLOCK_TOLERANCE + SECOND
     hour_start = floor_time("reading_timestamp", HOUR).alias("hour_start")
     hours = (
         timely(readings.where(is_measurement()), lateness)
-        .dropDuplicates([READINGS.key, EVENT_TIME])
-        .groupBy(*SENSOR, hour_start, F.window(EVENT_TIME, "1 hour"))
+        .select(READINGS.key, *SENSOR, "reading_timestamp", "value", "is_anomaly_flagged")
+        .withColumn("event_time", F.greatest("reading_timestamp", F.lit(EPOCH + SECOND)))
+        .withWatermark("event_time", f"{patience // SECOND} seconds")
+        .dropDuplicates([READINGS.key, "event_time"])
+        .groupBy(*SENSOR, hour_start, F.window("event_time", "1 hour"))
         .agg(*value_statistics())
         .drop("window")
     )

@@ -48,12 +48,19 @@ def test_ingest_keeps_very_late_readings_and_stores_none_twice_after_a_crash(del
     assert contents(streams.bronze_readings.read(), "_source") == ["inbox"] * 4
 
 
+def test_one_timely_write_per_instant_survives_restarts_and_a_crash(deliver):
+    deliver(Streams.sensor_dedup, {READINGS: [reading(1, after(5), received_at=MORNING)] * 2})
+    offsets = {2: 5, 3: -DAY, 4: -DAY - 1, 5: 6}
+    arrivals = [reading(number, after(minutes), received_at=MORNING) for number, minutes in offsets.items()]
+    with crashing(Table, "_apply"):
+        deliver(Streams.sensor_dedup, {READINGS: arrivals})
+    assert contents(deliver(Streams.sensor_dedup, {}).distinct_readings.read(), "reading_id") == [1, 3]
+
+
 def test_a_fast_clock_does_not_cost_a_reading_that_is_just_in_time(deliver):
-    deliver(Streams.sensor_dedup, {READINGS: [reading(1, after(5), received_at=MORNING)]})
-    deliver(Streams.sensor_dedup, {READINGS: [reading(2, after(5), received_at=MORNING)]})
-    arrivals = [reading(n, after(minutes), received_at=MORNING) for n, minutes in ((3, -DAY), (4, -DAY - 1), (5, 6))]
-    streams = deliver(Streams.sensor_dedup, {READINGS: arrivals})
-    assert contents(streams.distinct_readings.read(), "reading_id") == [1, 3]
+    for number, minutes in enumerate([5, 5, -DAY]):
+        streams = deliver(Streams.hourly_rollup, {READINGS: [reading(number, after(minutes), received_at=MORNING)]})
+    assert contents(streams.hourly_summary.read(), "reading_count") == [1, 2]
 
 
 def test_an_hour_is_stored_at_once_and_revised_exactly_once_despite_a_crash(deliver):
