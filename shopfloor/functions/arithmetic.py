@@ -23,7 +23,7 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName | float) -> Column:
 def millionths(value: ColumnOrName) -> Column:
     """A value of up to six places as a whole number of millionths, held in a double.
 
-    These add up several times faster than decimals, and just as exactly while the total stays below nine billion.
+    These add up faster than decimals, and just as exactly while the total stays below nine billion.
     """
     return F.rint(as_column(value).cast("double") * _MILLION)
 

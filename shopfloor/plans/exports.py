@@ -42,7 +42,7 @@ def count_invalid_rows(name: str, rows: DataFrame, rules: Sequence[Rule]) -> int
 def export_table(name: str, rows: DataFrame, rules: Sequence[Rule], folder: str, gzip_text: bool = True) -> DataFrame:
     """Validate a table, write all of it to ``folder/<format>/<name>`` and describe each data set as read back.
 
-    Telemetry as plain text takes some thirty times the room of its Parquet, hence the compression.
+    Telemetry as plain text takes many times the room of its Parquet, hence the compression.
     A blank cell is null or empty text, two things that CSV cannot tell apart.
     """
     spark = rows.sparkSession
