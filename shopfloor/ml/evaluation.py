@@ -1,10 +1,26 @@
 """How good predictions are. All figures are exact, and null where their divisor is zero."""
 
+import json
+import logging
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.arithmetic import ratio, sum_or_zero
 from shopfloor.operators.ordering import running_totals
+from shopfloor.sources.folders import Folder
+
+log = logging.getLogger(__name__)
+
+
+class Goal(NamedTuple):
+    """The range in which one figure of a report should lie."""
+
+    metric: str
+    at_least: float = 0.0
+    at_most: float = 1.0
 
 
 def classification_report(predictions: DataFrame, score: str, label: str, threshold: float = 0.5) -> DataFrame:
@@ -43,3 +59,15 @@ def regression_report(predictions: DataFrame, predicted: str, actual: str, lower
         F.sqrt(F.avg((F.col(predicted) - F.col(actual)) ** 2)).alias("rmse"),
         F.avg(F.col(actual).between(F.col(lower), F.col(upper)).cast("int")).alias("coverage"),
     )
+
+
+def record_quality(
+    folder: Folder, report: DataFrame, goal: Goal, importances: Mapping[str, float] | None = None
+) -> None:
+    """Log a one-row report against its goal, with a warning if that is missed, and keep it with the model."""
+    figures = report.first().asDict()
+    achieved = figures[goal.metric]
+    is_met = achieved is not None and goal.at_least <= achieved <= goal.at_most
+    text = json.dumps({**figures, "goal": {**goal._asdict(), "is_met": is_met}, "importances": importances})
+    (folder / "report.json").write_text(text)
+    log.log(logging.INFO if is_met else logging.WARNING, "Quality of %s: %s", folder.path, text)

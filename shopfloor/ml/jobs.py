@@ -4,8 +4,6 @@ Each model is trained on the time before the last month, saved under ``target``,
 last month. Its quality is logged against the plant's target.
 """
 
-import json
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from shopfloor.clock import AS_OF, HISTORY_START, day_of, last_full_day, month_starts_before
 from shopfloor.functions.dates import DAY
 from shopfloor.ml import anomaly, defects, failure
-from shopfloor.ml.evaluation import classification_report, regression_report
+from shopfloor.ml.evaluation import Goal, classification_report, record_quality, regression_report
 from shopfloor.ml.features import HORIZON_DAYS, sensor_features
 from shopfloor.ml.linear import LinearModel
 from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, READINGS, WORK_ORDERS
@@ -22,12 +20,10 @@ from shopfloor.sources.extracts import Extracts, Source
 from shopfloor.sources.folders import Folder, materialize, output_folder
 from shopfloor.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 # What the plant asks of the failure, anomaly and defect models.
-TARGET_RECALL = 0.85
-TARGET_PRECISION = 0.90
-TARGET_RMSE = 0.005
+FAILURE_GOAL = Goal("recall_score", at_least=0.85)
+ANOMALY_GOAL = Goal("precision_score", at_least=0.90)
+DEFECT_GOAL = Goal("rmse", at_most=0.005)
 
 
 def machine_features(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -57,7 +53,7 @@ def failure_risk_model(
     model = LinearModel.load(folder)
     scored = failure.score(model, days.where(F.col("score_date") >= test_from))
     quality = classification_report(scored, failure.PROBABILITY, failure.LABEL, failure.MEDIUM_RISK)
-    _report(folder, quality, "recall_score", at_least=TARGET_RECALL, importances=model.importances())
+    record_quality(folder, quality, FAILURE_GOAL, model.importances())
     return scored.select("machine_id", "score_date", failure.LABEL, failure.PROBABILITY, "risk_level")
 
 
@@ -82,7 +78,7 @@ def sensor_anomaly_model(
 
     scored = anomaly.AnomalyModel.load(folder).score(days.where(is_recent))
     precision = F.avg(F.col("source_alert").cast("int")).alias("precision_score")
-    _report(folder, scored.where("is_anomaly").agg(precision), "precision_score", at_least=TARGET_PRECISION)
+    record_quality(folder, scored.where("is_anomaly").agg(precision), ANOMALY_GOAL)
     return scored
 
 
@@ -100,12 +96,13 @@ def defect_rate_model(
     model = defects.DefectModel.load(folder)
     predicted = model.predict(orders.where(is_recent))
     quality = regression_report(predicted, "predicted_rate", defects.LABEL, "lower_rate", "upper_rate")
-    _report(folder, quality, "rmse", at_most=TARGET_RMSE, importances=model.rate.importances())
+    record_quality(folder, quality, DEFECT_GOAL, model.rate.importances())
     return predicted.select("order_id", defects.LABEL, "predicted_rate", "lower_rate", "upper_rate")
 
 
 def _last_month(as_of: datetime) -> datetime:
-    return month_starts_before(as_of, 1)[0]
+    """The start of the held-out time. A month that began less than two weeks ago is too short to judge by."""
+    return month_starts_before(as_of - 2 * HORIZON_DAYS * DAY, 1)[0]
 
 
 def _model_folder(spark: SparkSession, target: str | None, name: str) -> Folder:
@@ -115,20 +112,3 @@ def _model_folder(spark: SparkSession, target: str | None, name: str) -> Folder:
 def _machine_days(source: Source, first_day: date, last_day: date) -> DataFrame:
     inputs = source.raw(READINGS), source.current(WORK_ORDERS), source.current(MACHINES)
     return materialize(failure.machine_days(*inputs, first_day, last_day))
-
-
-def _report(
-    folder: Folder,
-    quality: DataFrame,
-    metric: str,
-    at_least: float = 0.0,
-    at_most: float = 1.0,
-    importances: dict[str, float] | None = None,
-) -> None:
-    """Log a model's one row of quality figures against the target for one of them, and keep it with the model."""
-    figures = quality.first().asDict()
-    is_met = figures[metric] is not None and at_least <= figures[metric] <= at_most
-    goal = {"metric": metric, "at_least": at_least, "at_most": at_most, "is_met": is_met}
-    report = json.dumps({**figures, "target": goal, "importances": importances})
-    (folder / "report.json").write_text(report)
-    log.log(logging.INFO if is_met else logging.WARNING, "Quality of %s: %s", folder.path, report)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
 from shopfloor.functions.dates import parse_instant
 
@@ -16,26 +16,16 @@ def normalize_names(rows: DataFrame) -> DataFrame:
 
 def fill_missing(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls and NaN by one constant per column. Columns that the frame lacks are ignored."""
-    return rows.withColumns(
-        {
-            field.name: F.coalesce(
-                _nan_as_null(F.col(field.name), field.dataType), F.lit(defaults[field.name]).cast(field.dataType)
-            )
-            for field in rows.schema
-            if field.name in defaults
-        }
+    types = {field.name: field.dataType for field in rows.schema if field.name in defaults}
+    return enforce_types(rows, types).withColumns(
+        {name: F.coalesce(name, F.lit(defaults[name]).cast(data_type)) for name, data_type in types.items()}
     )
 
 
 def enforce_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Convert columns; values that do not fit, and NaN, become null. Columns that the frame lacks are ignored."""
-    return rows.withColumns(
-        {
-            field.name: _converted(F.col(field.name), field.dataType, types[field.name])
-            for field in rows.schema
-            if field.name in types
-        }
-    )
+    present = (field for field in rows.schema if field.name in types)
+    return rows.withColumns({field.name: _converted(field, types[field.name]) for field in present})
 
 
 def conform_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -45,15 +35,8 @@ def conform_to(rows: DataFrame, schema: StructType) -> DataFrame:
     return typed.withColumns(absent).select(*schema.names)
 
 
-def _converted(value: Column, delivered: DataType, wanted: DataType) -> Column:
-    if isinstance(delivered, StringType) and isinstance(wanted, TimestampType):
-        return parse_instant(value)
-    return _nan_as_null(value.try_cast(wanted), wanted) if _can_be_nan(delivered) else value.try_cast(wanted)
-
-
-def _can_be_nan(data_type: DataType) -> bool:
-    return isinstance(data_type, StringType | DoubleType | FloatType)
-
-
-def _nan_as_null(value: Column, data_type: DataType) -> Column:
-    return F.when(~F.isnan(value), value) if isinstance(data_type, DoubleType | FloatType) else value
+def _converted(delivered: StructField, wanted: DataType) -> Column:
+    if isinstance(delivered.dataType, StringType) and isinstance(wanted, TimestampType):
+        return parse_instant(F.col(delivered.name))
+    value = F.col(delivered.name).try_cast(wanted)
+    return F.when(~F.isnan(value), value) if isinstance(wanted, DoubleType | FloatType) else value

@@ -37,9 +37,12 @@ class Lake(Source):
         return Folder(self.spark, f"{self.root}/dead_letters")
 
     def raw(self, spec: TableSpec) -> DataFrame:
+        """A table that never received a row is empty. A lake that was never loaded is more likely a wrong path."""
         table = self.silver(spec)
         if table.exists():
             return table.read()
+        if not Folder(self.spark, f"{self.root}/silver").exists():
+            raise FileNotFoundError(f"{self.root} has no silver layer")
         return silver.clean(spec, literal_rows(self.spark, [], bronze.stamped_schema(spec)))
 
     def row_counts(self, specs: Sequence[TableSpec] = STANDARD_TABLES) -> dict[tuple[str, str], int]:
