@@ -1,7 +1,9 @@
 WITH current_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC
+    SELECT DISTINCT * FROM production_orders
+    WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
 ), current_products AS (
-    SELECT DISTINCT ON (product_code) * FROM products ORDER BY product_code, updated_at DESC
+    SELECT DISTINCT * FROM products
+    WHERE (product_code, updated_at) IN (SELECT product_code, max(updated_at) FROM products GROUP BY 1)
 ), defect_keys AS (
     SELECT defect_type_code AS code, (row_number() OVER (ORDER BY defect_type_code))::INT AS key FROM defect_types
 ), standard AS (

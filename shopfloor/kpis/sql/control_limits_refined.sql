@@ -1,5 +1,6 @@
 WITH RECURSIVE current_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC
+    SELECT DISTINCT * FROM production_orders
+    WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
 ), measured AS (
     SELECT i.machine_id, product_code, inspection_timestamp, inspection_id, measurement_value * factor AS mm
     FROM quality_inspections i JOIN current_orders USING (order_id)

@@ -1,5 +1,6 @@
 WITH current_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC
+    SELECT DISTINCT * FROM production_orders
+    WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
 ), scheduled AS (
     SELECT *, coalesce(planned_end, planned_start + INTERVAL 450 MINUTE) AS due
     FROM current_orders WHERE status <> 'Cancelled' AND due < TIMESTAMPTZ '2026-04-01 00:00:00+00'

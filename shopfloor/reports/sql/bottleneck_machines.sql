@@ -1,5 +1,6 @@
 WITH current_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC
+    SELECT DISTINCT * FROM production_orders
+    WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
 ), made AS (
     SELECT machine_id, machine_name, line_code, actual_start::DATE AS day, sum(planned_units) AS planned,
            sum(actual_units) AS actual, sum(good_units) AS good, sum(scrap_units) AS scrapped

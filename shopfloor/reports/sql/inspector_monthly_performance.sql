@@ -1,5 +1,6 @@
 WITH current_employees AS (
-    SELECT DISTINCT ON (employee_id) * FROM employees ORDER BY employee_id, updated_at DESC
+    SELECT DISTINCT * FROM employees
+    WHERE (employee_id, updated_at) IN (SELECT employee_id, max(updated_at) FROM employees GROUP BY 1)
 )
 SELECT employee_id, first_name, last_name, shift_assignment AS shift_code, year(inspection_timestamp)::INT AS year,
        month(inspection_timestamp)::INT AS month, count(*) AS inspections_performed,

@@ -62,11 +62,9 @@ class DailyOee:
             self.stops.append_staged(added)
 
     def _refresh_gold(self, changed_orders: StagedRows, new_stops: StagedRows) -> None:
-        changes = changed_orders.rows
-        earlier = stored_with_keys(self.orders, changes, _ORDER_KEY)
-        months = {*changed_orders.months(), *self.orders.months_of(earlier), *new_stops.months()} - {UNDATED}
-        if months:
-            newest = merge_rows(earlier, changes, _ORDER_KEY, _VERSION)
-            orders = merge_rows(self.orders.read_months(months), newest, _ORDER_KEY)
+        left_months = self.orders.months_of(stored_with_keys(self.orders, changed_orders.rows, _ORDER_KEY))
+        months = {*left_months, *changed_orders.months(), *new_stops.months()}
+        if dated_months := months - {UNDATED}:
+            orders = merge_rows(self.orders.read_months(months), changed_orders.rows, _ORDER_KEY, _VERSION)
             stops = self.stops.read_months(months).unionByName(new_stops.rows)
-            self.gold.rewrite_months(daily_machine_oee(orders, stops), months)
+            self.gold.rewrite_months(daily_machine_oee(orders, stops), dated_months)

@@ -1,5 +1,6 @@
 WITH current_employees AS (
-    SELECT DISTINCT ON (employee_id) * FROM employees ORDER BY employee_id, updated_at DESC
+    SELECT DISTINCT * FROM employees
+    WHERE (employee_id, updated_at) IN (SELECT employee_id, max(updated_at) FROM employees GROUP BY 1)
 ), machine_keys AS (
     SELECT machine_id, (row_number() OVER (ORDER BY machine_id))::INT AS machine_key FROM machines
 ), costed_work AS (

@@ -1,9 +1,12 @@
 WITH current_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC
+    SELECT DISTINCT * FROM production_orders
+    WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
 ), current_products AS (
-    SELECT DISTINCT ON (product_code) * FROM products ORDER BY product_code, updated_at DESC
+    SELECT DISTINCT * FROM products
+    WHERE (product_code, updated_at) IN (SELECT product_code, max(updated_at) FROM products GROUP BY 1)
 ), current_employees AS (
-    SELECT DISTINCT ON (employee_id) * FROM employees ORDER BY employee_id, updated_at DESC
+    SELECT DISTINCT * FROM employees
+    WHERE (employee_id, updated_at) IN (SELECT employee_id, max(updated_at) FROM employees GROUP BY 1)
 ), machine_keys AS (
     SELECT machine_id, (row_number() OVER (ORDER BY machine_id))::INT AS machine_key FROM machines
 )

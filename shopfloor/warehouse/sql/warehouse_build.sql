@@ -1,5 +1,6 @@
 WITH current_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC
+    SELECT DISTINCT * FROM production_orders
+    WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
 ), models(model, row_count, first_day, last_day) AS (
     SELECT 'fact_production', count(*), min(actual_start)::DATE, max(actual_start)::DATE FROM current_orders
     UNION ALL SELECT 'fact_sensor_readings', count(DISTINCT reading_id), min(reading_timestamp)::DATE,

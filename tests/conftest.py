@@ -10,17 +10,22 @@ from pyspark.sql import SparkSession
 from shopfloor.operators.frames import literal_rows
 from tests.awkward_plant import AwkwardPlant, write_tables
 
-# No test runs long enough to repay the optimising compiler or a large young generation.
-SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+# Thousands of tiny Spark jobs spend their time on compiling and on small files, not on rows.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone has daylight saving and is far from UTC, which no result may depend on."""
-    settings = {
+    settings = FOR_TINY_JOBS | {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -114,7 +114,9 @@ def test_anomaly_scores_find_the_days_that_the_controllers_flagged(spark, sample
         SELECT machine_id, reading_timestamp::DATE AS score_date, count(*) AS reading_count,
                20 * count(*) FILTER (is_anomaly_flagged) >= count(*) AS source_alert
         FROM (
-            SELECT DISTINCT ON (machine_id, sensor_type, reading_timestamp) * FROM sensor_readings ORDER BY reading_id
+            SELECT DISTINCT * FROM sensor_readings WHERE reading_id IN (
+                SELECT min(reading_id) FROM sensor_readings GROUP BY machine_id, sensor_type, reading_timestamp
+            )
         )
         WHERE value NOT IN (-999, 9999) AND sensor_type IN ('temperature', 'vibration', 'pressure', 'rpm')
             AND score_date >= DATE '2026-03-01'
@@ -140,7 +142,10 @@ def test_defect_predictions_beat_the_training_mean_and_their_intervals_hold(spar
     predicted = jobs.defect_rate_model(spark, sample_dir)
     rates = """
         SELECT order_id, sum(defects_found) / sum(sample_size) AS actual_rate
-        FROM (SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY updated_at DESC)
+        FROM (
+            SELECT DISTINCT * FROM production_orders
+            WHERE (order_id, updated_at) IN (SELECT order_id, max(updated_at) FROM production_orders GROUP BY 1)
+        )
         JOIN quality_inspections USING (order_id)
         WHERE status = 'Complete' AND actual_start IS NOT NULL AND actual_end {} TIMESTAMPTZ '2026-03-01 00:00:00+00'
             AND inspection_type_code <> 'FIRST-ARTICLE' AND sample_size > 0 AND defects_found BETWEEN 0 AND sample_size

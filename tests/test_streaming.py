@@ -86,6 +86,12 @@ def test_the_newest_version_of_an_order_wins_with_all_its_nulls(deliver):
     assert contents(streams.current_orders.read(), "updated_at", "actual_start", "good_units") == [(after(2), None, 90)]
 
 
+def test_a_stale_version_does_not_bring_back_the_day_of_an_order_that_was_reset(deliver):
+    for version in (order(actual_start=None, updated_at=after(1)), order()):
+        streams = deliver(Streams.daily_machine_oee, {ORDERS: [version]})
+    assert streams.daily_oee.read().isEmpty()
+
+
 @pytest.mark.parametrize("tables_written", [0, 1, 2])
 def test_a_corrected_order_leaves_its_old_day_wherever_the_batch_crashes(deliver, tables_written):
     moved = at("2026-02-03 08:00")
