@@ -1,9 +1,9 @@
 """Folders on whichever file system Spark is configured for, and scratch space on the shared one."""
 
 import tempfile
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +44,11 @@ class Folder:
 
     def write_text(self, text: str) -> None:
         """Make this path a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._location, True)) as file:
-            file.write(bytearray(text.encode()))
+            file.write(bytearray(content))
 
     def read_text(self) -> str:
         with closing(self._files.open(self._location)) as file:
@@ -67,8 +70,8 @@ class Folder:
 class OwnFolder(Folder):
     """A folder under a new random name. It is the only kind that can be removed, since no one else has it."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/{uuid4().hex}")
+    def __init__(self, parent: Folder, prefix: str = ""):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
@@ -81,8 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopfloor-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -92,6 +94,37 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, for reuse that survives the loss of any executor."""
-    path = output_folder(rows.sparkSession)
+    return _written(rows, output_folder(rows.sparkSession))
+
+
+class Scratch(AbstractContextManager):
+    """The intermediate tables of one computation. They lie in the shared folder until the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = OwnFolder(Folder(spark, shared_folder(spark)), "shopfloor-")
+        self._tables: dict[str, OwnFolder] = {}
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may derive from an earlier table of that name, which they then replace."""
+        folder = OwnFolder(self._root, f"{name}-")
+        stored = _written(rows, folder.path)
+        self.drop(name)
+        self._tables[name] = folder
+        return stored
+
+    def drop(self, name: str) -> None:
+        if name in self._tables:
+            self._tables.pop(name).remove()
+
+    def __exit__(self, *failure) -> None:
+        self._root.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="shopfloor-")
