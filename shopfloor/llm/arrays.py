@@ -22,6 +22,11 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
 
 
+def slices(count: int, size: int) -> list[slice]:
+    """Consecutive parts of at most ``size`` that cover so many rows."""
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of consecutive rows that are equal in every column."""
     borders = np.ones(len(columns[0]) + 1, bool)

@@ -47,7 +47,7 @@ class BloomCascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def of(cls, listed: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int = MAX_BYTES) -> "BloomCascade":
+    def of(cls, listed: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int) -> "BloomCascade":
         """Build the cascade of one table's ``key`` within another's, which may repeat keys and is read once.
 
         ``universe_size`` may be a rough upper bound. Each level is sized to let about half as many wrong keys pass as
@@ -61,7 +61,7 @@ class BloomCascade:
                 n_hashes = max(math.ceil(math.log2(2 * max(n_others, 1) / n_held)), MIN_HASHES)
                 n_words = math.ceil(n_held * n_hashes / math.log(2) / WORD_BITS)
                 if (n_words + sum(len(level.words) for level in levels)) * WORD_BITS > 8 * max_bytes:
-                    raise ValueError(f"the list needs more than {max_bytes} bytes; raise max_bytes or apply it in parts")
+                    raise ValueError(f"the list needs over {max_bytes} bytes; raise max_bytes or apply it in parts")
                 levels.append(BloomFilter.of(held, len(levels), n_hashes, n_words))
                 wrong = others.where(levels[-1].passes(F.col("key"))).distinct().join(held, "key", "left_anti")
                 held, others, n_others = scratch.store(f"level{len(levels)}", wrong), held, n_held

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.arrays import to_matrix
+from shopfloor.llm.arrays import slices, to_matrix
 from shopfloor.llm.components import connected_components, unite
 from shopfloor.llm.hnsw import Graph
 from shopfloor.llm.top_k import is_finite
@@ -70,7 +70,7 @@ def near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
-    """Every row's id, its ``n_links``, the smallest id that links reach as ``component_id``, and whether it is ``kept``.
+    """Every row's id, its ``n_links``, the smallest id that links reach as ``component_id``, and if it is ``kept``.
 
     Two rows link if they are in the same group, if there is one, and their cosine is ``min_cosine`` or more; a tie
     links. No link is false, and ``audited_recall`` and ``beam`` report the worst audit and the widest beam among the
@@ -97,7 +97,9 @@ def near_duplicates(
         roots = connected_components(findings.where("node != root").select("node", "root"), scratch)
 
         totals = findings.groupBy("node").agg(
-            F.sum("n_links").alias("n_links"), F.min("audited_recall").alias("audited_recall"), F.max("beam").alias("beam")
+            F.sum("n_links").alias("n_links"),
+            F.min("audited_recall").alias("audited_recall"),
+            F.max("beam").alias("beam"),
         )
         linked = nodes.select("node", "key", "id", "copies").join(totals, "node").join(roots, "node", "left")
         linked = scratch.store("linked", linked.withColumn("root", F.coalesce("root", "node")))
@@ -203,7 +205,7 @@ def _ask(asking: Shard, asked: Shard, min_cosine: float, search: Search) -> tupl
     queries, graph = asking.graph.vectors, asked.graph
     beam, recall = audited_beam(graph, queries, min_cosine, search)
     candidates = np.empty((len(queries), len(graph.vectors)), bool)
-    for part in (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE)):
+    for part in slices(len(queries), _QUERIES_AT_ONCE):
         if beam < len(graph.vectors):
             candidates[part] = graph.within(queries[part], min_cosine - _SLACK, beam)
         else:
@@ -216,12 +218,12 @@ def _verified(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The candidate pairs whose cosine holds in double precision, a few at a time and each once."""
     first_squares, second_squares = (np.vecdot(shard.vectors, shard.vectors) for shard in (first, second))
-    for offset in range(0, len(candidates), _QUERIES_AT_ONCE):
-        cells = np.flatnonzero(candidates[offset : offset + _QUERIES_AT_ONCE]) + offset * candidates.shape[1]
+    for rows in slices(len(candidates), _QUERIES_AT_ONCE):
+        cells = np.flatnonzero(candidates[rows]) + rows.start * candidates.shape[1]
         pairs = np.stack(np.divmod(cells, candidates.shape[1]))
         pairs = pairs[:, pairs[0] < pairs[1]] if second is first else pairs
-        for start in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
-            left, right = pairs[:, start : start + _PAIRS_AT_ONCE]
+        for part in slices(pairs.shape[1], _PAIRS_AT_ONCE):
+            left, right = pairs[:, part]
             products = np.vecdot(first.vectors[left], second.vectors[right])
             holds = products / np.sqrt(first_squares[left] * second_squares[right]) >= min_cosine
             yield left[holds], right[holds]

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from shopfloor.llm.arrays import slices
+
 NO_NODE = -1
 
 _BUILD_BEAM = 32
@@ -24,7 +26,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int) -> "Graph":
-        """Each layer holds the first one in ``degree / 2`` of the layer below, so vectors should come in random order."""
+        """Each layer holds the first one in ``degree / 2`` of the layer below, so the order should be random."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(2 * sizes[-1] // degree)
@@ -44,7 +46,8 @@ class Graph:
         """
         nearest = np.zeros((len(queries), 1), np.int32)
         for layer in reversed(range(len(self.links))):
-            nearest, similarities = self._search(queries, nearest, layer, max(beam // 8, _UPPER_BEAM) if layer else beam)
+            width = max(beam // 8, _UPPER_BEAM) if layer else beam
+            nearest, similarities = self._search(queries, nearest, layer, width)
         found, seen = np.zeros((len(queries), len(self.vectors)), bool), self._marks(nearest)
         query, place = np.nonzero(similarities >= least_similarity)
         node = nearest[query, place]
@@ -52,7 +55,7 @@ class Graph:
             found[query, node] = True
             reached = [
                 self._flood(queries, query[part], node[part], seen, least_similarity)
-                for part in (slice(start, start + _EXPANDED_AT_ONCE) for start in range(0, len(query), _EXPANDED_AT_ONCE))
+                for part in slices(len(query), _EXPANDED_AT_ONCE)
             ]
             query, node = np.concatenate(reached, axis=1)
         return found

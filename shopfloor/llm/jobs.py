@@ -49,7 +49,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the token limit."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "n_chunks")
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +79,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probabilities of being spam and of being toxic, and whether it is rejected as toxic."""
+    """Every document's probability of being toxic, whether that rejects it, and the probability of each category."""
     scored = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir))
     toxic = F.col("toxicity")["toxic"]
-    return scored.select(
-        "doc_id",
-        toxic.alias("toxic_score"),
-        (toxic >= MAX_TOXICITY).alias("is_toxic"),
-        F.col("toxicity")["spam"].alias("spam_score"),
-    )
+    categories = (F.col("toxicity")[name].alias(f"{name}_probability") for name in toxicity.CATEGORY_CUES)
+    return scored.select("doc_id", toxic.alias("toxic_score"), (toxic >= MAX_TOXICITY).alias("is_toxic"), *categories)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +111,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
-    """A chain over the two kinds of unwanted text that the labels know: spam, which is text marked as poor, and abuse."""
-    labels = read_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
-    return toxicity.train(read_table(spark, data_dir, "documents"), labels, ("spam", "toxic"))
+    """A chain of the categories of abuse that ends in the overall verdict, which is all that the labels record."""
+    return toxicity.train_on_flag(*(read_table(spark, data_dir, name) for name in ("documents", "labels")), "toxic")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:

@@ -49,7 +49,7 @@ class Lines:
         shares = np.column_stack([1 - distinct / words, stutters / words, *(count / length for count in classes)])
         # A share says the more, the more words it is taken over.
         trusted = np.sqrt(shares) * (words / (words + 8))[:, None]
-        shapes = np.column_stack([np.log(length), np.log(length / words), np.log(copies), ends_sentence, shares, trusted])
+        shapes = np.column_stack([*np.log([length, length / words, copies]), ends_sentence, shares, trusted])
         return cls(shapes, length, offsets_of(~is_blank)[all_offsets], is_blank, all_offsets)
 
 
@@ -69,7 +69,7 @@ class QualityModel:
             features = _with_neighbours((lines.shapes - self.centre) / self.spread, lines.offsets)
             good = self.field.marginals(features, lines.offsets).clip(0, 1)
         owners = owners_of(lines.offsets)
-        good_bytes, all_bytes = (np.bincount(owners, each, len(texts)) for each in (good * lines.lengths, lines.lengths))
+        good_bytes, all_bytes = (np.bincount(owners, share * lines.lengths, len(texts)) for share in (good, 1))
         by_line = np.zeros(len(lines.is_blank))
         by_line[~lines.is_blank] = good
         return {

@@ -119,7 +119,7 @@ def _sketch_distinct(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut_regions(batch: pa.RecordBatch, min_bytes: int, stride: int) -> dict:
-    """Copy out the unions of each text's shared stretches. A long one is split so that every window lies in one part."""
+    """Copy out the unions of each text's shared stretches. Long ones are split, with every window in one part."""
     regions = {"text_id": [], "start": [], "affinity": [], "content": []}
     for text_id, text, stretches in zip(*batch.columns, strict=True):
         starts, ends, anchors = (field.to_numpy() for field in stretches.values.sort(by="start").flatten())

@@ -82,7 +82,7 @@ def build_index(vectors: DataFrame, n_blocks: int, block_rows: int) -> DataFrame
 
 
 def _quantised(rows: DataFrame, scale: float, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     usable = vectors.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
     return usable.withColumn("vector", F.transform("vector", lambda component: F.floor(component * scale)))
 

@@ -6,7 +6,7 @@ far as they hold on new texts. Scoring is one pass without a shuffle.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -20,12 +20,18 @@ from shopfloor.llm.arrays import offsets_of, owners_of, to_lists
 from shopfloor.llm.training import SampleLimit, labelled_sample, minimize, sigmoid
 from shopfloor.llm.workers import computed, text_bytes
 
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6)
 MAX_TERMS = 50_000
 MIN_TEXTS_PER_TERM = 2
-SPARSITY = 0.5
+SPARSITY = 0.25
 SHRINKAGE = 0.05
 
+# Words that reveal the category of a text that is known to be toxic. They only label training examples.
+CATEGORY_CUES = {
+    "insult": ("idiot", "moron", "stupid", "dumb", "fool", "loser", "jerk", "imbecile"),
+    "degradation": ("scum", "trash", "filth", "vermin", "parasite", "subhuman", "worthless", "disgusting"),
+}
+
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -43,6 +49,10 @@ class Terms:
         owners = owners_of(offsets_of([len(hashes) for hashes in found])).astype(np.int32)
         return cls(len(texts), owners, np.concatenate([np.empty(0, np.uint32), *found]))
 
+    def hold_any(self, words: Sequence[str]) -> np.ndarray:
+        wanted = np.isin(self.hashes, np.array([crc32(word.lower().encode()) for word in words], np.uint32))
+        return np.bincount(self.texts[wanted], minlength=self.n_texts) > 0
+
 
 @dataclass(frozen=True)
 class Link:
@@ -87,12 +97,30 @@ def train(
     It learns from a sample within ``limit``, and keeps at most ``MAX_TERMS`` weights per category. A null label leaves
     the text out for that category alone. A category without a positive example gets probability 0 everywhere.
     """
-    if folds < 2:
-        raise ValueError("out-of-fold predictions need at least two folds")
     texts, marks = labelled_sample(docs, labels, categories, limit, id_col, text_col)
     return ClassifierChain(tuple(categories), fit_links(Terms.of(texts), marks, folds))
 
 
+def train_on_flag(
+    docs: DataFrame,
+    labels: DataFrame,
+    flag_col: str,
+    cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
+    folds: int = 4,
+    limit: SampleLimit = SampleLimit(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> ClassifierChain:
+    """Like ``train``, for labels that only flag a text as toxic or not. The chain ends with that flag.
+
+    A flagged text serves as an example of each category whose cue words it holds; other texts are examples of none.
+    """
+    texts, flags = labelled_sample(docs, labels, [flag_col], limit, id_col, text_col)
+    terms = Terms.of(texts)
+    marks = np.column_stack([*(flags[:, 0] * terms.hold_any(words) for words in cues.values()), flags])
+    return ClassifierChain((*cues, flag_col), fit_links(terms, marks, folds))
+
+
 def score(docs: DataFrame, chain: ClassifierChain, text_col: str = "text") -> DataFrame:
     """Add ``toxicity``, a map from each category to its probability.
 
@@ -114,6 +142,8 @@ def drop_toxic(
 
 def fit_links(terms: Terms, marks: np.ndarray, folds: int) -> tuple[Link, ...]:
     """One link per column of ``marks``, each fitted on the out-of-fold probabilities of those before it."""
+    if folds < 2:
+        raise ValueError("out-of-fold predictions need at least two folds")
     vocabulary, columns = np.unique(terms.hashes, return_inverse=True)
     fold_of = np.arange(terms.n_texts) % folds
     links, earlier = [], np.empty((terms.n_texts, 0))
@@ -166,7 +196,7 @@ def _fit_link(
 def _term_hashes(text: bytes) -> np.ndarray:
     """A text's distinct words in lower case, and their stems, which carry over to forms not met in training."""
     words = set(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
-    words.update([word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES])
+    words.update([word[:size] + b"-" for size in STEM_BYTES for word in words if len(word) > size])
     return np.sort(np.fromiter(map(crc32, words), np.uint32, len(words)))
 
 

@@ -39,10 +39,8 @@ def judge_urls(
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
     rules = _checked(rules)
-    url = F.coalesce(F.col(url_col), F.lit(""))
-    parsed = pages.withColumns(
-        {"host": _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    )
+    host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
     shapes = _shapes_of(rules)
     offered = _offered_keys(shapes)
     universe = parsed.select(F.explode(offered).alias("key"))
