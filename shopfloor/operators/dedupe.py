@@ -26,8 +26,7 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row of each key, for tables in which rows with one key are copies.
 
-    Unlike ``dropDuplicates`` it does not pass every other column through an aggregate, and it leaves the rows
-    sorted by key, so that their files can be skipped by key range.
+    Unlike ``dropDuplicates`` it does not pass every other column through an aggregate.
     """
     return first_per_key(rows, keys, keys)
 

@@ -31,8 +31,8 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], newest_by: Seq
 def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
     """``upsert`` for changes that are already staged.
 
-    If a monthly table holds none of their keys, their files are simply added. Otherwise only the months that
-    lose or gain a row are rewritten.
+    If a monthly table holds none of their keys, their files are simply added. Otherwise only the months, or
+    days, that lose or gain a row are rewritten.
     """
     if staged.is_empty or not table.exists():
         table.append_staged(staged)
@@ -40,9 +40,9 @@ def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_
     changes = staged.rows
     if not isinstance(table, MonthlyTable):
         table.rewrite(merge_rows(table.read(), changes, keys, newest_by))
-    elif losing := table.months_of(stored_with_keys(table, changes, keys)):
-        months = losing | set(staged.months())
-        table.rewrite_months(merge_rows(table.read_months(months), changes, keys, newest_by), months)
+    elif losing := table.parts_of(stored_with_keys(table, changes, keys)):
+        parts = losing | table.staged_parts(staged)
+        table.rewrite_parts(merge_rows(table.read_parts(parts), changes, keys, newest_by), parts)
     else:
         table.append_staged(staged)
 

@@ -21,6 +21,7 @@ class TableSpec:
 
     ``mark`` is the column that incremental loads advance by; a table without one is always loaded whole.
     ``dated_by`` is set for tables that grow with time, and decides the month in which a row is stored.
+    ``closed_by`` is the column that stays null while a row is open, and may be filled in without moving the mark.
     """
 
     name: str
@@ -29,6 +30,7 @@ class TableSpec:
     dated_by: str | None = None
     repeats: Repeats = Repeats.NEVER
     received: str | None = None
+    closed_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -120,6 +122,7 @@ STOPS = TableSpec(
     reported_by string, is_planned boolean, created_at timestamp""",
     mark="created_at",
     dated_by="downtime_start",
+    closed_by="downtime_end",
     repeats=Repeats.COPIES,
 )
 INSPECTIONS = TableSpec(
@@ -138,6 +141,7 @@ WORK_ORDERS = TableSpec(
     repair_cost decimal(15,4), root_cause string, pm_schedule_id bigint, created_at timestamp""",
     mark="created_at",
     dated_by="downtime_start",
+    closed_by="downtime_end",
 )
 MOVEMENTS = TableSpec(
     "material_movements",
@@ -157,12 +161,21 @@ READINGS = TableSpec(
     repeats=Repeats.COPIES,
     received="received_at",
 )
+SHIPMENTS = TableSpec(
+    "shipments",
+    """shipment_id bigint, customer_id bigint, customer_name string, customer_region string, order_id string,
+    product_code string, quantity int, shipped_at timestamp, requested_date date, delivery_date date, status string,
+    created_at timestamp, updated_at timestamp""",
+    mark="updated_at",
+    dated_by="shipped_at",
+    repeats=Repeats.VERSIONS,
+)
 
 MASTER_TABLES = (MACHINES, PRODUCTS, EMPLOYEES, DEFECT_TYPES, SPARE_PARTS, PM_SCHEDULES)
 ACTIVITY_TABLES = (ORDERS, STOPS, INSPECTIONS, WORK_ORDERS, MOVEMENTS, READINGS)
 STANDARD_TABLES = MASTER_TABLES + ACTIVITY_TABLES
 
-# Not every plant keeps lines and shifts as tables, so they are read only on request.
+# Not every plant keeps lines, shifts or shipments as tables, so they are read only on request.
 LAYOUT_TABLES = (PRODUCTION_LINES, SHIFTS)
 
-TABLES_BY_NAME = {spec.name: spec for spec in LAYOUT_TABLES + STANDARD_TABLES}
+TABLES_BY_NAME = {spec.name: spec for spec in (*LAYOUT_TABLES, *STANDARD_TABLES, SHIPMENTS)}

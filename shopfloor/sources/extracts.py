@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ from shopfloor.sources.catalog import Repeats, TableSpec
 
 
 class Source(ABC):
-    """Anything that delivers the operational tables. ``name`` is recorded on the rows loaded from it."""
+    """Anything that delivers the operational tables. ``name`` is recorded on the rows loaded from it.
+
+    If the source stamps each row with the time at which it last changed there, ``changed_at`` names that column.
+    """
 
     name: str
+    changed_at: ClassVar[str | None] = None
 
     @abstractmethod
     def raw(self, spec: TableSpec) -> DataFrame:

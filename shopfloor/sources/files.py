@@ -1,9 +1,13 @@
 """CSV, JSON lines and Parquet files exchanged with other systems. Text and microseconds survive intact."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shopfloor.operators.cleaning import enforce_types, normalize_names
+from shopfloor.sources.folders import Folder
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -12,7 +16,10 @@ MALFORMED = "_malformed"
 
 ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NO_SUCH_TEXT = "\uffff"
+_MAX_HEADER_BYTES = 1 << 16
+_HEADER_LINE = re.compile(rb"[\t\x20-\xff]+(\r\n|\n|\r)")
 
 
 def write_dataset(
@@ -21,7 +28,7 @@ def write_dataset(
     """Write rows as CSV with a header, as JSON lines with explicit nulls, or as Parquet."""
     text_options = {**ISO_TIMES, **(_FAST_GZIP if gzip_text else {})}
     options = {
-        "csv": {**text_options, **_CSV_DIALECT, "quoteAll": True, "lineSep": "\n"},
+        "csv": {**text_options, **CSV_DIALECT, "quoteAll": True, "lineSep": "\n"},
         "json": {**text_options, "ignoreNullFields": False},
         "parquet": {},
     }
@@ -31,22 +38,27 @@ def write_dataset(
 def read_dataset(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     """Read back what ``write_dataset`` wrote, failing on anything that does not fit the schema."""
     options = {
-        "csv": {**_CSV_DIALECT, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"},
+        "csv": {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"},
         "json": {"mode": "FAILFAST"},
         "parquet": {},
     }
     return spark.read.format(file_format).schema(schema).options(**options[file_format]).load(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_end: str | None = None, keep_empty: bool = False
+) -> DataFrame:
     """Read CSV files of another system into a declared schema, plus the ``MALFORMED`` column.
 
-    Columns are found by their normalised header, in any order. Empty text and values that do not fit their
-    type become null. A missing file, a missing column or files with different headers are errors.
+    Columns are found by their normalised header, in any order. Values that do not fit their type become null, and
+    so does empty text, unless it is quoted and ``keep_empty`` is set. A missing file, a missing column or files with
+    different headers are errors.
 
-    ``line_end`` is detected if it is not given; line breaks of that kind inside values then read as ``\\n``.
+    ``line_end`` defaults to the way the header of an uncompressed file ends. Line breaks in values stay as they are.
     """
-    options = {**_CSV_DIALECT, "multiLine": True, **({"lineSep": line_end} if line_end else {})}
+    line_end = line_end or _header_line_end(spark, path)
+    options = {**CSV_DIALECT, "multiLine": True, **({"lineSep": line_end} if line_end else {})}
+    options |= {"nullValue": _NO_SUCH_TEXT} if keep_empty else {}
     headers = spark.read.options(**options).csv(path).columns
     as_text = StructType([StructField(name, StringType()) for name in [*headers, MALFORMED]])
     reader = spark.read.schema(as_text).options(**options, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED)
@@ -58,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str |
 
 def explore(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Read files that have no declared schema yet. Inferring their types costs an extra pass over them."""
-    options = {**_CSV_DIALECT, "multiLine": True, "inferSchema": True} if file_format == "csv" else {}
+    options = {**CSV_DIALECT, "multiLine": True, "inferSchema": True} if file_format == "csv" else {}
     return normalize_names(spark.read.format(file_format).options(**options, timeZone="UTC").load(path))
 
 
@@ -66,3 +78,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Read one record per line into a declared schema, plus ``MALFORMED``. A missing file is an error."""
     declared = StructType([*schema, StructField(MALFORMED, StringType())])
     return spark.read.schema(declared).options(timeZone="UTC", columnNameOfCorruptRecord=MALFORMED).json(path)
+
+
+def _header_line_end(spark: SparkSession, path: str) -> str | None:
+    """Left to itself, the parser would detect the line end and then turn it into a line feed inside values too."""
+    for file in spark.read.text(path).inputFiles():
+        if header := _HEADER_LINE.match(Folder(spark, unquote(file)).first_bytes(_MAX_HEADER_BYTES)):
+            return header[1].decode()
+    return None

@@ -54,6 +54,10 @@ class Folder:
         with closing(self._files.open(self._location)) as file:
             return bytes(file.readAllBytes()).decode()
 
+    def first_bytes(self, count: int) -> bytes:
+        with closing(self._files.open(self._location)) as file:
+            return bytes(file.readNBytes(count))
+
     def rename(self, target: "Folder") -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")

@@ -5,6 +5,7 @@ marker. If the process stops before that marker, the table is untouched; if it s
 finishes the change. A restart therefore neither loses nor doubles rows.
 """
 
+import json
 import posixpath
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,17 +20,21 @@ from pyspark.sql.types import StructType
 
 from shopfloor.clock import day_of
 from shopfloor.functions.columns import ColumnOrName, as_column
-from shopfloor.functions.dates import utc_date
+from shopfloor.functions.dates import date_key, utc_date
 from shopfloor.operators.frames import bounds, literal_rows
 from shopfloor.session import map_concurrently
-from shopfloor.sources.catalog import TableSpec
+from shopfloor.sources.catalog import READINGS, TableSpec
 from shopfloor.sources.folders import Folder, OwnFolder
 
 MONTH = "stored_month"
+DAY = "stored_day"
 UNDATED = 0
 
 # A change keeps its rows in "written". A marker named for its kind commits it, and is later renamed to "done".
 _WRITTEN = "written"
+_RECEIPTS = "receipts"
+_SCHEMA = "schema.json"
+_REPLACED = "replaced.txt"
 _DONE = "done"
 _APPEND = "append"
 _REPLACE_ALL = "replace-all"
@@ -80,6 +85,7 @@ class Table:
         parent, name = posixpath.split(self.path)
         self._home = Folder(spark, self.path)
         self._pending = Folder(spark, posixpath.join(parent, "_pending", name))
+        self._notes = Folder(spark, posixpath.join(parent, "_notes", name))
 
     def exists(self) -> bool:
         return bool(self._home.names())
@@ -93,11 +99,21 @@ class Table:
     def high_water_mark(self, column: str) -> datetime | None:
         """The greatest stored value of a time column, from which a load resumes; None without rows."""
         self.recover()
-        for rows in self._parts_latest_first(column) if self.exists() else ():
+        for rows in self._latest_first(column) if self.exists() else ():
             if mark := bounds(rows, [column])[column].greatest:
                 return mark
         return None
 
+    def progress(self, topic: str) -> datetime | None:
+        """How far the table is known to have followed another, which is found without reading either."""
+        note = self._notes / topic
+        text = note.read_text() if note.exists() and self.exists() else ""
+        return datetime.fromisoformat(text) if text else None
+
+    def record_progress(self, topic: str, reached: datetime) -> None:
+        """Call this after a change that is harmless to repeat, since a stop just before it does repeat the change."""
+        (self._notes / topic).write_text(reached.isoformat())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Overwrite a table that a rerun can rebuild, and return it as stored."""
         self.recover()
@@ -132,15 +148,21 @@ class Table:
             if _COMMITTED.isdisjoint(change.names()):
                 change.remove()
 
-    def append_staged(self, staged: StagedRows) -> None:
-        """Add staged rows by moving their files."""
-        if not staged.is_empty:
-            self._commit(staged.change, _APPEND)
+    def has_receipt(self, receipt: str) -> bool:
+        self.recover()
+        return (self._notes / _RECEIPTS / receipt).exists()
+
+    def append_staged(self, staged: StagedRows, receipt: str | None = None) -> None:
+        """Add staged rows by moving their files. A receipt is part of the commit, so it shows that they were added."""
+        if receipt:
+            (staged.change / _RECEIPTS / receipt).create()
+        if receipt or not staged.is_empty:
+            self._commit(staged, _APPEND)
 
     def replace_by_staged(self, staged: StagedRows) -> None:
         """Make staged rows the whole contents, unless there are none."""
         if not staged.is_empty:
-            self._commit(staged.change, _REPLACE_ALL if self.exists() else _APPEND)
+            self._commit(staged, _REPLACE_ALL if self.exists() else _APPEND)
 
     def recover(self) -> None:
         """Finish a change whose writer stopped after committing it. A writer calls this before it reads."""
@@ -156,8 +178,8 @@ class Table:
             rows = literal_rows(self.spark, [], self.schema).withColumns(self._folders)
         return rows.where(wanted).drop(*self._folders)
 
-    def _parts_latest_first(self, column: str) -> Iterator[DataFrame]:
-        """Parts of the table such that the first one with rows holds the greatest value of the column."""
+    def _latest_first(self, column: str) -> Iterator[DataFrame]:
+        """Pieces of the table such that the first one with rows holds the greatest value of the column."""
         yield self.read()
 
     def _reader(self) -> DataFrameReader:
@@ -165,34 +187,48 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.schema = rows.schema
-        return rows.withColumns(self._folders).write.partitionBy(*self._folders)
+        return self._arranged(rows.withColumns(self._folders)).write.partitionBy(*self._folders)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be spread over files."""
+        return rows
 
-    def _commit(self, change: Folder, kind: str) -> None:
-        (change / kind).create()
-        self._apply(change, kind)
+    def _commit(self, staged: StagedRows, kind: str) -> None:
+        if kind != _APPEND:
+            (staged.change / _SCHEMA).write_text(staged.schema.json())
+        (staged.change / kind).create()
+        self._apply(staged.change, kind)
 
     def _apply(self, change: Folder, kind: str) -> None:
+        """Replacing is emptying and then appending. The marker says so before any staged file is moved."""
         files = change / _WRITTEN
+        if kind != _APPEND:
+            self._empty(change, kind)
+            (change / kind).rename(change / _APPEND)
         self._home.create()
-        if kind == _APPEND:
-            files.merge_into(self._home)
-        elif kind == _REPLACE_ALL:
-            self._copy_over(files, self._home, list(self._folders))
-        else:
-            names, inner = files.names(), list(self._folders)[1:]
-            map_concurrently(self.spark, lambda name: self._copy_over(files / name, self._home / name, inner), names)
-        (change / kind).rename(change / _DONE)
-
-    def _copy_over(self, source: Folder, target: Folder, folders: list[str]) -> None:
-        """Overwrite the target from a source that stays intact for a retry. A new target just gets the files."""
-        if target.exists():
-            _overwrite(self._reader().parquet(source.path).write.partitionBy(*folders), target.path)
+        files.merge_into(self._home)
+        for receipt in (change / _RECEIPTS).names():
+            (self._notes / _RECEIPTS / receipt).create()
+        (change / _APPEND).rename(change / _DONE)
+
+    def _empty(self, change: Folder, kind: str) -> None:
+        """Have Spark overwrite what a change replaces with no rows."""
+        nothing = literal_rows(self.spark, [], StructType.fromJson(json.loads((change / _SCHEMA).read_text())))
+        if kind == _REPLACE_ALL:
+            _overwrite(self._writer(nothing), self.path)
         else:
-            source.rename(target)
+            folders = (change / _REPLACED).read_text().split()
+            map_concurrently(self.spark, lambda name: _overwrite(nothing.write, (self._home / name).path), folders)
 
 
 class MonthlyTable(Table):
-    """A table with a folder per UTC month (yyyyMM) of ``dated_by``. Undated rows go to month 0."""
+    """A table with a folder per UTC month (yyyyMM) of ``dated_by``. Undated rows go to month 0.
+
+    A *part* is the innermost folder by time, which is what a change has to rewrite. A write deals the rows out by
+    day and sorts them by time, so each file covers little time and the number of files follows the data, not the tasks.
+    """
+
+    part_column = MONTH
 
     def __init__(
         self,
@@ -204,9 +240,10 @@ class MonthlyTable(Table):
     ):
         self.time_column = dated_by if isinstance(dated_by, str) else None
         self._instant = as_column(dated_by)
-        day = utc_date(self._instant)
-        self._month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
-        super().__init__(spark, path, schema, {MONTH: self._month, **(folders or {})})
+        self._month = month_at(self._instant)
+        self._day = F.coalesce(date_key(utc_date(self._instant)), F.lit(UNDATED))
+        self._part = self._day if self.part_column == DAY else self._month
+        super().__init__(spark, path, schema, {MONTH: self._month, self.part_column: self._part, **(folders or {})})
 
     def months(self) -> list[int]:
         """The months that have a folder, oldest first."""
@@ -214,7 +251,7 @@ class MonthlyTable(Table):
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months in which these rows belong."""
-        return {month for (month,) in rows.select(self._month).distinct().collect()}
+        return months_at(rows, self._instant)
 
     def read_months(self, months: Collection[int]) -> DataFrame:
         return self._read_folders(F.col(MONTH).isin(*months))
@@ -226,17 +263,54 @@ class MonthlyTable(Table):
 
     def rewrite_months(self, rows: DataFrame, months: Collection[int]) -> None:
         """Make ``rows`` the whole contents of ``months``. A month for which there are none becomes empty."""
+        folders = self._part_folders(self._home)
+        self.rewrite_parts(rows, [part for part in folders if _number_of(folders[part].partition("/")[0]) in months])
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def staged_parts(self, staged: StagedRows) -> set[int]:
+        return set(self._part_folders(staged.change / _WRITTEN))
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        return self._read_folders(F.col(self.part_column).isin(*parts))
+
+    def rewrite_parts(self, rows: DataFrame, parts: Collection[int]) -> None:
+        """Make ``rows``, which are written once, the whole contents of ``parts``."""
         with self.stage(rows) as staged:
-            for month in months:
-                folder = staged.change / _WRITTEN / f"{MONTH}={month}"
-                if not folder.exists():
-                    rows.limit(0).write.parquet(folder.path)
-            self._commit(staged.change, _REPLACE_FOLDERS if self.exists() else _APPEND)
+            replaced = [folder for part, folder in self._part_folders(self._home).items() if part in parts]
+            (staged.change / _REPLACED).write_text("\n".join(replaced))
+            self._commit(staged, _REPLACE_FOLDERS)
+
+    def _part_folders(self, root: Folder) -> dict[int, str]:
+        folders = root.names()
+        if self.part_column == DAY:
+            folders = [f"{month}/{day}" for month in folders for day in (root / month).names()]
+        return {_number_of(folder): folder for folder in folders}
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        by_day = rows.withColumn(DAY, self._day).hint("rebalance", DAY).select(*rows.columns)
+        return by_day.sortWithinPartitions(*self._folders, self._instant)
 
-    def _parts_latest_first(self, column: str) -> Iterator[DataFrame]:
+    def _latest_first(self, column: str) -> Iterator[DataFrame]:
         if column == self.time_column:
-            return (self.read_months([month]) for month in reversed(self.months()))
-        return super()._parts_latest_first(column)
+            return (self.read_parts([part]) for part in sorted(self._part_folders(self._home), reverse=True))
+        return super()._latest_first(column)
+
+
+class DailyTable(MonthlyTable):
+    """A monthly table with a folder per day (yyyyMMdd) inside each month, for rows too many to rewrite by month."""
+
+    part_column = DAY
+
+
+def month_at(instant: ColumnOrName) -> Column:
+    day = utc_date(instant)
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
+
+
+def months_at(rows: DataFrame, instant: ColumnOrName) -> set[int]:
+    return {month for (month,) in rows.select(month_at(instant)).distinct().collect()}
 
 
 def month_number(instant: datetime) -> int:
@@ -245,10 +319,12 @@ def month_number(instant: datetime) -> int:
     return day.year * 100 + day.month
 
 
-def table_for(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
-    """The stored copy of an operational table in ``folder``: by month if the table grows with time."""
-    path = f"{folder}/{spec.name}"
-    return MonthlyTable(spark, path, spec.dated_by) if spec.dated_by else Table(spark, path)
+def table_for(spark: SparkSession, folder: str, spec: TableSpec, name: str | None = None) -> Table:
+    """The stored copy of an operational table in ``folder``: by month if it grows with time, telemetry by day."""
+    path = f"{folder}/{name or spec.name}"
+    if spec.dated_by is None:
+        return Table(spark, path)
+    return (DailyTable if spec is READINGS else MonthlyTable)(spark, path, spec.dated_by)
 
 
 def _overwrite(writer: DataFrameWriter, path: str) -> None:
@@ -256,4 +332,8 @@ def _overwrite(writer: DataFrameWriter, path: str) -> None:
 
 
 def _months_in(folder: Folder) -> list[int]:
-    return sorted(int(name.removeprefix(f"{MONTH}=")) for name in folder.names())
+    return sorted(map(_number_of, folder.names()))
+
+
+def _number_of(folder_name: str) -> int:
+    return int(folder_name.rpartition("=")[2])

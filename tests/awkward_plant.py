@@ -35,6 +35,7 @@ MACHINE_IDS = [*MACHINES, *["M1"] * 5, "M2", "ALIAS-1", "ALIAS-2", "SHARED", "ST
 PRODUCTS = ["P1", "P2", "P3", "p1", "P4", "P5"]
 EMPLOYEES = [f"E{number}" for number in range(12)]
 PARTS = [f"S{number}" for number in range(12)]
+SUPPLIERS = ["V1", "V1", "V1", None, "UNKNOWN", "v1", ""]
 DEFECTS = ["REWORK", "DFT-OTHER", "DFT-A", "dft-a", "UNKNOWN", "￮", "🔧"]
 EVENT_TYPES = [*codes.EVENT_TYPES, "Planned", "Planned", "Unplanned", "planned", ""]
 
@@ -54,7 +55,7 @@ SENSOR_VALUES = {
 
 def write_tables(folder: Path, tables: dict[TableSpec, list[dict]]) -> str:
     """Write a folder of extracts. Tables that are not given are empty, and columns that are not given null."""
-    for spec in catalog.STANDARD_TABLES:
+    for spec in {*catalog.STANDARD_TABLES, catalog.SHIPMENTS, *tables}:
         table = pa.Table.from_pylist(tables.get(spec, []), to_arrow_schema(spec.schema))
         pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
@@ -77,6 +78,7 @@ class AwkwardPlant(random.Random):
             catalog.WORK_ORDERS: list(map(self.work_order, range(200))),
             catalog.MOVEMENTS: list(map(self.movement, range(-2, 300))),
             catalog.READINGS: self.with_copies(self.readings()),
+            catalog.SHIPMENTS: self.versions(self.shipment, list(range(600))),
         }
 
     def pick(self, *options):
@@ -175,6 +177,7 @@ class AwkwardPlant(random.Random):
             "reorder_point": self.amount("null -1 5 5"),
             "lead_time_days": self.pick(None, -1, 0, 30),
             "unit_cost": self.amount("null -1 1.76"),
+            "supplier_code": SUPPLIERS[PARTS.index(code) % len(SUPPLIERS)],
             "updated_at": self.recent_instant(),
         }
 
@@ -256,6 +259,22 @@ class AwkwardPlant(random.Random):
             "created_at": self.recent_instant(),
         }
 
+    def shipment(self, number: int) -> dict:
+        requested = self.instant().date()
+        return {
+            "shipment_id": number,
+            "customer_id": self.pick(None, -1, 1, 1, self.randrange(200)),
+            "customer_name": self.pick(None, None, "\ttab", *ODD_TEXT),
+            "customer_region": self.pick(None, "", " ", "Inland", " Coastal "),
+            "order_id": self.pick(None, *(f"O{self.randrange(270)}" for _ in range(4))),
+            "product_code": self.choice(PRODUCTS),
+            "quantity": self.pick(0, 5),
+            "shipped_at": self.instant(),
+            "requested_date": self.pick(None, *[requested] * 5),
+            "delivery_date": self.pick(None, *(requested + timedelta(days) for days in (-1, 0, 0, 1))),
+            "status": self.pick("In Transit", "Delivered", "Delivered", "Cancelled", "cancelled"),
+        }
+
     def inspections(self) -> list[dict]:
         def sample() -> dict:
             unit, values = self.pick(

@@ -78,6 +78,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a frame, and count the rows that all of its shuffles wrote."""
+    rows.collect()
+    waiting, written = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "Exchange":
+            written += step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        waiting += map(step.children().apply, range(step.children().size()))
+    return written
+
+
 class Crash(Exception):
     """Stands in for the process being killed."""
 

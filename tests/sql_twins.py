@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopfloor.sources.catalog import STANDARD_TABLES
+from shopfloor.sources.catalog import SHIPMENTS, STANDARD_TABLES
 
 
 def twin_of(job: Callable) -> Path:
@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str, **frames: pa.Table) -> pa.Table:
     """Run a query over the tables in a folder, and over any further tables given by name."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for spec in STANDARD_TABLES:
+        for spec in (*STANDARD_TABLES, SHIPMENTS):
             path = Path(data_dir, f"{spec.name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(spec.name)
         for name, frame in frames.items():

@@ -54,6 +54,14 @@ def test_types_of_an_undeclared_file_are_inferred(spark, tmp_path, file_format,
     assert contents(files.explore(spark, str(tmp_path), file_format), "part_code", "qty") == [("S1", 2)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_and_quoted_empty_text_survive_either_line_end(spark, tmp_path, line_end):
+    lines = ["id,note", '1,"a\r\nb\nc"', '2,""', "3,", ""]
+    (tmp_path / "night shift.csv").write_bytes(line_end.join(lines).encode())
+    rows = files.read_csv(spark, str(tmp_path), StructType.fromDDL("id int, note string"), keep_empty=True)
+    assert contents(rows, "id", "note") == [(1, "a\r\nb\nc"), (2, ""), (3, None)]
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "short.csv").write_text("Id\n1\n")
     with pytest.raises(ValueError, match="lacks the columns name"):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators.merge import insert_if_absent, upsert
-from shopfloor.sources.folders import Folder, materialize, shared_folder
+from shopfloor.sources import tables
+from shopfloor.sources.folders import Folder, Scratch, materialize, shared_folder
 from shopfloor.sources.metastore import save_as_table
-from shopfloor.sources.tables import MonthlyTable, Table
+from shopfloor.sources.tables import DailyTable, MonthlyTable, Table
 from tests.rows import at, contents, crashing, executed_plan
 
 SCHEMA = "id int, time timestamp, version int"
@@ -81,15 +82,45 @@ def test_an_upsert_of_new_keys_rewrites_nothing(frame, reopen):
     assert files_of(table) > before
 
 
-@pytest.mark.parametrize("months_done", [0, 1])
-def test_an_upsert_that_stops_between_two_months_neither_loses_nor_doubles_a_moved_row(frame, reopen, months_done):
-    with crashing(Table, "_copy_over", after_calls=months_done):
+@pytest.mark.parametrize("step", [(tables, "_overwrite"), (Folder, "rename")])
+@pytest.mark.parametrize("calls_done", [0, 1])
+def test_an_upsert_that_stops_between_two_months_neither_loses_nor_doubles_a_moved_row(frame, reopen, step, calls_done):
+    with crashing(*step, after_calls=calls_done):
         upsert(reopen(), frame([(1, MARCH, 2)], SCHEMA), ["id"])
     upsert(reopen(), frame([(3, MARCH, 2)], SCHEMA), ["id"])
     reopen().recover()
     assert contents(reopen().read()) == [(1, MARCH, 2), STORED[1], (3, MARCH, 2), STORED[3]]
 
 
+def test_a_daily_table_has_a_file_per_day_and_a_change_rewrites_one_of_them(spark, tmp_path):
+    time = F.timestamp_seconds(F.col("id") % 3 * 86_400 + F.col("id")).alias("time")
+    rows = spark.range(600, numPartitions=8).select("id", time, F.lit(1).alias("version"))
+    table = DailyTable(spark, f"{tmp_path}/table", "time")
+    table.append(rows)
+    before = files_of(table)
+    upsert(table, rows.where("id = 4").withColumn("version", F.lit(2)), ["id", "time"])
+    assert len(before) == 3
+    assert [file.parent.name for file in before - files_of(table)] == ["stored_day=19700102"]
+    assert contents(table.read().groupBy("version").count()) == [(1, 599), (2, 1)]
+
+
+def test_a_receipt_exists_exactly_when_its_rows_do(frame, reopen):
+    for step, is_committed in (("_commit", False), ("_apply", True)):
+        with crashing(Table, step), reopen().stage(frame([(5, MARCH, 1)], SCHEMA)) as staged:
+            reopen().append_staged(staged, receipt="monday")
+        assert reopen().has_receipt("monday") == is_committed
+        assert reopen().count() == len(STORED) + is_committed
+
+
+def test_scratch_tables_go_when_replaced_and_at_the_end(spark):
+    with Scratch(spark) as scratch:
+        first = scratch.store("numbers", spark.range(3, numPartitions=1))
+        second = scratch.store("numbers", first.where("id > 0"))
+        files = [Path(each.inputFiles()[0].removeprefix("file:")) for each in (first, second)]
+        assert ([file.exists() for file in files], contents(second)) == ([False, True], [1, 2])
+    assert not files[1].exists()
+
+
 def test_only_a_newer_version_replaces_a_row(frame, reopen):
     upsert(reopen(), frame([(1, MARCH, 0), (2, MARCH, 1), (3, None, 2)], SCHEMA), ["id"], newest_by=["version"])
     assert contents(reopen().read()) == [*STORED[:2], (3, None, 2), STORED[3]]
