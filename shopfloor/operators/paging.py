@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.ordering import number_rows
+from shopfloor.functions.dates import HOUR, SECOND, floor_time, micros
 
 PAGE_SIZE = 50
 MAX_PAGE_SIZE = 500
 
-# Up to this depth a page is cut from a top-k, which needs no shuffle but holds k rows in one task.
-MAX_TOP_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Page:
@@ -29,21 +27,31 @@ class Page:
             raise ValueError(f"pages are counted from 1, not {self.number}")
 
     def newest_first(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """This page of the rows in descending ``order``, which must have no ties.
+        """This page of the rows in descending ``order``, which starts with a time that is not null and has no ties.
 
-        ``row_no`` is a row's place in the whole listing, and ``total_rows`` the listing's length.
+        ``row_no`` is a row's place in the whole listing, and ``total_rows`` the listing's length. Counts per hour,
+        and then per second, find the blocks that hold the page. Only those are sorted, however deep the page lies.
         """
-        last = self.number * self.size
-        descending = [F.desc(name) for name in order]
-        if last <= MAX_TOP_ROWS:
-            numbered = _number_few(rows.orderBy(*descending).limit(last), order)
-        else:
-            numbered = number_rows(rows, descending, "row_no")
-        on_page = numbered.where(F.col("row_no").between(last - self.size + 1, last)).orderBy("row_no")
-        return on_page.select("row_no", *rows.columns, rows.agg(F.count("*")).scalar().alias("total_rows"))
-
-
-def _number_few(top: DataFrame, order: Sequence[str]) -> DataFrame:
-    entry = F.struct(*dict.fromkeys([*order, *top.columns]))
-    listing = top.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
-    return listing.select(F.posexplode("entries")).select((F.col("pos") + 1).cast("long").alias("row_no"), "col.*")
+        time, last = order[0], self.number * self.size
+        total_rows, newer_rows = None, 0
+        for width in (HOUR, SECOND):
+            block = F.unix_micros(floor_time(time, width))
+            rows_before, counted = self._blocks_on_page(rows, block, newer_rows)
+            total_rows = counted if total_rows is None else total_rows
+            newer_rows = min(rows_before.values(), default=0)
+            start, end = (min(rows_before), max(rows_before) + micros(width)) if rows_before else (0, 0)
+            rows = rows.where(F.col(time).between(*(F.timestamp_micros(F.lit(edge)) for edge in (start, end - 1))))
+
+        offsets = F.create_map(*map(F.lit, chain(*rows_before.items()))).cast("map<long, long>")
+        row_no = offsets[block] + F.row_number().over(Window.partitionBy(block).orderBy(*map(F.desc, order)))
+        numbered = rows.select(row_no.alias("row_no"), "*", F.lit(total_rows).cast("long").alias("total_rows"))
+        return numbered.where(F.col("row_no").between(last - self.size + 1, last)).orderBy("row_no")
+
+    def _blocks_on_page(self, rows: DataFrame, block: Column, newer_rows: int) -> tuple[dict[int, int], int]:
+        """The number of rows before each block that reaches into this page, and the number after all blocks."""
+        last, rows_before = self.number * self.size, {}
+        for start, count in sorted(rows.groupBy(block).count().collect(), reverse=True):
+            if newer_rows < last and newer_rows + count > last - self.size:
+                rows_before[start] = newer_rows
+            newer_rows += count
+        return rows_before, newer_rows

@@ -5,9 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor import codes
 from shopfloor.functions.arithmetic import exact_mean, ratio, sample_stddev, without_noise
-from shopfloor.functions.business import reading_within
 from shopfloor.functions.columns import named
 from shopfloor.functions.dates import DAY, HOUR, floor_time, micros, utc_date
 from shopfloor.telemetry.readings import trusted, values_of
@@ -47,12 +45,8 @@ def coolant_pump_wear(readings: DataFrame, limit: float = PUMP_FLOW_DROP) -> Dat
 
 
 def seal_wear(readings: DataFrame, limit: float = SEAL_SCATTER_RISE) -> DataFrame:
-    """Machine-days on which pressure scatters far more than a week before.
-
-    Only readings in the normal range count, since a single spike would dominate the standard deviation.
-    """
-    steady = trusted(readings, ["pressure"]).where(reading_within(codes.NORMAL_RANGES))
-    changes = _beside_last_week(steady, {"pressure_stddev": sample_stddev("value")}).select(
+    """Machine-days on which pressure scatters far more than a week before. The widest swings count most."""
+    changes = _beside_last_week(trusted(readings, ["pressure"]), {"pressure_stddev": sample_stddev("value")}).select(
         "machine_id", "alert_date", "pressure_stddev", _relative_change("pressure_stddev").alias("scatter_increase")
     )
     return changes.where(without_noise("scatter_increase") > limit)

@@ -5,7 +5,7 @@ WITH first_written AS (
     SELECT * FROM first_written WHERE value NOT IN (-999, 9999)
 ), days AS (
     SELECT machine_id, reading_timestamp::DATE AS day, stddev_samp(value) AS scatter
-    FROM trusted WHERE sensor_type = 'pressure' AND value BETWEEN 1500 AND 3000 GROUP BY ALL
+    FROM trusted WHERE sensor_type = 'pressure' GROUP BY ALL
 )
 SELECT later.machine_id, later.day AS alert_date, later.scatter AS pressure_stddev,
        later.scatter / nullif(earlier.scatter, 0) - 1 AS scatter_increase

@@ -165,13 +165,12 @@ def test_runs_are_joined_up_across_blocks(frame, dice, block):
     assert contents(runs) == [("a", run[0], run[-1], len(run)) for run in expected]
 
 
-def test_shallow_and_deep_pages_together_give_the_whole_listing(frame, configure, dice, monkeypatch):
+def test_shallow_and_deep_pages_together_give_the_whole_listing(frame, configure, dice):
     configure(MANY_PARTITIONS)
-    monkeypatch.setattr(paging, "MAX_TOP_ROWS", 80)
-    entries = [(dice.randrange(10), number) for number in range(130)]
-    rows = frame(entries, "day int, id int")
+    entries = [(after(dice.choice([0, 29.99, 30, 5000]) + dice.randrange(5) / 120), number) for number in range(130)]
+    rows = frame(entries, "time timestamp, id int")
     pages = [paging.Page(number, size=40) for number in range(1, 6)]
-    served = [row for page in pages for row in listed(page.newest_first(rows, ["day", "id"]))]
+    served = [row for page in pages for row in listed(page.newest_first(rows, ["time", "id"]))]
     assert served == [(place, *entry, 130) for place, entry in enumerate(sorted(entries, reverse=True), start=1)]
 
 
