@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from shopfloor import codes
 from shopfloor.clock import EPOCH, day_of
 from shopfloor.functions.dates import utc_date
+from shopfloor.operators.frames import bounds, union_all
 from shopfloor.operators.merge import insert_if_absent
 from shopfloor.sources.catalog import READINGS, TableSpec
 from shopfloor.sources.extracts import Source
@@ -22,6 +24,10 @@ log = logging.getLogger(__name__)
 
 LOADED_AT = "_etl_loaded_at"
 SOURCE = "_source"
+
+# How the source name of a feed's rows begins. A feed judges its rows and takes them to silver itself.
+FEED_PREFIX = "feed:"
+
 DEFAULT_LOOKBACK = timedelta(hours=48)
 
 _LOAD_DATE_FOLDERS = ("load_year", "load_month", "load_day")
@@ -40,18 +46,57 @@ class BronzeTable(Table):
         """The rows of later loads. Folders of earlier days are not opened."""
         return self._read_folders(_load_date() >= day_of(instant)).where(F.col(LOADED_AT) > instant)
 
-    def _parts_latest_first(self, column: str) -> Iterator[DataFrame]:
-        if column not in (self.spec.mark, LOADED_AT):
-            return super()._parts_latest_first(column)
-        # Each load starts after the mark of all earlier ones, so the last load day holds the maximum.
-        return iter([self._read_folders(_load_date() == self._last_load_date())])
+    def mark_of(self, source_name: str, column: str) -> datetime | None:
+        """The greatest value that a source has delivered. Each load starts after the last, so its last day has it."""
+        self.recover()
+        for day in self._load_dates_latest_first(self._home):
+            rows = self._read_folders(_load_date() == day).where(F.col(SOURCE) == source_name)
+            if mark := bounds(rows, [column])[column].greatest:
+                return mark
+        return None
+
+    def _latest_first(self, column: str) -> Iterator[DataFrame]:
+        if column != LOADED_AT:
+            return super()._latest_first(column)
+        return (self._read_folders(_load_date() == day) for day in self._load_dates_latest_first(self._home))
+
+    def _load_dates_latest_first(self, folder: Folder, *known: int) -> Iterator[date]:
+        if len(known) == len(_LOAD_DATE_FOLDERS):
+            yield date(*known)
+            return
+        for number, name in sorted(((int(name.partition("=")[2]), name) for name in folder.names()), reverse=True):
+            yield from self._load_dates_latest_first(folder / name, *known, number)
+
+
+@dataclass(frozen=True)
+class LateData:
+    """What a load does about rows that its high-water mark would miss. By default, nothing.
+
+    ``by_arrival`` advances telemetry by when it was received rather than measured, which misses no reading.
+    ``lookback_hours`` also takes the rows up to so far behind the mark that are not stored yet.
+    ``reread_open`` takes stops and work orders that were stored as open again, if they have changed.
+    """
+
+    by_arrival: bool = False
+    lookback_hours: float = 0.0
+    reread_open: bool = False
+
+    def revisited(self, source_rows: DataFrame, table: BronzeTable, column: str, mark: datetime) -> DataFrame | None:
+        """The source rows at or behind the mark that are to be looked at again and differ from all stored rows."""
+        spec, candidates = table.spec, []
+        behind, stored = source_rows.where(F.col(column) <= mark), table.read().select(*source_rows.columns)
+        if self.lookback_hours:
+            is_recent = F.col(column) > mark - timedelta(hours=self.lookback_hours)
+            candidates.append(behind.where(is_recent).subtract(stored.where(is_recent)))
+        if self.reread_open and spec.closed_by:
+            states = stored.groupBy(spec.key).agg(F.count(spec.closed_by).alias("closings"))
+            still_open = states.where(F.col("closings") == 0)
+            now, before = (rows.join(still_open, spec.key, "left_semi") for rows in (behind, stored))
+            candidates.append(now.subtract(before))
+        return union_all(candidates).distinct() if candidates else None
+
 
-    def _last_load_date(self) -> date:
-        folder, parts = self._home, []
-        for name in _LOAD_DATE_FOLDERS:
-            parts.append(max(int(entry.removeprefix(f"{name}=")) for entry in folder.names()))
-            folder = folder / f"{name}={parts[-1]}"
-        return date(*parts)
+IGNORE_LATE_DATA = LateData()
 
 
 def stamp(rows: DataFrame, source_name: str, loaded_at: datetime | Column | None = None) -> DataFrame:
@@ -64,15 +109,22 @@ def stamped_schema(spec: TableSpec) -> StructType:
     return StructType([*spec.schema]).add(LOADED_AT, "timestamp").add(SOURCE, "string")
 
 
-def load_increment(source: Source, table: BronzeTable, dead_letters: Folder) -> tuple[datetime, int]:
+def load_increment(
+    source: Source, table: BronzeTable, dead_letters: Folder, late_data: LateData = IGNORE_LATE_DATA
+) -> tuple[datetime, int]:
     """Append the source rows strictly after the stored high-water mark; return that mark and their number.
 
     The mark is read from the table itself, so any process can resume, and a failed batch cannot move it. Rows
-    that arrive at or behind the mark are missed; telemetry has ``load_with_lookback`` for them.
+    that arrive or change at or behind the mark are missed, unless ``late_data`` provides for them.
     """
-    spec = table.spec
-    mark = table.high_water_mark(spec.mark) or EPOCH
-    batch = stamp(source.raw(spec).where(F.col(spec.mark) > mark), source.name)
+    spec, rows = table.spec, source.raw(table.spec)
+    column = spec.arrival if late_data.by_arrival else spec.mark
+    stored_mark = table.mark_of(source.name, column)
+    mark, now = stored_mark or EPOCH, datetime.now(UTC)
+    fresh = rows if late_data.by_arrival and not stored_mark else rows.where(F.col(column) > mark)
+    batch = stamp(fresh, source.name, now)
+    if stored_mark and (again := late_data.revisited(rows, table, column, mark)) is not None:
+        batch = batch.unionByName(stamp(again, f"{source.name}, revisited", now))
     with _set_aside_on_failure(batch, dead_letters / spec.name), table.stage(batch) as staged:
         added = 0 if staged.is_empty else staged.rows.count()
         table.append_staged(staged)

@@ -1,17 +1,21 @@
 """The layout of a lake, and the run that fills it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopfloor.operators.frames import literal_rows
+from shopfloor.clock import EPOCH
+from shopfloor.functions.dates import start_of_day
+from shopfloor.operators.frames import bounds, literal_rows
 from shopfloor.plans import bronze, gold, silver
 from shopfloor.session import map_concurrently
-from shopfloor.sources.catalog import ORDERS, STANDARD_TABLES, STOPS, TableSpec
-from shopfloor.sources.extracts import Source
+from shopfloor.sources.catalog import ORDERS, STANDARD_TABLES, STOPS, Repeats, TableSpec
+from shopfloor.sources.extracts import Extracts, Source
 from shopfloor.sources.folders import Folder
-from shopfloor.sources.tables import Table, table_for
+from shopfloor.sources.tables import UNDATED, MonthlyTable, Table, months_at, table_for
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -23,6 +27,7 @@ class Lake(Source):
     spark: SparkSession
     root: str
     name: str = "silver"
+    changed_at = bronze.LOADED_AT
 
     def bronze(self, spec: TableSpec) -> bronze.BronzeTable:
         return bronze.BronzeTable(self.spark, f"{self.root}/bronze", spec)
@@ -30,8 +35,11 @@ class Lake(Source):
     def silver(self, spec: TableSpec) -> Table:
         return table_for(self.spark, f"{self.root}/silver", spec)
 
-    def gold(self) -> Table:
-        return Table(self.spark, f"{self.root}/gold/{gold.DAILY_OEE}")
+    def gold(self) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.root}/gold/{gold.DAILY_OEE}", start_of_day("production_date"))
+
+    def quarantine(self, spec: TableSpec) -> Table:
+        return Table(self.spark, f"{self.root}/quarantine/{spec.name}")
 
     def dead_letters(self) -> Folder:
         return Folder(self.spark, f"{self.root}/dead_letters")
@@ -52,10 +60,55 @@ class Lake(Source):
         tables["gold", gold.DAILY_OEE] = self.gold()
         return dict(zip(tables, map_concurrently(self.spark, Table.count, tables.values()), strict=True))
 
+    def read_months(self, spec: TableSpec, months: Collection[int]) -> DataFrame:
+        table = self.silver(spec)
+        return table.read_months(months) if table.exists() else self.raw(spec)
+
+    def refresh(
+        self, summary: MonthlyTable, dated_by: Mapping[TableSpec, str], compute: Callable[[set[int]], DataFrame]
+    ) -> None:
+        """Recompute the months of a summary in which its silver tables have changed since it last followed them.
+
+        ``dated_by`` names the time by which each table's rows count. A correction can move a row out of a month,
+        which only bronze still knows, so the months of a changed row's earlier versions are recomputed too.
+        """
+
+        def changes(spec: TableSpec) -> tuple[set[int], datetime | None]:
+            landed, followed = self.bronze(spec), summary.progress(spec.name)
+            self.silver(spec).recover()
+            if followed and (landed.high_water_mark(self.changed_at) or EPOCH) <= followed:
+                return set(), None
+            changed = dated = self.raw(spec).where(F.col(self.changed_at) > (followed or EPOCH))
+            if followed and spec.repeats is not Repeats.COPIES:
+                dated = landed.read().join(changed, spec.key, "left_semi")
+            return months_at(dated, dated_by[spec]), bounds(changed, [self.changed_at])[self.changed_at].greatest
+
+        summary.recover()
+        found = dict(zip(dated_by, map_concurrently(self.spark, changes, dated_by), strict=True))
+        if months := set().union(*(months for months, _ in found.values())) - {UNDATED}:
+            summary.rewrite_months(compute(months), months)
+        for spec, (_, reached) in found.items():
+            if reached:
+                summary.record_progress(spec.name, reached)
+
     def _one_per_key(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return rows
 
 
+class LakeAsExtracts(Lake):
+    """A lake's silver tables with just the columns and types that the source systems declare."""
+
+    changed_at = None
+
+    def raw(self, spec: TableSpec) -> DataFrame:
+        return super().raw(spec).select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
+
+
+def open_source(spark: SparkSession, folder: str) -> Source:
+    """The tables in a folder. Those of a lake are cleaned already, which spares a report the deduplication."""
+    return LakeAsExtracts(spark, folder) if Folder(spark, f"{folder}/silver").exists() else Extracts(spark, folder)
+
+
 def run_etl(
     source: Source,
     lake: Lake,
@@ -63,6 +116,7 @@ def run_etl(
     specs: Sequence[TableSpec] = STANDARD_TABLES,
     full_refresh: bool = False,
     strict: bool = False,
+    late_data: bronze.LateData = bronze.IGNORE_LATE_DATA,
 ) -> None:
     """Bring the chosen layers of the lake up to date with the source.
 
@@ -76,16 +130,24 @@ def run_etl(
     def load(spec: TableSpec) -> None:
         landed = lake.bronze(spec)
         in_full = full_refresh or spec.mark is None
-        if "bronze" in layers:
-            land = bronze.load_in_full if in_full else bronze.load_increment
-            land(source, landed, lake.dead_letters())
+        if "bronze" in layers and in_full:
+            bronze.load_in_full(source, landed, lake.dead_letters())
+        elif "bronze" in layers:
+            bronze.load_increment(source, landed, lake.dead_letters(), late_data)
         if "silver" in layers and in_full:
             landed.recover()
             silver.rebuild(spec, landed.read(), lake.silver(spec), strict)
         elif "silver" in layers:
             silver.catch_up(landed, lake.silver(spec), strict)
 
+    def daily_oee(months: set[int]) -> DataFrame:
+        return gold.daily_machine_oee(lake.read_months(ORDERS, months), lake.read_months(STOPS, months))
+
+    if "silver" in layers:
+        Folder(lake.spark, f"{lake.root}/silver").create()
     # The catalogue lists small tables first, and the longest load should not be the last to start.
     map_concurrently(lake.spark, load, reversed(specs))
-    if "gold" in layers:
+    if "gold" in layers and full_refresh:
         lake.gold().rewrite(gold.daily_machine_oee(lake.current(ORDERS), lake.current(STOPS)))
+    elif "gold" in layers:
+        lake.refresh(lake.gold(), {spec: spec.dated_by for spec in (ORDERS, STOPS)}, daily_oee)

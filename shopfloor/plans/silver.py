@@ -3,14 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shopfloor import codes
+from shopfloor.clock import EPOCH
 from shopfloor.functions.business import stop_category, yield_pct
 from shopfloor.operators.cleaning import enforce_types, fill_missing, normalize_names
 from shopfloor.operators.dedupe import drop_copies, newest_per_key
 from shopfloor.operators.merge import upsert_staged
-from shopfloor.plans.bronze import LOADED_AT, BronzeTable
+from shopfloor.plans.bronze import FEED_PREFIX, LOADED_AT, SOURCE, BronzeTable
 from shopfloor.sources.catalog import ORDERS, READINGS, STOPS, TableSpec
 from shopfloor.sources.tables import Table
 from shopfloor.validation.expectations import Expectation, run_expectations
@@ -24,11 +26,18 @@ CHECKS = (
 
 
 def add_yield(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("yield_pct", yield_pct())
+    """Add ``yield_pct``. A delivery without both unit counts is left as it is."""
+    has_counts = {"good_units", "actual_units"} <= set(orders.columns)
+    return orders.withColumn("yield_pct", yield_pct()) if has_counts else orders
 
 
 def categorize_stops(stops: DataFrame) -> DataFrame:
-    """Fill missing reasons, then add ``downtime_category``; a stop without a reason thus counts as 'Other'."""
+    """Fill missing reasons, then add ``downtime_category``; a stop without a reason thus counts as 'Other'.
+
+    A delivery without the reason column is left as it is.
+    """
+    if "reason_code" not in stops.columns:
+        return stops
     filled = fill_missing(stops, {"reason_code": codes.UNKNOWN_REASON})
     return filled.withColumn("downtime_category", stop_category("reason_code"))
 
@@ -47,7 +56,7 @@ REFINEMENTS: dict[TableSpec, Callable[[DataFrame], DataFrame]] = {
 def clean(spec: TableSpec, bronze_rows: DataFrame) -> DataFrame:
     """Normalise the column names, keep the newest row per key and apply the table's own refinement."""
     rows = normalize_names(bronze_rows)
-    versions = _version_columns(spec)
+    versions = [name for name in _version_columns(spec) if name in rows.columns]
     rows = newest_per_key(rows, [spec.key], versions) if versions else drop_copies(rows, [spec.key])
     return REFINEMENTS[spec](rows) if spec in REFINEMENTS else rows
 
@@ -67,15 +76,19 @@ def rebuild(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool
 def catch_up(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
     """Merge in the bronze loads that silver has not seen, so that a run costs what arrived since the last."""
     spec = bronze.spec
-    loaded = bronze.high_water_mark(LOADED_AT)
-    merged = silver.high_water_mark(LOADED_AT)
-    if merged is None:
-        rebuild(spec, bronze.read(), silver, strict)
-    elif loaded and loaded > merged:
-        with silver.stage(clean(spec, bronze.loaded_after(merged))) as staged:
-            check(spec, staged.rows, strict)
-            upsert_staged(silver, staged, spec.identity, _version_columns(spec))
+    loaded, merged = bronze.high_water_mark(LOADED_AT), silver.progress("bronze") or EPOCH
+    if loaded and loaded > merged:
+        merge(spec, bronze.loaded_after(merged).where(~F.col(SOURCE).startswith(FEED_PREFIX)), silver, strict)
+        silver.record_progress("bronze", loaded)
+
+
+def merge(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool = False) -> None:
+    """Clean and check stamped rows, and put them in place of older ones with their keys."""
+    with silver.stage(clean(spec, bronze_rows)) as staged:
+        check(spec, staged.rows, strict)
+        upsert_staged(silver, staged, spec.identity, _version_columns(spec))
 
 
 def _version_columns(spec: TableSpec) -> list[str]:
-    return [spec.mark] if spec.mark == "updated_at" else []
+    """What decides between rows with one key. A row that can be closed has no version, so its later load wins."""
+    return [spec.mark] if spec.mark == "updated_at" else [LOADED_AT] if spec.closed_by else []

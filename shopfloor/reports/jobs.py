@@ -1,4 +1,4 @@
-"""Dashboards and live views over a folder of extracts. ``as_of`` is the instant that counts as now."""
+"""Dashboards and live views over a folder of extracts or a lake. ``as_of`` is the instant that counts as now."""
 
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from shopfloor.clock import AS_OF, day_of
 from shopfloor.kpis.selection import EVERYTHING, Selection
 from shopfloor.operators.frames import decimals_as_doubles, side_by_side, union_all
 from shopfloor.operators.paging import PAGE_SIZE, Page
+from shopfloor.plans.lake import open_source
 from shopfloor.reports import finance, inventory, listings, live, maintenance, production, publish, quality, workforce
 from shopfloor.sources.catalog import (
     DEFECT_TYPES,
@@ -22,7 +23,6 @@ from shopfloor.sources.catalog import (
     STOPS,
     WORK_ORDERS,
 )
-from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.folders import output_folder
 from shopfloor.sources.tables import Table
 from shopfloor.warehouse.build import Warehouse
@@ -34,7 +34,7 @@ def reporting_refresh(
 ) -> DataFrame:
     """Bring the warehouse up to date, publish all dashboards as views of the session, and count their rows."""
     warehouse = Warehouse(spark, output_folder(spark, target))
-    warehouse.build(Extracts(spark, data_dir), publish.REQUIRED_MODELS)
+    warehouse.build(open_source(spark, data_dir), publish.REQUIRED_MODELS)
     reports = publish.publish_reports(warehouse, f"{warehouse.root}/reports", day_of(as_of))
     publish.check_headline_ranges(reports)
     return union_all(
@@ -158,44 +158,44 @@ def inspector_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_production_orders(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The orders now in progress, with their machine, product, running time, quality and pace."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(live.active_orders(*map(source.current, (ORDERS, MACHINES, PRODUCTS)), as_of))
 
 
 def machine_downtime_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Planned and unplanned stops per machine over the last 30 days, with the mean time to repair."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(live.recent_downtime(source.raw(STOPS), source.current(MACHINES), as_of))
 
 
 def recent_defect_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Defect rates and lot verdicts per machine and defect type over the last seven days."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return live.recent_defects(*map(source.current, (INSPECTIONS, MACHINES, DEFECT_TYPES)), as_of)
 
 
 def sensor_anomaly_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The alert panel: flagged readings of the last 24 hours, ranked from the newest for each sensor."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(live.recent_alerts(source.raw(READINGS), source.current(MACHINES), as_of))
 
 
 def pm_due_status(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each active maintenance schedule is overdue, due soon, compliant or without a date."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(live.maintenance_due(*map(source.current, (PM_SCHEDULES, MACHINES)), day_of(as_of)))
 
 
 def reorder_list(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The spares to order today, how many are missing, and when they can be expected."""
-    return decimals_as_doubles(live.spares_to_reorder(Extracts(spark, data_dir).current(SPARE_PARTS), day_of(as_of)))
+    return decimals_as_doubles(live.spares_to_reorder(open_source(spark, data_dir).current(SPARE_PARTS), day_of(as_of)))
 
 
 def production_order_page(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, page: int = 1, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """One page of the production orders, the last planned first."""
-    rows = Extracts(spark, data_dir).current(ORDERS)
+    rows = open_source(spark, data_dir).current(ORDERS)
     return decimals_as_doubles(listings.order_listing(rows, selection, Page(page, page_size)))
 
 
@@ -203,7 +203,7 @@ def maintenance_event_page(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, page: int = 1, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """One page of the maintenance work orders, the last started first."""
-    rows = Extracts(spark, data_dir).current(WORK_ORDERS)
+    rows = open_source(spark, data_dir).current(WORK_ORDERS)
     return decimals_as_doubles(listings.work_order_listing(rows, selection, Page(page, page_size)))
 
 
@@ -211,12 +211,12 @@ def sensor_anomaly_page(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, page: int = 1, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """One page of all readings that were ever flagged, the newest first."""
-    rows = Extracts(spark, data_dir).raw(READINGS)
+    rows = open_source(spark, data_dir).raw(READINGS)
     return decimals_as_doubles(listings.anomaly_listing(rows, selection, Page(page, page_size)))
 
 
 def _star(spark: SparkSession, data_dir: str) -> LiveStar:
-    return LiveStar(Extracts(spark, data_dir))
+    return LiveStar(open_source(spark, data_dir))
 
 
 def _daily_performance(star: LiveStar) -> DataFrame:
