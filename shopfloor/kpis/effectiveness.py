@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shopfloor import codes
 from shopfloor.functions.arithmetic import ratio, without_noise
-from shopfloor.functions.business import due_time, is_complete, scheduled_hours
+from shopfloor.functions.business import due_time, is_complete
 from shopfloor.functions.columns import ColumnOrName, named
 from shopfloor.functions.dates import date_key, seconds_between, utc_date
-from shopfloor.kpis.selection import period_of
+from shopfloor.kpis.selection import EVERYTHING, Selection, period_of
 from shopfloor.operators.lookup import lookup
 
 WORLD_CLASS_OEE = 0.85
@@ -109,10 +109,10 @@ def throughput_by(runs: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame
     return counted(runs).groupBy(*by, "product_code").agg(*named(measures))
 
 
-def monthly_utilization(runs: DataFrame) -> DataFrame:
+def monthly_utilization(runs: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """Run time against scheduled hours, and standard against worked hours, per machine and month of the end."""
     operating = ratio(F.sum("run_sec"), 3600)
-    available = scheduled_hours("month_start", F.last_day("month_start"))
+    available = selection.scheduled_hours_in("month_start")
     standard, worked = F.sum("standard_sec"), F.sum(seconds_between("actual_start", "actual_end"))
     measures = {
         "operating_hours": operating,

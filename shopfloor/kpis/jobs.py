@@ -1,58 +1,70 @@
-"""Engineering KPIs over a folder of extracts.
+"""Engineering KPIs over a folder of extracts or a lake.
 
-``as_of`` is the instant that counts as now. A ``selection`` dates orders by their end, inspections by their time
-and work orders by their start. Work orders have no product or shift, so jobs that read them cannot select by those.
+``as_of`` is the instant that counts as now. A ``selection`` dates orders by their end, inspections by their time,
+and stops and work orders by their start. Inspections and stops have the product and shift of their order. Work orders
+belong to the shift in which they start and to no product, so jobs that read them refuse to select by product.
 """
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.clock import AS_OF, HISTORY_START, last_full_day
+from shopfloor.clock import AS_OF, HISTORY_START, day_of, last_full_day
 from shopfloor.functions.business import due_time
-from shopfloor.functions.dates import Grain
-from shopfloor.kpis import defects, effectiveness, output, process_control, reliability, shifts
+from shopfloor.functions.dates import Grain, period_start
+from shopfloor.kpis import defects, effectiveness, output, process_control, reliability, shifts, states
 from shopfloor.kpis.headline import headline
 from shopfloor.kpis.selection import EVERYTHING, Selection, period_of
 from shopfloor.operators.frames import decimals_as_doubles
 from shopfloor.operators.lookup import lookup
-from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, PM_SCHEDULES, PRODUCTS, STOPS, WORK_ORDERS
-from shopfloor.sources.extracts import Extracts, Source
+from shopfloor.plans.lake import open_source
+from shopfloor.sources.catalog import (
+    INSPECTIONS,
+    MACHINES,
+    ORDERS,
+    PM_SCHEDULES,
+    PRODUCTS,
+    SHIPMENTS,
+    STOPS,
+    WORK_ORDERS,
+    TableSpec,
+)
+from shopfloor.sources.extracts import Source
 
 
 def order_oee(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """OEE of every completed order, from its planned time, its stops and its product's standard cycle time."""
-    return effectiveness.oee_per_order(_runs(Extracts(spark, data_dir), selection))
+    return effectiveness.oee_per_order(_runs(open_source(spark, data_dir), selection))
 
 
 def oee_summary(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """OEE by machine, by month and overall, rated against the world-class mark of 85%."""
-    return effectiveness.oee_overview(_runs(Extracts(spark, data_dir), selection))
+    return effectiveness.oee_overview(_runs(open_source(spark, data_dir), selection))
 
 
 def shift_oee_trend(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "week"
 ) -> DataFrame:
     """OEE of each shift over time, to show whether one crew gets less out of the same machines."""
-    runs = _runs(Extracts(spark, data_dir), selection)
+    runs = _runs(open_source(spark, data_dir), selection)
     return effectiveness.oee_by(runs, ["shift_code", period_of("actual_end", grain)])
 
 
 def throughput_cycle_time(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """How fast each machine makes each product, against the plan and the standard cycle time."""
-    return effectiveness.throughput_by(_runs(Extracts(spark, data_dir), selection), ["machine_id"])
+    return effectiveness.throughput_by(_runs(open_source(spark, data_dir), selection), ["machine_id"])
 
 
-def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_utilization(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """How much of its scheduled time each machine ran in each month, and how efficiently it was worked."""
-    return effectiveness.monthly_utilization(_runs(Extracts(spark, data_dir), EVERYTHING))
+    return effectiveness.monthly_utilization(_runs(open_source(spark, data_dir), selection), selection)
 
 
 def production_summary(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "week"
 ) -> DataFrame:
     """Output, yield and the cost of scrap over time, by product and shift."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     by = [period_of("actual_end", grain), "product_code", "shift_code"]
     return decimals_as_doubles(output.production_by(_orders(source, selection), source.current(PRODUCTS), by))
 
@@ -61,22 +73,36 @@ def machine_production_trend(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "day"
 ) -> DataFrame:
     """Each machine's output against plan, its yield and the cost of its scrap over time."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     by = ["machine_id", period_of("actual_end", grain)]
     return decimals_as_doubles(output.production_by(_orders(source, selection), source.current(PRODUCTS), by))
 
 
-def schedule_attainment(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def machine_state_timeline(spark: SparkSession, data_dir: str, *, machine_id: str | None = None) -> DataFrame:
+    """Each machine's history of running, idle and down, in which no minute counts twice."""
+    source, chosen = open_source(spark, data_dir), Selection(machine_id=machine_id)
+    return states.machine_states(_orders(source, chosen), chosen.apply(source.raw(STOPS), "downtime_start"))
+
+
+def on_time_delivery(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """The share of each customer's shipments that arrived by the requested date, by month, against the 98% target."""
+    by = ["customer_id", period_start("requested_date", "month").alias("month_start")]
+    return output.delivery_by(open_source(spark, data_dir).current(SHIPMENTS), day_of(as_of), by)
+
+
+def schedule_attainment(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, as_of: datetime = AS_OF
+) -> DataFrame:
     """The share of orders that each line completed on time, by the month in which they were due."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     lines = source.current(MACHINES).select("machine_id", "line_code")
-    orders = lookup(source.current(ORDERS), lines, "machine_id", "inner")
+    orders = lookup(selection.apply(source.current(ORDERS), due_time()), lines, "machine_id", "inner")
     return output.attainment_by(orders, as_of, ["line_code", period_of(due_time(), "month")])
 
 
 def headline_kpis(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """Production, OEE, quality and maintenance in one row."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return headline(_runs(source, selection), _inspections(source, selection), _work_orders(source, selection))
 
 
@@ -84,53 +110,53 @@ def quality_trend(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "week"
 ) -> DataFrame:
     """Each machine's defect rate, first-pass yield and pass rate over time."""
-    inspections = _inspections(Extracts(spark, data_dir), selection)
+    inspections = _inspections(open_source(spark, data_dir), selection)
     return defects.quality_by(inspections, ["machine_id", period_of("inspection_timestamp", grain)])
 
 
 def loss_pareto(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """Pareto charts of defects, stop reasons, stopped machines and failure modes, to show what to fix first."""
-    source = Extracts(spark, data_dir)
-    stops = selection.apply(source.current(STOPS), "downtime_start")
+    source = open_source(spark, data_dir)
+    stops = _selected_by_order(source, STOPS, selection)
     amounts = defects.losses(_inspections(source, selection), stops, _work_orders(source, selection))
     return decimals_as_doubles(defects.pareto(amounts))
 
 
 def control_chart(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """X-bar and R charts of every product on every machine, with the subgroups that are out of control."""
-    measured = _measurements(Extracts(spark, data_dir), selection)
+    measured = _measurements(open_source(spark, data_dir), selection)
     return process_control.control_chart(process_control.subgroups(measured))
 
 
 def control_limits_refined(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """Control limits of the stable part of each process, fit to be the baseline for future charts."""
-    measured = _measurements(Extracts(spark, data_dir), selection)
+    measured = _measurements(open_source(spark, data_dir), selection)
     return process_control.refined_limits(process_control.subgroups(measured))
 
 
 def process_capability(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """How well each product's measured size fits inside its specification."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return process_control.capability(_measurements(source, selection), source.current(PRODUCTS))
 
 
-def reliability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliability_summary(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """MTBF on scheduled hours, MTTR and the planned share of maintenance, per machine and month."""
-    return reliability.monthly_reliability(Extracts(spark, data_dir).current(WORK_ORDERS))
+    return reliability.monthly_reliability(_work_orders(open_source(spark, data_dir), selection), selection)
 
 
 def rolling_mtbf(
     spark: SparkSession, data_dir: str, *, first_day: date = HISTORY_START, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Each machine's MTBF over the 30 and the 90 days up to every day, to show whether it is getting worse."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     work_orders, machines = source.current(WORK_ORDERS), source.current(MACHINES)
     return reliability.rolling_reliability(work_orders, machines, first_day, last_full_day(as_of))
 
 
 def maintenance_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work order in the light of those before it on the same machine and the same schedule."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return reliability.event_history(source.current(WORK_ORDERS), source.current(PM_SCHEDULES))
 
 
@@ -138,7 +164,7 @@ def shift_downtime_calendar(
     spark: SparkSession, data_dir: str, *, first_day: date = HISTORY_START, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Every shift of every plant, with the stops that began during it."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     stops, machines = source.current(STOPS), source.current(MACHINES)
     return decimals_as_doubles(shifts.downtime_per_shift(stops, machines, first_day, last_full_day(as_of)))
 
@@ -147,16 +173,21 @@ def _orders(source: Source, selection: Selection) -> DataFrame:
     return selection.apply(source.current(ORDERS), "actual_end")
 
 
-def _inspections(source: Source, selection: Selection) -> DataFrame:
-    inspections = source.current(INSPECTIONS)
+def _selected_by_order(source: Source, spec: TableSpec, selection: Selection) -> DataFrame:
+    rows = source.current(spec)
     if selection.product_code is not None or selection.shift_code is not None:
         of_orders = source.current(ORDERS).select("order_id", "product_code", "shift_code")
-        inspections = lookup(inspections, of_orders, "order_id", "inner")
-    return selection.apply(inspections, "inspection_timestamp").drop("product_code", "shift_code")
+        rows = lookup(rows, of_orders, "order_id", "inner")
+    return selection.apply(rows, spec.dated_by).drop("product_code", "shift_code")
+
+
+def _inspections(source: Source, selection: Selection) -> DataFrame:
+    return _selected_by_order(source, INSPECTIONS, selection)
 
 
 def _work_orders(source: Source, selection: Selection) -> DataFrame:
-    return selection.apply(source.current(WORK_ORDERS), "downtime_start")
+    in_shifts = source.current(WORK_ORDERS).withColumn("shift_code", shifts.shift_at("downtime_start")["shift_code"])
+    return selection.apply(in_shifts, "downtime_start")
 
 
 def _runs(source: Source, selection: Selection) -> DataFrame:

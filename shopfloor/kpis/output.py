@@ -1,16 +1,18 @@
 """What was made, what was scrapped, and whether it was on time."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.arithmetic import ratio, sum_or_zero
 from shopfloor.functions.business import due_time, is_complete
-from shopfloor.functions.columns import ColumnOrName
+from shopfloor.functions.columns import ColumnOrName, as_column
 from shopfloor.operators.lookup import lookup
 
+DELIVERY_TARGET_PCT = 98
+
 
 def production_by(orders: DataFrame, products: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Units, yield and scrap of the orders that have ended, per group. Scrap costs its standard material."""
@@ -29,15 +31,36 @@ def production_by(orders: DataFrame, products: DataFrame, by: Sequence[ColumnOrN
     )
 
 
-def attainment_by(orders: DataFrame, as_of: datetime, by: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """The share of the orders due so far, but for cancelled ones, that were completed by their due time."""
-    on_time = F.count_if(is_complete() & (F.col("actual_end") <= due_time()))
+def on_time_rate(rows: DataFrame, due: ColumnOrName, done: ColumnOrName, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Per group, how many rows were ``due``, done ``on_time``, done ``late`` or are ``undone``, and the ``rate``."""
+    due, done = as_column(due), as_column(done)
     return (
-        orders.where((due_time() < as_of) & (F.col("status") != "Cancelled"))
+        rows.where(due.isNotNull())
         .groupBy(*by)
         .agg(
-            F.count("*").alias("scheduled_orders"),
-            on_time.alias("on_time_orders"),
-            ratio(on_time, F.count("*")).alias("attainment"),
+            F.count("*").alias("due"),
+            F.count_if(done <= due).alias("on_time"),
+            F.count_if(done > due).alias("late"),
+            F.count_if(done.isNull()).alias("undone"),
         )
+        .withColumn("rate", ratio("on_time", "due"))
     )
+
+
+def attainment_by(orders: DataFrame, as_of: datetime, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """The share of the orders due so far, but for cancelled ones, that were completed by their due time."""
+    scheduled = orders.where((due_time() < as_of) & (F.col("status") != "Cancelled"))
+    rates = on_time_rate(scheduled, due_time(), F.when(is_complete(), F.col("actual_end")), by).drop("late", "undone")
+    return rates.withColumnsRenamed({"due": "scheduled_orders", "on_time": "on_time_orders", "rate": "attainment"})
+
+
+def delivery_by(shipments: DataFrame, today: date, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """The percentage of the shipments due before today, but for cancelled ones, that arrived by the requested date."""
+    due = shipments.where((F.col("requested_date") < today) & (F.col("status") != "Cancelled"))
+    verdict = {
+        "on_time_pct": ratio(F.col("on_time") * 100, "due"),
+        "meets_target": F.col("on_time") * 100 >= F.col("due") * DELIVERY_TARGET_PCT,
+    }
+    kinds = {"due": "total", "on_time": "on_time", "late": "late", "undone": "undelivered"}
+    rates = on_time_rate(due, "requested_date", "delivery_date", by).drop("rate").withColumns(verdict)
+    return rates.withColumnsRenamed({name: f"{kind}_shipments" for name, kind in kinds.items()})

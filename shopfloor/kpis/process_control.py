@@ -17,7 +17,7 @@ from shopfloor.functions.columns import named
 from shopfloor.operators.frames import union_all
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.ordering import number_in_time
-from shopfloor.sources.folders import materialize
+from shopfloor.sources.folders import Scratch, materialize
 
 SERIES = ["machine_id", "product_code"]
 
@@ -31,6 +31,8 @@ CAPABLE_CPK = 1.33
 # Subgroups hold whole picometres, the finest size that a measurement can express.
 _PER_MM = 10**9
 
+_TOTALS = ("groups", "grand_total", "total_spread")
+
 
 def measurements(inspections: DataFrame, orders: DataFrame) -> DataFrame:
     """The inspections of known orders that have a usable measurement, with their product and size in ``mm``."""
@@ -58,30 +60,34 @@ def control_chart(groups: DataFrame) -> DataFrame:
         ratio("total", SUBGROUP_SIZE * _PER_MM).alias("x_bar"),
         ratio("spread", _PER_MM).alias("value_range"),
         *named(_limits()),
-        _is_out_of_control().alias("out_of_control"),
+        _is_out_of_control(F.struct(*_TOTALS)).alias("out_of_control"),
     )
 
 
 def refined_limits(groups: DataFrame) -> DataFrame:
     """Baseline limits: remove the subgroups that are out of control and recompute, until a series is stable.
 
-    A series also stops when all that is left of it would go. Each pass works only on the unsettled series and
-    stores its outcome, so plans stay short and a lost executor costs one pass at most.
+    A series also stops when all that is left of it would go. Each pass works only on the unsettled series. It
+    stores one row for each, with the totals of all its passes, from which the remaining subgroups follow.
     """
-    unsettled = _series_totals(groups).withColumn("subgroups_total", F.col("groups"))
+    totals = F.struct(*_TOTALS)
+    unsettled = _series_totals(groups).withColumns({"subgroups_total": F.col("groups"), "passes": F.array(totals)})
     settled = []
-    for removals in count():
-        judged = lookup(groups, unsettled, SERIES, "inner")
-        groups = materialize(judged.where(~_is_out_of_control()).select(*groups.columns))
-        remainder = F.struct("groups", "grand_total", "total_spread").alias("remainder")
-        outcome = materialize(unsettled.join(_series_totals(groups).select(*SERIES, remainder), SERIES, "left"))
-        shrinks = (F.col("remainder.groups") < F.col("groups")).eqNullSafe(True)
-        settled.append(outcome.where(~shrinks).withColumn("rounds", F.lit(removals)))
-        unsettled = outcome.where(shrinks).select(*SERIES, "remainder.*", "subgroups_total")
-        if unsettled.isEmpty():
-            break
-    kept = F.col("groups").alias("subgroups_kept")
-    return union_all(settled).select(*SERIES, "subgroups_total", kept, "rounds", *named(_limits())).drop("r_ucl")
+    with Scratch(groups.sparkSession) as scratch:
+        for removals in count():
+            judged = lookup(groups, unsettled.select(*SERIES, "passes"), SERIES, "inner")
+            left = _series_totals(judged.where(~F.exists("passes", _is_out_of_control)))
+            outcome = unsettled.join(left.select(*SERIES, totals.alias("remainder")), SERIES, "left")
+            outcome = scratch.store(f"pass{removals}", outcome)
+            shrinks = (F.col("remainder.groups") < F.col("groups")).eqNullSafe(True)
+            settled.append(outcome.where(~shrinks).withColumn("rounds", F.lit(removals)))
+            passes = F.array_append("passes", F.col("remainder")).alias("passes")
+            unsettled = outcome.where(shrinks).select(*SERIES, "remainder.*", "subgroups_total", passes)
+            if unsettled.isEmpty():
+                break
+        kept = F.col("groups").alias("subgroups_kept")
+        limits = union_all(settled).select(*SERIES, "subgroups_total", kept, "rounds", *named(_limits()))
+        return materialize(limits.drop("r_ucl"))
 
 
 def capability(measured: DataFrame, products: DataFrame) -> DataFrame:
@@ -123,8 +129,8 @@ def _limits() -> dict[str, Column]:
     }
 
 
-def _is_out_of_control() -> Column:
+def _is_out_of_control(totals: Column) -> Column:
     """The comparisons with ``_limits``, multiplied through by their divisors."""
-    groups, total_spread = F.col("groups").cast("decimal(12,0)"), F.col("total_spread")
-    off_center = F.abs(groups * F.col("total") - F.col("grand_total")) > total_spread * F.lit(A2 * SUBGROUP_SIZE)
+    groups, total_spread = totals["groups"].cast("decimal(12,0)"), totals["total_spread"]
+    off_center = F.abs(groups * F.col("total") - totals["grand_total"]) > total_spread * F.lit(A2 * SUBGROUP_SIZE)
     return off_center | (groups * F.col("spread") > total_spread * F.lit(D4))

@@ -14,28 +14,31 @@ from shopfloor.functions.arithmetic import ratio, sum_or_zero
 from shopfloor.functions.business import PM_TOLERANCE_DAYS, is_failure, is_planned_work, next_due_date, scheduled_hours
 from shopfloor.functions.columns import ColumnOrName, record
 from shopfloor.functions.dates import DAY, MINUTE, each_day, elapsed, seconds_between, utc_date
-from shopfloor.kpis.selection import period_of
+from shopfloor.kpis.selection import EVERYTHING, Selection, period_of
 from shopfloor.operators.asof import asof_join
 from shopfloor.operators.lookup import lookup
 
 
+def mttr_hours() -> Column:
+    """Aggregate: the mean time that the repair of a failure took."""
+    repair_seconds = F.when(is_failure(), _seconds())
+    return ratio(F.sum(repair_seconds), F.count(repair_seconds) * 3600)
+
+
 def maintenance_by(work_orders: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Work orders, failures and mean repair time per group. Open or reversed work orders have no duration."""
-    start, end = F.col("downtime_start"), F.col("downtime_end")
-    seconds = F.when(end >= start, seconds_between(start, end))
-    repair_seconds = F.when(is_failure(), seconds)
     return work_orders.groupBy(*by).agg(
         F.count("*").alias("work_orders"),
         F.count_if(is_failure()).alias("failures"),
         ratio(F.count_if(is_planned_work()), F.count("*")).alias("planned_ratio"),
-        ratio(sum_or_zero(F.when(is_planned_work(), seconds)), 3600).alias("planned_hours"),
-        ratio(F.sum(repair_seconds), F.count(repair_seconds) * 3600).alias("mttr_hours"),
+        ratio(sum_or_zero(F.when(is_planned_work(), _seconds())), 3600).alias("planned_hours"),
+        mttr_hours().alias("mttr_hours"),
     )
 
 
-def monthly_reliability(work_orders: DataFrame) -> DataFrame:
+def monthly_reliability(work_orders: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """MTBF, MTTR and the planned share of work for each machine and month with work orders."""
-    operating = scheduled_hours("month_start", F.last_day("month_start")) - F.col("planned_hours")
+    operating = selection.scheduled_hours_in("month_start") - F.col("planned_hours")
     return maintenance_by(work_orders, ["machine_id", period_of("downtime_start", "month")]).select(
         "machine_id",
         "month_start",
@@ -88,6 +91,11 @@ def event_history(work_orders: DataFrame, schedules: DataFrame) -> DataFrame:
     )
 
 
+def _seconds() -> Column:
+    start, end = F.col("downtime_start"), F.col("downtime_end")
+    return F.when(end >= start, seconds_between(start, end))
+
+
 def _predecessors(work_orders: DataFrame) -> DataFrame:
     """Per work order, the latest earlier event on each of up to three tracks, all found by one as-of join.
 

@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor import codes
 from shopfloor.clock import midnight
-from shopfloor.functions.columns import ColumnOrName
+from shopfloor.functions.business import scheduled_hours
+from shopfloor.functions.columns import ColumnOrName, as_column
 from shopfloor.functions.dates import DAY, Grain, period_start, utc_date
 
 
@@ -21,18 +23,27 @@ class Selection:
     product_code: str | None = None
     shift_code: str | None = None
 
-    def apply(self, rows: DataFrame, dated_by: str) -> DataFrame:
-        """The selected rows. Filtering on a column that the table lacks is an error, not a silent no-op."""
+    def apply(self, rows: DataFrame, dated_by: ColumnOrName) -> DataFrame:
+        """The selected rows, dated by an instant or a day. A filter that the rows cannot answer is refused."""
+        is_day = rows.select(dated_by).dtypes[0][1] == "date"
         if self.first_day:
-            rows = rows.where(F.col(dated_by) >= midnight(self.first_day))
+            rows = rows.where(as_column(dated_by) >= (self.first_day if is_day else midnight(self.first_day)))
         if self.last_day:
-            rows = rows.where(F.col(dated_by) < midnight(self.last_day) + DAY)
+            rows = rows.where(as_column(dated_by) < (self.last_day if is_day else midnight(self.last_day)) + DAY)
         wanted = {"machine_id": self.machine_id, "product_code": self.product_code, "shift_code": self.shift_code}
         for column, value in wanted.items():
+            if value is not None and column not in rows.columns:
+                raise ValueError(f"this report cannot be selected by {column}, which some of its data does not record")
             if value is not None:
                 rows = rows.where(F.col(column) == value)
         return rows
 
+    def scheduled_hours_in(self, month_start: str) -> Column:
+        """A machine's planned production hours on the selected days and shift of a month."""
+        first = F.greatest(month_start, F.lit(self.first_day))
+        last = F.least(F.last_day(month_start), F.lit(self.last_day))
+        return scheduled_hours(first, last) / (1 if self.shift_code is None else len(codes.SHIFT_START_HOURS))
+
 
 EVERYTHING = Selection()
 

@@ -1,13 +1,16 @@
-"""Gaps and runs in time series, found without sorting a whole series in one task."""
+"""Gaps, runs and states in time series, found without sorting a whole series in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopfloor.functions.dates import HOUR, floor_time, micros, micros_between
+from shopfloor.functions.arithmetic import sum_or_zero
+from shopfloor.functions.columns import record
+from shopfloor.functions.dates import DAY, HOUR, floor_time, micros, micros_between
 from shopfloor.functions.measures import Measures, contributions, highest, lowest, merged
+from shopfloor.sources.folders import materialize
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:
@@ -31,7 +34,7 @@ def find_runs(
     condition: Column,
     max_step: timedelta,
     measures: Measures,
-    block: timedelta = HOUR,
+    block: timedelta | str = HOUR,
 ) -> DataFrame:
     """``run_start``, ``run_end`` and the measures of each unbroken run of rows that meet a condition.
 
@@ -39,12 +42,13 @@ def find_runs(
     most one row per instant.
 
     Runs are first found within each ``block`` of time. Only those that hold the first or last row of their
-    block can continue in another, so at most two per block are then joined up along the series.
+    block can continue in another, so at most two per block are then joined up along the series. If the rows are
+    partitioned by blocks of at least ``max_step`` already, naming the column of their starts saves a shuffle.
     """
     measures = {"run_start": lowest(time), "run_end": highest(time), **measures}
     points = rows.select(
         *keys,
-        floor_time(time, max(block, max_step)).alias("_block"),
+        (F.col(block) if isinstance(block, str) else floor_time(time, max(block, max_step))).alias("_block"),
         condition.alias("_meets"),
         *contributions(measures),
     )
@@ -75,6 +79,43 @@ def find_runs(
     )
 
 
+def state_timeline(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, states: Sequence[str], block: timedelta = DAY
+) -> DataFrame:
+    """Flatten overlapping intervals into stretches with a ``state_start``, a ``state_end`` and one ``state``.
+
+    Each interval names its ``state``. Where several overlap, the first in ``states`` wins; the last one is for the
+    gaps between intervals. Intervals become counts of starts and ends, which are added up within each ``block`` of
+    time and carried from block to block, so no pairs are formed and no task sorts a whole series.
+    """
+    *covered, uncovered = states
+    steps = F.array(record(_time=F.col(start), _step=1), record(_time=F.col(end), _step=-1))
+    counts = [f"_count{number}" for number in range(len(covered))]
+    edges = materialize(
+        intervals.where(F.col(end) > F.col(start))
+        .select(*keys, "state", F.inline(steps))
+        .groupBy(*keys, floor_time("_time", block).alias("_block"), "_time")
+        .agg(*(sum_or_zero(F.when(F.col("state") == state, F.col("_step"))) for state in covered))
+        .toDF(*keys, "_block", "_time", *counts)
+    )
+    along, within = Window.partitionBy(*keys).orderBy("_block"), Window.partitionBy(*keys, "_block").orderBy("_time")
+    carried = edges.groupBy(*keys, "_block").agg(
+        *((F.sum(F.sum(name)).over(along) - F.sum(name)).alias(f"_carried{name}") for name in counts)
+    )
+
+    def state_with(open_intervals: Iterable[Column]) -> Column:
+        found = (F.when(count > 0, state) for count, state in zip(open_intervals, covered, strict=True))
+        return F.coalesce(*found, F.lit(uncovered))
+
+    after = {name: F.col(f"_carried{name}") + F.sum(name).over(within) for name in counts}
+    both = {"state": state_with(after.values()), "_before": state_with(after[name] - F.col(name) for name in counts)}
+    changes = edges.join(carried, [*keys, "_block"]).withColumns(both).where(F.col("state") != F.col("_before"))
+    following = changes.groupBy(*keys, "_block").agg(F.lead(F.min("_time")).over(along).alias("_following"))
+    state_end = F.coalesce(F.lead("_time").over(within), "_following").alias("state_end")
+    stretches = changes.join(following, [*keys, "_block"]).select(*keys, "_time", state_end, "state")
+    return stretches.withColumnRenamed("_time", "state_start").where(F.col("state_end").isNotNull())
+
+
 def _comes_soon(order: WindowSpec, max_step: timedelta) -> Column:
     return micros_between(F.lag("run_end").over(order), "run_start") <= micros(max_step)
 

@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from shopfloor.kpis import jobs
+from shopfloor.kpis.output import on_time_rate
 from shopfloor.kpis.selection import Selection
 from shopfloor.kpis.shifts import shift_at
-from shopfloor.sources.catalog import INSPECTIONS, ORDERS, PRODUCTS, STOPS, WORK_ORDERS
-from tests.rows import after, at, contents, inspection, listed, order, product, stop, work_order
+from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, PM_SCHEDULES, PRODUCTS, STOPS, WORK_ORDERS
+from tests.rows import after, at, contents, inspection, listed, machine, order, product, stop, work_order
 
 
 def measured(*subgroups: list[str]) -> dict:
@@ -58,6 +59,72 @@ def test_inspections_are_selected_by_the_shift_of_their_order(spark, plant):
     assert listed(jobs.quality_trend(spark, folder, selection=Selection(shift_code="SHIFT-C")), "defect_rate") == [0.3]
 
 
+def test_losses_are_ranked_and_selected_by_shift_but_not_by_product(spark, plant):
+    stops = [
+        stop("D1", reason_code="JAM", downtime_minutes=30),
+        stop("D2", downtime_minutes=10),
+        stop("D3", order_id="O2", reason_code="SETUP", downtime_minutes=60),
+    ]
+    work = [work_order("W1"), work_order("W2", downtime_start=after(600), failure_code="FC-SEAL")]
+    folder = plant({ORDERS: [order(), order("O2", shift_code="SHIFT-B")], STOPS: stops, WORK_ORDERS: work})
+    early = Selection(shift_code="SHIFT-A")
+    assert listed(jobs.loss_pareto(spark, folder, selection=early), "category", "amount", "cumulative_share") == [
+        ("FC-OTHER", 1, 1),
+        ("M1", 40, 1),
+        ("JAM", 30, 0.75),
+        ("UNKNOWN", 10, 1),
+    ]
+    assert listed(jobs.headline_kpis(spark, folder, selection=early), "failures") == [1]
+    with pytest.raises(ValueError, match="cannot be selected by product_code"):
+        jobs.headline_kpis(spark, folder, selection=Selection(product_code="P1"))
+
+
+def test_utilization_is_measured_against_the_selected_hours(spark, plant):
+    folder = plant({ORDERS: [order()], PRODUCTS: [product()], STOPS: [stop(downtime_minutes=90)]})
+    one_shift = Selection(first_day=date(2026, 3, 10), last_day=date(2026, 3, 10), shift_code="SHIFT-A")
+    for selection, hours in ((Selection(), 26 * 22.5), (one_shift, 7.5)):
+        found = jobs.capacity_utilization(spark, folder, selection=selection)
+        assert listed(found, "operating_hours", "available_hours", "utilization") == [(6, hours, 6 / hours)]
+        assert listed(found, "labor_efficiency") == [250 / 450]
+
+
+def test_a_failure_leaves_the_rolling_window_after_thirty_days(spark, plant):
+    folder = plant({MACHINES: [machine()], WORK_ORDERS: [work_order(downtime_start=at("2026-01-05 08:00"))]})
+    days = jobs.rolling_mtbf(spark, folder).where("window_days = 30 AND as_of_date IN ('2026-02-03', '2026-02-04')")
+    assert listed(days.orderBy("as_of_date"), "failures", "mtbf_hours") == [(1, 26 * 22.5), (0, None)]
+
+
+def test_each_work_order_looks_back_to_the_last_failure_and_the_last_finished_pm(spark, plant):
+    def planned(name: str, day: int) -> dict:
+        times = {"downtime_start": after(day * 1440), "downtime_end": after(day * 1440 + 360)}
+        return work_order(name, event_type="Planned", pm_schedule_id=1, **times)
+
+    work = [planned("W1", 0), work_order("W2", downtime_start=after(1440), downtime_end=after(1485))]
+    work += [work_order("W3", downtime_start=after(5040)), planned("W4", 10), planned("W5", 21)]
+    folder = plant({WORK_ORDERS: work, PM_SCHEDULES: [{"pm_schedule_id": 1, "interval_days": 7}]})
+    assert contents(jobs.maintenance_event_history(spark, folder).drop("machine_id")) == [
+        ("W1", None, None, None, None),
+        ("W2", 45, None, 0.75, None),
+        ("W3", None, 2.5, 3.25, None),
+        ("W4", None, None, 9.75, True),
+        ("W5", None, None, 10.75, False),
+    ]
+
+
+def test_being_done_on_the_due_day_is_on_time(frame):
+    rows = frame([(2, 1), (2, 2), (2, 3), (2, None), (None, 1)], "wanted int, finished int")
+    assert listed(on_time_rate(rows, "wanted", "finished")) == [(4, 2, 1, 1, 0.5)]
+
+
+def test_overlapping_orders_and_stops_become_one_state_at_a_time(spark, plant):
+    orders = [order("O1", actual_end=after(2000)), order("O2", actual_start=after(6000), actual_end=after(6060))]
+    planned = stop("D1", is_planned=True, downtime_start=after(60), downtime_end=after(120))
+    stops = [planned, stop("D2", downtime_start=after(90), downtime_end=after(150))]
+    timeline = jobs.machine_state_timeline(spark, plant({ORDERS: orders, STOPS: stops * 2})).orderBy("state_start")
+    assert listed(timeline, "state") == ["running", "planned_down", "unplanned_down", "running", "idle", "running"]
+    assert listed(timeline, "duration_minutes") == [60, 30, 60, 1850, 4000, 60]
+
+
 def test_an_open_failure_counts_but_has_no_repair_time(spark, plant):
     work = [
         work_order("W1", downtime_end=after(60)),
