@@ -30,7 +30,8 @@ class Intervals:
 
     An interval that lacks a start or an end, or does not end after it starts, covers nothing. ``period`` bounds
     the times of the events, so that an interval left open until the year 9999 costs no more than any other.
-    A task sorts the events of one key and one ``block`` of time, which must divide a day.
+    A task sorts the events of one key and one ``block`` of time, which must divide a day. If the events are
+    partitioned by key and block already, naming their column of ``block_starts`` saves shuffling them again.
     """
 
     rows: DataFrame
@@ -40,6 +41,7 @@ class Intervals:
     end: str
     period: Bounds
     block: timedelta = HOUR
+    block_starts: str | None = None
 
     def summarize(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
         """The measures per interval and ``by``, over covered events. An event counts for all its intervals."""
@@ -99,13 +101,19 @@ class Intervals:
 
     def _stretches(self, events: DataFrame, time: str, measures: Measures, by: Sequence[str]) -> DataFrame:
         """Sum up the events from each cut or block border to the next. Only this step sees single events."""
-        points = events.select(self.key, F.col(time).alias("_time"), *by, *contributions(measures))
-        cuts = self._relevant().select(self.key, F.explode(F.array(self.start, self.end)).alias("_cut"))
+        block = F.col(self.block_starts) if self.block_starts else floor_time(time, self.block)
+        place = self.key, block.alias("_block"), F.col(time).alias("_time")
+        points = events.select(*place, *by, *contributions(measures))
+        cuts = (
+            self._relevant()
+            .select(self.key, F.explode(F.array(self.start, self.end)).alias("_cut"))
+            .groupBy(self.key, floor_time("_cut", self.block).alias("_block"))
+            .agg(F.explode(F.collect_set("_cut")).alias("_cut"))
+        )
         timeline = union_all([points, cuts.withColumn("_time", F.col("_cut"))])
         last_cut = F.max("_cut").over(Window.partitionBy("_block", self.key).orderBy("_time"))
         return (
-            timeline.withColumn("_block", floor_time("_time", self.block))
-            .withColumn("_time", F.coalesce(last_cut, "_block"))
+            timeline.withColumn("_time", F.coalesce(last_cut, "_block"))
             .where(F.col("_cut").isNull())
             .groupBy(self.key, "_block", "_time", *by)
             .agg(*merged(measures))

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import recode
@@ -20,11 +20,23 @@ MAX_VIBRATION = Decimal("7.1")
 MAX_PRESSURE_DEVIATION = Decimal("0.15")
 MAX_POWER = Decimal("1.2")
 
+LIMITED_SENSORS = ("temperature", "vibration", "pressure", "power")
+
 # Brief excursions of these sensors are normal, and only longer ones are alarms.
 GRACE = {"pressure": timedelta(seconds=60), "power": timedelta(seconds=30)}
 
 
 def sustained_breaches(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """The runs beyond an alarm limit that last long enough to be alarms."""
+    return breach_runs(readings, machines).where(is_sustained())
+
+
+def is_sustained() -> Column:
+    grace = recode("sensor_type", {kind: span.total_seconds() for kind, span in GRACE.items()})
+    return grace.isNull() | (F.col("duration_seconds") > grace)
+
+
+def breach_runs(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Unbroken runs of readings beyond an alarm limit. A limit whose base is unknown is never breached."""
     value, set_point = F.col("value"), F.col("pressure_setpoint")
     breaches = {
@@ -34,14 +46,12 @@ def sustained_breaches(readings: DataFrame, machines: DataFrame) -> DataFrame:
         "power": value > F.col("rated_power") * F.lit(MAX_POWER),
     }
     bases = machines.select("machine_id", "pressure_setpoint", "rated_power")
-    watched = lookup(trusted(readings, breaches), bases, "machine_id")
+    watched = lookup(trusted(readings, LIMITED_SENSORS), bases, "machine_id")
     measures = {"reading_count": row_count(), "min_value": lowest(value), "max_value": highest(value)}
-    runs = find_runs(watched, SENSOR, "reading_timestamp", recode("sensor_type", breaches), MAX_SILENCE, measures)
-
+    is_breach = recode("sensor_type", breaches)
+    runs = find_runs(watched, SENSOR, "reading_timestamp", is_breach, MAX_SILENCE, measures, block="hour_start")
     duration = elapsed("run_start", "run_end", SECOND)
-    grace = recode("sensor_type", {kind: span.total_seconds() for kind, span in GRACE.items()})
-    alarms = runs.where(grace.isNull() | (duration > grace))
-    return alarms.select(*SENSOR, "run_start", "run_end", duration.alias("duration_seconds"), *measures)
+    return runs.select(*SENSOR, "run_start", "run_end", duration.alias("duration_seconds"), *measures)
 
 
 def alerts_before_stops(stops: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Telemetry jobs over a folder of extracts. Those that store tables do so under ``target``."""
+"""Telemetry jobs over a folder of extracts or a lake. Those that store tables do so under ``target``."""
 
 from datetime import UTC, datetime
 
@@ -6,97 +6,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.clock import AS_OF
+from shopfloor.functions.dates import Grain
+from shopfloor.kpis.selection import EVERYTHING, Selection
 from shopfloor.operators.frames import decimals_as_doubles
 from shopfloor.operators.paging import PAGE_SIZE, Page
-from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, READINGS, STOPS
-from shopfloor.sources.extracts import Extracts
+from shopfloor.plans.lake import open_source
+from shopfloor.sources.catalog import DEFECT_TYPES, INSPECTIONS, MACHINES, ORDERS, READINGS, SHIPMENTS, STOPS
 from shopfloor.sources.folders import output_folder
 from shopfloor.sources.tables import MonthlyTable, table_for
 from shopfloor.telemetry import alarms, orders, precursors, readings, retention
 
 
-def sensor_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_latest(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
     """What every sensor of every machine last reported."""
-    return decimals_as_doubles(readings.latest(Extracts(spark, data_dir).raw(READINGS)))
+    selected = selection.apply(open_source(spark, data_dir).raw(READINGS), "reading_timestamp")
+    return decimals_as_doubles(readings.latest(selected))
 
 
 def sensor_hourly_summary(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store hourly statistics per sensor, so that dashboards need not read single readings."""
     table = MonthlyTable(spark, f"{output_folder(spark, target)}/sensor_hourly_summary", "hour_start")
-    return table.replace(readings.hourly_summary(Extracts(spark, data_dir).raw(READINGS)))
+    return table.replace(readings.hourly_summary(open_source(spark, data_dir).raw(READINGS)))
 
 
 def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of more than five minutes in which a sensor reported nothing."""
-    return readings.outages(Extracts(spark, data_dir).raw(READINGS))
+    return readings.outages(open_source(spark, data_dir).raw(READINGS))
 
 
 def sensor_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range in which each sensor really operates, for reviewing its normal range and alarm limits."""
-    return readings.operating_bands(Extracts(spark, data_dir).raw(READINGS))
+    return readings.operating_bands(open_source(spark, data_dir).raw(READINGS))
 
 
 def sensor_spec_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its machine's context and whether it lies within specification."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(readings.enriched(source.raw(READINGS), source.current(MACHINES)))
 
 
 def sustained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes in which temperature, vibration, pressure or power stayed beyond its alarm limit."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(alarms.sustained_breaches(source.raw(READINGS), source.current(MACHINES)))
 
 
 def alert_before_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last sensor alert before each unplanned stop, to show how much warning the sensors give."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return alarms.alerts_before_stops(source.raw(STOPS), source.raw(READINGS))
 
 
 def bearing_wear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine-days that point to a failing bearing: vibration up by over 15% in a week, and running warmer."""
-    return precursors.bearing_wear(Extracts(spark, data_dir).raw(READINGS))
+    return precursors.bearing_wear(open_source(spark, data_dir).raw(READINGS))
 
 
 def coolant_pump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine-days that point to a failing coolant pump: flow down by over 10% in a week, and running warmer."""
-    return precursors.coolant_pump_wear(Extracts(spark, data_dir).raw(READINGS))
+    return precursors.coolant_pump_wear(open_source(spark, data_dir).raw(READINGS))
 
 
 def hydraulic_seal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine-days that point to a leaking seal: pressure scatters more than twice as much as a week before."""
-    return precursors.seal_wear(Extracts(spark, data_dir).raw(READINGS))
+    return precursors.seal_wear(open_source(spark, data_dir).raw(READINGS))
 
 
 def tool_wear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine-hours that point to a tool about to break: a peak in cutting force together with more vibration."""
-    return precursors.tool_wear(Extracts(spark, data_dir).raw(READINGS))
+    return precursors.tool_wear(open_source(spark, data_dir).raw(READINGS))
 
 
 def order_sensor_profile(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The process conditions during each order, for tracing a faulty batch back to them."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     return decimals_as_doubles(orders.sensor_profiles(source.current(ORDERS), source.raw(READINGS), as_of))
 
 
 def sensor_defect_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors move together with the defect rate, for each type of machine."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     inspections, machines = source.current(INSPECTIONS), source.current(MACHINES)
     return orders.defect_correlations(source.current(ORDERS), source.raw(READINGS), inspections, machines)
 
 
-def order_energy(spark: SparkSession, data_dir: str, *, price: float = orders.PRICE_PER_KWH) -> DataFrame:
+def shipment_quality_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment traced to its order, inspections and vibration alarms, to find suspect lots at customers."""
+    source = open_source(spark, data_dir)
+    tables = map(source.current, (SHIPMENTS, ORDERS, INSPECTIONS, DEFECT_TYPES))
+    return orders.trace_shipments(*tables, source.raw(READINGS))
+
+
+def order_energy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: Selection = EVERYTHING,
+    by: tuple[str, ...] = ("order_id", "machine_id"),
+    price: float = orders.PRICE_PER_KWH,
+) -> DataFrame:
     """The energy that each order used. Where orders overlap, the one that started last is charged."""
-    source = Extracts(spark, data_dir)
-    return decimals_as_doubles(orders.energy_per_order(source.current(ORDERS), source.raw(READINGS), price))
+    source = open_source(spark, data_dir)
+    return decimals_as_doubles(orders.energy_by(source.current(ORDERS), source.raw(READINGS), by, price, selection))
 
 
-def idle_energy_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_energy_share(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, grain: Grain = "day"
+) -> DataFrame:
     """How much of each machine's daily energy went into making nothing."""
-    source = Extracts(spark, data_dir)
-    return decimals_as_doubles(orders.idle_energy(source.current(ORDERS), source.raw(READINGS)))
+    source = open_source(spark, data_dir)
+    selected = selection.apply(source.raw(READINGS), "reading_timestamp")
+    return decimals_as_doubles(orders.idle_energy(source.current(ORDERS), selected, grain))
 
 
 def sensor_history_page(
@@ -114,7 +134,7 @@ def sensor_history_page(
     """Store the readings by month, and serve a page of one sensor type's history from the months it spans."""
     wanted = Page(page, page_size)
     store = table_for(spark, f"{output_folder(spark, target)}/history", READINGS)
-    store.replace(Extracts(spark, data_dir).current(READINGS))
+    store.replace(open_source(spark, data_dir).current(READINGS))
     history = store.read_period(start, end).where(F.col("sensor_type") == sensor_type)
     if machine_id is not None:
         history = history.where(F.col("machine_id") == machine_id)
@@ -127,6 +147,6 @@ def sensor_retention_archive(spark: SparkSession, data_dir: str, *, as_of: datet
     folder = output_folder(spark)
     live = MonthlyTable(spark, f"{folder}/live", READINGS.dated_by, READINGS.schema)
     archive = MonthlyTable(spark, f"{folder}/archive", READINGS.dated_by, READINGS.schema)
-    live.append(Extracts(spark, data_dir).raw(READINGS))
+    live.append(open_source(spark, data_dir).raw(READINGS))
     retention.archive_expired(live, archive, as_of)
     return retention.rows_per_month(live, archive)

@@ -1,6 +1,6 @@
 """Tying readings to the orders that were running on their machine: conditions, energy and defects."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.arithmetic import correlation, mean_from_millionths, millionths, ratio, sum_or_zero
 from shopfloor.functions.business import is_complete
-from shopfloor.functions.dates import utc_date
+from shopfloor.functions.columns import ColumnOrName, named
+from shopfloor.functions.dates import Grain, period_start, utc_date
 from shopfloor.functions.measures import highest, lowest, row_count, total
+from shopfloor.kpis.selection import EVERYTHING, Selection
 from shopfloor.operators.frames import bounds
 from shopfloor.operators.intervals import Intervals
 from shopfloor.operators.lookup import lookup
+from shopfloor.sources.folders import materialize
+from shopfloor.telemetry.alarms import MAX_VIBRATION
 from shopfloor.telemetry.readings import trusted
 
 PRICE_PER_KWH = 0.12
@@ -61,36 +65,86 @@ def defect_correlations(
     )
 
 
-def energy_per_order(orders: DataFrame, readings: DataFrame, price: float = PRICE_PER_KWH) -> DataFrame:
-    """The energy of each order that has run, per good unit and in money. No reading counts twice."""
+def energy_by(
+    orders: DataFrame,
+    readings: DataFrame,
+    by: Sequence[ColumnOrName] = ("order_id", "machine_id"),
+    price: float = PRICE_PER_KWH,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """The energy of the orders that have run, per group, per good unit and in money. No reading counts twice.
+
+    ``selection`` dates orders by their end. Orders that it leaves out still keep the readings that are theirs.
+    """
+    chosen = selection.apply(orders.where(F.col("actual_end") > F.col("actual_start")), "actual_end")
+    if selection != EVERYTHING:
+        times = bounds(chosen, ["actual_start", "actual_end"])
+        while_chosen = F.col("reading_timestamp").between(times["actual_start"].least, times["actual_end"].greatest)
+        readings = Selection(machine_id=selection.machine_id).apply(readings.where(while_chosen), "reading_timestamp")
     used = (
         _allocated_energy(orders, readings)
         .groupBy("order_id")
-        .agg(F.sum("reading_count").alias("reading_count"), F.sum("kwh").alias("energy_kwh"))
-    )
-    per_unit = F.when(F.col("good_units") > 0, ratio("energy_kwh", "good_units"))
-    return (
-        orders.where(F.col("actual_end") > F.col("actual_start"))
-        .join(used, "order_id", "left")
-        .fillna({"reading_count": 0})
-        .withColumns({"kwh_per_good_unit": per_unit, "cost_per_good_unit": per_unit * price})
-        .select("order_id", "machine_id", "reading_count", "energy_kwh", "kwh_per_good_unit", "cost_per_good_unit")
+        .agg(F.sum("reading_count").alias("reading_count"), F.sum("kwh").alias("kwh"))
     )
+    metered_units = F.sum(F.when(F.col("kwh").isNotNull(), F.col("good_units")))
+    per_unit = F.when(metered_units > 0, ratio(F.sum("kwh"), metered_units))
+    measures = {
+        "reading_count": sum_or_zero("reading_count"),
+        "energy_kwh": F.sum("kwh"),
+        "kwh_per_good_unit": per_unit,
+        "cost_per_good_unit": per_unit * price,
+    }
+    return chosen.join(used, "order_id", "left").groupBy(*by).agg(*named(measures))
 
 
-def idle_energy(orders: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each machine's energy per day, and the part of it that was drawn while no order ran."""
+def idle_energy(orders: DataFrame, readings: DataFrame, grain: Grain = "day") -> DataFrame:
+    """Each machine's energy per period, dated by its first day, and the part that was drawn while no order ran."""
     idle = sum_or_zero(F.when(F.col("order_id").isNull(), F.col("kwh")))
     return (
         _allocated_energy(orders, readings)
-        .groupBy("machine_id", utc_date("day").alias("reading_date"))
+        .groupBy("machine_id", period_start(utc_date("day"), grain).alias("reading_date"))
         .agg(F.sum("kwh").alias("total_kwh"), idle.alias("idle_kwh"), ratio(idle, F.sum("kwh")).alias("idle_share"))
     )
 
 
+def trace_shipments(
+    shipments: DataFrame, orders: DataFrame, inspections: DataFrame, defect_types: DataFrame, readings: DataFrame
+) -> DataFrame:
+    """Each shipment that was not cancelled, with where and by whom its lot was made and what speaks against it.
+
+    Excess vibration during the order puts the lot on hold, from ``hold_at``. A later passed inspection lifts the
+    hold; if none came before shipping, the lot left with ``hold_open``.
+    """
+    shaking = trusted(readings, ["vibration"]).where(F.col("value") > F.lit(MAX_VIBRATION))
+    last_alarm = {"hold_at": highest("reading_timestamp")}
+    holds = materialize(_run_times(orders, readings).summarize(shaking, "reading_timestamp", last_alarm))
+    risks = defect_types.select("defect_type_code", "is_customer_escape_risk")
+    lifts_hold = (F.col("pass_fail") == "P") & (F.col("inspection_timestamp") > F.col("hold_at"))
+    counts = {
+        "inspections": F.count("*"),
+        "failed_inspections": F.count_if(F.col("pass_fail") == "F"),
+        "escape_defects": F.sum(F.when(F.col("is_customer_escape_risk"), F.col("defects_found"))),
+    }
+    findings = (
+        lookup(lookup(inspections, risks, "defect_type_code"), holds, "order_id")
+        .groupBy("order_id")
+        .agg(*named(counts), F.min(F.when(lifts_hold, F.col("inspection_timestamp"))).alias("lifted_at"))
+    )
+    origin = ["is_traced", "machine_id", "operator_id", "shift_code"]
+    made = orders.withColumn("is_traced", F.lit(True)).select("order_id", *origin)
+    lots = made.join(findings, "order_id", "left").join(holds, "order_id", "left").fillna(0, list(counts))
+    is_open = F.col("hold_at").isNotNull() & ~(F.col("lifted_at") < F.col("shipped_at")).eqNullSafe(True)
+    return (
+        lookup(shipments.where(F.col("status") != "Cancelled"), lots, "order_id")
+        .withColumn("hold_open", F.when(F.col("is_traced"), is_open))
+        .fillna({"is_traced": False})
+        .select("shipment_id", "customer_id", "order_id", *origin, *counts, "hold_at", "hold_open")
+    )
+
+
 def _run_times(orders: DataFrame, readings: DataFrame) -> Intervals:
     period = bounds(readings, ["reading_timestamp"])["reading_timestamp"]
-    return Intervals(orders, key="machine_id", name="order_id", start="actual_start", end="actual_end", period=period)
+    return Intervals(orders, "machine_id", "order_id", "actual_start", "actual_end", period, block_starts="hour_start")
 
 
 def _allocated_energy(orders: DataFrame, readings: DataFrame) -> DataFrame:

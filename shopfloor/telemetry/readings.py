@@ -36,12 +36,30 @@ def values_of(sensor_type: str) -> Column:
     return F.when(F.col("sensor_type") == sensor_type, F.col("value"))
 
 
+def first_writes(readings: DataFrame) -> DataFrame:
+    """One reading per sensor and instant, the first one written, with its ``hour_start``.
+
+    Readings travel as one set per machine and hour. So copies are thinned out before the shuffle, and each
+    machine-hour ends up in one partition, where aggregates and windows by ``hour_start`` need no second shuffle.
+    The size of a set follows from how fast sensors report, not from the length of the history or the size of the fleet.
+    """
+    instant = ("sensor_type", "reading_timestamp")
+    writes = F.sort_array(F.collect_set(F.struct(*instant, "reading_id", "value", "is_anomaly_flagged")))
+    hours = readings.groupBy("machine_id", floor_time("reading_timestamp", HOUR).alias("hour_start"))
+
+    def is_first(write: Column, place: Column) -> Column:
+        same_sensor, same_time = (F.get("writes", place - 1)[name].eqNullSafe(write[name]) for name in instant)
+        return ~(same_time & same_sensor)
+
+    firsts = F.inline(F.filter("writes", is_first))
+    return hours.agg(writes.alias("writes")).select("machine_id", "hour_start", firsts).drop("reading_id")
+
+
 def trusted(readings: DataFrame, sensor_types: Collection[str] | None = None) -> DataFrame:
     """One measurement per sensor and instant: the first one written, unless that is a fault code."""
     if sensor_types is not None:
         readings = readings.where(F.col("sensor_type").isin(*sensor_types))
-    first_written = (F.min_by(name, "reading_id").alias(name) for name in ("value", "is_anomaly_flagged"))
-    return readings.groupBy(*SENSOR, "reading_timestamp").agg(*first_written).where(is_measurement())
+    return first_writes(readings).where(is_measurement())
 
 
 def value_statistics() -> list[Column]:
@@ -59,8 +77,7 @@ def value_statistics() -> list[Column]:
 
 def hourly_summary(readings: DataFrame) -> DataFrame:
     """Statistics of the trusted readings per sensor and UTC hour."""
-    hour = floor_time("reading_timestamp", HOUR).alias("hour_start")
-    return trusted(readings).groupBy(*SENSOR, hour).agg(*value_statistics())
+    return trusted(readings).groupBy(*SENSOR, "hour_start").agg(*value_statistics())
 
 
 def latest(readings: DataFrame) -> DataFrame:

@@ -6,13 +6,17 @@ from unittest import mock
 import pytest
 
 from shopfloor.clock import AS_OF
-from shopfloor.sources.catalog import MACHINES, ORDERS, READINGS
+from shopfloor.kpis.selection import Selection
+from shopfloor.ml.features import sensor_features
+from shopfloor.sources.catalog import MACHINES, ORDERS, READINGS, WORK_ORDERS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import MonthlyTable, table_for
 from shopfloor.telemetry import jobs
-from shopfloor.telemetry.readings import QUANTILES, trusted
+from shopfloor.telemetry.alarms import sustained_breaches
+from shopfloor.telemetry.orders import sensor_profiles
+from shopfloor.telemetry.readings import QUANTILES, hourly_summary, trusted
 from shopfloor.telemetry.retention import IncompleteArchive, archive_expired
-from tests.rows import after, at, contents, crashing, listed, machine, order, reading
+from tests.rows import MORNING, after, at, contents, crashing, executed_plan, listed, machine, order, reading, shuffled_rows
 from tests.sql_twins import run_sql
 
 WEEK = 7 * 24 * 60
@@ -28,6 +32,21 @@ def test_the_first_write_decides_even_if_it_is_a_fault(spark, plant):
     assert listed(trusted(Extracts(spark, plant({READINGS: rows[::-1]})).raw(READINGS)), "value") == [300]
 
 
+@pytest.mark.parametrize("summary", ["hourly", "breaches", "profiles", "features"])
+def test_single_readings_are_never_shuffled_and_copies_are_thinned_out_first(spark, plant, summary):
+    rows = series(*(("temperature", second / 60, 40) for second in range(5000)))
+    source = Extracts(spark, plant({READINGS: rows + rows[:1] * 5000, MACHINES: [machine()], ORDERS: [order()]}))
+    readings = source.raw(READINGS)
+    result = {
+        "hourly": lambda: hourly_summary(readings),
+        "breaches": lambda: sustained_breaches(readings, source.raw(MACHINES)),
+        "profiles": lambda: sensor_profiles(source.raw(ORDERS), readings, AS_OF),
+        "features": lambda: sensor_features(readings, source.raw(WORK_ORDERS)),
+    }[summary]()
+    assert shuffled_rows(result) < 100
+    assert "partial_collect_set(struct(sensor_type" in executed_plan(result)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_quantile_estimates_are_real_values_near_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -69,6 +88,37 @@ def test_a_weekly_change_must_exceed_its_limit(spark, plant, job, kind, before,
         assert job(spark, plant({READINGS: rows})).count() == alerts
 
 
+@pytest.mark.parametrize(("swing", "increases"), [((1980, 2020), []), ((1979, 2021), [1.1]), ((1100, 3400), [114])])
+def test_pressure_must_scatter_more_than_twice_as_much_and_wide_swings_count(spark, plant, swing, increases):
+    rows = series(*(("pressure", *each) for each in zip((0, 1, WEEK, WEEK + 1), (1990, 2010, *swing), strict=True)))
+    alerts = jobs.hydraulic_seal_alerts(spark, plant({READINGS: rows}))
+    assert listed(alerts, "scatter_increase") == pytest.approx(increases)
+
+
+@pytest.mark.parametrize("force, vibration, alerts", [(1250, 2.4, []), (1300, 2.2, []), (1300, 2.4, [(0.3, 0.2)])])
+def test_a_tool_is_suspect_only_beyond_both_limits(spark, plant, force, vibration, alerts):
+    usual = [("cutting_force", 0, 900), ("cutting_force", 60, 1100), ("cutting_force", 61, 5), ("vibration", 0, 2)]
+    rows = series(*usual, ("cutting_force", 120, force), ("vibration", 120, vibration))
+    found = listed(jobs.tool_wear_alerts(spark, plant({READINGS: rows})), "force_increase", "vibration_increase")
+    assert found == [pytest.approx(alert) for alert in alerts]
+
+
+def test_selected_orders_are_not_charged_the_energy_of_others(spark, plant):
+    inner = order("inner", actual_start=after(20), actual_end=after(40), shift_code="SHIFT-B")
+    folder = plant({ORDERS: [order(), inner], READINGS: series(("power", 0, 9), ("power", 20, 2))})
+    used = jobs.order_energy(spark, folder, selection=Selection(shift_code="SHIFT-A"), by=("product_code",))
+    assert listed(used, "product_code", "energy_kwh", "kwh_per_good_unit") == [("P1", 9, 0.1)]
+
+
+@pytest.mark.parametrize("job", [jobs.sensor_latest, jobs.idle_energy_share, jobs.order_energy])
+def test_a_period_reaches_the_scan_of_the_readings(spark, plant, configure, job):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    folder = plant({ORDERS: [order()], READINGS: series(("power", 0, 1), ("power", WEEK, 2))})
+    selected = job(spark, folder, selection=Selection(first_day=MORNING.date(), last_day=MORNING.date()))
+    assert "GreaterThanOrEqual(reading_timestamp" in executed_plan(selected)
+    assert selected.count() == 1
+
+
 class TestRetention:
     OLD = reading(1, at("2025-12-31 23:59"))
 
