@@ -9,7 +9,6 @@ from shopfloor.clock import AS_OF
 from shopfloor.conform import identity, standardize
 from shopfloor.conform.schedules import advanced_schedules
 from shopfloor.functions.business import is_failure
-from shopfloor.kpis.reliability import maintenance_by
 from shopfloor.operators.dedupe import collapse_resubmissions
 from shopfloor.operators.dimensions import overwritten_dimension, with_key_or_unknown
 from shopfloor.operators.frames import decimals_as_doubles, labelled, union_all
@@ -28,6 +27,7 @@ from shopfloor.sources.catalog import (
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.folders import materialize, output_folder
 from shopfloor.sources.tables import Table
+from shopfloor.warehouse.failure_modes import dim_failure_code
 
 
 def resolve_machine_ids(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -84,10 +84,8 @@ def standardize_inspections(spark: SparkSession, data_dir: str, *, target: str |
 
 def dim_failure_code_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Overwrite the dimension of the failure codes in use, with how often each occurs and its usual repair time."""
-    breakdowns = standardize.default_failure_codes(Extracts(spark, data_dir).current(WORK_ORDERS).where(is_failure()))
-    members = maintenance_by(breakdowns, ["failure_code"]).select("failure_code", "failures", "mttr_hours")
-    table = Table(spark, f"{output_folder(spark, target)}/dim_failure_code")
-    return table.replace(overwritten_dimension(members, "failure_code", "failure_code_sk"))
+    breakdowns = Extracts(spark, data_dir).current(WORK_ORDERS).where(is_failure())
+    return Table(spark, f"{output_folder(spark, target)}/dim_failure_code").replace(dim_failure_code(breakdowns))
 
 
 def catalog_insert_if_absent(

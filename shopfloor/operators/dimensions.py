@@ -9,12 +9,13 @@ from shopfloor.operators.lookup import lookup
 from shopfloor.operators.ordering import number_rows
 
 UNKNOWN_KEY = -1
+UNKNOWN_ID = "UNKNOWN"
 
 
-def with_unknown_member(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
+def with_unknown_member(dimension: DataFrame, natural_key: str, key: str, **attributes: str) -> DataFrame:
     """Add the member that facts point at when they cannot name a real one."""
     unknown = {field.name: "Unknown" if isinstance(field.dataType, StringType) else None for field in dimension.schema}
-    unknown |= {key: UNKNOWN_KEY, natural_key: "UNKNOWN"}
+    unknown |= {key: UNKNOWN_KEY, natural_key: UNKNOWN_ID, **attributes}
     member = literal_rows(dimension.sparkSession, [list(unknown.values())], dimension.schema.toNullable())
     return dimension.unionByName(member)
 
@@ -37,7 +38,7 @@ def with_stable_keys(members: DataFrame, stored: DataFrame | None, natural_key:
     """
     if stored is None:
         return _numbered(members, natural_key, key, after=0)
-    highest = bounds(stored, [key])[key].greatest or 0
+    highest = max(bounds(stored, [key])[key].greatest or 0, 0)
     newcomers = _numbered(members.join(stored, natural_key, "left_anti"), natural_key, key, after=highest)
     return newcomers.unionByName(members.join(stored.select(natural_key, key), natural_key))
 

@@ -1,28 +1,32 @@
 """The stored warehouse, and the loads that keep it current."""
 
 from collections.abc import Collection
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.clock import EPOCH
 from shopfloor.operators.dimensions import new_versions, versioned_dimension, with_stable_keys
-from shopfloor.operators.frames import union_all
+from shopfloor.operators.frames import bounds, union_all
 from shopfloor.operators.merge import upsert
 from shopfloor.session import map_concurrently
 from shopfloor.sources import catalog
 from shopfloor.sources.extracts import Source
-from shopfloor.sources.tables import MonthlyTable, Table
+from shopfloor.sources.tables import Table, table_for
 from shopfloor.warehouse import calendar, facts, partners, staging
 
-FIXED_DIMENSIONS = {
-    "dim_date": calendar.dim_date,
-    "dim_time": calendar.dim_time,
+FIXED_DIMENSIONS = {"dim_date": calendar.dim_date, "dim_time": calendar.dim_time}
+
+# What these dimensions hold until ``load_shifts`` or ``load_partners`` fills them from data.
+DEFAULT_DIMENSIONS = {
     "dim_shift": calendar.dim_shift,
-    "dim_customer": partners.dim_customer,
-    "dim_supplier": partners.dim_supplier,
+    "dim_customer": partners.placeholder_customers,
+    "dim_supplier": partners.placeholder_suppliers,
 }
-DIMENSIONS = ("dim_machine", "dim_product", "dim_employee", "dim_item", *FIXED_DIMENSIONS)
+DIMENSIONS = ("dim_machine", "dim_product", "dim_employee", "dim_item", *FIXED_DIMENSIONS, *DEFAULT_DIMENSIONS)
+
+# The fact that ``load_partners`` keys to each kind of partner.
+PARTNER_FACTS = {"customer": "fact_shipments", "supplier": "fact_supplier_movements"}
 
 # The dimensions in which each fact looks up its keys.
 DIMENSIONS_OF = {
@@ -35,7 +39,8 @@ DIMENSIONS_OF = {
 FACTS = tuple(DIMENSIONS_OF)
 MODELS = DIMENSIONS + FACTS
 
-# These facts advance by their source table's mark, and are stored by month so that a load rewrites little.
+# These facts are stored by time, so that a load rewrites little. They advance by the time at which a lake took each
+# row in, which misses none; from any other source, by their table's mark.
 INCREMENTAL_FACTS = {"fact_production": catalog.ORDERS, "fact_sensor_readings": catalog.READINGS}
 
 
@@ -48,9 +53,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.tables = {model: Table(spark, f"{root}/{model}") for model in MODELS}
+        self.tables = {model: Table(spark, f"{root}/{model}") for model in (*MODELS, *PARTNER_FACTS.values())}
         for fact, spec in INCREMENTAL_FACTS.items():
-            self.tables[fact] = MonthlyTable(spark, f"{root}/{fact}", spec.dated_by)
+            self.tables[fact] = table_for(spark, root, spec, fact)
 
     def __getitem__(self, model: str) -> DataFrame:
         return self.tables[model].read()
@@ -100,6 +105,23 @@ class Warehouse:
         dimension = versioned_dimension(history.read(), member_id, "updated_at", f"{subject}_key")
         self.tables[f"dim_{subject}"].replace(dimension)
 
+    def load_shifts(self, source: Source) -> None:
+        """Fill the shift dimension from a source that has a table of shifts."""
+        self.tables["dim_shift"].replace(calendar.dim_shift(self.spark, source.current(catalog.SHIFTS)))
+
+    def load_partners(self, source: Source) -> None:
+        """Fill the customer and supplier dimensions, and key all shipments and stock movements to them."""
+        shipments, spares, movements = map(source.current, (catalog.SHIPMENTS, catalog.SPARE_PARTS, catalog.MOVEMENTS))
+        inputs = {
+            "customer": (partners.customers(shipments), partners.with_customer_id(shipments)),
+            "supplier": (partners.suppliers(spares), partners.with_supplier_id(movements, spares)),
+        }
+
+        def load(role: str) -> None:
+            partners.load(role, *inputs[role], self.tables[f"dim_{role}"], self.tables[PARTNER_FACTS[role]])
+
+        map_concurrently(self.spark, load, PARTNER_FACTS)
+
     def _load_dimension(self, model: str, source: Source) -> None:
         match model:
             case "dim_machine":
@@ -111,25 +133,37 @@ class Warehouse:
             case "dim_item":
                 items = staging.items(source.current(catalog.SPARE_PARTS))
                 self.tables[model].replace(items.select(F.md5("product_id").alias("product_key"), "*"))
-            case _:
+            case _ if model in FIXED_DIMENSIONS:
                 self.tables[model].replace(FIXED_DIMENSIONS[model](self.spark))
+            case _:
+                self.tables[model].recover()
+                if not self.tables[model].exists():
+                    self.tables[model].append(DEFAULT_DIMENSIONS[model](self.spark))
 
     def _load_fact(self, model: str, source: Source, full_refresh: bool) -> None:
         table, spec = self.tables[model], INCREMENTAL_FACTS.get(model)
         if spec is None:
             table.replace(self._fact_rows(model, source))
         elif full_refresh:
-            table.rewrite(self._fact_rows(model, source))
+            table.rewrite(self._fact_rows(model, source, source.current(spec)))
+        elif source.changed_at is None:
+            changed = source.current(spec, after=table.high_water_mark(spec.mark))
+            upsert(table, self._fact_rows(model, source, changed), spec.identity)
         else:
-            upsert(table, self._fact_rows(model, source, after=table.high_water_mark(spec.mark)), spec.identity)
-
-    def _fact_rows(self, model: str, source: Source, after: datetime | None = None) -> DataFrame:
+            changed = source.current(spec).where(F.col(source.changed_at) > (table.progress(source.name) or EPOCH))
+            reached = bounds(changed, [source.changed_at])[source.changed_at].greatest
+            upsert(table, self._fact_rows(model, source, changed), spec.identity)
+            if reached:
+                table.record_progress(source.name, reached)
+
+    def _fact_rows(self, model: str, source: Source, changed: DataFrame | None = None) -> DataFrame:
+        """All rows of a fact that is rebuilt, or those of an incremental one for its ``changed`` source rows."""
         dimensions = [self[dimension] for dimension in DIMENSIONS_OF[model]]
         match model:
             case "fact_sensor_readings":
-                return facts.sensor_readings(staging.readings(source.current(catalog.READINGS, after)), *dimensions)
+                return facts.sensor_readings(staging.readings(changed), *dimensions)
             case "fact_production":
-                return facts.production(staging.orders(source.current(catalog.ORDERS, after)), *dimensions)
+                return facts.production(staging.orders(changed), *dimensions)
             case "fact_quality":
                 inspections = staging.inspections(source.current(catalog.INSPECTIONS))
                 orders = staging.orders(source.current(catalog.ORDERS))

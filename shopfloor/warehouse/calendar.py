@@ -12,6 +12,7 @@ from shopfloor.functions.arithmetic import quotient
 from shopfloor.functions.business import MINUTES_PER_DAY
 from shopfloor.functions.dates import date_key, iso_weekday, key_month, key_year, utc_date
 from shopfloor.operators.frames import literal_rows
+from shopfloor.operators.ordering import number_rows
 
 # Month and day of the company holidays, which are never moved.
 HOLIDAYS = ((1, 1), (7, 4), (12, 25))
@@ -61,13 +62,16 @@ def dim_time(spark: SparkSession) -> DataFrame:
     )
 
 
-def dim_shift(spark: SparkSession) -> DataFrame:
-    """One row per shift, with its UTC start and end."""
-    shifts = (
+def dim_shift(spark: SparkSession, shifts: DataFrame | None = None) -> DataFrame:
+    """One row per shift, numbered by code, with its start and end. Without a table, the three standard shifts."""
+    if shifts is not None:
+        staged = shifts.selectExpr("shift_code", "shift_start_time AS start_time", "shift_end_time AS end_time")
+        return number_rows(staged, ["shift_code"], "shift_key").select(F.col("shift_key").cast("int"), *staged.columns)
+    standard = (
         (key, code, f"{hour:02}:00:00", f"{(hour + codes.SHIFT_HOURS) % 24:02}:00:00")
         for key, (code, hour) in enumerate(sorted(codes.SHIFT_START_HOURS.items()), start=1)
     )
-    return literal_rows(spark, shifts, "shift_key int, shift_code string, start_time string, end_time string")
+    return literal_rows(spark, standard, "shift_key int, shift_code string, start_time string, end_time string")
 
 
 def with_order_starts(days: DataFrame, orders: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.clock import AS_OF, month_starts_before
-from shopfloor.operators.frames import decimals_as_doubles
-from shopfloor.sources.catalog import MACHINES, ORDERS, PRODUCTS
+from shopfloor.operators.frames import decimals_as_doubles, union_all
+from shopfloor.plans.lake import open_source
+from shopfloor.sources.catalog import MACHINES, MOVEMENTS, ORDERS, PRODUCTS, WORK_ORDERS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.folders import output_folder
-from shopfloor.warehouse import calendar, facts
-from shopfloor.warehouse.build import DIMENSIONS_OF, Warehouse
+from shopfloor.warehouse import calendar, facts, failure_modes, partners
+from shopfloor.warehouse.build import DIMENSIONS_OF, PARTNER_FACTS, Warehouse
 from shopfloor.warehouse.integrity import check_warehouse
 
 
@@ -48,14 +49,35 @@ def dim_product_history(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF, months: int = 3
 ) -> DataFrame:
     """Build the history of product names, categories and prices from a snapshot at each month start and now."""
-    return decimals_as_doubles(_backfill(spark, data_dir, target, "dim_product", as_of, months))
+    return decimals_as_doubles(_backfill(spark, data_dir, target, "dim_product", as_of, months).drop("created_at"))
 
 
 def dim_employee_history(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF, months: int = 2
 ) -> DataFrame:
     """Build the history of employees' roles and shifts from a snapshot at each month start and now."""
-    return _backfill(spark, data_dir, target, "dim_employee", as_of, months)
+    history = _backfill(spark, data_dir, target, "dim_employee", as_of, months)
+    return history.drop("hire_date", "is_active", "created_at")
+
+
+def partner_dimensions_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Load customers and suppliers from the rows that name them, and count each one's shipments or movements."""
+    warehouse = Warehouse(spark, output_folder(spark, target))
+    warehouse.load_partners(open_source(spark, data_dir))
+    return union_all(
+        partners.rows_per_member(role, warehouse[f"dim_{role}"], warehouse[fact])
+        for role, fact in PARTNER_FACTS.items()
+    ).withColumn("member_key", F.col("member_key").cast("long"))
+
+
+def failure_mode_attribution(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Key every work order to its failure code, and show each code's downtime and cost by machine type and month."""
+    source, folder = open_source(spark, data_dir), f"{output_folder(spark, target)}/failure_modes"
+    work_orders = source.current(WORK_ORDERS)
+    dimension = Table(spark, f"{folder}/dim_failure_code").replace(failure_modes.dim_failure_code(work_orders))
+    keyed = failure_modes.keyed_work_orders(work_orders, source.current(MOVEMENTS), dimension)
+    stored = Table(spark, f"{folder}/fact_work_orders").replace(keyed)
+    return decimals_as_doubles(failure_modes.attribution(stored, dimension, source.current(MACHINES)))
 
 
 def fact_production_load(

@@ -1,18 +1,78 @@
-"""Customers and suppliers. No source system lists them yet, so two placeholders stand in for each."""
+"""Customers and suppliers. No system lists them, so they are gathered from the shipments and spares that name them.
 
-from pyspark.sql import DataFrame, SparkSession
+A warehouse that has not loaded them holds two placeholders for each.
+"""
 
-from shopfloor.operators.dimensions import with_unknown_member
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopfloor.operators.dimensions import UNKNOWN_ID, with_key_or_unknown, with_stable_keys, with_unknown_member
 from shopfloor.operators.frames import literal_rows
+from shopfloor.operators.lookup import lookup
+from shopfloor.operators.merge import upsert
+from shopfloor.sources.tables import Table
 
 
-def dim_customer(spark: SparkSession) -> DataFrame:
+def placeholder_customers(spark: SparkSession) -> DataFrame:
     placeholders = [(1, "CUST-1", "Customer 1", "North America"), (2, "CUST-2", "Customer 2", "Europe")]
     schema = "customer_key int, customer_id string, customer_name string, region string"
-    return with_unknown_member(literal_rows(spark, placeholders, schema), "customer_id", "customer_key")
+    return _with_unknown(literal_rows(spark, placeholders, schema), "customer")
 
 
-def dim_supplier(spark: SparkSession) -> DataFrame:
+def placeholder_suppliers(spark: SparkSession) -> DataFrame:
     placeholders = [(1, "SUPP-1", "Supplier 1", "Raw Materials"), (2, "SUPP-2", "Supplier 2", "Components")]
     schema = "supplier_key int, supplier_id string, supplier_name string, supplier_category string"
-    return with_unknown_member(literal_rows(spark, placeholders, schema), "supplier_id", "supplier_key")
+    return _with_unknown(literal_rows(spark, placeholders, schema), "supplier")
+
+
+def customers(shipments: DataFrame) -> DataFrame:
+    """Every customer, with the last name and the last region that any of their shipments states."""
+
+    def last_stated(column: str) -> Column:
+        stated = F.struct("updated_at", "shipment_id", F.trim(column).alias("text"))
+        return F.max(F.when(F.trim(column) != "", stated))["text"]
+
+    return (
+        with_customer_id(shipments.where(F.col("customer_id").isNotNull()))
+        .groupBy("customer_id")
+        .agg(last_stated("customer_name").alias("customer_name"), last_stated("customer_region").alias("region"))
+    )
+
+
+def suppliers(spare_parts: DataFrame) -> DataFrame:
+    """Every supplier, with the category that most of their spares have."""
+    code = F.col("supplier_code")
+    return (
+        spare_parts.where(code != UNKNOWN_ID)
+        .groupBy(code.alias("supplier_id"), code.alias("supplier_name"))
+        .agg(F.mode("part_category", deterministic=True).alias("supplier_category"))
+    )
+
+
+def with_customer_id(shipments: DataFrame) -> DataFrame:
+    return shipments.withColumn("customer_id", F.col("customer_id").cast("string"))
+
+
+def with_supplier_id(movements: DataFrame, spare_parts: DataFrame) -> DataFrame:
+    return lookup(movements, spare_parts.select("part_code", F.col("supplier_code").alias("supplier_id")), "part_code")
+
+
+def load(role: str, members: DataFrame, rows: DataFrame, dimension: Table, fact: Table) -> None:
+    """Merge members into their dimension, where known ones keep their keys, and store every row with its key."""
+    member_id, key = f"{role}_id", f"{role}_key"
+    dimension.recover()
+    keyed = with_stable_keys(members, dimension.read() if dimension.exists() else None, member_id, key)
+    upsert(dimension, _with_unknown(keyed, role), [member_id])
+    fact.replace(with_key_or_unknown(rows, dimension.read(), member_id, key))
+
+
+def rows_per_member(role: str, dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every member of a dimension, under names that fit either role, with the number of facts that point at it."""
+    counts = fact.groupBy(F.col(f"{role}_key").alias("member_key")).agg(F.count("*").alias("fact_rows"))
+    members = dimension.toDF("member_key", "member_id", "member_name", "member_group")
+    counted = members.join(counts, "member_key", "left").fillna({"fact_rows": 0})
+    return counted.select(F.lit(role).alias("dimension"), "member_id", *counted.drop("member_id").columns)
+
+
+def _with_unknown(dimension: DataFrame, role: str) -> DataFrame:
+    return with_unknown_member(dimension, f"{role}_id", f"{role}_key", **{f"{role}_name": f"Unknown {role.title()}"})

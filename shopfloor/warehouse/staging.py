@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.business import is_failure, is_planned_work, yield_pct
+from shopfloor.functions.business import due_time, is_failure, is_planned_work, yield_pct
 from shopfloor.functions.columns import recode
 from shopfloor.functions.dates import date_key, time_key, utc_date
 from shopfloor.operators.lookup import lookup
@@ -19,19 +19,22 @@ MOVEMENT_CODES = {
 # What one unit moved does to the stock. Other kinds of movement leave it as it is.
 STOCK_EFFECT = {"GOODS_RECEIPT": 1, "GOODS_ISSUE": -1, "RETURN": 1}
 
+AUDIT_TIMES = ("created_at", "updated_at")
+
 
 def machines(rows: DataFrame) -> DataFrame:
-    return rows.select("machine_id", "machine_name", "machine_type_code", "line_code", "is_active")
+    return rows.select("machine_id", "machine_name", "machine_type_code", "line_code", "is_active", *AUDIT_TIMES)
 
 
 def products(rows: DataFrame) -> DataFrame:
     renamed = rows.withColumnsRenamed({"product_code": "product_id", "product_category": "category"})
-    return renamed.select("product_id", "product_name", "category", "unit_price", "updated_at")
+    return renamed.select("product_id", "product_name", "category", "unit_price", *AUDIT_TIMES)
 
 
 def employees(rows: DataFrame) -> DataFrame:
     renamed = rows.withColumnsRenamed({"role_code": "role", "shift_assignment": "shift_code"})
-    return renamed.select("employee_id", "first_name", "last_name", "role", "shift_code", "updated_at")
+    person = ("employee_id", "first_name", "last_name", "role", "shift_code", "hire_date", "is_active")
+    return renamed.select(*person, *AUDIT_TIMES)
 
 
 def items(spare_parts: DataFrame) -> DataFrame:
@@ -48,13 +51,16 @@ def orders(rows: DataFrame) -> DataFrame:
         "machine_id",
         F.col("product_code").alias("product_id"),
         "status",
+        "planned_start",
+        due_time().alias("planned_end"),
         "actual_start",
+        "actual_end",
         "planned_units",
         "actual_units",
         "good_units",
         "scrap_units",
         yield_pct().alias("yield_pct"),
-        "updated_at",
+        *AUDIT_TIMES,
     )
 
 
@@ -98,11 +104,11 @@ def work_orders(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_parts_cost(staged_work_orders: DataFrame, source_movements: DataFrame) -> DataFrame:
+def with_parts_cost(staged_work_orders: DataFrame, source_movements: DataFrame, key: str = "log_id") -> DataFrame:
     """Add ``parts_cost``: the spares issued to the work order less those returned from it."""
     cost = recode("movement_type", {"GOODS_ISSUE": F.col("total_cost"), "RETURN": -F.col("total_cost")})
-    costs = source_movements.groupBy(F.col("work_order_id").alias("log_id")).agg(F.sum(cost).alias("parts_cost"))
-    return staged_work_orders.join(costs, "log_id", "left").fillna({"parts_cost": 0})
+    costs = source_movements.groupBy(F.col("work_order_id").alias(key)).agg(F.sum(cost).alias("parts_cost"))
+    return staged_work_orders.join(costs, key, "left").fillna({"parts_cost": 0})
 
 
 def movements(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.sources.catalog import MACHINES, ORDERS, PRODUCTS, READINGS
+from shopfloor.sources.catalog import EMPLOYEES, MACHINES, ORDERS, PRODUCTS, READINGS, SHIFTS, SHIPMENTS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import Table
 from shopfloor.warehouse import jobs
@@ -68,6 +68,28 @@ def test_a_stopped_build_is_completed_by_a_rerun_and_its_tests_notice_damage(spa
     }
 
 
+def test_partners_and_shifts_come_from_data_keep_their_keys_and_outlast_a_build(spark, plant, build, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for names in ({7: "Old"}, {7: " New ", 1: None}):
+        rows = [{"shipment_id": number, "customer_id": number, "customer_name": names[number]} for number in names]
+        warehouse.load_partners(Extracts(spark, plant({SHIPMENTS: rows})))
+    shift = {"shift_code": "DAY", "shift_start_time": "07:00:00", "shift_end_time": "19:00:00"}
+    warehouse.load_shifts(Extracts(spark, plant({SHIFTS: [shift]})))
+    built = build({}, "dim_customer", "dim_shift")
+    customers = contents(built["dim_customer"].drop("region"))
+    assert customers == [(-1, "UNKNOWN", "Unknown Customer"), (1, "7", "New"), (2, "1", None)]
+    assert contents(built["dim_shift"]) == [(1, *shift.values())]
+
+
+def test_staging_keeps_planned_and_actual_times_and_employment(build):
+    hired = {"employee_id": "E1", "hire_date": MORNING.date(), "is_active": False, "updated_at": MORNING}
+    models = "dim_machine", "dim_product", "dim_employee", "fact_production"
+    warehouse = build({ORDERS: [order(created_at=after(-9))], EMPLOYEES: [hired]}, *models)
+    times = contents(warehouse["fact_production"], "created_at", "planned_start", "planned_end", "actual_end")
+    assert times == [(after(-9), MORNING, after(450), after(450))]
+    assert contents(warehouse["dim_employee"], "hire_date", "is_active") == [(MORNING.date(), False)]
+
+
 def test_an_unknown_model_is_refused(build):
     with pytest.raises(ValueError, match="dim_weather"):
         build({}, "dim_weather")
