@@ -59,8 +59,8 @@ class AnomalyModel:
     threshold: float = 0.0
 
     @classmethod
-    def fit(cls, training_days: DataFrame) -> "AnomalyModel":
-        baselines = materialize(_baselines(training_days))
+    def fit(cls, training_days: DataFrame, min_baseline_days: int = MIN_BASELINE_DAYS) -> "AnomalyModel":
+        baselines = materialize(_baselines(training_days, min_baseline_days))
         described = _describe(training_days, baselines)
         model = cls(baselines, Scaling.fit(described, FEATURES))
         (threshold,) = described.agg(F.percentile_approx(model._score(), 1 - CONTAMINATION)).first()
@@ -87,13 +87,13 @@ class AnomalyModel:
         return 1 - 2 / (1 + distance / sqrt(len(FEATURES)))
 
 
-def _baselines(days: DataFrame) -> DataFrame:
+def _baselines(days: DataFrame, min_days: int) -> DataFrame:
     low, usual, high = (F.percentile_approx("level", [0.1, 0.5, 0.9])[place] for place in range(3))
     natural_range = F.greatest(high - low + F.percentile_approx("spread", 0.5), F.lit(_RESOLUTION))
     learnt = days.groupingSets([SENSOR, ["sensor_type"]], *SENSOR).agg(
         F.count("*").alias("days"), F.struct(usual.alias("level"), natural_range.alias("range")).alias("baseline")
     )
-    is_usable = F.col("machine_id").isNull() | (F.col("days") >= MIN_BASELINE_DAYS)
+    is_usable = F.col("machine_id").isNull() | (F.col("days") >= min_days)
     return learnt.where(is_usable).drop("days")
 
 

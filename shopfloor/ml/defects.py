@@ -7,7 +7,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor import codes
 from shopfloor.functions.arithmetic import clamp, ratio, sum_or_zero
 from shopfloor.functions.business import is_complete, is_production_sample
 from shopfloor.functions.dates import utc_date
@@ -33,7 +32,7 @@ def inspected_orders(orders: DataFrame, inspections: DataFrame, readings: DataFr
     times = ["actual_start", "actual_end"]
     runs = orders.where(is_complete()).dropna(subset=times).select("order_id", "machine_id", "shift_code", *times)
     conditions = conditions_during(runs, readings, PROCESS_SENSORS)
-    process = conditions.groupBy("order_id").agg(*(_usual_level(kind).alias(kind) for kind in PROCESS_SENSORS))
+    process = conditions.groupBy("order_id").agg(*(_mean_level(kind).alias(kind) for kind in PROCESS_SENSORS))
     shifts = {name: (F.col("shift_code") == code).cast("int") for name, code in SHIFT_FEATURES.items()}
     return (
         _with_defect_rates(runs, inspections)
@@ -111,10 +110,8 @@ def _with_defect_rates(runs: DataFrame, inspections: DataFrame) -> DataFrame:
     return lookup(labelled, recent, ["machine_id", "day_no"]).withColumn("recent_defect_rate", ratio(*of_others))
 
 
-def _usual_level(sensor_type: str) -> Column:
-    """A sensor's mean during the order, held within its normal range so that one spike cannot dominate."""
-    mean = F.max(F.when(F.col("sensor_type") == sensor_type, F.col("mean_value")))
-    return clamp(mean, *codes.NORMAL_RANGES[sensor_type])
+def _mean_level(sensor_type: str) -> Column:
+    return F.max(F.when(F.col("sensor_type") == sensor_type, F.col("mean_value")))
 
 
 def _as_rate(value: Column) -> Column:

@@ -1,10 +1,11 @@
-"""The risk that a machine fails within a week.
+"""The risk that a machine fails within a number of days, by default a week.
 
 Machines differ more from each other than a worn one does from its own healthy state, so every sensor feature
 compares a machine with its own last 30 days. A logistic regression on these gives each prediction an exact
 split into the contributions of its features.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,14 +14,12 @@ from pyspark.sql import functions as F
 
 from shopfloor import codes
 from shopfloor.functions.arithmetic import ratio
-from shopfloor.functions.business import reading_within
 from shopfloor.functions.columns import named, record
 from shopfloor.functions.dates import each_day, utc_date
-from shopfloor.ml.features import WINDOW_DAYS, trailing, with_failure_label, with_maintenance_history
+from shopfloor.ml.features import HORIZON_DAYS, WINDOW_DAYS, trailing, with_failure_label, with_maintenance_history
 from shopfloor.ml.linear import LinearModel
-from shopfloor.telemetry.readings import trusted, values_of
+from shopfloor.telemetry.readings import SENSOR, trusted
 
-LABEL = "failed_within_7d"
 PROBABILITY = "failure_probability"
 
 # The least probability of a medium and of a high risk.
@@ -31,41 +30,64 @@ HIGH_RISK = 0.6
 WINDOWS = (2, *WINDOW_DAYS)
 MEMORY_DAYS = max(WINDOWS)
 
-SIGNALS = ("vibration", "temperature", "coolant_flow", "pressure_spread")
+# Each signal, and how its healthiest day is found. Wear raises most signals, but lowers speed and coolant flow.
+SIGNALS = {
+    "vibration": F.min,
+    "temperature": F.min,
+    "coolant_flow": F.max,
+    "pressure_spread": F.min,
+    "rpm": F.max,
+    "power": F.min,
+    "cutting_force": F.min,
+}
 FEATURES = (
     *(f"{signal}_{days}d" for signal in SIGNALS for days in WINDOWS),
     "vibration_trend_7d",
     "days_since_pm",
+    "no_pm_yet",
     "failure_recency",
     "failures_30d",
 )
 
 
+def label_of(horizon_days: int) -> str:
+    return f"failed_within_{horizon_days}d"
+
+
+LABEL = label_of(HORIZON_DAYS)
+
+
 def machine_days(
-    readings: DataFrame, work_orders: DataFrame, machines: DataFrame, first_day: date, last_day: date
+    readings: DataFrame,
+    work_orders: DataFrame,
+    machines: DataFrame,
+    first_day: date,
+    last_day: date,
+    horizons: Sequence[int] = (HORIZON_DAYS,),
 ) -> DataFrame:
-    """``FEATURES`` and ``LABEL`` of every machine on every day. Only the label looks beyond the day."""
+    """``FEATURES`` and a label per horizon of every machine on every day. Only the labels look beyond the day."""
     grid = machines.select("machine_id", each_day(first_day, last_day).alias("score_date"))
     days = grid.join(_daily_signals(readings), ["machine_id", "score_date"], "left")
 
     series = Window.partitionBy("machine_id").orderBy("day_no")
     features = {"vibration_trend_7d": F.regr_slope("vibration", "day_no").over(trailing(series, 7))}
-    for signal in SIGNALS:
-        healthiest = (F.max if signal == "coolant_flow" else F.min)(signal).over(trailing(series, MEMORY_DAYS))
+    for signal, best in SIGNALS.items():
+        healthiest = best(signal).over(trailing(series, MEMORY_DAYS))
         features |= {f"{signal}_{span}d": F.avg(signal).over(trailing(series, span)) - healthiest for span in WINDOWS}
-    return (
+    days = (
         days.withColumn("day_no", F.unix_date("score_date"))
         .withColumns(features)
         .transform(with_maintenance_history, work_orders, "score_date")
-        .withColumn("days_since_pm", F.least("days_since_pm", F.lit(MEMORY_DAYS)))
+        .withColumn("no_pm_yet", F.col("days_since_pm").isNull().cast("int"))
         .withColumn("failure_recency", F.coalesce(1 / (1 + F.col("days_since_failure")), F.lit(0.0)))
-        .transform(with_failure_label, work_orders, "score_date", LABEL)
-        .select("machine_id", "score_date", *FEATURES, LABEL)
     )
+    for horizon in horizons:
+        days = with_failure_label(days, work_orders, "score_date", label_of(horizon), horizon)
+    return days.select("machine_id", "score_date", *FEATURES, *map(label_of, horizons))
 
 
-def train(training_days: DataFrame) -> LinearModel:
-    return LinearModel.fit(LogisticRegression(regParam=0.01, tol=1e-4), training_days, FEATURES, LABEL)
+def train(training_days: DataFrame, horizon_days: int = HORIZON_DAYS) -> LinearModel:
+    return LinearModel.fit(LogisticRegression(regParam=0.01, tol=1e-4), training_days, FEATURES, label_of(horizon_days))
 
 
 def score(model: LinearModel, days: DataFrame) -> DataFrame:
@@ -100,14 +122,16 @@ def explain(model: LinearModel, days: DataFrame, count: int = 3) -> DataFrame:
 
 
 def _daily_signals(readings: DataFrame) -> DataFrame:
-    """Logarithms of each machine's daily levels. Flagged and impossible readings are episodes, not wear."""
-    levels = {kind: F.avg(values_of(kind)) for kind in ("vibration", "temperature", "coolant_flow")}
-    signals: dict[str, Column] = {name: F.log(level) for name, level in levels.items()}
-    signals["pressure_spread"] = F.log1p(F.stddev_samp(values_of("pressure")))
-    return (
-        trusted(readings, [*levels, "pressure"])
-        .where(reading_within(codes.INSTRUMENT_RANGES) & ~F.col("is_anomaly_flagged"))
-        .withColumn("value", F.col("value").cast("double"))
-        .groupBy("machine_id", utc_date("reading_timestamp").alias("score_date"))
-        .agg(*named(signals))
+    """Logarithms of each machine's daily levels. Quartiles of all its readings show wear, however wild a few are."""
+    quartiles = (
+        trusted(readings, codes.SENSOR_TYPES)
+        .groupBy(*SENSOR, utc_date("reading_timestamp").alias("score_date"))
+        .agg(F.percentile_approx(F.col("value").cast("double"), [0.25, 0.5, 0.75]).alias("quartiles"))
     )
+
+    def quartile(sensor_type: str, place: int) -> Column:
+        return F.max(F.when(F.col("sensor_type") == sensor_type, F.col("quartiles")[place]))
+
+    signals = {kind: F.log(quartile(kind, 1)) for kind in SIGNALS if kind in codes.SENSOR_TYPES}
+    signals["pressure_spread"] = F.log1p(quartile("pressure", 2) - quartile("pressure", 0))
+    return quartiles.groupBy("machine_id", "score_date").agg(*named(signals))

@@ -73,9 +73,11 @@ def with_maintenance_history(machine_days: DataFrame, work_orders: DataFrame, da
     return _beside_maintenance(machine_days, work_orders, day, history)
 
 
-def with_failure_label(machine_days: DataFrame, work_orders: DataFrame, day: str, label: str) -> DataFrame:
-    """Add whether the machine fails on one of the seven following days."""
-    fails = _failures_in(_machine_timeline().rangeBetween(1, HORIZON_DAYS)) > 0
+def with_failure_label(
+    machine_days: DataFrame, work_orders: DataFrame, day: str, label: str, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Add whether the machine fails on one of so many following days."""
+    fails = _failures_in(_machine_timeline().rangeBetween(1, horizon_days)) > 0
     return _beside_maintenance(machine_days, work_orders, day, {label: fails})
 
 

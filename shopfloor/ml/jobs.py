@@ -1,9 +1,10 @@
-"""Model jobs over a folder of extracts.
+"""Model jobs over a folder of extracts or a lake.
 
 Each model is trained on the time before the last month, saved under ``target``, reloaded, and judged on that
 last month. Its quality is logged against the plant's target.
 """
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +12,32 @@ from pyspark.sql import functions as F
 
 from shopfloor.clock import AS_OF, HISTORY_START, day_of, last_full_day, month_starts_before
 from shopfloor.functions.dates import DAY
-from shopfloor.ml import anomaly, defects, failure
+from shopfloor.ml import anomaly, defects, demand, failure, joint_baseline
 from shopfloor.ml.evaluation import Goal, classification_report, record_quality, regression_report
 from shopfloor.ml.features import HORIZON_DAYS, sensor_features
 from shopfloor.ml.linear import LinearModel
-from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, READINGS, WORK_ORDERS
-from shopfloor.sources.extracts import Extracts, Source
-from shopfloor.sources.folders import Folder, materialize, output_folder
+from shopfloor.ml.prediction_log import FailureForecasts
+from shopfloor.plans.lake import open_source
+from shopfloor.sources.catalog import INSPECTIONS, MACHINES, MOVEMENTS, ORDERS, READINGS, SPARE_PARTS, WORK_ORDERS
+from shopfloor.sources.extracts import Source
+from shopfloor.sources.folders import Folder, Scratch, materialize, output_folder
 from shopfloor.sources.tables import Table
 
-# What the plant asks of the failure, anomaly and defect models.
+log = logging.getLogger(__name__)
+
+WEEK = 7 * DAY
+LOGGED_HORIZONS = (7, 14)
+
+# What the plant asks of the failure, anomaly, defect and demand models.
 FAILURE_GOAL = Goal("recall_score", at_least=0.85)
 ANOMALY_GOAL = Goal("precision_score", at_least=0.90)
 DEFECT_GOAL = Goal("rmse", at_most=0.005)
+DEMAND_GOAL = Goal("coverage", at_least=demand.SERVICE_LEVEL)
 
 
 def machine_features(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store the daily features of every sensor, for anyone who wants to model the machines."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     table = Table(spark, f"{output_folder(spark, target)}/machine_features")
     return table.replace(sensor_features(source.raw(READINGS), source.current(WORK_ORDERS)))
 
@@ -40,41 +49,106 @@ def failure_risk_model(
     target: str | None = None,
     first_day: date = HISTORY_START,
     as_of: datetime = AS_OF,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Each machine's risk of failing within a week, on those days of the last month whose outcome is known.
+    """Each machine's risk of failing within the horizon, on those days of the last month whose outcome is known.
 
-    Training ends a week before that month, so that not even its labels look into it.
+    Training ends one horizon before that month, so that not even its labels look into it.
     """
-    folder = _model_folder(spark, target, "failure_risk")
-    test_from = day_of(_last_month(as_of))
-    days = _machine_days(Extracts(spark, data_dir), first_day, last_full_day(as_of) - HORIZON_DAYS * DAY)
-    failure.train(days.where(F.col("score_date") < test_from - HORIZON_DAYS * DAY)).save(folder)
+    folder, label = _model_folder(spark, target, "failure_risk"), failure.label_of(horizon_days)
+    test_from, horizon = day_of(_last_month(as_of)), horizon_days * DAY
+    days = _machine_days(open_source(spark, data_dir), first_day, last_full_day(as_of) - horizon, horizon_days)
+    failure.train(days.where(F.col("score_date") < test_from - horizon), horizon_days).save(folder)
 
     model = LinearModel.load(folder)
     scored = failure.score(model, days.where(F.col("score_date") >= test_from))
-    quality = classification_report(scored, failure.PROBABILITY, failure.LABEL, failure.MEDIUM_RISK)
+    quality = classification_report(scored, failure.PROBABILITY, label, failure.MEDIUM_RISK)
     record_quality(folder, quality, FAILURE_GOAL, model.importances())
-    return scored.select("machine_id", "score_date", failure.LABEL, failure.PROBABILITY, "risk_level")
+    return scored.select("machine_id", "score_date", label, failure.PROBABILITY, "risk_level")
 
 
 def failure_risk_drivers(
-    spark: SparkSession, data_dir: str, *, first_day: date = HISTORY_START, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    saved_model: str | None = None,
+    first_day: date = HISTORY_START,
+    as_of: datetime = AS_OF,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Each machine's risk today with the three features behind it, from a model of all days with a known outcome."""
+    """Each machine's risk today with the three features behind it.
+
+    It explains the model saved in the given folder, or else one trained on all days with a known outcome.
+    """
     today = last_full_day(as_of)
-    days = _machine_days(Extracts(spark, data_dir), first_day, today)
-    model = failure.train(days.where(F.col("score_date") <= today - HORIZON_DAYS * DAY))
+    days = _machine_days(open_source(spark, data_dir), first_day, today, horizon_days)
+    if saved_model:
+        model = LinearModel.load(Folder(spark, saved_model))
+    else:
+        model = failure.train(days.where(F.col("score_date") <= today - horizon_days * DAY), horizon_days)
     return failure.explain(model, days.where(F.col("score_date") == today))
 
 
-def sensor_anomaly_model(
+def failure_prediction_log(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Train for one and two weeks ahead before the last month, score the fleet weekly since, and log the outcomes."""
+    source, trained_at = open_source(spark, data_dir), _last_month(as_of)
+    forecasts = FailureForecasts(spark, f"{output_folder(spark, target)}/failure_forecasts")
+    forecasts.train(source, LOGGED_HORIZONS, trained_at)
+    for weeks_ago in reversed(range((as_of - trained_at) // WEEK + 1)):
+        forecasts.score(source, LOGGED_HORIZONS, as_of - weeks_ago * WEEK)
+    forecasts.fill_outcomes(source, as_of)
+    report = Table(spark, f"{forecasts.log.path}_report").replace(forecasts.report())
+    for version in report.collect():
+        log.info("%s: ROC area %s, recall %s", version.model_version, version.roc_area, version.recall_score)
+    return forecasts.log.read()
+
+
+def cross_sensor_anomalies(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """How badly a machine's sensors fit together at each moment of the last month, by its saved joint baseline."""
+    readings = open_source(spark, data_dir).raw(READINGS)
+    is_recent = F.col("reading_timestamp") >= _last_month(as_of)
+    saved = Table(spark, _model_folder(spark, target, "joint_baselines").path)
+    with Scratch(spark) as scratch:
+        saved.replace(joint_baseline.fit(scratch.store("moments", joint_baseline.moments(readings.where(~is_recent)))))
+    return joint_baseline.score(joint_baseline.moments(readings.where(is_recent)), saved.read())
+
+
+def spare_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    first_day: date = HISTORY_START,
+    as_of: datetime = AS_OF,
+    back_tests: int = 3,
+) -> DataFrame:
+    """Each spare's demand for the next two weeks and the stock to add for it, after the same for earlier dates."""
+    source, today = open_source(spark, data_dir), day_of(as_of)
+    dates = [today - periods * demand.HORIZON_DAYS * DAY for periods in range(back_tests + 1)]
+    folder = _model_folder(spark, target, "spare_demand")
+    forecasts = demand.forecast(source.current(MOVEMENTS), source.current(SPARE_PARTS), dates, first_day, today)
+    stored = Table(spark, (folder / "forecasts").path).replace(forecasts)
+    record_quality(folder, demand.back_test(stored), DEMAND_GOAL)
+    return stored
+
+
+def sensor_anomaly_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    min_baseline_days: int = anomaly.MIN_BASELINE_DAYS,
 ) -> DataFrame:
     """How unusual each machine-day of the last month was, beside the controllers' own verdict on it."""
     folder = _model_folder(spark, target, "sensor_anomaly")
     is_recent = F.col("score_date") >= day_of(_last_month(as_of))
-    days = materialize(anomaly.sensor_days(Extracts(spark, data_dir).raw(READINGS)))
-    anomaly.AnomalyModel.fit(days.where(~is_recent)).save(folder)
+    days = materialize(anomaly.sensor_days(open_source(spark, data_dir).raw(READINGS)))
+    anomaly.AnomalyModel.fit(days.where(~is_recent), min_baseline_days).save(folder)
 
     scored = anomaly.AnomalyModel.load(folder).score(days.where(is_recent))
     precision = F.avg(F.col("source_alert").cast("int")).alias("precision_score")
@@ -86,7 +160,7 @@ def defect_rate_model(
     spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The predicted defect rate, with an interval, of each order that ended in the last month."""
-    source = Extracts(spark, data_dir)
+    source = open_source(spark, data_dir)
     folder = _model_folder(spark, target, "defect_rate")
     inputs = source.current(ORDERS), source.current(INSPECTIONS), source.raw(READINGS)
     orders = materialize(defects.inspected_orders(*inputs))
@@ -109,6 +183,6 @@ def _model_folder(spark: SparkSession, target: str | None, name: str) -> Folder:
     return Folder(spark, f"{output_folder(spark, target)}/models/{name}")
 
 
-def _machine_days(source: Source, first_day: date, last_day: date) -> DataFrame:
+def _machine_days(source: Source, first_day: date, last_day: date, horizon_days: int) -> DataFrame:
     inputs = source.raw(READINGS), source.current(WORK_ORDERS), source.current(MACHINES)
-    return materialize(failure.machine_days(*inputs, first_day, last_day))
+    return materialize(failure.machine_days(*inputs, first_day, last_day, [horizon_days]))

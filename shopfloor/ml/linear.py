@@ -60,6 +60,11 @@ class LinearModel:
         regression = saved["type"] and _MODEL_TYPES[saved["type"]].load((folder / "regression").path)
         return cls(Scaling(saved["moments"]), saved["label_mean"], regression)
 
+    @staticmethod
+    def is_saved(folder: Folder) -> bool:
+        """The description is written last, so a save that stopped midway does not count."""
+        return (folder / "model.json").exists()
+
     def save(self, folder: Folder) -> None:
         if self.regression:
             self.regression.write().overwrite().save((folder / "regression").path)
