@@ -5,10 +5,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.plans.bronze import BronzeTable
 from shopfloor.sources.catalog import ORDERS, READINGS, STOPS, TableSpec
-from shopfloor.sources.tables import MonthlyTable, Table, table_for
+from shopfloor.sources.tables import DailyTable, Table, table_for
 from shopfloor.streaming import feeds, production, sensors
+from shopfloor.streaming.breaches import LiveBreaches
 
-STREAMS = ("sensor_ingest", "sensor_dedup", "hourly_rollup", "latest_alerts", "order_upsert", "daily_machine_oee")
+NEED_MACHINES = ("latest_alerts", "sustained_breaches")
+STREAMS = ("sensor_ingest", "sensor_dedup", "hourly_rollup", "order_upsert", "daily_machine_oee", *NEED_MACHINES)
 
 
 class Streams:
@@ -17,12 +19,14 @@ class Streams:
     def __init__(self, spark: SparkSession, inbox: str, target: str, max_batch_bytes: int | None = None):
         self._spark = spark
         self._inbox = inbox
+        self._target = target
         self._max_batch_bytes = max_batch_bytes
         self._checkpoints = f"{target}/checkpoints"
         self.bronze_readings = BronzeTable(spark, f"{target}/bronze", READINGS)
         self.silver_readings = table_for(spark, f"{target}/silver", READINGS)
         self.distinct_readings = table_for(spark, f"{target}/distinct", READINGS)
-        self.hourly_summary = MonthlyTable(spark, f"{target}/sensor_hourly_summary", "hour_start")
+        self.counted_readings = table_for(spark, f"{target}/counted", READINGS)
+        self.hourly_summary = DailyTable(spark, f"{target}/sensor_hourly_summary", "hour_start")
         self.alerts = Table(spark, f"{target}/latest_alerts")
         self.current_orders = table_for(spark, f"{target}/current", ORDERS)
         self.daily_oee = production.DailyOee(spark, f"{target}/gold")
@@ -35,7 +39,14 @@ class Streams:
         return sensors.drop_repeated_writes(self._feed(READINGS), self.distinct_readings, f"{self._checkpoints}/dedup")
 
     def hourly_rollup(self) -> list[DataStreamWriter]:
-        return sensors.roll_up_hourly(self._feed(READINGS), self.hourly_summary, f"{self._checkpoints}/rollup")
+        tables = self.counted_readings, self.hourly_summary
+        return sensors.roll_up_hourly(self._feed(READINGS), *tables, f"{self._checkpoints}/hourly")
+
+    def breaches(self, machines: DataFrame) -> LiveBreaches:
+        return LiveBreaches(self._spark, f"{self._target}/breaches", machines)
+
+    def sustained_breaches(self, machines: DataFrame) -> list[DataStreamWriter]:
+        return self.breaches(machines).follow(self._feed(READINGS), f"{self._checkpoints}/breaches")
 
     def latest_alerts(self, machines: DataFrame) -> list[DataStreamWriter]:
         return sensors.keep_latest_alerts(self._feed(READINGS), machines, self.alerts, f"{self._checkpoints}/alerts")

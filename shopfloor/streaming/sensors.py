@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopfloor.clock import EPOCH
-from shopfloor.functions.dates import HOUR, SECOND, floor_time, micros, micros_between, utc_date
-from shopfloor.operators.dedupe import newest_per_key
+from shopfloor.functions.dates import HOUR, floor_time, micros, micros_between, utc_date
+from shopfloor.operators.dedupe import drop_copies, newest_per_key
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.merge import insert_if_absent, upsert
 from shopfloor.plans import bronze, silver
 from shopfloor.sources.catalog import READINGS
-from shopfloor.sources.tables import Table
+from shopfloor.sources.folders import Scratch
+from shopfloor.sources.tables import DailyTable, Table
 from shopfloor.telemetry.readings import SENSOR, is_measurement, value_statistics
 from shopfloor.validation.quarantine import CLOCK_TOLERANCE
 
 MAX_LATENESS = 24 * HOUR
 
+_SENSOR_HOUR = [*SENSOR, "hour_start"]
+
 
 def ingest(
     readings: DataFrame, source_name: str, bronze_table: Table, silver_table: Table, checkpoints: str
@@ -61,47 +63,38 @@ def timely(readings: DataFrame, lateness: timedelta = MAX_LATENESS) -> DataFrame
 
 
 def drop_repeated_writes(
-    readings: DataFrame, table: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
+    readings: DataFrame, table: DailyTable, checkpoints: str, lateness: timedelta = MAX_LATENESS
 ) -> list[DataStreamWriter]:
     """Append one timely reading per sensor and instant.
 
-    The stored rows are the state: a batch is compared with those of its own time range, which the limit on
-    lateness keeps to about a day. That is cheaper than a state store entry per reading, and thins out a flood of
-    copies before the shuffle.
+    The stored rows are the state: a batch is compared with those of the sensor-hours that it touches. That is
+    cheaper than a state store entry per reading, and thins out a flood of copies before the shuffle.
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        insert_if_absent(table, batch, ["reading_timestamp", *SENSOR])
+        with Scratch(table.spark) as scratch:
+            _TouchedHours(batch, table, scratch).add_unseen([*SENSOR, "reading_timestamp"])
 
     return [timely(readings, lateness).writeStream.foreachBatch(store).option("checkpointLocation", checkpoints)]
 
 
 def roll_up_hourly(
-    readings: DataFrame, table: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
+    readings: DataFrame, counted: DailyTable, summary: Table, checkpoints: str, lateness: timedelta = MAX_LATENESS
 ) -> list[DataStreamWriter]:
-    """Keep hourly statistics of the timely measurements, which must come in the order of their arrival.
+    """Keep hourly statistics of the timely measurements. An hour is stored at once, and revised as more arrive.
 
-    An hour is stored at once and revised until the watermark closes it. The watermark never drops a timely
-    reading: it allows for the fastest clock, which moves it forward for all machines, and since it starts at the
-    epoch, where an unset clock stands too, it follows a time that is raised above that.
+    ``counted`` holds each measurement once. Only the sensor-hours that a batch touches are computed from it anew.
     """
-    patience = lateness + CLOCK_TOLERANCE + SECOND
-    hour_start = floor_time("reading_timestamp", HOUR).alias("hour_start")
-    hours = (
-        timely(readings.where(is_measurement()), lateness)
-        .select(READINGS.key, *SENSOR, "reading_timestamp", "value", "is_anomaly_flagged")
-        .withColumn("event_time", F.greatest("reading_timestamp", F.lit(EPOCH + SECOND)))
-        .withWatermark("event_time", f"{patience // SECOND} seconds")
-        .dropDuplicates([READINGS.key, "event_time"])
-        .groupBy(*SENSOR, hour_start, F.window("event_time", "1 hour"))
-        .agg(*value_statistics())
-        .drop("window")
-    )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        upsert(table, batch, [*SENSOR, "hour_start"])
+        with Scratch(counted.spark) as scratch:
+            touched = _TouchedHours(batch, counted, scratch)
+            touched.add_unseen([READINGS.key])
+            upsert(summary, touched.stored().groupBy(*_SENSOR_HOUR).agg(*value_statistics()), _SENSOR_HOUR)
 
-    return [hours.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoints)]
+    measurements = timely(readings.where(is_measurement()), lateness)
+    needed = measurements.select(READINGS.key, *SENSOR, "reading_timestamp", "value", "is_anomaly_flagged")
+    return [needed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoints)]
 
 
 def keep_latest_alerts(
@@ -117,3 +110,25 @@ def keep_latest_alerts(
 
     alerts = readings.where("is_anomaly_flagged").select(*SENSOR, *reading)
     return [alerts.writeStream.foreachBatch(store).option("checkpointLocation", checkpoints)]
+
+
+class _TouchedHours:
+    """The sensor-hours in which a batch has readings. They are stored, so that Spark knows their size."""
+
+    def __init__(self, batch: DataFrame, table: DailyTable, scratch: Scratch):
+        self._batch, self._table = batch, table
+        self._hours = scratch.store("hours", self._with_hour(batch).select(*_SENSOR_HOUR).distinct())
+        self._days = table.parts_of(self._hours.withColumnRenamed("hour_start", "reading_timestamp"))
+        table.recover()
+        table.schema = batch.schema
+
+    def stored(self) -> DataFrame:
+        return self._with_hour(self._table.read_parts(self._days)).join(self._hours, _SENSOR_HOUR, "left_semi")
+
+    def add_unseen(self, keys: list[str]) -> None:
+        unseen = drop_copies(self._batch, keys).join(self.stored(), keys, "left_anti")
+        self._table.append(unseen.select(*self._batch.columns))
+
+    @staticmethod
+    def _with_hour(readings: DataFrame) -> DataFrame:
+        return readings.withColumn("hour_start", floor_time("reading_timestamp", HOUR))

@@ -1,6 +1,6 @@
 """The streams across batches, restarts and crashes within a batch."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow as pa
@@ -80,6 +80,21 @@ def test_a_late_older_alert_does_not_displace_a_newer_one(spark, plant, deliver)
     assert contents(streams.alerts.read(), "reading_id", "machine_name") == [(2, "Lathe")]
 
 
+def test_late_readings_join_split_and_withdraw_runs_despite_a_crash(spark, plant, deliver):
+    machines = Extracts(spark, plant({MACHINES: [machine()]})).current(MACHINES)
+    minute = [at("2026-02-28 23:56") + timedelta(minutes=number) for number in range(9)]
+
+    def runs_after(*arrivals: dict) -> list:
+        streams = deliver(lambda fresh: fresh.sustained_breaches(machines), {READINGS: list(arrivals)})
+        return contents(streams.breaches(machines).alarms.read(), "run_start", "reading_count")
+
+    assert runs_after(reading(5, minute[0], 90), reading(6, minute[8], 90)) == [(minute[0], 1), (minute[8], 1)]
+    assert runs_after(reading(7, minute[4], 90)) == [(minute[0], 3)]
+    with crashing(Table, "_commit", after_calls=2):
+        runs_after(reading(8, minute[6], 40), reading(1, minute[0], 40))
+    assert runs_after() == [(minute[4], 1), (minute[8], 1)]
+
+
 def test_the_newest_version_of_an_order_wins_with_all_its_nulls(deliver):
     for version in (order(updated_at=after(1)), order(updated_at=after(2), actual_start=None), order(good_units=1)):
         streams = deliver(Streams.order_upsert, {ORDERS: [version]})
