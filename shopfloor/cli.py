@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from shopfloor.commands import COMMANDS
 from shopfloor.jobs import all_jobs
-from shopfloor.kpis.selection import Selection
 from shopfloor.session import build_session
 from shopfloor.sources.files import FORMATS, write_dataset
 from shopfloor.sources.metastore import save_as_table
@@ -73,8 +73,8 @@ def _parameters(action: Callable) -> list[inspect.Parameter]:
 
 def _add_arguments(parser: argparse.ArgumentParser, action: Callable) -> None:
     for parameter in _parameters(action):
-        if parameter.annotation is Selection:
-            _add_arguments(parser, Selection)
+        if is_dataclass(parameter.annotation):
+            _add_arguments(parser, parameter.annotation)
         elif parameter.default is parameter.empty:
             parser.add_argument(parameter.name, **_parsing_of(parameter.annotation))
         else:
@@ -86,8 +86,8 @@ def _add_arguments(parser: argparse.ArgumentParser, action: Callable) -> None:
 def _values_for(action: Callable, chosen: argparse.Namespace) -> dict[str, object]:
     return {
         parameter.name: (
-            Selection(**_values_for(Selection, chosen))
-            if parameter.annotation is Selection
+            parameter.annotation(**_values_for(parameter.annotation, chosen))
+            if is_dataclass(parameter.annotation)
             else getattr(chosen, parameter.name)
         )
         for parameter in _parameters(action)

@@ -6,14 +6,22 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.clock import AS_OF, day_of
+from shopfloor.kpis.selection import EVERYTHING, Selection
+from shopfloor.ml import joint_baseline
+from shopfloor.ml.features import HORIZON_DAYS
+from shopfloor.ml.prediction_log import FailureForecasts
 from shopfloor.plans import imports
-from shopfloor.plans.lake import LAYERS, Lake, run_etl
+from shopfloor.plans.bronze import IGNORE_LATE_DATA, LateData
+from shopfloor.plans.inbox import account_for_rows, carry_to_warehouse
+from shopfloor.plans.lake import LAYERS, Lake, open_source, run_etl
+from shopfloor.plans.scorecard import Scorecard
 from shopfloor.reports.publish import check_headline_ranges, publish_reports
 from shopfloor.sources import catalog
 from shopfloor.sources.database import Database
 from shopfloor.sources.extracts import Extracts
+from shopfloor.sources.tables import Table
 from shopfloor.streaming import feeds
-from shopfloor.streaming.app import STREAMS, Streams
+from shopfloor.streaming.app import NEED_MACHINES, STREAMS, Streams
 from shopfloor.validation.quarantine import Intake
 from shopfloor.warehouse.build import MODELS, Warehouse
 from shopfloor.warehouse.integrity import check_warehouse
@@ -28,18 +36,70 @@ def etl(
     tables: tuple[str, ...] = tuple(spec.name for spec in catalog.STANDARD_TABLES),
     full_refresh: bool = False,
     strict: bool = False,
+    late_data: LateData = IGNORE_LATE_DATA,
 ) -> None:
     """Load a lake from a folder of extracts or a JDBC URL."""
     origin = Database(spark, source) if source.startswith("jdbc:") else Extracts(spark, source)
     specs = [catalog.TABLES_BY_NAME[name] for name in tables]
-    run_etl(origin, Lake(spark, lake), layers, specs, full_refresh, strict)
+    run_etl(origin, Lake(spark, lake), layers, specs, full_refresh, strict, late_data)
 
 
 def build_warehouse(
-    spark: SparkSession, lake: str, warehouse: str, *, models: tuple[str, ...] = MODELS, full_refresh: bool = False
+    spark: SparkSession,
+    lake: str,
+    warehouse: str,
+    *,
+    models: tuple[str, ...] = MODELS,
+    full_refresh: bool = False,
+    with_partners: bool = False,
+    with_shifts: bool = False,
 ) -> None:
-    """Load the star schema from a lake's silver tables."""
-    Warehouse(spark, warehouse).build(Lake(spark, lake), models, full_refresh)
+    """Load the star schema from a lake's silver tables; partners and shifts too, if the lake has their tables."""
+    star, source = Warehouse(spark, warehouse), Lake(spark, lake)
+    if with_partners:
+        star.load_partners(source)
+    if with_shifts:
+        star.load_shifts(source)
+    star.build(source, models, full_refresh)
+
+
+def carry_inbox(spark: SparkSession, inbox: str, lake: str, warehouse: str) -> DataFrame:
+    """Carry new work orders, inspections and telemetry from an inbox into the facts, and account for every row."""
+    stores = Lake(spark, lake), Warehouse(spark, warehouse)
+    carry_to_warehouse(inbox, *stores)
+    return account_for_rows(*stores)
+
+
+def scorecard(spark: SparkSession, lake: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+    """Bring a lake's daily machine scorecard up to date with silver, and show the selected days and machine."""
+    stored = Scorecard(Lake(spark, lake))
+    stored.refresh()
+    return stored.read(selection)
+
+
+def train_failure_model(
+    spark: SparkSession, source: str, models: str, *, horizon_days: int = HORIZON_DAYS, as_of: datetime = AS_OF
+) -> None:
+    """Save a new version of the failure model for a horizon, from what a lake or the extracts held at an instant."""
+    FailureForecasts(spark, models).train(open_source(spark, source), [horizon_days], as_of)
+
+
+def predict_failures(
+    spark: SparkSession, source: str, models: str, *, horizon_days: int = HORIZON_DAYS, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Log the saved model's predictions, fill in the outcomes now known, and report how each version has done."""
+    forecasts, tables = FailureForecasts(spark, models), open_source(spark, source)
+    forecasts.score(tables, [horizon_days], as_of)
+    forecasts.fill_outcomes(tables, as_of)
+    return forecasts.report()
+
+
+def joint_anomalies(
+    spark: SparkSession, source: str, baselines: str, *, as_of: datetime = AS_OF, lookback_hours: float = 24.0
+) -> DataFrame:
+    """Score the last hours of telemetry against the joint baselines that cross_sensor_anomalies has saved."""
+    readings = open_source(spark, source).raw(catalog.READINGS)
+    return joint_baseline.score_recent(readings, Table(spark, baselines).read(), as_of, lookback_hours)
 
 
 def verify_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -86,8 +146,20 @@ def stream(
 ) -> None:
     """Run a stream over the files that arrive in an inbox: until it has caught up, or for good at an interval."""
     streams = Streams(spark, inbox, f"{lake}/streams", max_batch_bytes)
-    context = [Lake(spark, lake).current(catalog.MACHINES)] if name == "latest_alerts" else []
+    context = [Lake(spark, lake).current(catalog.MACHINES)] if name in NEED_MACHINES else []
     feeds.run(getattr(streams, name)(*context), timedelta(seconds=every_seconds) if every_seconds else None)
 
 
-COMMANDS = (etl, build_warehouse, verify_warehouse, publish, import_files, stream)
+COMMANDS = (
+    etl,
+    build_warehouse,
+    verify_warehouse,
+    publish,
+    carry_inbox,
+    scorecard,
+    import_files,
+    stream,
+    train_failure_model,
+    predict_failures,
+    joint_anomalies,
+)

@@ -1,19 +1,39 @@
 """Bronze, silver and gold over several runs, and when things go wrong."""
 
 import logging
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from shopfloor.clock import AS_OF
+from shopfloor.kpis.jobs import oee_summary
 from shopfloor.plans import bronze, jobs, silver
+from shopfloor.plans.inbox import account_for_rows, carry_to_warehouse
 from shopfloor.plans.lake import Lake, run_etl
-from shopfloor.sources.catalog import MACHINES, MOVEMENTS, ORDERS, READINGS, STOPS
+from shopfloor.sources.catalog import MACHINES, MOVEMENTS, ORDERS, PRODUCTS, READINGS, STOPS, WORK_ORDERS
 from shopfloor.sources.database import embedded_database
 from shopfloor.sources.extracts import Extracts
-from shopfloor.sources.tables import Table
+from shopfloor.sources.files import write_dataset
+from shopfloor.sources.tables import MonthlyTable, Table
+from shopfloor.telemetry.jobs import sustained_breaches
 from shopfloor.validation.expectations import ExpectationFailed
-from tests.rows import MORNING, after, contents, crashing, executed_plan, machine, movement, order, reading, stop
+from shopfloor.warehouse.build import Warehouse
+from tests.rows import (
+    MORNING,
+    after,
+    at,
+    contents,
+    crashing,
+    executed_plan,
+    machine,
+    movement,
+    order,
+    reading,
+    stop,
+    work_order,
+)
 from tests.sql_twins import assert_same_rows
 
 
@@ -87,6 +107,68 @@ def test_a_failed_check_stops_a_strict_run_and_otherwise_only_warns(source, lake
     assert contents(lake.current(ORDERS), "yield_pct") == [120.0]
 
 
+def test_a_stop_that_closes_at_the_source_reaches_gold_when_open_rows_are_read_again(source, lake):
+    closed = stop(downtime_end=after(144), downtime_minutes=144)
+    for state, oee, landed in ((stop(), 76.5, 1), (closed, 68.85, 2), (closed, 68.85, 2)):
+        delivered = source({ORDERS: [order()], STOPS: [state]})
+        run_etl(delivered, lake, specs=[ORDERS, STOPS], late_data=bronze.LateData(reread_open=True))
+        assert (contents(lake.gold().read(), "oee_percentage"), lake.bronze(STOPS).count()) == ([oee], landed)
+
+
+@pytest.mark.parametrize(
+    ("late_data", "stored"), [({}, [1]), ({"lookback_hours": 1}, [1, 2]), ({"by_arrival": True}, [1, 2, 3])]
+)
+def test_late_readings_reach_silver_once_as_far_as_the_load_provides_for_them(source, lake, late_data, stored):
+    late = [reading(number, after(minutes), received_at=after(9)) for number, minutes in ((2, -59), (3, -60))]
+    for delivered in ([], late, late):
+        extracts = source({READINGS: [reading(1), *delivered]})
+        run_etl(extracts, lake, ["bronze", "silver"], [READINGS], late_data=bronze.LateData(**late_data))
+    for layer in (lake.bronze, lake.silver):
+        assert contents(layer(READINGS).read(), "reading_id") == stored
+
+
+def test_a_run_reads_no_silver_without_news_and_rewrites_only_the_gold_months_that_change(source, lake):
+    old, specs = order("O0", actual_start=at("2026-01-05")), [ORDERS, STOPS, READINGS]
+    unchanged = source({ORDERS: [old, order()], STOPS: [stop()], READINGS: [reading(1)]})
+    run_etl(unchanged, lake, specs=specs)
+    with mock.patch.object(MonthlyTable, "_read_folders", side_effect=AssertionError("silver or gold was read")):
+        run_etl(unchanged, lake, specs=specs)
+    january = set(Path(lake.gold().path, "stored_month=202601").iterdir())
+    run_etl(source({ORDERS: [order(actual_start=at("2026-02-03"), updated_at=after(1))]}), lake, specs=specs)
+    assert contents(lake.gold().read(), "production_date") == [date(2026, 1, 5), date(2026, 2, 3)]
+    assert set(Path(lake.gold().path, "stored_month=202601").iterdir()) == january
+
+
+def test_a_report_is_the_same_from_the_extracts_and_from_their_lake(spark, awkward_dir, lake):
+    specs, everything = [MACHINES, PRODUCTS, ORDERS, STOPS, READINGS], bronze.LateData(by_arrival=True)
+    run_etl(Extracts(spark, awkward_dir), lake, ["bronze", "silver"], specs, late_data=everything)
+    for job in (oee_summary, sustained_breaches):
+        assert_same_rows(job(spark, lake.root), job(spark, awkward_dir))
+
+
+def test_dropped_off_files_reach_the_facts_once_despite_a_crash(spark, source, lake, tmp_path_factory):
+    inbox, warehouse = tmp_path_factory.mktemp("inbox"), Warehouse(spark, f"{lake.root}/warehouse")
+    run_etl(source({MACHINES: [machine(asset_tag_number="T1")]}), lake, ["bronze", "silver"], [MACHINES])
+    work = [work_order("W1", machine_id="T1"), work_order("W2", downtime_minutes=-1)]
+    files = source({WORK_ORDERS: work, READINGS: [reading(1), reading(1), reading(2, value=9999)]})
+    write_dataset(files.raw(WORK_ORDERS), f"{inbox}/maintenance_logs/monday", "csv")
+    write_dataset(files.raw(READINGS), f"{inbox}/sensor_readings/monday", "parquet")
+    with crashing(bronze.BronzeTable, "append_staged"):
+        carry_to_warehouse(str(inbox), lake, warehouse)
+    carry_to_warehouse(str(inbox), lake, warehouse)
+    late = source({READINGS: [reading(3, after(-60), machine_id="STRANGER")]})
+    write_dataset(late.raw(READINGS), f"{inbox}/sensor_readings/tuesday", "parquet")
+    run_etl(source({}), lake, ["bronze", "silver"], [WORK_ORDERS, READINGS])
+    carry_to_warehouse(str(inbox), lake, warehouse)
+    counts = contents(account_for_rows(lake, warehouse).drop("event_date"))
+    assert counts == [("maintenance_logs", 2, 1, 1, 0), ("sensor_readings", 4, 1, 2, 1)]
+
+
+def test_refinements_leave_a_delivery_without_their_columns_alone(frame):
+    rows = frame([("O1", 5)], "order_id string, good_units int")
+    assert contents(silver.categorize_stops(silver.add_yield(rows))) == [("O1", 5)]
+
+
 def test_an_unknown_layer_is_refused(source, lake):
     with pytest.raises(ValueError, match="platinum"):
         run_etl(source({}), lake, ["platinum"])

@@ -2,21 +2,27 @@
 
 import json
 import random
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 from math import log, sqrt
 from statistics import fmean
+from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from shopfloor.clock import AS_OF
+from shopfloor.commands import joint_anomalies
 from shopfloor.ml import anomaly, defects, failure, jobs
 from shopfloor.ml.evaluation import classification_report
 from shopfloor.ml.linear import LinearModel
-from shopfloor.sources.catalog import INSPECTIONS, MACHINES, ORDERS, READINGS, WORK_ORDERS
+from shopfloor.ml.prediction_log import FailureForecasts
+from shopfloor.sources.catalog import INSPECTIONS, MACHINES, MOVEMENTS, ORDERS, READINGS, SPARE_PARTS, WORK_ORDERS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.folders import Folder
-from tests.rows import MORNING, after, at, contents, inspection, listed, machine, order, reading, work_order
+from tests.rows import MORNING, after, at, contents, inspection, listed, machine, movement, order, reading, work_order
 from tests.sql_twins import assert_same_rows, run_sql
 
 DAY = 24 * 60
@@ -170,6 +176,88 @@ def test_an_orders_own_inspections_never_reach_its_features(spark, plant):
     assert listed(features, "actual_rate", "recent_defect_rate") == [(0.8, 0.1)]
 
 
+def test_features_take_flagged_readings_and_extreme_values_as_they_are(spark, plant):
+    hot = reading(2, value=90, is_anomaly_flagged=True)
+    serviced = work_order(event_type="Planned", downtime_end=after(-300 * DAY))
+    tables = {MACHINES: [machine(), machine("M2")], READINGS: [reading(1, after(-DAY), 45), hot]}
+    source = Extracts(spark, plant(tables | {WORK_ORDERS: [serviced], ORDERS: [order()], INSPECTIONS: [inspection()]}))
+    days = failure.machine_days(*map(source.raw, (READINGS, WORK_ORDERS, MACHINES)), date(2026, 3, 9), MORNING.date())
+    today = contents(days.where("score_date = '2026-03-10'"), "no_pm_yet", "days_since_pm", "temperature_2d")
+    assert today == [(0, 300, pytest.approx(log(2) / 2)), (1, None, None)]
+    assert listed(defects.inspected_orders(*map(source.raw, (ORDERS, INSPECTIONS, READINGS))), "temperature") == [90]
+
+
+def test_the_prediction_log_sees_only_the_past_and_later_learns_the_outcomes(spark, sample_dir, tmp_path):
+    logged = jobs.failure_prediction_log(spark, sample_dir, target=str(tmp_path)).toArrow()
+    facts = """
+        SELECT *, (
+            SELECT max(reading_timestamp) FROM sensor_readings r WHERE r.machine_id = runs.machine_id
+                AND value NOT IN (-999, 9999) AND greatest(reading_timestamp, received_at) < scored_at
+        ) AS last_reading_at, CASE WHEN scored_at + to_days(horizon_days) <= '2026-04-01' THEN EXISTS (
+            FROM maintenance_logs w WHERE w.machine_id = runs.machine_id AND event_type IN ('Unplanned', 'Emergency')
+                AND downtime_start >= scored_at AND downtime_start < scored_at + to_days(horizon_days)
+        ) END AS failed
+        FROM (
+            SELECT machine_id, TIMESTAMPTZ '2026-03-04' + to_weeks(week::INT) AS scored_at, horizon_days
+            FROM machines, range(5) weeks(week), (VALUES (7), (14)) horizons(horizon_days)
+        ) runs"""
+    assert_same_rows(logged.drop_columns([failure.PROBABILITY, "model_version"]), run_sql(facts, sample_dir))
+    week_ahead = [(row[failure.PROBABILITY], row["failed"]) for row in logged.to_pylist() if row["horizon_days"] == 7]
+    assert roc_area(week_ahead) > 0.7
+
+    forecasts = FailureForecasts(spark, f"{tmp_path}/failure_forecasts")
+    with mock.patch.object(LinearModel, "fit", side_effect=AssertionError("a model was trained")):
+        forecasts.score(Extracts(spark, sample_dir), [7], AS_OF)
+        saved = f"{tmp_path}/failure_forecasts/models/{forecasts.newest_version(7)}"
+        explained = jobs.failure_risk_drivers(spark, sample_dir, saved_model=saved)
+    assert_same_rows(forecasts.log.read(), logged)
+    assert explained.count() == 3 * len(logged) / 10
+
+
+def test_sensors_that_are_each_normal_but_do_not_fit_together_are_found(spark, plant, tmp_path):
+    draws, kinds = np.random.default_rng(1), ("temperature", "vibration", "rpm")
+    usual = (draws.normal(size=(60, 1)) + draws.normal(size=(60, 3)) / 10 + 10).round(3)
+    observed = np.array([[11, 11, 11], [11, 9, 10]])
+    moments = [*((after(-20 * DAY + n), "M1", values) for n, values in enumerate(usual)), (after(9), "M1", [10, 10])]
+    moments += [(after(n), "M1", values) for n, values in enumerate(observed)]
+    moments += [(time, "M2", [5]) for time in (after(-20 * DAY), after(-19 * DAY), after(5))]
+    rows = [
+        reading(0, time, float(value), machine_id=name, sensor_type=kind)
+        for time, name, values in moments
+        for kind, value in zip(kinds, values, strict=False)
+    ]
+    folder = plant({READINGS: rows})
+    scored = jobs.cross_sensor_anomalies(spark, folder, target=str(tmp_path)).orderBy("reading_timestamp")
+    offsets = observed - usual.mean(axis=0)
+    distances = np.sqrt(np.vecdot(offsets @ np.linalg.inv(np.cov(usual.T)), offsets))
+    assert listed(scored, "sensor_count", "is_anomaly") == [(3, False), (3, True), (1, None)]
+    assert listed(scored, "distance")[:2] == pytest.approx(distances)
+    assert listed(scored, "max_z")[1] == pytest.approx(np.abs(offsets[1] / usual.std(axis=0, ddof=1)).max())
+    assert listed(scored, "max_z")[1] < 2
+    recent = joint_anomalies(spark, folder, f"{tmp_path}/models/joint_baselines", as_of=after(4), lookback_hours=0.05)
+    assert listed(recent, "reading_timestamp") == [after(1)]
+
+
+def test_the_demand_forecast_beats_repeating_the_last_weeks_and_covers_most_demand(spark, sample_dir):
+    forecasts = jobs.spare_demand_forecast(spark, sample_dir, back_tests=4).orderBy("part_code", "forecast_date")
+    rows = forecasts.collect()
+    assert all(0 <= row.forecast_qty <= row.upper_qty for row in rows)
+    pairs = [(old, new) for old, new in pairwise(rows) if old.part_code == new.part_code and new.actual_qty is not None]
+    error = fmean((new.forecast_qty - new.actual_qty) ** 2 for _, new in pairs)
+    assert error < fmean((old.actual_qty - new.actual_qty) ** 2 for old, new in pairs)
+    assert 0.8 <= fmean(new.actual_qty <= new.upper_qty for _, new in pairs) <= 0.98
+
+
+def test_steady_demand_is_forecast_exactly_and_without_looking_ahead(spark, plant):
+    days = [date(2026, 3, 1) + timedelta(number) for number in range(40)]
+    issues = [movement(n, "GOODS_ISSUE", 2 if day.month == 3 else 99, movement_date=day) for n, day in enumerate(days)]
+    spares = [{"part_code": "S1", "stock_qty": 20}, {"part_code": "S2", "stock_qty": 0}]
+    folder = plant({MOVEMENTS: [*issues, movement(50, "GOODS_ISSUE", -7)], SPARE_PARTS: spares})
+    forecasts = jobs.spare_demand_forecast(spark, folder, first_day=days[0], back_tests=1)
+    expected = [(28, 28, 28, None), (None, 28, 28, 8), (0, 0, 0, None), (None, 0, 0, 0)]
+    assert [row[2:] for row in contents(forecasts)] == expected
+
+
 def test_models_without_any_training_rows_still_score(spark, plant):
     folder = plant({ORDERS: [order()], INSPECTIONS: [inspection()], READINGS: [reading(1, at("2026-03-05"))]})
     assert listed(jobs.defect_rate_model(spark, folder), "lower_rate", "predicted_rate", "upper_rate") == [(0, 0, 1)]
