@@ -22,9 +22,9 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 40
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, actions: Sequence[Callable] | None = None) -> int:
     """Run one subcommand, and return the exit status: 0, or 1 after any failure."""
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(actions).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shopfloor").setLevel(logging.INFO)
     try:
@@ -37,10 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(actions: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
+    """A subcommand for each of the actions, by default for all commands and jobs."""
     parser = argparse.ArgumentParser(prog="shopfloor", description="Factory analytics on Spark.")
     subcommands = parser.add_subparsers(metavar="command", required=True)
-    for action in (*COMMANDS, *all_jobs().values()):
+    for action in actions or (*COMMANDS, *all_jobs().values()):
         description = inspect.getdoc(action)
         summary = description.splitlines()[0].replace("%", "%%")
         subcommand = subcommands.add_parser(action.__name__, help=summary, description=description)
