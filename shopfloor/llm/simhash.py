@@ -9,7 +9,6 @@ differ, so a close pair agrees on a whole section and meets in that section's ce
 its other bits in the same way. No close pair is lost, and no cell exceeds a set size.
 """
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, repeat
@@ -22,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from shopfloor.llm.arrays import from_lists, owners_of
 from shopfloor.llm.components import LINKS, connected_components, spanning_stars
+from shopfloor.llm.words import cut_between_words
 from shopfloor.llm.workers import map_batches, spare_name, text_bytes
 from shopfloor.sources.folders import Scratch, materialize
 
@@ -30,7 +30,6 @@ HASH_SEED = 42
 PIVOTS = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(16)], np.uint64)
 
 _SLICE_BYTES = 1 << 18
-_WHITE_SPACE = re.compile(rb"\s|\Z")
 
 
 def near_duplicates(
@@ -150,12 +149,11 @@ def _split_cells(members: DataFrame, masks: list[int], sections: int) -> DataFra
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     """The shingles of a text with A to Z lowered, slice by slice. Fewer words than ``size`` make one shingle."""
-    words, start, n_words = [], 0, 0
-    while start < len(text):
-        end = _WHITE_SPACE.search(text, start + _SLICE_BYTES).end()
-        fresh = text[start:end].lower().split()
+    words, n_words = [], 0
+    for part in cut_between_words(text, _SLICE_BYTES):
+        fresh = part.lower().split()
         words = words[max(len(words) - size + 1, 0) :] + fresh
-        start, n_words = end, n_words + len(fresh)
+        n_words += len(fresh)
         yield map(b" ".join, zip(*(words[shift:] for shift in range(size)), strict=False))
     if 0 < n_words < size:
         yield iter([b" ".join(words)])

@@ -6,6 +6,7 @@ far as they hold on new texts. Scoring is one pass without a shuffle.
 """
 
 import string
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
@@ -18,13 +19,22 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import offsets_of, owners_of, to_lists
 from shopfloor.llm.training import SampleLimit, labelled_sample, minimize, sigmoid
+from shopfloor.llm.words import cut_between_words
 from shopfloor.llm.workers import computed, text_bytes
 
 STEM_BYTES = (4, 5, 6)
 MAX_TERMS = 50_000
 MIN_TEXTS_PER_TERM = 2
-SPARSITY = 0.25
-SHRINKAGE = 0.05
+MIN_LOG_RATIO = 0.9
+SPARSITY = 0.05
+TERM_SHRINKAGE = 0.5
+CHAIN_SHRINKAGE = 0.05
+
+# A text's term strengths are scaled down to this norm, about that of a page, so that chance hits do not add up.
+MAX_NORM = 25.0
+
+# A longer text is as toxic as its worst passage of this size, so that length cannot hide abuse.
+PASSAGE_BYTES = 4096
 
 # Words that reveal the category of a text that is known to be toxic. They only label training examples.
 CATEGORY_CUES = {
@@ -37,17 +47,22 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 
 @dataclass(frozen=True)
 class Terms:
-    """Which texts hold which hashed terms, as the coordinates of a sparse matrix."""
+    """How strongly texts hold hashed terms, as a sparse matrix. ``scales`` tells how far each text was scaled down."""
 
     n_texts: int
     texts: np.ndarray
     hashes: np.ndarray
+    strengths: np.ndarray
+    scales: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> "Terms":
-        found = [_term_hashes(text) for text in texts]
-        owners = owners_of(offsets_of([len(hashes) for hashes in found])).astype(np.int32)
-        return cls(len(texts), owners, np.concatenate([np.empty(0, np.uint32), *found]))
+        found = [_count_terms(text) for text in texts]
+        owners = owners_of(offsets_of([counted.shape[1] for counted in found])).astype(np.int32)
+        hashes, counts = np.concatenate([np.empty((2, 0), np.uint32), *found], axis=1)
+        strengths = 1 + np.log(counts, dtype=np.float32)
+        scales = MAX_NORM / np.maximum(np.sqrt(np.bincount(owners, strengths**2, len(texts))), MAX_NORM)
+        return cls(len(texts), owners, hashes, strengths * scales.astype(np.float32)[owners], scales)
 
     def hold_any(self, words: Sequence[str]) -> np.ndarray:
         wanted = np.isin(self.hashes, np.array([crc32(word.lower().encode()) for word in words], np.uint32))
@@ -66,7 +81,8 @@ class Link:
     def probabilities(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
         places = pc.index_in(terms.hashes, pa.array(self.terms)).fill_null(-1).to_numpy()
         weighted = places >= 0
-        evidence = np.bincount(terms.texts[weighted], self.term_weights[places[weighted]], terms.n_texts)
+        amounts = terms.strengths[weighted] * self.term_weights[places[weighted]]
+        evidence = np.bincount(terms.texts[weighted], amounts, terms.n_texts)
         return sigmoid(self.intercept + evidence + earlier @ self.earlier_weights)
 
 
@@ -77,10 +93,12 @@ class ClassifierChain:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """One row per text and one column per category."""
-        terms, found = Terms.of(texts), np.empty((len(texts), 0))
+        passages = [list(cut_between_words(text, PASSAGE_BYTES)) for text in texts]
+        terms = Terms.of([passage for each in passages for passage in each])
+        found = np.empty((terms.n_texts, 0))
         for link in self.links:
             found = np.column_stack([found, link.probabilities(terms, found)])
-        return found
+        return np.maximum.reduceat(found, offsets_of([len(each) for each in passages])[:-1])
 
 
 def train(
@@ -124,7 +142,7 @@ def train_on_flag(
 def score(docs: DataFrame, chain: ClassifierChain, text_col: str = "text") -> DataFrame:
     """Add ``toxicity``, a map from each category to its probability.
 
-    Texts of any length count whole. Null and empty texts hold no evidence and so get the lowest probabilities. Every
+    A long text is judged by its worst passage. Null and empty texts get the lowest probabilities there are. Every
     row is scored by its text alone, so repeated rows agree, and an empty table gives no rows.
     """
     return docs.withColumn("toxicity", _probabilities(docs, chain, text_col))
@@ -163,41 +181,55 @@ def _fit_link(
 ) -> Link:
     """Terms are scaled by how much likelier positive texts are to hold them (Wang and Manning, 2012).
 
-    No term gets a negative weight, since harmless words around an insult do not make up for it.
+    No weight is negative, since harmless words around an insult do not make up for it.
     """
     positive, labelled = targets == 1, ~np.isnan(targets)
     if not positive.any():
         return Link(vocabulary[:0], np.empty(0), np.zeros(earlier.shape[1]), -np.inf)
-    in_positive, in_negative = (
-        np.bincount(columns[side[terms.texts]], minlength=len(vocabulary)) for side in (positive, labelled & ~positive)
-    )
-    ratios = np.log((in_positive + 1) / (in_negative + 1) * (in_negative.sum() + 1) / (in_positive.sum() + 1))
-    telling = np.flatnonzero((in_positive >= MIN_TEXTS_PER_TERM) & (ratios > 1))
-    telling = np.sort(telling[np.argsort(-(ratios * in_positive)[telling], kind="stable")[:MAX_TERMS]])
+    telling, ratios = _telling_terms(terms, columns, positive, labelled & ~positive)
     feature_of = np.full(len(vocabulary), -1, np.int32)
     feature_of[telling] = np.arange(len(telling))
     used = feature_of[columns] >= 0
-    rows, features, scale = terms.texts[used].astype(np.int64), feature_of[columns[used]], ratios[telling]
+    rows, features = terms.texts[used].astype(np.int64), feature_of[columns[used]].astype(np.int64)
+    values = terms.strengths[used] * ratios[features]
     dense, n_terms = np.column_stack([earlier, np.ones(terms.n_texts)]), len(telling)
+    shrinkage = np.repeat([TERM_SHRINKAGE, CHAIN_SHRINKAGE, 0], [n_terms, earlier.shape[1], 1])
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = np.bincount(rows, (weights[:n_terms] * scale)[features], terms.n_texts) + dense @ weights[n_terms:]
+        margins = np.bincount(rows, weights[features] * values, terms.n_texts) + dense @ weights[n_terms:]
         errors = (sigmoid(margins) - positive) * labelled
         misfit = (np.logaddexp(0, margins) - positive * margins) @ labelled
-        gradient = np.concatenate([np.bincount(features, errors[rows], n_terms) * scale + SPARSITY, errors @ dense])
-        penalty = SPARSITY * weights[:n_terms].sum() + SHRINKAGE / 2 * weights @ weights
-        return misfit + penalty, gradient + SHRINKAGE * weights
+        gradient = np.concatenate([np.bincount(features, errors[rows] * values, n_terms) + SPARSITY, errors @ dense])
+        penalty = SPARSITY * weights[:n_terms].sum() + shrinkage @ weights**2 / 2
+        return misfit + penalty, gradient + shrinkage * weights
 
-    weights = minimize(loss, n_terms + dense.shape[1], non_negative=slice(n_terms))
+    weights = minimize(loss, n_terms + dense.shape[1], non_negative=slice(-1))
     kept = weights[:n_terms] > 0
-    return Link(vocabulary[telling[kept]], (weights[:n_terms] * scale)[kept], weights[n_terms:-1], weights[-1])
+    return Link(vocabulary[telling[kept]], (weights[:n_terms] * ratios)[kept], weights[n_terms:-1], weights[-1])
 
 
-def _term_hashes(text: bytes) -> np.ndarray:
-    """A text's distinct words in lower case, and their stems, which carry over to forms not met in training."""
-    words = set(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
-    words.update([word[:size] + b"-" for size in STEM_BYTES for word in words if len(word) > size])
-    return np.sort(np.fromiter(map(crc32, words), np.uint32, len(words)))
+def _telling_terms(
+    terms: Terms, columns: np.ndarray, positive: np.ndarray, negative: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that positive texts hold much more often than the negative ones suggest, and the log of that ratio."""
+    holders, observed, elsewhere = (
+        np.bincount(columns, weights[terms.texts])
+        for weights in (positive, positive * terms.scales, negative * terms.scales)
+    )
+    expected = elsewhere * observed.sum() / max(elsewhere.sum(), 1)
+    ratios = np.log((observed + 1) / (expected + 1))
+    telling = np.flatnonzero((holders >= MIN_TEXTS_PER_TERM) & (ratios > MIN_LOG_RATIO))
+    telling = np.sort(telling[np.argsort(-(ratios * observed)[telling], kind="stable")[:MAX_TERMS]])
+    return telling, ratios[telling]
+
+
+def _count_terms(text: bytes) -> np.ndarray:
+    """The hashes and counts of a text's words in lower case, and of their stems, which carry over to unseen forms."""
+    counts = Counter(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+    stems = [(word[:size] + b"-", count) for size in STEM_BYTES for word, count in counts.items() if len(word) > size]
+    for stem, count in stems:
+        counts[stem] = counts.get(stem, 0) + count
+    return np.array([np.fromiter(each, np.uint32, len(counts)) for each in (map(crc32, counts), counts.values())])
 
 
 def _probabilities(docs: DataFrame, chain: ClassifierChain, text_col: str) -> Column:

@@ -1,6 +1,7 @@
-"""Encoding texts word by word, so that a tokenizer sees a frequent word once rather than at every occurrence."""
+"""Cutting texts between words, and encoding them word by word so that a tokenizer sees a frequent word only once."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from shopfloor.llm.arrays import as_list, from_binary, to_binary
 
 TOKEN_ID = np.dtype("<u4")
 
+_WHITE_SPACE_OR_END = re.compile(rb"\s|\Z")
+
 
 class WordCache:
     """Remembers the ids of words, which are the stretches of a text that a tokenizer encodes independently.
@@ -57,3 +60,12 @@ def cuts_between(data: np.ndarray, separable_pairs: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data), bool)
     cuts[1:] = separable_pairs.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     return cuts
+
+
+def cut_between_words(text: bytes, size: int) -> Iterator[bytes]:
+    """Consecutive parts of a text, each up to the first white space after ``size`` bytes. There is at least one."""
+    start = 0
+    while (end := _WHITE_SPACE_OR_END.search(text, start + size).end()) < len(text):
+        yield text[start:end]
+        start = end
+    yield text[start:]
