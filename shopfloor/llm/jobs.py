@@ -110,6 +110,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 
 
+JOBS = (
+    sentence_pieces,
+    token_counts,
+    simhash_groups,
+    repeated_passages,
+    url_verdicts,
+    toxicity_scores,
+    nearest_vectors,
+    embedding_groups,
+    packed_pieces,
+    quality_scores,
+)
+
+
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
     """A chain of the categories of abuse that ends in the overall verdict, which is all that the labels record."""
     return toxicity.train_on_flag(*(read_table(spark, data_dir, name) for name in ("documents", "labels")), "toxic")
