@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from shopfloor.llm.trie import NOTHING, DoubleArrayTrie
 from shopfloor.llm.vocabularies import SPACE_MARKER
-from shopfloor.llm.words import TOKEN_ID, WordCache, cuts_between
+from shopfloor.llm.words import WordCache, cuts_between
 from shopfloor.llm.workers import add_columns, text_bytes
 
 # SentencePiece's conventions: how far an unknown character scores below the worst piece, and how it is shown.
