@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import ColumnOrName
 
+# Floods are looked for in this share of the rows, and at most so many are thinned out, the largest first.
+FLOOD_SAMPLE = 0.002
+MAX_FLOODS = 10_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row of each key that comes first in ``order``. Null keys are equal to each other."""
@@ -31,6 +35,21 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
+def thin_floods(rows: DataFrame, keys: Sequence[str], least: str) -> DataFrame:
+    """Prepare a shuffle on coarser keys, which Spark would not thin out, for keeping each key's least row after it.
+
+    A key that occurs twice in a small sample is flooded. Its least sampled row stands in for all of its rows that
+    are no less, so its least row always survives, whatever the sample. ``least`` is not null.
+    """
+    others = [least, *(name for name in rows.columns if name not in (*keys, least))]
+    hits = rows.sample(FLOOD_SAMPLE, seed=0).groupBy(*keys)
+    hits = hits.agg(F.count("*").alias("_hits"), F.min(F.struct(*others)).alias("_least")).where(F.col("_hits") > 1)
+    found = hits.orderBy(F.desc("_hits")).limit(MAX_FLOODS).select(*keys, "_least.*")
+    floods = rows.sparkSession.createDataFrame(found.toArrow(), found.schema)
+    superseded = [*(rows[key] == floods[key] for key in keys), rows[least] >= floods[least]]
+    return rows.join(F.broadcast(floods), superseded, "left_anti").unionByName(floods)
+
+
 def collapse_resubmissions(rows: DataFrame, submission: Sequence[str]) -> DataFrame:
     """Merge rows that differ only in the ``submission`` columns, keeping the least of those, in that order.
 

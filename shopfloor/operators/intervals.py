@@ -107,8 +107,8 @@ class Intervals:
         cuts = (
             self._relevant()
             .select(self.key, F.explode(F.array(self.start, self.end)).alias("_cut"))
-            .groupBy(self.key, floor_time("_cut", self.block).alias("_block"))
-            .agg(F.explode(F.collect_set("_cut")).alias("_cut"))
+            .withColumn("_block", floor_time("_cut", self.block))
+            .repartition(self.key, "_block")
         )
         timeline = union_all([points, cuts.withColumn("_time", F.col("_cut"))])
         last_cut = F.max("_cut").over(Window.partitionBy("_block", self.key).orderBy("_time"))

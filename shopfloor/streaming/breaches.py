@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.functions.dates import DAY, floor_time, micros, shifted
+from shopfloor.operators.frames import literal_rows
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.merge import insert_if_absent
 from shopfloor.sources.catalog import READINGS
@@ -22,7 +23,7 @@ class LiveBreaches:
     def __init__(self, spark: SparkSession, folder: str, machines: DataFrame):
         self._machines = machines
         self._readings = DailyTable(spark, f"{folder}/{READINGS.name}", READINGS.dated_by, READINGS.schema)
-        schema = breach_runs(self._readings.read(), machines).schema
+        schema = breach_runs(literal_rows(spark, [], READINGS.schema), machines).schema
         self._runs = MonthlyTable(spark, f"{folder}/runs", "run_start", schema)
         self.alarms = MonthlyTable(spark, f"{folder}/alarms", "run_start", schema)
 

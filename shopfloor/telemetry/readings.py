@@ -9,7 +9,7 @@ from shopfloor import codes
 from shopfloor.functions.arithmetic import sample_stddev
 from shopfloor.functions.business import reading_within
 from shopfloor.functions.dates import HOUR, MINUTE, SECOND, elapsed, floor_time
-from shopfloor.operators.dedupe import newest_per_key
+from shopfloor.operators.dedupe import newest_per_key, thin_floods
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.series import find_gaps
 
@@ -39,20 +39,17 @@ def values_of(sensor_type: str) -> Column:
 def first_writes(readings: DataFrame) -> DataFrame:
     """One reading per sensor and instant, the first one written, with its ``hour_start``.
 
-    Readings travel as one set per machine and hour. So copies are thinned out before the shuffle, and each
-    machine-hour ends up in one partition, where aggregates and windows by ``hour_start`` need no second shuffle.
-    The size of a set follows from how fast sensors report, not from the length of the history or the size of the fleet.
+    The readings are shuffled once, by machine and hour, so that aggregates and windows by ``hour_start`` need no
+    second shuffle and those by day only a small one.
     """
-    instant = ("sensor_type", "reading_timestamp")
-    writes = F.sort_array(F.collect_set(F.struct(*instant, "reading_id", "value", "is_anomaly_flagged")))
-    hours = readings.groupBy("machine_id", floor_time("reading_timestamp", HOUR).alias("hour_start"))
-
-    def is_first(write: Column, place: Column) -> Column:
-        same_sensor, same_time = (F.get("writes", place - 1)[name].eqNullSafe(write[name]) for name in instant)
-        return ~(same_time & same_sensor)
-
-    firsts = F.inline(F.filter("writes", is_first))
-    return hours.agg(writes.alias("writes")).select("machine_id", "hour_start", firsts).drop("reading_id")
+    instant, content = [*SENSOR, "reading_timestamp"], ["value", "is_anomaly_flagged"]
+    return (
+        thin_floods(readings.select(*instant, "reading_id", *content), instant, "reading_id")
+        .withColumn("hour_start", floor_time("reading_timestamp", HOUR))
+        .repartition("machine_id", "hour_start")
+        .groupBy(*instant, "hour_start")
+        .agg(*(F.min_by(name, "reading_id").alias(name) for name in content))
+    )
 
 
 def trusted(readings: DataFrame, sensor_types: Collection[str] | None = None) -> DataFrame:

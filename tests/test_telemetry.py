@@ -16,7 +16,19 @@ from shopfloor.telemetry.alarms import sustained_breaches
 from shopfloor.telemetry.orders import sensor_profiles
 from shopfloor.telemetry.readings import QUANTILES, hourly_summary, trusted
 from shopfloor.telemetry.retention import IncompleteArchive, archive_expired
-from tests.rows import MORNING, after, at, contents, crashing, executed_plan, listed, machine, order, reading, shuffled_rows
+from tests.rows import (
+    MORNING,
+    after,
+    at,
+    contents,
+    crashing,
+    executed_plan,
+    listed,
+    machine,
+    order,
+    reading,
+    shuffled_rows,
+)
 from tests.sql_twins import run_sql
 
 WEEK = 7 * 24 * 60
@@ -33,9 +45,10 @@ def test_the_first_write_decides_even_if_it_is_a_fault(spark, plant):
 
 
 @pytest.mark.parametrize("summary", ["hourly", "breaches", "profiles", "features"])
-def test_single_readings_are_never_shuffled_and_copies_are_thinned_out_first(spark, plant, summary):
-    rows = series(*(("temperature", second / 60, 40) for second in range(5000)))
-    source = Extracts(spark, plant({READINGS: rows + rows[:1] * 5000, MACHINES: [machine()], ORDERS: [order()]}))
+def test_readings_are_shuffled_once_and_floods_are_thinned_out_first(spark, plant, summary):
+    rows = series(*(("temperature", second / 60, 90) for second in range(5000)))
+    floods = [*rows[:1] * 20_000, *(rows[1] | {"reading_id": 5000 + number} for number in range(20_000))]
+    source = Extracts(spark, plant({READINGS: floods + rows, MACHINES: [machine()], ORDERS: [order()]}))
     readings = source.raw(READINGS)
     result = {
         "hourly": lambda: hourly_summary(readings),
@@ -43,8 +56,12 @@ def test_single_readings_are_never_shuffled_and_copies_are_thinned_out_first(spa
         "profiles": lambda: sensor_profiles(source.raw(ORDERS), readings, AS_OF),
         "features": lambda: sensor_features(readings, source.raw(WORK_ORDERS)),
     }[summary]()
-    assert shuffled_rows(result) < 100
-    assert "partial_collect_set(struct(sensor_type" in executed_plan(result)
+    assert len(rows) <= shuffled_rows(result) < 1.5 * len(rows)
+
+
+def test_the_first_write_survives_a_flood_of_rewrites(spark, plant):
+    rows = [*(reading(number, value=50) for number in range(2, 9000)), reading(1), *[reading(0, after(1), 60)] * 9000]
+    assert contents(trusted(Extracts(spark, plant({READINGS: rows})).raw(READINGS)), "value") == [40, 60]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
