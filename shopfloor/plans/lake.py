@@ -135,8 +135,7 @@ def run_etl(
         elif "bronze" in layers:
             bronze.load_increment(source, landed, lake.dead_letters(), late_data)
         if "silver" in layers and in_full:
-            landed.recover()
-            silver.rebuild(spec, landed.read(), lake.silver(spec), strict)
+            silver.start_afresh(landed, lake.silver(spec), strict)
         elif "silver" in layers:
             silver.catch_up(landed, lake.silver(spec), strict)
 

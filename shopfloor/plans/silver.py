@@ -73,6 +73,13 @@ def rebuild(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool
         silver.replace_by_staged(staged)
 
 
+def start_afresh(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
+    """Rebuild a silver table from all of its bronze table, so that ``catch_up`` continues from there."""
+    loaded = bronze.high_water_mark(LOADED_AT)
+    rebuild(bronze.spec, bronze.read(), silver, strict)
+    silver.record_progress("bronze", loaded or EPOCH)
+
+
 def catch_up(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
     """Merge in the bronze loads that silver has not seen, so that a run costs what arrived since the last."""
     spec = bronze.spec

@@ -5,10 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.clock import EPOCH
 from shopfloor.operators.dimensions import new_versions, versioned_dimension, with_stable_keys
 from shopfloor.operators.frames import bounds, union_all
-from shopfloor.operators.merge import upsert
+from shopfloor.operators.merge import upsert, upsert_staged
 from shopfloor.session import map_concurrently
 from shopfloor.sources import catalog
 from shopfloor.sources.extracts import Source
@@ -144,17 +143,18 @@ class Warehouse:
         table, spec = self.tables[model], INCREMENTAL_FACTS.get(model)
         if spec is None:
             table.replace(self._fact_rows(model, source))
-        elif full_refresh:
-            table.rewrite(self._fact_rows(model, source, source.current(spec)))
-        elif source.changed_at is None:
-            changed = source.current(spec, after=table.high_water_mark(spec.mark))
-            upsert(table, self._fact_rows(model, source, changed), spec.identity)
-        else:
-            changed = source.current(spec).where(F.col(source.changed_at) > (table.progress(source.name) or EPOCH))
-            reached = bounds(changed, [source.changed_at])[source.changed_at].greatest
-            upsert(table, self._fact_rows(model, source, changed), spec.identity)
-            if reached:
-                table.record_progress(source.name, reached)
+            return
+        column, changed = source.changed_at or spec.mark, source.current(spec)
+        if not full_refresh and (mark := table.progress(column)):
+            changed = changed.where(F.col(column) > mark) if source.changed_at else source.current(spec, after=mark)
+        with table.stage(self._fact_rows(model, source, changed)) as staged:
+            reached = bounds(changed if source.changed_at else staged.rows, [column])[column].greatest
+            if full_refresh:
+                table.replace_by_staged(staged)
+            else:
+                upsert_staged(table, staged, spec.identity)
+        if reached:
+            table.record_progress(column, reached)
 
     def _fact_rows(self, model: str, source: Source, changed: DataFrame | None = None) -> DataFrame:
         """All rows of a fact that is rebuilt, or those of an incremental one for its ``changed`` source rows."""
