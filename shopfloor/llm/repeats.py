@@ -61,7 +61,8 @@ def remove_repeats(
 
     is_whole = F.size(spans) == 0
     to_cut = F.when(is_whole, F.lit(b"")).otherwise(text_bytes(text_col))
-    marked = marked.withColumn(rest, computed(docs.sparkSession, cut, [to_cut, F.col(spans)], "text string")["text"])
+    remainder = computed(docs.sparkSession, cut, [to_cut, F.col(spans)], "text string", pinned=True)
+    marked = marked.withColumn(rest, remainder["text"])
     left = marked.where(is_whole | F.col(rest).isNotNull())
     return left.withColumn(text_col, F.coalesce(rest, text_col)).drop(spans, rest)
 

@@ -5,6 +5,7 @@ it. In training those come from models that did not see the text, so that a late
 far as they hold on new texts. Scoring is one pass without a shuffle.
 """
 
+import math
 import string
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.arrays import offsets_of, owners_of, to_lists
+from shopfloor.llm.arrays import offsets_of, slices, to_lists
 from shopfloor.llm.training import SampleLimit, labelled_sample, minimize, sigmoid
 from shopfloor.llm.words import cut_between_words
 from shopfloor.llm.workers import computed, text_bytes
@@ -42,6 +43,7 @@ CATEGORY_CUES = {
     "degradation": ("scum", "trash", "filth", "vermin", "parasite", "subhuman", "worthless", "disgusting"),
 }
 
+_ENTRIES_AT_ONCE = 1 << 16
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -57,12 +59,14 @@ class Terms:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> "Terms":
-        found = [_count_terms(text) for text in texts]
-        owners = owners_of(offsets_of([counted.shape[1] for counted in found])).astype(np.int32)
-        hashes, counts = np.concatenate([np.empty((2, 0), np.uint32), *found], axis=1)
-        strengths = 1 + np.log(counts, dtype=np.float32)
-        scales = MAX_NORM / np.maximum(np.sqrt(np.bincount(owners, strengths**2, len(texts))), MAX_NORM)
-        return cls(len(texts), owners, hashes, strengths * scales.astype(np.float32)[owners], scales)
+        hashes, strengths, scales = [np.empty(0, np.uint32)], [np.empty(0, np.float32)], np.empty(len(texts))
+        for number, counts in enumerate(map(_count_terms, texts)):
+            damped = 1 + np.log(np.fromiter(counts.values(), np.float32, len(counts)))
+            scales[number] = scale = MAX_NORM / max(math.sqrt(damped @ damped), MAX_NORM)
+            hashes.append(np.fromiter(map(crc32, counts), np.uint32, len(counts)))
+            strengths.append(scale * damped)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.fromiter(map(len, hashes[1:]), np.int64))
+        return cls(len(texts), owners, np.concatenate(hashes), np.concatenate(strengths), scales)
 
     def hold_any(self, words: Sequence[str]) -> np.ndarray:
         wanted = np.isin(self.hashes, np.array([crc32(word.lower().encode()) for word in words], np.uint32))
@@ -71,7 +75,7 @@ class Terms:
 
 @dataclass(frozen=True)
 class Link:
-    """One category's logistic regression. ``terms`` holds the sorted hashes of the terms that have a weight."""
+    """One category's logistic regression. ``terms`` holds the hashes of the terms that have a weight."""
 
     terms: np.ndarray
     term_weights: np.ndarray
@@ -162,7 +166,8 @@ def fit_links(terms: Terms, marks: np.ndarray, folds: int) -> tuple[Link, ...]:
     """One link per column of ``marks``, each fitted on the out-of-fold probabilities of those before it."""
     if folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
-    vocabulary, columns = np.unique(terms.hashes, return_inverse=True)
+    numbered = pa.array(terms.hashes).dictionary_encode()
+    vocabulary, columns = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
     fold_of = np.arange(terms.n_texts) % folds
     links, earlier = [], np.empty((terms.n_texts, 0))
     for targets in marks.T:
@@ -189,7 +194,7 @@ def _fit_link(
     telling, ratios = _telling_terms(terms, columns, positive, labelled & ~positive)
     feature_of = np.full(len(vocabulary), -1, np.int32)
     feature_of[telling] = np.arange(len(telling))
-    used = feature_of[columns] >= 0
+    used = (feature_of >= 0)[columns]
     rows, features = terms.texts[used].astype(np.int64), feature_of[columns[used]].astype(np.int64)
     values = terms.strengths[used] * ratios[features]
     dense, n_terms = np.column_stack([earlier, np.ones(terms.n_texts)]), len(telling)
@@ -212,10 +217,10 @@ def _telling_terms(
     terms: Terms, columns: np.ndarray, positive: np.ndarray, negative: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms that positive texts hold much more often than the negative ones suggest, and the log of that ratio."""
-    holders, observed, elsewhere = (
-        np.bincount(columns, weights[terms.texts])
-        for weights in (positive, positive * terms.scales, negative * terms.scales)
-    )
+    holders, observed, elsewhere = totals = np.zeros((3, columns.max(initial=0) + 1))
+    for total, weights in zip(totals, (1.0 * positive, positive * terms.scales, negative * terms.scales), strict=True):
+        for part in slices(len(columns), _ENTRIES_AT_ONCE):
+            np.add.at(total, columns[part], weights[terms.texts[part]])
     expected = elsewhere * observed.sum() / max(elsewhere.sum(), 1)
     ratios = np.log((observed + 1) / (expected + 1))
     telling = np.flatnonzero((holders >= MIN_TEXTS_PER_TERM) & (ratios > MIN_LOG_RATIO))
@@ -223,13 +228,13 @@ def _telling_terms(
     return telling, ratios[telling]
 
 
-def _count_terms(text: bytes) -> np.ndarray:
-    """The hashes and counts of a text's words in lower case, and of their stems, which carry over to unseen forms."""
+def _count_terms(text: bytes) -> Counter[bytes]:
+    """A text's words in lower case, and their stems, which carry over to unseen forms."""
     counts = Counter(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
     stems = [(word[:size] + b"-", count) for size in STEM_BYTES for word, count in counts.items() if len(word) > size]
     for stem, count in stems:
         counts[stem] = counts.get(stem, 0) + count
-    return np.array([np.fromiter(each, np.uint32, len(counts)) for each in (map(crc32, counts), counts.values())])
+    return counts
 
 
 def _probabilities(docs: DataFrame, chain: ClassifierChain, text_col: str) -> Column:

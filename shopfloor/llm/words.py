@@ -10,6 +10,7 @@ from shopfloor.llm.arrays import as_list, from_binary, to_binary
 
 TOKEN_ID = np.dtype("<u4")
 
+_OFFSET_BYTES = 8
 _WHITE_SPACE_OR_END = re.compile(rb"\s|\Z")
 
 
@@ -17,21 +18,19 @@ class WordCache:
     """Remembers the ids of words, which are the stretches of a text that a tokenizer encodes independently.
 
     ``cuts`` marks the bytes of a text before which it can be cut without changing any token. ``encode_words`` gives
-    each word's ids as the bytes of a ``TOKEN_ID`` array. Words are kept in two generations of ``capacity`` entries,
-    and those that a whole generation did not meet are forgotten.
+    each word's ids as the bytes of a ``TOKEN_ID`` array. Words and ids are held in two flat arrays, and whenever those
+    outgrow ``max_bytes``, the words that were used least for their size are forgotten.
     """
 
-    LONGEST_KEPT_WORD = 64
-
     def __init__(
         self,
         cuts: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[list[bytes]], list[bytes]],
-        capacity: int = 340_000,
+        max_bytes: int = 18 << 20,
     ):
-        self._cuts, self._encode_words, self._capacity = cuts, encode_words, capacity
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cuts, self._encode_words, self._max_bytes = cuts, encode_words, max_bytes
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.empty(0, np.float32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids start."""
@@ -39,20 +38,29 @@ class WordCache:
         borders = np.append(self._cuts(data), True)
         borders[text_offsets] = True
         word_offsets = np.flatnonzero(borders)
-        words = to_binary(data, word_offsets).dictionary_encode()
-        distinct_ids = pa.array(self._look_up(as_list(words.dictionary)), pa.large_binary())
-        ids, id_offsets = from_binary(distinct_ids.take(words.indices))
+        places = self._learn(to_binary(data, word_offsets))
+        ids, id_offsets = from_binary(self._ids.take(places))
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
         return ids.view(TOKEN_ID), id_offsets[np.searchsorted(word_offsets, text_offsets)] // TOKEN_ID.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._recent) > self._capacity:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, words))
-        added = {word: self._older.pop(word, None) for word, ids in zip(words, found, strict=True) if ids is None}
-        unknown = [word for word, ids in added.items() if ids is None]
-        added.update(zip(unknown, self._encode_words(unknown), strict=True))
-        self._recent.update(entry for entry in added.items() if len(entry[0]) <= self.LONGEST_KEPT_WORD)
-        return [added[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Add the words that are new, and return the place of each word in the cache."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, places = numbered.dictionary, numbered.indices[known:]
+        new_ids = pa.array(self._encode_words(as_list(self._words[known:])), self._ids.type)
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._uses = np.pad(self._uses, (0, len(self._words) - known))
+        self._uses += np.bincount(places, minlength=len(self._words))
+        return places
+
+    def _forget(self) -> None:
+        """Free a quarter of the room. Earlier uses count less from now on, so the cache follows a change of topic."""
+        sizes = sum(np.diff(from_binary(each)[1]) + _OFFSET_BYTES for each in (self._words, self._ids))
+        order = np.argsort(-self._uses / sizes)
+        kept = order[np.cumsum(sizes[order]) <= 0.75 * self._max_bytes]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), 0.9 * self._uses[kept]
 
 
 def cuts_between(data: np.ndarray, separable_pairs: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import shopfloor
 from shopfloor.sources.folders import Folder, shared_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _TASKS_PER_CORE = 16
 
@@ -37,14 +37,22 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def computed(spark: SparkSession, step: Callable[..., Columns], inputs: list[Column], schema: str) -> Column:
-    """A struct for every row. ``step`` turns one Arrow array per input into the fields of ``schema``."""
+def computed(
+    spark: SparkSession, step: Callable[..., Columns], inputs: list[Column], schema: str, pinned: bool = False
+) -> Column:
+    """A struct for every row. ``step`` turns one Arrow array per input into the fields of ``schema``.
+
+    Catalyst copies an expression into later filters on it, which here means a second Python worker for every task.
+    A ``pinned`` one is computed only where it stands.
+    """
     arrow_schema = prepare(spark, schema)
 
     def compute(*arrays: pa.Array) -> pa.Array:
+        _share_allocator()
         return pa.RecordBatch.from_pydict(step(*arrays), arrow_schema).to_struct_array()
 
-    return F.arrow_udf(compute, StructType.fromDDL(schema))(*inputs)
+    function = F.arrow_udf(compute, StructType.fromDDL(schema))
+    return (function.asNondeterministic() if pinned else function)(*inputs)
 
 
 def add_columns(rows: DataFrame, step: Callable[..., Columns], inputs: list[Column], schema: str) -> DataFrame:
@@ -58,7 +66,12 @@ def map_partitions(
 ) -> DataFrame:
     """Replace each partition by the batches that ``step`` makes of its batches."""
     arrow_schema = prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(x, arrow_schema) for x in step(batches)), schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_allocator()
+        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in step(batches))
+
+    return rows.mapInArrow(convert, schema)
 
 
 def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -89,6 +102,11 @@ def prepare(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _share_allocator() -> None:
+    """Workers outlive their tasks. With an allocator of its own, Arrow would sit on memory that numpy needs next."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 @cache
 def _ship_package(spark: SparkSession) -> None:
     """Send the source files to the executors, so that they need not have the package installed."""

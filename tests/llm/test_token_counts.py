@@ -39,7 +39,7 @@ def test_the_word_cache_keeps_what_recurs_and_forgets_the_rest():
         asked.update(words)
         return [len(word).to_bytes(4, "little") for word in words]
 
-    cache = WordCache(lambda data: data == ord(" "), encode_words, capacity=2)
+    cache = WordCache(lambda data: data == ord(" "), encode_words, max_bytes=70)
     for rare in (1, 22, 3, 4, 5, 6, 1):
         assert cache.encode(pa.array([f"often {rare}"]))[0].tolist() == [5, len(f" {rare}")]
     assert (asked[b"often"], asked[b" 1"]) == (1, 2)
