@@ -54,10 +54,10 @@ def near_duplicates(
         fingerprints = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
         return {"id": batch["id"], "text_hash": batch["text_hash"], "fingerprint": fingerprints}
 
-    texts = docs.select(_identity(id_col, text_col).alias("row"), text_bytes(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    signed = materialize(map_batches(texts, sign, "id long, text_hash long, fingerprint long"))
     with Scratch(docs.sparkSession) as scratch:
-        signed = map_batches(texts.select("row.*", "text"), sign, "id long, text_hash long, fingerprint long")
-        signed = materialize(signed)
         distinct = scratch.store("distinct", signed.groupBy("fingerprint").agg(F.min("id").alias("id")))
         links = close_pairs(distinct.select("fingerprint"), max_distance, max_cell, scratch)
         roots = connected_components(links, scratch).toDF("fingerprint", "root")
@@ -79,8 +79,8 @@ def drop_near_duplicates(
     key = spare_name(docs, "identity")
     members = near_duplicates(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
     leaders = members.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    kept = leaders.groupBy("group").agg(F.min(F.struct(F.col(id_col).alias("id"), "text_hash")).alias(key))
-    rows = docs.withColumn(key, _identity(id_col, text_col)).dropDuplicates([key])
+    kept = leaders.groupBy("group").agg(F.min(_identity(id_col, F.col("text_hash"))).alias(key))
+    rows = docs.withColumn(key, _identity(id_col, F.xxhash64(text_bytes(text_col)))).dropDuplicates([key])
     return rows.join(kept.select(key), key, "left_semi").drop(key)
 
 
@@ -159,6 +159,6 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _identity(id_col: str, text_col: str) -> Column:
-    """What tells rows apart even where ids are null or used twice. Structs with null fields compare as equal."""
-    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_bytes(text_col)).alias("text_hash"))
+def _identity(id_col: str, text_hash: Column) -> Column:
+    """What tells rows apart even where ids are null or used twice."""
+    return F.concat_ws(":", text_hash, F.col(id_col).cast("long"))
