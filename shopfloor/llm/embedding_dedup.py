@@ -157,7 +157,7 @@ def _build_shards(nodes: DataFrame, search: Search) -> DataFrame:
 
     sizes = materialize(nodes.groupBy("group").agg(F.ceil(F.count("*") / search.shard_rows).alias("n_shards")))
     dealt = nodes.join(sizes, "group").withColumn("shard", F.pmod(F.xxhash64("key"), "n_shards"))
-    tasks = tasks_for(nodes.sparkSession, sizes.agg(F.sum("n_shards")).first()[0] or 0)
+    tasks = tasks_for(sizes.agg(F.sum("n_shards")).first()[0] or 0)
     members = F.collect_list(F.struct("key", "node", "copies", "vector")).alias("members")
     shards = dealt.repartition(tasks, "group", "shard").groupBy("group", "shard", "n_shards").agg(members)
     return map_partitions(shards, build, _SHARD)
@@ -167,7 +167,7 @@ def _search_shards(shards: DataFrame, min_cosine: float, search: Search) -> Data
     """Bring every two shards of a group together once, and each shard with itself."""
     tile = ["group", "low", "high"]
     shard, last = F.col("shard"), F.col("n_shards") - 1
-    tasks = tasks_for(shards.sparkSession, shards.agg(F.sum(shard + 1)).first()[0] or 0)
+    tasks = tasks_for(shards.agg(F.sum(shard + 1)).first()[0] or 0)
     lower = shards.select("group", shard, F.explode(F.sequence(shard, last)), "content").toDF(*tile, "first")
     higher = shards.select("group", F.explode(F.sequence(F.lit(0), shard)), shard, "content").toDF(*tile, "second")
     higher = higher.where("low < high").repartition(tasks, *tile).hint("merge")

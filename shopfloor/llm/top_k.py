@@ -90,7 +90,7 @@ def _quantised(rows: DataFrame, scale: float, id_col: str, vector_col: str) -> D
 def _for_each(blocks: DataFrame, name: str, count: int, n_tiles: int) -> DataFrame:
     """A copy of each block for every block of the other kind. A tile is small but much work, so tasks hold few."""
     copies = blocks.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-    return copies.repartition(tasks_for(blocks.sparkSession, n_tiles), "block", "group")
+    return copies.repartition(tasks_for(n_tiles), "block", "group")
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int, exclude_own: bool) -> Iterator[dict]:

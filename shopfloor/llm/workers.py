@@ -19,7 +19,7 @@ from shopfloor.sources.folders import Folder, shared_folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 
-_TASKS_PER_CORE = 16
+_MAX_TASKS = 100_000
 
 type Columns = Mapping[str, object]
 
@@ -85,9 +85,9 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
-def tasks_for(spark: SparkSession, units: int) -> int:
+def tasks_for(units: int) -> int:
     """How many tasks to deal units of work to, where their size in bytes understates how long they take."""
-    return min(2 * max(units, 1), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(2 * max(units, 1), _MAX_TASKS)
 
 
 def prepare(spark: SparkSession, schema: str) -> pa.Schema:
