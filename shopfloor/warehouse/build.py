@@ -145,10 +145,12 @@ class Warehouse:
             table.replace(self._fact_rows(model, source))
             return
         column, changed = source.changed_at or spec.mark, source.current(spec)
-        if not full_refresh and (mark := table.progress(column)):
+        # The last folder of a table gives away its greatest time. Any other mark is noted, to save scanning for it.
+        is_noted = column != spec.dated_by
+        if not full_refresh and (mark := table.progress(column) if is_noted else table.high_water_mark(column)):
             changed = changed.where(F.col(column) > mark) if source.changed_at else source.current(spec, after=mark)
         with table.stage(self._fact_rows(model, source, changed)) as staged:
-            reached = bounds(changed if source.changed_at else staged.rows, [column])[column].greatest
+            reached = is_noted and bounds(changed if source.changed_at else staged.rows, [column])[column].greatest
             if full_refresh:
                 table.replace_by_staged(staged)
             else:
