@@ -5,6 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where rows of these lengths start, followed by where the last one ends."""
@@ -75,3 +77,12 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     """Unite spans that overlap or touch, given in the order of their starts: each union's first span, and its end."""
     firsts = np.flatnonzero(starts > np.append(-1, np.maximum.accumulate(ends))[:-1])
     return firsts, np.maximum.reduceat(ends, firsts)
+
+
+def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of pairs of unsigned numbers, whose high bits depend on all of both."""
+    hashes = first * _ODD_MULTIPLIER
+    hashes ^= hashes >> np.uint64(29)
+    hashes += second
+    hashes *= _ODD_MULTIPLIER
+    return hashes

@@ -6,7 +6,7 @@ twice as long. Positions whose pair is unique leave. The rounds end when none is
 Finding repeats needs only to know which suffixes are adjacent and tied, so a rank is the smallest position that has it.
 
 Positions are held in blocks of bounded size. A block sends each distinct pair once, so however often a passage occurs,
-a bucket receives it at most once per block. Triples travel as compressed differences, which are mostly zero.
+a bucket receives it at most once per block. Triples travel in compressed ``parcels``.
 """
 
 from collections.abc import Iterator
@@ -15,13 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from shopfloor.llm.arrays import offsets_of, owners_of, ranges, run_offsets
-from shopfloor.llm.winnowing import WORD_BYTES, doubling_offsets, mixed, words_of
+from shopfloor.llm.arrays import mixed, offsets_of, owners_of, ranges, run_offsets
+from shopfloor.llm.parcels import PARCELS, Network, pack, sort_small_keys, unpack
+from shopfloor.llm.winnowing import WORD_BYTES, doubling_offsets, words_of
 from shopfloor.llm.workers import map_partitions, rows_of
 from shopfloor.sources.folders import Scratch
 
@@ -34,11 +35,11 @@ MAX_BLOCK_BYTES = 1 << _PLACE_BITS - 1
 
 # Consecutive ranks go to one bucket in runs of up to two to this power, which keeps their differences regular.
 _RUN_BITS = 12
-_BLOCKS_PER_TASK = 6
+
+# The most parcels that a block or a bucket is split into at once.
+_FAN_OUT = 2048
 
 _BLOCK = "block long, size long, regions binary, ranks binary"
-_TRIPLES = "bucket long, packed binary"
-_NEW_RANKS = "block long, packed binary"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Round:
     depth: int
     offset: int
     length: int
-    buckets: int
+    network: Network
 
     def send_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """Deal out each block's distinct pairs, with the first position that has them."""
@@ -56,26 +57,21 @@ class Round:
             positions, first, second = self._pairs(block.as_py())
             order, ties = sort_pairs(first, second)
             leaders = np.sort(order[ties[:-1]])
-            positions, first, second = positions[leaders], first[leaders], second[leaders]
-            buckets = (_hash(first >> _RUN_BITS, second - first) >> 32) % self.buckets
-            order, buckets = _sorted(buckets)
-            borders = run_offsets(buckets)
-            triples = np.stack([positions[order], first[order], second[order]])
-            packed = [_pack(triples[:, start:end]) for start, end in zip(borders, borders[1:], strict=False)]
-            yield {"bucket": buckets[borders[:-1]], "packed": packed}
-
-    @staticmethod
-    def rank_bucket(received: pa.Table) -> pa.Table:
+            triples = np.stack([positions[leaders], first[leaders], second[leaders]])
+            yield self.network.send(triples, self.bucket_of, sender=xxh32_intdigest(block["regions"].as_py()))
+
+    def bucket_of(self, triples: np.ndarray) -> np.ndarray:
+        _, first, second = triples
+        return (_hash(first >> _RUN_BITS, second - first) >> 32) % self.network.nodes
+
+    def rank_bucket(self, received: pa.Table) -> pa.Table:
         """Sort a bucket's pairs, and tell the blocks the rank of each pair that more than one of them sent."""
-        positions, first, second = _unpack(received["packed"].to_pylist(), 3)
+        positions, first, second = unpack(received["packed"].to_pylist(), 3)
         order, ties = sort_pairs(first, second)
         ranks, senders = np.empty_like(positions), np.diff(ties)
         ranks[order] = np.repeat(np.where(senders > 1, np.minimum.reduceat(positions[order], ties[:-1]), -1), senders)
         answers = np.stack([positions[ranks >= 0], ranks[ranks >= 0]])
-        blocks = answers[0] >> _PLACE_BITS
-        borders = run_offsets(blocks)
-        packed = [_pack(answers[:, start:end]) for start, end in zip(borders, borders[1:], strict=False)]
-        return pa.table({"block": blocks[borders[:-1]], "packed": pa.array(packed, pa.binary())})
+        return pa.table(self.network.send(answers, _block_of, sender=received["node"][0].as_py()))
 
     def rerank_block(self, stored: pa.Table, received: pa.Table) -> pa.Table:
         """Give a block's positions their new ranks, and drop those whose pair occurs nowhere else."""
@@ -85,20 +81,20 @@ class Round:
         tie_of = np.empty_like(order)
         tie_of[order] = owners_of(ties)
         rank_of_tie = np.where(np.diff(ties) > 1, positions[order[ties[:-1]]], -1)
-        answered, shared_ranks = _unpack(received["packed"].to_pylist(), 2)
+        answered, shared_ranks = unpack(received["packed"].to_pylist(), 2)
         rank_of_tie[tie_of[np.searchsorted(positions, answered)]] = shared_ranks
         ranks = rank_of_tie[tie_of]
         tied = np.stack([positions[ranks >= 0], ranks[ranks >= 0]])
-        return pa.Table.from_pylist([block | {"size": tied.shape[1], "ranks": _pack(tied)}])
+        return pa.Table.from_pylist([block | {"size": tied.shape[1], "ranks": pack(tied)}])
 
     def _pairs(self, block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Positions with their two ranks. Only an unbroken run of tied positions can hold a repeat of full length."""
         if self.depth == WORD_BYTES:
-            offsets, _, _ = _unpack([block["regions"]], 3)
+            offsets, _, _ = unpack([block["regions"]], 3)
             last_ends = np.append(offsets[1:], block["size"]) - WORD_BYTES + 1
             places, words = ranges(offsets, last_ends - self.offset), words_of(block["ranks"]).astype(np.int64)
             return (block["block"] << _PLACE_BITS) + places, words[places], words[places + self.offset]
-        positions, ranks = _unpack([block["ranks"]], 2)
+        positions, ranks = unpack([block["ranks"]], 2)
         runs = _consecutive(positions)
         long_enough = np.diff(runs) > self.length - self.depth
         places = ranges(runs[:-1][long_enough], runs[1:][long_enough] - self.offset)
@@ -118,7 +114,8 @@ def repeated_spans(regions: DataFrame, length: int, block_bytes: int, scratch: S
         n_tied = blocks.agg(F.sum("size")).first()[0]
         if not n_tied:
             break
-        blocks = scratch.store("blocks", _double(blocks, Round(depth, offset, length, n_tied // block_bytes + 1)))
+        network = Network.of(n_tied // block_bytes + 1, _FAN_OUT, regions.sparkSession.sparkContext.defaultParallelism)
+        blocks = scratch.store("blocks", _double(blocks, Round(depth, offset, length, network)))
         depth += offset
     return map_partitions(blocks, partial(_spans, length=length), "text_id long, start long, end long")
 
@@ -128,7 +125,7 @@ def sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Sorting by a hash is several times faster than by two keys, and is right unless two different pairs collide.
     """
-    order, hashes = _sorted(_hash(first, second) >> len(first).bit_length())
+    order, hashes = sort_small_keys(_hash(first, second) >> len(first).bit_length())
     ties = run_offsets(first[order], second[order])
     if (hashes[ties[1:-1]] == hashes[ties[1:-1] - 1]).any():
         order = np.lexsort((second, first))
@@ -137,14 +134,19 @@ def sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _double(blocks: DataFrame, step: Round) -> DataFrame:
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    tasks = max(step.buckets // _BLOCKS_PER_TASK, min(step.buckets, cores))
-    buckets = map_partitions(blocks, step.send_pairs, _TRIPLES).repartition(tasks, "bucket").groupBy("bucket")
-    new_ranks = buckets.applyInArrow(step.rank_bucket, _NEW_RANKS).repartition(tasks, "block").groupBy("block")
-    both = blocks.repartition(tasks, "block").groupBy("block").cogroup(new_ranks)
+    network = step.network
+    blocks = blocks.repartition(network.tasks, "block")
+    triples = network.forward(map_partitions(blocks, step.send_pairs, PARCELS), 3, step.bucket_of)
+    answers = network.by_node(triples).applyInArrow(lambda received: step.rank_bucket(received), PARCELS)
+    answers = network.forward(answers, 2, _block_of).repartition(network.tasks, "node")
+    both = blocks.groupBy("block").cogroup(answers.groupBy("node"))
     return both.applyInArrow(lambda stored, received: step.rerank_block(stored, received), _BLOCK).where("size > 0")
 
 
+def _block_of(answers: np.ndarray) -> np.ndarray:
+    return answers[0].view(np.uint64) >> _PLACE_BITS
+
+
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[dict]:
     """Blocks before the first round, in which the bytes themselves stand for the ranks."""
     first_block = TaskContext.get().partitionId() << _COUNT_BITS
@@ -156,7 +158,7 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         yield {
             "block": [first_block + count],
             "size": offsets[-1:],
-            "regions": [_pack(np.array([offsets[:-1], *origins]))],
+            "regions": [pack(np.array([offsets[:-1], *origins]))],
             "ranks": [b"".join(region["content"] for region in regions)],
         }
 
@@ -175,8 +177,8 @@ def _fitting(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[li
 
 def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[dict]:
     for block in rows_of(batches):
-        positions, _ = _unpack([block["ranks"].as_py()], 2)
-        offsets, text_ids, starts = _unpack([block["regions"].as_py()], 3)
+        positions, _ = unpack([block["ranks"].as_py()], 2)
+        offsets, text_ids, starts = unpack([block["regions"].as_py()], 3)
         runs = _consecutive(positions)
         places = positions[runs[:-1]] & (1 << _PLACE_BITS) - 1
         region = np.searchsorted(offsets, places, side="right") - 1
@@ -192,21 +194,3 @@ def _hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Both are mixed in full, since texts often differ only in the high bytes of a word."""
     first, second = first.view(np.uint64), second.view(np.uint64)
     return mixed(mixed(first, second), second >> 32)
-
-
-def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order and the sorted values of unsigned keys that leave room for an index in 64 bits."""
-    index_bits = len(keys).bit_length()
-    packed = keys << index_bits
-    packed |= np.arange(len(keys), dtype=np.uint64)
-    packed.sort()
-    return (packed & (1 << index_bits) - 1).view(np.int64), packed >> index_bits
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(columns, prepend=0).tobytes(), 1)
-
-
-def _unpack(packs: list[bytes], width: int) -> np.ndarray:
-    parts = (np.frombuffer(zstandard.decompress(pack), np.int64).reshape(width, -1).cumsum(axis=1) for pack in packs)
-    return np.concatenate([np.empty((width, 0), np.int64), *parts], axis=1)

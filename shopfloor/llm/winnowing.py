@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.arrays import run_offsets
+from shopfloor.llm.arrays import mixed, run_offsets
 from shopfloor.sources.folders import Scratch
 
 WORD_BYTES = 8
@@ -18,7 +18,6 @@ STRETCHES = "array<struct<anchor long, start int, end int, recurs boolean>>"
 
 _PLACE_BITS = 20
 _WINDOWS_PER_SLICE = 1 << 14
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: bytes) -> np.ndarray:
@@ -26,15 +25,6 @@ def words_of(text: bytes) -> np.ndarray:
     return np.ndarray(max(len(text) - WORD_BYTES + 1, 0), np.uint64, text, strides=(1,))
 
 
-def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of pairs of unsigned numbers, whose high bits depend on all of both."""
-    hashes = first * _ODD_MULTIPLIER
-    hashes ^= hashes >> np.uint64(29)
-    hashes += second
-    hashes *= _ODD_MULTIPLIER
-    return hashes
-
-
 def doubling_offsets(length: int, target: int) -> list[int]:
     """The offsets at which strings are paired to grow from one length to another. The last pair may overlap."""
     offsets = []

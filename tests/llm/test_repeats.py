@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shopfloor.llm import jobs, prefix_doubling, winnowing
+from shopfloor.llm.parcels import Network, unpack
 from shopfloor.llm.repeats import mark_repeats, remove_repeats
 from tests.llm.texts import prose
 from tests.rows import contents, listed
@@ -43,8 +44,9 @@ def entangled_texts(dice: random.Random, length: int) -> list[str | None]:
     return [*texts, "".join(dice.choices("01", k=3000))]
 
 
-@pytest.mark.parametrize(("length", "block_bytes"), [(19, 512), (200, 4096)])
-def test_spans_equal_brute_force_across_many_blocks(cluttered, as_if_large, length, block_bytes):
+@pytest.mark.parametrize(("length", "block_bytes", "fan_out"), [(19, 512, 6), (200, 4096, 100)])
+def test_spans_equal_brute_force_across_many_blocks(cluttered, as_if_large, monkeypatch, length, block_bytes, fan_out):
+    monkeypatch.setattr(prefix_doubling, "_FAN_OUT", fan_out)
     texts = entangled_texts(random.Random(length), length)
     marked = mark_repeats(cluttered(enumerate(texts)), length, block_bytes)
     rows = listed(marked.orderBy("doc_id"), "repeated_spans", "kept_bytes")
@@ -60,6 +62,13 @@ def test_equal_windows_get_equal_anchors_wherever_they_stand():
         assert winnowing.stretches_of(text[start : start + 200], 200)[0] == anchors[starts <= start][-1]
 
 
+def test_no_sender_addresses_more_nodes_than_the_fan_out():
+    network, records = Network.of(nodes=10**6, fan_out=128, cores=8), np.arange(50_000)[None]
+    parcels = network.send(records, lambda each: each[0].view(np.uint64), sender=7)
+    assert network.hops == 3 and len(parcels["node"]) == 100
+    assert sorted(unpack(parcels["packed"].to_pylist(), 1)[0]) == records[0].tolist()
+
+
 def test_pairs_are_told_apart_even_if_their_hashes_collide(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "_hash", lambda first, second: np.zeros(len(first), np.uint64))
     order, ties = prefix_doubling.sort_pairs(np.array([1, 2, 1, 1, 2]), np.array([7, 7, 8, 7, 7]))
