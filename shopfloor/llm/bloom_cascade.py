@@ -5,41 +5,53 @@ the listed keys that pass the second, and so on until a filter lets no wrong key
 the level at which it first fails then tells exactly whether it is listed.
 """
 
-import json
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.sources.folders import Scratch
 
-WORD_BITS = 64
 MIN_HASHES = 4
 MAX_BYTES = 32 << 20
 
+_MIN_FILTER_BYTES = 8
+
+# The size of the bitmaps that Spark's aggregate builds.
+_PAGE_BYTES = 4096
+
+
+class CascadeTooLarge(ValueError):
+    """A list's cascade would not fit into the bytes allowed for it."""
+
 
 @dataclass(frozen=True)
 class BloomFilter:
     level: int
     n_hashes: int
-    words: tuple[int, ...]
+    bits: bytes
 
     @classmethod
-    def of(cls, keys: DataFrame, level: int, n_hashes: int, n_words: int) -> "BloomFilter":
-        """Set the bits of every ``key``. Only the finished words reach the calling process."""
-        places = keys.select(F.explode(F.array(*_places(F.col("key"), level, n_hashes, n_words))).alias("place"))
-        bit = F.expr(f"shiftleft(1L, cast(place % {WORD_BITS} AS int))")
-        words = dict(places.groupBy(_word_of(F.col("place"))).agg(F.bit_or(bit)).collect())
-        return cls(level, n_hashes, tuple(words.get(word, 0) for word in range(n_words)))
+    def of(cls, keys: DataFrame, level: int, n_hashes: int, n_bytes: int) -> "BloomFilter":
+        """Set the bits of every ``key``. Only the finished pages of the bitmap reach the calling process."""
+        numbered = keys.select("key", F.explode(F.lit(list(range(n_hashes)))).alias("number"))
+        places = numbered.select(_place(F.col("key"), level, F.col("number"), n_bytes).alias("place"))
+        page, place_in_page = F.expr(f"place div {8 * _PAGE_BYTES}"), F.col("place") % (8 * _PAGE_BYTES)
+        filled = dict(places.groupBy(page).agg(F.bitmap_construct_agg(place_in_page)).collect())
+        pages = (filled.get(number, bytes(_PAGE_BYTES)) for number in range(math.ceil(n_bytes / _PAGE_BYTES)))
+        return cls(level, n_hashes, b"".join(pages)[:n_bytes])
 
     def passes(self, key: Column) -> Column:
-        # Catalyst folds this into one constant array; a literal per word would take minutes to plan.
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<long>")
-        places = _places(key, self.level, self.n_hashes, len(self.words))
-        return reduce(operator.and_, (F.getbit(words[_word_of(place)], place % WORD_BITS) == 1 for place in places))
+        """Whether all of a key's bits are set. The bitmap enters the plan once, however many hashes probe it."""
+
+        def is_set(number: Column) -> Column:
+            place = _place(key, self.level, number, len(self.bits))
+            byte = F.substring(F.lit(self.bits), F.shiftright(place, 3).cast("int") + 1, 1)
+            # In this character set, a byte's value is its code point.
+            return F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")), place % 8) == 1
+
+        return F.forall(F.lit(list(range(self.n_hashes))), is_set)
 
 
 @dataclass(frozen=True)
@@ -52,30 +64,28 @@ class BloomCascade:
 
         ``universe_size`` may be a rough upper bound. Each level is sized to let about half as many wrong keys pass as
         it holds, so the cascade grows with the list and only with the logarithm of the universe. It becomes part of
-        the plan, and so a list that needs more than ``max_bytes`` is refused.
+        the plan, and so ``CascadeTooLarge`` is raised before a level is built that would take it over ``max_bytes``.
         """
         levels = []
         with Scratch(listed.sparkSession) as scratch:
             held, others, n_others = scratch.store("listed", listed.distinct()), universe, universe_size
             while n_held := held.count():
                 n_hashes = max(math.ceil(math.log2(2 * max(n_others, 1) / n_held)), MIN_HASHES)
-                n_words = math.ceil(n_held * n_hashes / math.log(2) / WORD_BITS)
-                if (n_words + sum(len(level.words) for level in levels)) * WORD_BITS > 8 * max_bytes:
-                    raise ValueError(f"the list needs over {max_bytes} bytes; raise max_bytes or apply it in parts")
-                levels.append(BloomFilter.of(held, len(levels), n_hashes, n_words))
+                n_bytes = max(math.ceil(n_held * n_hashes / math.log(2) / 8), _MIN_FILTER_BYTES)
+                if n_bytes + sum(len(level.bits) for level in levels) > max_bytes:
+                    raise CascadeTooLarge(f"the cascade needs more than max_bytes, which is {max_bytes}")
+                levels.append(BloomFilter.of(held, len(levels), n_hashes, n_bytes))
                 wrong = others.where(levels[-1].passes(F.col("key"))).distinct().join(held, "key", "left_anti")
                 held, others, n_others = scratch.store(f"level{len(levels)}", wrong), held, n_held
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed: it passes a level, and the levels after it do not disown it."""
-        return reduce(lambda disowned, level: level.passes(key) & ~disowned, reversed(self.levels), F.lit(False))
-
-
-def _places(key: Column, level: int, n_hashes: int, n_words: int) -> list[Column]:
-    hashes = (F.xxhash64(F.lit(level), F.lit(number), key) for number in range(n_hashes))
-    return [F.pmod(value, F.lit(n_words * WORD_BITS)) for value in hashes]
+        is_held = F.lit(False)
+        for level in reversed(self.levels):
+            is_held = level.passes(key) & ~is_held
+        return is_held
 
 
-def _word_of(place: Column) -> Column:
-    return F.shiftright(place, WORD_BITS.bit_length() - 1).cast("int")
+def _place(key: Column, level: int, number: Column, n_bytes: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(level), number, key), F.lit(8 * n_bytes))

@@ -1,25 +1,53 @@
 """Allowing and blocking pages by rules on host and path, without a join, a shuffle of the pages or any Python.
 
-A rule's key is its host followed by its path, like ``example.com/de/``. A URL offers one key for each shape, in host
-labels and path length, that any rule has. Bloom filter cascades over all keys that the corpus offers tell exactly
-which of them are rules, and which of those block.
+A rule's key is its host followed by its path, like ``example.com/de/``. A URL offers as keys the ends of its host
+followed by the beginnings of its path, in those sizes that any rule has. Bloom filter cascades over all keys that the
+corpus offers tell exactly which of them are rules, and which of those block.
 """
 
-import json
 import string
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.bloom_cascade import MAX_BYTES, BloomCascade
+from shopfloor.llm.bloom_cascade import MAX_BYTES, BloomCascade, CascadeTooLarge
+from shopfloor.sources.folders import Scratch, materialize
 
 VERDICTS = ("allow", "block")
-MAX_SHAPES = 10_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
+@dataclass(frozen=True)
+class RuleSet:
+    """Some rules, as the cascades that recognise their keys and those among them that block."""
+
+    is_rule: BloomCascade
+    blocks: BloomCascade
+
+    @classmethod
+    def of(cls, rules: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int) -> "RuleSet":
+        keys, blocking = rules.select("key"), rules.where(F.col("verdict") == "block").select("key")
+        is_rule = BloomCascade.of(keys, universe, universe_size, max_bytes)
+        return cls(is_rule, BloomCascade.of(blocking, keys, keys.count(), max_bytes))
+
+    def best_fit(self, offered: Column) -> Column:
+        """The winning ``rule`` among some keys and its ``verdict``, or null. Of two such structs the greater wins."""
+
+        def fit(key: Column) -> Column:
+            return F.struct(
+                F.length(key).alias("length"),
+                F.length(F.substring_index(key, "/", 1)).alias("host_length"),
+                key.alias("rule"),
+                F.when(self.blocks.contains(key), "block").otherwise("allow").alias("verdict"),
+            )
+
+        return F.array_max(F.transform(F.filter(offered, self.is_rule.contains), fit))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -34,23 +62,30 @@ def judge_urls(
     and a rule that is listed with both verdicts blocks. URLs that no rule fits get ``default``.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. URLs of any length are read whole.
-    Every row is judged by itself, repeated or not. Either table may be empty.
+    Every row is judged by itself, repeated or not. Either table may be empty. Columns that have the names of the four
+    results are replaced.
+
+    No cascade exceeds ``max_bytes``, which by default holds some ten million rules. A longer list is applied in parts,
+    with the same result. The pages are then stored after each part, so leave out their wide columns.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
     rules = _checked(rules)
     host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
-    shapes = _shapes_of(rules)
-    offered = _offered_keys(shapes)
+    label_counts = _distinct_sizes(rules, F.size(F.split("host", r"\.")))
+    path_lengths = _distinct_sizes(rules, F.length("path"))
+    offered = _offered_keys(label_counts, path_lengths)
     universe = parsed.select(F.explode(offered).alias("key"))
-    is_rule = BloomCascade.of(rules.select("key"), universe, pages.count() * len(shapes), max_bytes)
-    blocking = rules.where(F.col("verdict") == "block").select("key")
-    blocks = BloomCascade.of(blocking, rules.select("key"), rules.count(), max_bytes)
+    parts = _in_parts(rules, universe, pages.count() * len(label_counts) * len(path_lengths), max_bytes)
 
-    matched = parsed.withColumn("rule", F.get(F.filter(offered, lambda key: is_rule.contains(key)), 0))
-    verdict = F.when(F.col("rule").isNull(), default).when(blocks.contains(F.col("rule")), "block").otherwise("allow")
-    return matched.withColumn("verdict", verdict)
+    judged = by_first_part = parsed.withColumn("rule", next(parts).best_fit(offered))
+    with Scratch(pages.sparkSession) as scratch:
+        for part in parts:
+            judged = scratch.store("judged", judged).withColumn("rule", F.greatest("rule", part.best_fit(offered)))
+        if judged is not by_first_part:
+            judged = materialize(judged)
+    return judged.withColumns({"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))})
 
 
 def _checked(rules: DataFrame) -> DataFrame:
@@ -61,23 +96,35 @@ def _checked(rules: DataFrame) -> DataFrame:
     return rules.select("verdict", host.alias("host"), path.alias("path"), F.concat(host, path).alias("key"))
 
 
-def _shapes_of(rules: DataFrame) -> list[tuple[int, int]]:
-    shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().take(MAX_SHAPES + 1)
-    if len(shapes) > MAX_SHAPES:
-        raise ValueError(f"the rules combine numbers of host labels and path lengths in over {MAX_SHAPES} ways")
-    return sorted(map(tuple, shapes))
+def _in_parts(rules: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int) -> Iterator[RuleSet]:
+    """One set of all rules if it fits. Otherwise they are halved, by the hash of their key, as often as needed."""
+    waiting = [(0, 1)]
+    while waiting:
+        remainder, modulus = waiting.pop()
+        part = rules.where(F.pmod(F.xxhash64("key"), F.lit(modulus)) == remainder)
+        try:
+            yield RuleSet.of(part, universe, universe_size, max_bytes)
+        except CascadeTooLarge:
+            if part.select("key").distinct().count() == 1:
+                raise
+            waiting += [(remainder, 2 * modulus), (remainder + modulus, 2 * modulus)]
+
+
+def _distinct_sizes(rules: DataFrame, size: Column) -> list[int]:
+    """There are no more of them than the longest rule has characters."""
+    return sorted(value for (value,) in rules.select(size).distinct().collect())
 
 
-def _offered_keys(shapes: list[tuple[int, int]]) -> Column:
-    """The keys of all rules of these shapes that would fit a row's ``host`` and ``path``, in order of precedence."""
+def _offered_keys(label_counts: list[int], path_lengths: list[int]) -> Column:
+    """The keys of all rules of these sizes that would fit a row's ``host`` and ``path``."""
+    counts, lengths = (F.lit(sizes).cast("array<int>") for sizes in (label_counts, path_lengths))
+    hosts = F.transform(counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
+    fitting = F.filter(lengths, lambda length: length <= F.length("path"))
 
-    def ranked_key(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-        key = F.concat(host, F.left("path", shape[1]))
-        return F.struct(F.length(key).alias("length"), F.length(host).alias("host_length"), key.alias("key"))
+    def keys_on(host: Column) -> Column:
+        return F.transform(fitting, lambda length: F.concat(host, F.left("path", length)))
 
-    listed = F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")
-    return F.array_distinct(F.sort_array(F.transform(listed, ranked_key), asc=False)["key"])
+    return F.flatten(F.transform(F.array_distinct(hosts), keys_on))
 
 
 def _lower_ascii(text: Column) -> Column:

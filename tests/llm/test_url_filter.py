@@ -2,13 +2,14 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm import jobs
-from shopfloor.llm.bloom_cascade import MAX_BYTES, BloomCascade
-from shopfloor.llm.url_filter import judge_urls
+from shopfloor.llm.bloom_cascade import MAX_BYTES, BloomCascade, BloomFilter, CascadeTooLarge
+from shopfloor.llm.url_filter import VERDICTS, RuleSet, judge_urls
 from tests.llm.texts import by_sql
 from tests.rows import contents, executed_plan, listed
 from tests.sql_twins import assert_same_rows
@@ -27,6 +28,38 @@ def test_a_cascade_of_several_levels_is_exact_over_its_universe(spark):
         BloomCascade.of(listed_keys, universe.select("key"), 60_000, max_bytes=100)
 
 
+def test_a_filter_enters_the_plan_once_however_many_hashes_it_has(spark):
+    keys = spark.range(2_000, numPartitions=2).select(F.col("id").cast("string").alias("key"))
+    bloom = BloomFilter.of(keys, level=0, n_hashes=20, n_bytes=10_000)
+    probed = keys.select(bloom.passes(F.col("key")).alias("passes"))
+    assert executed_plan(probed).count(bloom.bits.hex().upper()) == 1
+    assert set(listed(probed, "passes")) == {True}
+
+
+def test_a_list_too_long_for_one_cascade_is_applied_in_parts(cluttered, frame):
+    dice = random.Random(2)
+    hosts = [f"{sub}site{number}.test" for number in range(30) for sub in ("", "www.")]
+    paths = ["", "/", "/a", "/a/b", "/a/bcd"]
+    rules = [(dice.choice(VERDICTS), host, path) for host in hosts for path in dice.choices(paths, k=2)]
+    places = [(host, path) for host in hosts for path in paths]
+
+    def by_comparing(host: str, path: str) -> tuple[str | None, str]:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        ranked = [(len(domain + start), len(domain), domain + start, verdict) for verdict, domain, start in fitting]
+        return max(ranked)[2:] if ranked else (None, "allow")
+
+    pages = cluttered([(number, f"http://{host}{path}") for number, (host, path) in enumerate(places)], PAGES)
+    with mock.patch.object(RuleSet, "best_fit", autospec=True, side_effect=RuleSet.best_fit) as applied:
+        judged = judge_urls(pages, frame(rules, RULES), max_bytes=100)
+    assert applied.call_count > 1
+    assert listed(judged.orderBy("page_id"), "rule", "verdict") == [by_comparing(*place) for place in places]
+
+
+def test_a_limit_that_no_rule_fits_is_refused(cluttered, frame):
+    with pytest.raises(CascadeTooLarge):
+        judge_urls(cluttered([], PAGES), frame(jobs.URL_RULES[:1], RULES), max_bytes=1)
+
+
 def test_the_job_equals_its_sql_without_a_join_or_python(spark, corpus):
     dice = random.Random(1)
     schemes = ["http://", "HTTPS://", "://", "", "x?y://"]
