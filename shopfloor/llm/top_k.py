@@ -1,7 +1,8 @@
 """Exact top-k search by inner product over quantised vectors, on a bit-sliced index.
 
-The rows are indexed in blocks, and the queries are grouped in blocks. Each pair of blocks yields at most ``k`` rows
-per query, and those are merged, first within each task. No task holds more than one block of either kind at a time.
+The rows are indexed in blocks, and the queries are put in groups. A block and a group make a tile, which yields at most
+``k`` rows per query. Each side is shuffled once per tile that it is in, so tiles are large. A task still needs little
+memory, since it holds one group and passes the block by it in small parts.
 """
 
 import math
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import to_matrix
 from shopfloor.llm.bit_slices import ROWS_PER_WORD, BitSlicedIndex
-from shopfloor.llm.workers import map_partitions, rows_of, tasks_for
+from shopfloor.llm.workers import MAX_TASKS, map_partitions, rows_of
 
+_ROWS_AT_ONCE = 8192
 _QUERIES_AT_ONCE = 256
 _INDEX = "block long, ids binary, n_bits int, slices binary, greatest_norm double"
 
@@ -32,8 +34,8 @@ def top_k(
     k: int,
     scale: float = 64.0,
     exclude_own: bool = True,
-    block_rows: int = 8192,
-    block_queries: int = 512,
+    block_rows: int = 131_072,
+    block_queries: int = 4096,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -48,26 +50,26 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     distinct_queries = _quantised(queries, scale, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-    n_blocks, n_groups = rows.count() // block_rows + 1, queries.count() // block_queries + 1
+    n_groups = queries.count() // block_queries + 1
+    n_blocks = max(rows.count() // block_rows + 1, rows.sparkSession.sparkContext.defaultParallelism // n_groups)
 
-    index = build_index(_quantised(rows, scale, id_col, vector_col), n_blocks, block_rows)
+    index = build_index(_quantised(rows, scale, id_col, vector_col), n_blocks)
     groups = distinct_queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_groups)).alias("group"))
     groups = groups.agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    tiles = _for_each(index, "group", n_groups, n_blocks * n_groups).join(
-        _for_each(groups, "block", n_blocks, n_blocks * n_groups).hint("merge"), ["block", "group"]
-    )
+    index, groups = index.withColumn("group", _each_below(n_groups)), groups.withColumn("block", _each_below(n_blocks))
+    tiles = _by_tile(index, n_blocks, n_groups).join(_by_tile(groups, n_blocks, n_groups).hint("merge"), "tile")
     found = map_partitions(tiles, partial(_search, k=k, exclude_own=exclude_own), "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def build_index(vectors: DataFrame, n_blocks: int, block_rows: int) -> DataFrame:
-    """Slice whole-numbered vectors, dealt evenly into blocks, in parts of at most ``block_rows`` rows."""
+def build_index(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """Slice whole-numbered vectors, dealt evenly into blocks. Each row of the result is one small part of a block."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for part in (batch.slice(start, block_rows) for start in range(0, len(batch), block_rows)):
+            for part in (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE)):
                 sliced = BitSlicedIndex.of(part["id"].to_numpy(), to_matrix(part["vector"]))
                 yield {
                     "block": part["block"][:1],
@@ -87,10 +89,14 @@ def _quantised(rows: DataFrame, scale: float, id_col: str, vector_col: str) -> D
     return usable.withColumn("vector", F.transform("vector", lambda component: F.floor(component * scale)))
 
 
-def _for_each(blocks: DataFrame, name: str, count: int, n_tiles: int) -> DataFrame:
-    """A copy of each block for every block of the other kind. A tile is small but much work, so tasks hold few."""
-    copies = blocks.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-    return copies.repartition(tasks_for(n_tiles), "block", "group")
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
+def _by_tile(copies: DataFrame, n_blocks: int, n_groups: int) -> DataFrame:
+    """A tile has few bytes for its work, so tiles are dealt out in turn. Hashing would give some tasks several."""
+    numbered = copies.withColumn("tile", (F.col("block") * n_groups + F.col("group")).cast("int"))
+    return numbered.drop("block", "group").repartitionById(min(n_blocks * n_groups, MAX_TASKS), "tile")
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int, exclude_own: bool) -> Iterator[dict]:

@@ -18,8 +18,7 @@ from shopfloor.sources.folders import Folder, shared_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
-
-_MAX_TASKS = 100_000
+MAX_TASKS = 100_000
 
 type Columns = Mapping[str, object]
 
@@ -87,7 +86,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
 
 def tasks_for(units: int) -> int:
     """How many tasks to deal units of work to, where their size in bytes understates how long they take."""
-    return min(2 * max(units, 1), _MAX_TASKS)
+    return min(2 * max(units, 1), MAX_TASKS)
 
 
 def prepare(spark: SparkSession, schema: str) -> pa.Schema:

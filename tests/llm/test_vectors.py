@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.llm import embedding_dedup, jobs
 from shopfloor.llm.bit_slices import BitSlicedIndex
@@ -11,7 +12,7 @@ from shopfloor.llm.embedding_dedup import Search, near_duplicates
 from shopfloor.llm.hnsw import NO_NODE, Graph
 from shopfloor.llm.top_k import top_k
 from tests.llm.texts import by_sql, smallest_reachable
-from tests.rows import contents
+from tests.rows import contents, executed_plan
 from tests.sql_twins import assert_same_rows
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -47,6 +48,16 @@ class TestTopK:
             expected += [(query, rank, row, -score) for rank, (score, row) in enumerate(best, start=1)]
         assert contents(found) == expected
 
+    def test_a_block_of_several_parts_is_one_tile_that_is_not_shuffled_again(self, spark):
+        vector = F.array(F.col("id") * 7 % 20_011, F.lit(1)).alias("embedding")
+        rows = spark.range(20_000, numPartitions=2).select(F.col("id").alias("vec_id"), vector)
+        asked = range(spark.sparkContext.defaultParallelism)
+        found = top_k(rows, rows.where(F.col("vec_id").isin(*asked)), 2, scale=1, block_queries=1)
+        assert "hashpartitioning(tile" not in executed_plan(found)
+        longest = sorted(range(20_000), key=lambda row: -(row * 7 % 20_011))[:2]
+        expected = [(query, *best) for query in asked for best in enumerate(longest if query else [1, 2], start=1)]
+        assert contents(found, "query_id", "rank", "vec_id") == expected
+
     def test_the_job_equals_its_sql(self, spark, sample_dir):
         expected = by_sql(jobs.nearest_vectors, "embeddings", sample_dir)
         assert_same_rows(jobs.nearest_vectors(spark, sample_dir), expected)
