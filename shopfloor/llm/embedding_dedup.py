@@ -3,7 +3,8 @@
 Equal vectors are merged first. The rest of each group is hashed into shards of bounded size, and every vector queries
 every shard of its group. Each search is audited against brute force and repeated with a wider beam until it passes.
 What it finds is verified in double precision. A pair of shards reports counts and a spanning forest, never its pairs,
-so the output stays linear even where thousands of vectors all link with each other.
+so the output stays linear even where thousands of vectors all link with each other. It reports only on the vectors
+that it links, so a vector without near duplicates costs one stored row however many shards it has queried.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ _PAIRS_AT_ONCE = 1 << 12
 
 _CONTENT = "struct<nodes binary, copies binary, vectors binary, links binary>"
 _SHARD = f"group string, n_shards long, shard long, content {_CONTENT}"
-_FINDINGS = "node long, n_links long, root long, audited_recall double, beam int"
+_FINDINGS = "node long, entry long, n_links long, root long, audited_recall double, beam int"
 
 
 @dataclass(frozen=True)
@@ -96,11 +97,10 @@ def near_duplicates(
         findings = scratch.store("findings", _search_shards(shards, min_cosine, search))
         roots = connected_components(findings.where("node != root").select("node", "root"), scratch)
 
-        totals = findings.groupBy("node").agg(
-            F.sum("n_links").alias("n_links"),
-            F.min("audited_recall").alias("audited_recall"),
-            F.max("beam").alias("beam"),
+        audits = findings.groupBy("entry").agg(
+            F.min("audited_recall").alias("audited_recall"), F.max("beam").alias("beam")
         )
+        totals = findings.groupBy("node", "entry").agg(F.sum("n_links").alias("n_links")).join(audits, "entry")
         linked = nodes.select("node", "key", "id", "copies").join(totals, "node").join(roots, "node", "left")
         linked = scratch.store("linked", linked.withColumn("root", F.coalesce("root", "node")))
         leaders = scratch.store("leaders", linked.groupBy("root").agg(F.min("id").alias("component_id")))
@@ -176,6 +176,7 @@ def _search_shards(shards: DataFrame, min_cosine: float, search: Search) -> Data
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float, search: Search) -> Iterator[dict]:
+    """A shard is known by its ``entry`` node, which is in every report, to record the audit for all of the shard."""
     for tile in rows_of(batches):
         shards = [Shard.read(tile[side], search.degree) for side in ("first", "second") if tile[side].is_valid]
         first, second = shards[0], shards[-1]
@@ -196,8 +197,11 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float, search:
             roots = unite(roots, left, right)
         smallest = nodes.copy()
         np.minimum.at(smallest, roots, nodes)
+        entries = np.concatenate([np.full_like(shard.nodes, shard.nodes[0]) for shard in shards])
         audit = {"audited_recall": np.full(len(nodes), recall), "beam": np.full(len(nodes), beam, np.int32)}
-        yield {"node": nodes, "n_links": n_links, "root": smallest[roots]} | audit
+        findings = {"node": nodes, "entry": entries, "n_links": n_links, "root": smallest[roots]} | audit
+        reported = (n_links > 0) | (nodes == entries) | (second is first)
+        yield {name: values[reported] for name, values in findings.items()}
 
 
 def _ask(asking: Shard, asked: Shard, min_cosine: float, search: Search) -> tuple[np.ndarray, int, float]:
