@@ -1,5 +1,7 @@
 """The operators with their production settings, over a folder of corpus tables. Each reports on every row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from shopfloor.llm.packing import pack
 from shopfloor.llm.repeats import mark_repeats
 from shopfloor.llm.token_counts import count_tokens
 from shopfloor.llm.top_k import top_k
+from shopfloor.llm.training import holds_model
 from shopfloor.llm.url_filter import judge_urls
 from shopfloor.llm.vocabularies import tokenizer_file
 from shopfloor.operators.frames import literal_rows
+from shopfloor.sources.folders import Folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -78,9 +82,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being toxic, whether that rejects it, and the probability of each category."""
-    scored = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir))
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every document's probability of being toxic, whether that rejects it, and the probability of each category.
+
+    A model in ``model_dir`` is used as it is, and needs no labels. Otherwise one is trained, and saved there.
+    """
+    chain = _saved_or_trained(toxicity.ClassifierChain, toxicity_chain, spark, data_dir, model_dir)
+    scored = toxicity.score(read_table(spark, data_dir, "documents"), chain)
     toxic = F.col("toxicity")["toxic"]
     categories = (F.col("toxicity")[name].alias(f"{name}_probability") for name in toxicity.CATEGORY_CUES)
     return scored.select("doc_id", toxic.alias("toxic_score"), (toxic >= MAX_TOXICITY).alias("is_toxic"), *categories)
@@ -102,9 +110,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality, whether that is enough to keep it, and whether its label was held out of training."""
-    scored = quality.score(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every document's quality, whether that is enough to keep it, and whether its label was held out of training.
+
+    A model in ``model_dir`` is used as it is, and needs no labels. Otherwise one is trained, and saved there.
+    """
+    model = _saved_or_trained(quality.QualityModel, quality_model, spark, data_dir, model_dir)
+    scored = quality.score(read_table(spark, data_dir, "documents"), model)
     score = F.col("quality_score")
     predicted = (score >= MIN_QUALITY).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), score.alias("score"), predicted.alias("predicted"))
@@ -145,3 +157,18 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     pieces = pack(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")
+
+
+def _saved_or_trained[Model: (toxicity.ClassifierChain, quality.QualityModel)](
+    kind: type[Model],
+    train: Callable[[SparkSession, str], Model],
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+) -> Model:
+    if model_dir is None:
+        return train(spark, data_dir)
+    folder = Folder(spark, model_dir)
+    if not holds_model(folder):
+        train(spark, data_dir).save(folder)
+    return kind.load(folder)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from shopfloor.llm.arrays import offsets_of, owners_of, to_lists
 from shopfloor.llm.crf import ChainCrf
-from shopfloor.llm.training import SampleLimit, labelled_sample
+from shopfloor.llm.training import SampleLimit, labelled_sample, read_fields, write_fields
 from shopfloor.llm.workers import add_columns, computed, text_bytes
+from shopfloor.sources.folders import Folder
 
 DOCUMENTS_PER_CHAIN = 2
 
@@ -61,6 +62,15 @@ class QualityModel:
     centre: np.ndarray | float = 0.0
     spread: np.ndarray | float = 1.0
 
+    @classmethod
+    def load(cls, folder: Folder) -> "QualityModel":
+        saved = read_fields(folder)
+        field = saved["field"] and ChainCrf(**{name: np.array(values) for name, values in saved["field"].items()})
+        return cls(field, np.array(saved["centre"]), np.array(saved["spread"]))
+
+    def save(self, folder: Folder) -> None:
+        write_fields(self, folder)
+
     def judge(self, texts: pa.Array) -> dict:
         """The ``quality_score`` and the ``line_quality`` of UTF-8 texts."""
         lines = Lines.of(texts.to_pylist())

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.arrays import offsets_of, slices, to_lists
-from shopfloor.llm.training import SampleLimit, labelled_sample, minimize, sigmoid
+from shopfloor.llm.training import SampleLimit, labelled_sample, minimize, read_fields, sigmoid, write_fields
 from shopfloor.llm.words import cut_between_words
 from shopfloor.llm.workers import computed, text_bytes
+from shopfloor.sources.folders import Folder
 
 STEM_BYTES = (4, 5, 6)
 MAX_TERMS = 50_000
@@ -95,6 +96,17 @@ class ClassifierChain:
     categories: tuple[str, ...]
     links: tuple[Link, ...]
 
+    @classmethod
+    def load(cls, folder: Folder) -> "ClassifierChain":
+        def link(terms: list[int], term_weights: list[float], earlier_weights: list[float], intercept: float) -> Link:
+            return Link(np.array(terms, np.uint32), np.array(term_weights), np.array(earlier_weights), intercept)
+
+        saved = read_fields(folder)
+        return cls(tuple(saved["categories"]), tuple(link(**fields) for fields in saved["links"]))
+
+    def save(self, folder: Folder) -> None:
+        write_fields(self, folder)
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """One row per text and one column per category."""
         passages = [list(cut_between_words(text, PASSAGE_BYTES)) for text in texts]

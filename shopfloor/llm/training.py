@@ -1,16 +1,18 @@
-"""What the classifiers share: a bounded sample of labelled texts, and a minimiser for smooth losses."""
+"""What the classifiers share: a bounded sample of labelled texts, a minimiser for smooth losses, and a file format."""
 
+import json
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.workers import text_bytes
-from shopfloor.sources.folders import Scratch
+from shopfloor.sources.folders import Folder, Scratch
 
+_MODEL_FILE = "model.json"
 _REMEMBERED_STEPS = 12
 
 
@@ -49,6 +51,19 @@ def labelled_sample(
     return sample["text"].to_pylist(), np.column_stack([sample[name].to_numpy() for name in names])
 
 
+def write_fields(model: object, folder: Folder) -> None:
+    """Save a dataclass of arrays and numbers as JSON, which keeps every digit and runs no code when it is read."""
+    (folder / _MODEL_FILE).write_text(json.dumps(asdict(model), default=np.ndarray.tolist))
+
+
+def read_fields(folder: Folder) -> dict:
+    return json.loads((folder / _MODEL_FILE).read_text())
+
+
+def holds_model(folder: Folder) -> bool:
+    return (folder / _MODEL_FILE).exists()
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 

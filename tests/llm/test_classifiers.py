@@ -6,12 +6,14 @@ from itertools import pairwise, product
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm import jobs, quality, toxicity
 from shopfloor.llm.crf import ChainCrf
 from shopfloor.llm.training import SampleLimit, labelled_sample
+from shopfloor.sources.folders import Folder
 from tests.llm.texts import prose
 from tests.rows import listed
 
@@ -51,6 +53,26 @@ def test_a_sample_holds_distinct_labelled_texts_within_both_limits(cluttered, fr
     assert len(labelled_sample(docs, labels, ["quality"], SampleLimit(3, 500), "doc_id", "text")[0]) <= 3
 
 
+def test_saved_models_score_a_corpus_without_labels(spark, corpus, tmp_path, chain, line_model, clean_texts):
+    texts = [*clean_texts[:5], "You idiot, you worthless stupid moron.", "BUY!! NOW!! " * 40, ""]
+    unlabelled, encoded = corpus(documents={"doc_id": range(8), "text": texts}), [text.encode() for text in texts]
+    chain.save(Folder(spark, f"{tmp_path}/chain"))
+    line_model.save(Folder(spark, f"{tmp_path}/field"))
+    toxic = listed(jobs.toxicity_scores(spark, unlabelled, f"{tmp_path}/chain"), "toxic_score")
+    assert toxic == pytest.approx(chain.probabilities(encoded)[:, -1], rel=1e-12)
+    good = listed(jobs.quality_scores(spark, unlabelled, f"{tmp_path}/field"), "score")
+    assert good == pytest.approx(line_model.judge(pa.array(encoded))["quality_score"], rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "job, column, expected", [(jobs.toxicity_scores, "toxic_score", 0.0), (jobs.quality_scores, "score", 1.0)]
+)
+def test_a_first_run_saves_its_model_even_if_it_saw_nothing_bad(spark, corpus, tmp_path, job, column, expected):
+    folder = corpus(documents={"doc_id": [1], "text": ["Fine."]}, labels={"doc_id": [1], "quality": [1], "toxic": [0]})
+    assert listed(job(spark, folder, f"{tmp_path}/model"), column) == [expected]
+    assert (tmp_path / "model" / "model.json").exists()
+
+
 class TestToxicity:
     def test_held_out_documents_are_told_apart(self, sample, chain):
         docs, labels = sample
