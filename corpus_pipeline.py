@@ -4,7 +4,7 @@ Every stage takes a session, the documents that the stage before it kept, and th
 labelled documents train the two classifiers. All but the last return the columns that they were given, extra ones
 included, and an empty table passes through all of them.
 
-    python corpus_pipeline.py /data/corpus /data/sequences
+    python corpus_pipeline.py /data/corpus /data/packed
 """
 
 import argparse
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import jobs
+from shopfloor.llm.packing import assemble
 from shopfloor.llm.quality import drop_poor
 from shopfloor.llm.repeats import remove_repeats
 from shopfloor.llm.simhash import drop_near_duplicates
@@ -71,12 +72,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir))
 
 
+def export(spark: SparkSession, corpus: str, output: str, pad_id: int = 0) -> None:
+    """Write ``sequences``, the padded ids that a trainer reads, and ``pieces``, which trace them to their documents."""
+    pieces = run(spark, corpus)
+    assemble(pieces, pad_id, jobs.SEQUENCE_TOKENS).write.parquet(f"{output}/sequences")
+    pieces.drop("ids").write.parquet(f"{output}/pieces")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the sequences and their pieces")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up the last sequence")
     chosen = parser.parse_args()
-    run(build_session(), chosen.corpus).write.parquet(chosen.output)
+    export(build_session(), chosen.corpus, chosen.output, chosen.pad_id)
 
 
 if __name__ == "__main__":
