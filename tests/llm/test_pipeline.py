@@ -1,7 +1,9 @@
 """The pipeline's stages one after the other, on cases planted among clean documents."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -52,6 +54,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, clutter
     assert set(listed(corpus_pipeline.pack_sequences(spark, docs, sample_dir), "doc_id")) == set(left)
 
 
+def test_exported_pieces_trace_every_id_of_the_sequences(spark, samples, tmp_path):
+    corpus_pipeline.export(spark, str(samples / "sf0.001"), str(tmp_path))
+    sequences, pieces = (spark.read.parquet(f"{tmp_path}/{name}").collect() for name in ("sequences", "pieces"))
+    ids = {sequence.sequence_id: np.array(sequence.ids, "<u4") for sequence in sequences}
+    assert sum(piece.length for piece in pieces) == sum(sequence.n_tokens for sequence in sequences) > 0
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][piece.offset : piece.offset + piece.length]) == piece.ids_crc32
+
+
 def test_an_empty_corpus_passes_through(spark, frame, tmp_path):
     frame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
