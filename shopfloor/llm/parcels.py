@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from shopfloor.llm.arrays import mixed, run_offsets
+from shopfloor.llm.workers import MAX_TASKS
 
 PARCELS = "node long, packed binary"
 
@@ -37,8 +38,10 @@ class Network:
 
     @classmethod
     def of(cls, nodes: int, fan_out: int, cores: int) -> "Network":
+        """A task takes its nodes one by one, so a huge network gets longer tasks, not more than Spark can track."""
         hops = next(hops for hops in count(1) if fan_out**hops >= nodes)
-        return cls(math.ceil(nodes ** (1 / hops)), hops, max(math.ceil(nodes / _NODES_PER_TASK), min(nodes, cores)))
+        tasks = max(math.ceil(nodes / _NODES_PER_TASK), min(nodes, cores))
+        return cls(math.ceil(nodes ** (1 / hops)), hops, min(tasks, MAX_TASKS))
 
     @property
     def nodes(self) -> int:

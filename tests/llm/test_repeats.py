@@ -69,6 +69,12 @@ def test_no_sender_addresses_more_nodes_than_the_fan_out():
     assert sorted(unpack(parcels["packed"].to_pylist(), 1)[0]) == records[0].tolist()
 
 
+def test_tasks_follow_the_nodes_up_to_a_ceiling():
+    networks = [Network.of(nodes, fan_out=2048, cores=8) for nodes in (3, 10, 1000, 10**8)]
+    assert [network.tasks for network in networks] == [3, 8, 500, 100_000]
+    assert networks[-1].nodes >= 10**8
+
+
 def test_pairs_are_told_apart_even_if_their_hashes_collide(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "_hash", lambda first, second: np.zeros(len(first), np.uint64))
     order, ties = prefix_doubling.sort_pairs(np.array([1, 2, 1, 1, 2]), np.array([7, 7, 8, 7, 7]))
