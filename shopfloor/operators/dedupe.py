@@ -6,8 +6,9 @@ one row per partition to the task that decides.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shopfloor.functions.columns import ColumnOrName
 
@@ -50,6 +51,20 @@ def thin_floods(rows: DataFrame, keys: Sequence[str], least: str) -> DataFrame:
     return rows.join(F.broadcast(floods), superseded, "left_anti").unionByName(floods)
 
 
+def key_bitmaps(rows: DataFrame, key: str, place: Column) -> DataFrame:
+    """Exactly which keys occur in each ``place``: per ``word`` of keys, their ``bits`` and their ``row_count``.
+
+    A word stands for 64 neighbouring integers, or for a single key of any other type. Serial ids thus shuffle next
+    to nothing, and scattered ones no more than their keys.
+    """
+    word, bit = F.col(key), F.lit(1).cast("long")
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        bit = F.call_function("shiftleft", bit, F.coalesce(word.bitwiseAND(63).cast("int"), F.lit(0)))
+        word = F.shiftright(word.cast("long"), 6)
+    words = rows.groupBy(word.alias("word"), place.alias("place"))
+    return words.agg(F.bit_or(bit).alias("bits"), F.count("*").alias("row_count"))
+
+
 def collapse_resubmissions(rows: DataFrame, submission: Sequence[str]) -> DataFrame:
     """Merge rows that differ only in the ``submission`` columns, keeping the least of those, in that order.
 

@@ -6,6 +6,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many ids with their keys or aliases take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 250_000
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: Literal["left", "inner"] = "left"
@@ -22,3 +25,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else on
     copies = {f"_lookup_{key}": F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
     return rows.withColumns(copies).join(details.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
+
+
+def can_broadcast(details: DataFrame) -> bool:
+    """Whether a count, rather than Spark's estimate, shows that a few short columns of these rows fit a broadcast."""
+    is_allowed = not details.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and details.count() <= MAX_BROADCAST_ROWS

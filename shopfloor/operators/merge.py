@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import SECOND
 from shopfloor.operators.dedupe import drop_copies, newest_per_key
-from shopfloor.operators.frames import bounds
-from shopfloor.sources.tables import MonthlyTable, StagedRows, Table
+from shopfloor.operators.frames import bounds, union_all
+from shopfloor.operators.lookup import MAX_BROADCAST_ROWS
+from shopfloor.sources.tables import DailyTable, MonthlyTable, StagedRows, Table
 
 
 def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
@@ -40,9 +41,13 @@ def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_
     changes = staged.rows
     if not isinstance(table, MonthlyTable):
         table.rewrite(merge_rows(table.read(), changes, keys, newest_by))
-    elif losing := table.parts_of(stored_with_keys(table, changes, keys)):
-        parts = losing | table.staged_parts(staged)
-        table.rewrite_parts(merge_rows(table.read_parts(parts), changes, keys, newest_by), parts)
+    elif losing := table.rows_per_part(matched := stored_with_keys(table, changes, keys)):
+        parts = losing.keys() | table.staged_parts(staged)
+        if sum(losing.values()) <= MAX_BROADCAST_ROWS:
+            merged = _merge_few(table.read_parts(parts), changes, matched, keys, newest_by)
+        else:
+            merged = merge_rows(table.read_parts(parts), changes, keys, newest_by)
+        table.rewrite_parts(merged, parts)
     else:
         table.append_staged(staged)
 
@@ -64,7 +69,23 @@ def absent_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame
 def stored_with_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that have the key of one of ``rows``. A batch of rising new ids needs no join for that."""
     near = _stored_near(table, rows, keys)
-    return near.limit(0) if near.select(*keys).isEmpty() else near.join(rows, list(keys), "left_semi")
+    if near.select(*keys).isEmpty():
+        return near.limit(0)
+    if isinstance(table, DailyTable):
+        in_doubt = table.in_parts(table.parts_sharing(near, rows, keys))
+        near, rows = near.where(in_doubt), rows.where(in_doubt)
+    return near.join(rows, list(keys), "left_semi")
+
+
+def _merge_few(
+    stored: DataFrame, changes: DataFrame, matched: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """``merge_rows`` where only the keys of a few ``matched`` rows, or null ones, can be on both sides."""
+    shared = F.broadcast(matched.select(*keys).distinct().withColumn("_is_shared", F.lit(True)))
+    competes = F.greatest(F.col("_is_shared").isNotNull(), *(F.col(key).isNull() for key in keys))
+    sides = [rows.join(shared, list(keys), "left") for rows in (stored, changes)]
+    winners = merge_rows(*(side.where(competes) for side in sides), keys, newest_by)
+    return union_all([winners, *(side.where(~competes) for side in sides)]).select(*changes.columns)
 
 
 def _stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from shopfloor import codes
 from shopfloor.clock import EPOCH, day_of
 from shopfloor.functions.dates import utc_date
 from shopfloor.operators.frames import bounds, union_all
+from shopfloor.operators.lookup import can_broadcast
 from shopfloor.operators.merge import insert_if_absent
 from shopfloor.sources.catalog import READINGS, TableSpec
 from shopfloor.sources.extracts import Source
@@ -89,6 +90,8 @@ class LateData:
             is_recent = F.col(column) > mark - timedelta(hours=self.lookback_hours)
             candidates.append(behind.where(is_recent).subtract(stored.where(is_recent)))
         if self.reread_open and spec.closed_by:
+            if can_broadcast(once_open := stored.where(F.col(spec.closed_by).isNull()).select(spec.key)):
+                behind, stored = (rows.join(F.broadcast(once_open), spec.key, "left_semi") for rows in (behind, stored))
             states = stored.groupBy(spec.key).agg(F.count(spec.closed_by).alias("closings"))
             still_open = states.where(F.col("closings") == 0)
             now, before = (rows.join(still_open, spec.key, "left_semi") for rows in (behind, stored))

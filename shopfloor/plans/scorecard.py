@@ -1,5 +1,7 @@
 """Gold: one row per machine and day with its output, downtime, quality and energy, kept current from silver."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from shopfloor.functions.business import is_complete, is_production_sample
 from shopfloor.functions.columns import named
 from shopfloor.functions.dates import start_of_day, utc_date
 from shopfloor.kpis.selection import EVERYTHING, Selection
-from shopfloor.operators.frames import decimals_as_doubles, union_all
+from shopfloor.operators.frames import decimals_as_doubles, literal_rows, union_all
 from shopfloor.plans.bronze import LateData
 from shopfloor.plans.lake import Lake, run_etl
 from shopfloor.sources.catalog import INSPECTIONS, ORDERS, READINGS, STOPS
@@ -24,29 +26,44 @@ DATED_BY = {
     READINGS: "reading_timestamp",
 }
 
+_TELEMETRY_FIGURES = "machine_id string, kpi_date date, energy_kwh double, reading_count bigint"
+
 
-def daily_scorecard(orders: DataFrame, stops: DataFrame, inspections: DataFrame, readings: DataFrame) -> DataFrame:
-    """The figures of every machine-day on which an order was completed or anything else was recorded."""
+def daily_scorecard(
+    orders: DataFrame, stops: DataFrame, inspections: DataFrame, readings: DataFrame, settled: DataFrame | None = None
+) -> DataFrame:
+    """The figures of every machine-day on which an order was completed or anything else was recorded.
+
+    ``settled`` holds earlier scorecard rows of days that ``readings`` leaves out. Their telemetry figures are kept.
+    """
+    if settled is None:
+        settled = literal_rows(readings.sparkSession, [], _TELEMETRY_FIGURES)
+    kept = settled.where(F.col("reading_count") > 0).select("machine_id", "kpi_date", "energy_kwh", "reading_count")
     sampled = {name: F.when(is_production_sample(), F.col(name)) for name in ("defects_found", "sample_size")}
     energy = F.when(is_measurement(), values_of("power")).cast(READINGS.schema["value"].dataType)
+    # Other sensors are only counted, so neither their values nor the order of their writes need be shuffled.
+    write_order = F.when(F.col("sensor_type") == "power", F.col("reading_id")).otherwise(0)
+    power_only = {"value": values_of("power"), "reading_id": write_order, "is_anomaly_flagged": F.lit(False)}
     events = {
         ORDERS: (orders.where(is_complete() & F.col("actual_end").isNotNull()), ["good_units"]),
         STOPS: (stops, ["downtime_minutes", F.col("downtime_end").isNull().alias("is_open")]),
         INSPECTIONS: (inspections, named(sampled)),
-        READINGS: (first_writes(readings), [energy.alias("kwh"), "sensor_type"]),
+        READINGS: (first_writes(readings.withColumns(power_only)), [energy.alias("kwh"), "sensor_type"]),
     }
     dated = union_all(
         rows.select("machine_id", utc_date(DATED_BY[spec]).alias("kpi_date"), *amounts)
         for spec, (rows, amounts) in events.items()
     )
     return decimals_as_doubles(
-        dated.groupBy("machine_id", "kpi_date").agg(
+        union_all([dated, kept])
+        .groupBy("machine_id", "kpi_date")
+        .agg(
             sum_or_zero("good_units").alias("good_units"),
             sum_or_zero("downtime_minutes").alias("downtime_minutes"),
             F.count_if("is_open").alias("open_stops"),
             ratio(F.sum("defects_found"), F.sum("sample_size")).alias("defect_rate"),
-            sum_or_zero("kwh").alias("energy_kwh"),
-            F.count("sensor_type").alias("reading_count"),
+            (sum_or_zero("kwh") + sum_or_zero("energy_kwh")).alias("energy_kwh"),
+            (F.count("sensor_type") + sum_or_zero("reading_count")).alias("reading_count"),
         )
     )
 
@@ -65,7 +82,7 @@ class Scorecard:
         self.refresh()
 
     def refresh(self) -> None:
-        """Recompute the months in which silver has changed."""
+        """Recompute the months in which silver has changed, and of their telemetry only the days that have."""
         self._lake.refresh(self._table, DATED_BY, self._compute)
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
@@ -74,5 +91,16 @@ class Scorecard:
 
     def _compute(self, months: set[int]) -> DataFrame:
         ended = self._lake.current(ORDERS).where(month_at(DATED_BY[ORDERS]).isin(*months))
-        others = (self._lake.read_months(spec, months) for spec in (STOPS, INSPECTIONS, READINGS))
-        return daily_scorecard(ended, *others)
+        stops, inspections, readings = (self._lake.read_months(spec, months) for spec in (STOPS, INSPECTIONS, READINGS))
+        if not (days := self._settled_days(readings)):
+            return daily_scorecard(ended, stops, inspections, readings)
+        changed = readings.where(~utc_date(DATED_BY[READINGS]).isin(days))
+        settled = self._table.read_months(months).where(F.col("kpi_date").isin(days))
+        return daily_scorecard(ended, stops, inspections, changed, settled)
+
+    def _settled_days(self, readings: DataFrame) -> list[date]:
+        """The days of which the stored scorecard has seen every reading."""
+        if not (followed := self._table.progress(READINGS.name)):
+            return []
+        days = readings.groupBy(utc_date(DATED_BY[READINGS])).agg(F.max(self._lake.changed_at) <= followed)
+        return [day for day, is_settled in days.collect() if is_settled]

@@ -10,7 +10,7 @@ from shopfloor import codes
 from shopfloor.clock import EPOCH
 from shopfloor.functions.business import stop_category, yield_pct
 from shopfloor.operators.cleaning import enforce_types, fill_missing, normalize_names
-from shopfloor.operators.dedupe import drop_copies, newest_per_key
+from shopfloor.operators.dedupe import first_per_key
 from shopfloor.operators.merge import upsert_staged
 from shopfloor.plans.bronze import FEED_PREFIX, LOADED_AT, SOURCE, BronzeTable
 from shopfloor.sources.catalog import ORDERS, READINGS, STOPS, TableSpec
@@ -53,11 +53,14 @@ REFINEMENTS: dict[TableSpec, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def clean(spec: TableSpec, bronze_rows: DataFrame) -> DataFrame:
-    """Normalise the column names, keep the newest row per key and apply the table's own refinement."""
+def clean(spec: TableSpec, bronze_rows: DataFrame, dealt_for: Table | None = None) -> DataFrame:
+    """Normalise the column names, keep the newest row per key and apply the table's own refinement.
+
+    With ``dealt_for``, the rows come out spread over tasks as that table's files need.
+    """
     rows = normalize_names(bronze_rows)
-    versions = [name for name in _version_columns(spec) if name in rows.columns]
-    rows = newest_per_key(rows, [spec.key], versions) if versions else drop_copies(rows, [spec.key])
+    order = [F.desc(name) for name in _version_columns(spec) if name in rows.columns] or [spec.key]
+    rows = dealt_for.deal(rows, [spec.key], order) if dealt_for else first_per_key(rows, [spec.key], order)
     return REFINEMENTS[spec](rows) if spec in REFINEMENTS else rows
 
 
@@ -68,7 +71,7 @@ def check(spec: TableSpec, rows: DataFrame, strict: bool = False) -> None:
 
 def rebuild(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool = False) -> None:
     """Replace a silver table. Rows that fail a strict check are never published."""
-    with silver.stage(clean(spec, bronze_rows)) as staged:
+    with silver.stage(clean(spec, bronze_rows, silver), is_dealt=True) as staged:
         check(spec, staged.rows, strict)
         silver.replace_by_staged(staged)
 
@@ -91,7 +94,7 @@ def catch_up(bronze: BronzeTable, silver: Table, strict: bool = False) -> None:
 
 def merge(spec: TableSpec, bronze_rows: DataFrame, silver: Table, strict: bool = False) -> None:
     """Clean and check stamped rows, and put them in place of older ones with their keys."""
-    with silver.stage(clean(spec, bronze_rows)) as staged:
+    with silver.stage(clean(spec, bronze_rows, silver), is_dealt=True) as staged:
         check(spec, staged.rows, strict)
         upsert_staged(silver, staged, spec.identity, _version_columns(spec))
 

@@ -7,7 +7,7 @@ finishes the change. A restart therefore neither loses nor doubles rows.
 
 import json
 import posixpath
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 from shopfloor.clock import day_of
 from shopfloor.functions.columns import ColumnOrName, as_column
 from shopfloor.functions.dates import date_key, utc_date
+from shopfloor.operators.dedupe import first_per_key, key_bitmaps
 from shopfloor.operators.frames import bounds, literal_rows
+from shopfloor.operators.sizing import MIN_ROWS_PER_TASK, tasks_for
 from shopfloor.session import map_concurrently
 from shopfloor.sources.catalog import READINGS, TableSpec
 from shopfloor.sources.folders import Folder, OwnFolder
@@ -30,6 +32,9 @@ MONTH = "stored_month"
 DAY = "stored_day"
 UNDATED = 0
 
+# How files are compressed, unless the session has chosen a codec itself.
+CODEC = "zstd"
+
 # A change keeps its rows in "written". A marker named for its kind commits it, and is later renamed to "done".
 _WRITTEN = "written"
 _RECEIPTS = "receipts"
@@ -120,9 +125,9 @@ class Table:
         _overwrite(self._writer(rows), self.path)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, is_dealt: bool = False) -> None:
         """Add all of the rows or none. An empty batch changes nothing."""
-        with self.stage(rows) as staged:
+        with self.stage(rows, is_dealt) as staged:
             self.append_staged(staged)
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
@@ -136,13 +141,20 @@ class Table:
         with self.stage(rows) as staged:
             self.replace_by_staged(staged)
 
+    def deal(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> DataFrame:
+        """One row per key, the first in ``order`` or else any, spread over tasks as the table's files need."""
+        return self._dealt(first_per_key(rows, keys, order or keys))
+
     @contextmanager
-    def stage(self, rows: DataFrame) -> Iterator[StagedRows]:
-        """Compute rows once, into files of the table's layout, to inspect them before they are added."""
+    def stage(self, rows: DataFrame, is_dealt: bool = False) -> Iterator[StagedRows]:
+        """Compute rows once, into files of the table's layout, to inspect them before they are added.
+
+        ``is_dealt`` saves a shuffle for rows that come from ``deal``, or from the files of a table with this layout.
+        """
         self.recover()
         change = OwnFolder(self._pending)
         try:
-            self._writer(rows).parquet((change / _WRITTEN).path)
+            self._writer(rows, is_dealt).parquet((change / _WRITTEN).path)
             yield StagedRows(change, rows.schema, bool(self._folders))
         finally:
             if _COMMITTED.isdisjoint(change.names()):
@@ -185,14 +197,20 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, is_dealt: bool = False) -> DataFrameWriter:
         self.schema = rows.schema
-        return self._arranged(rows.withColumns(self._folders)).write.partitionBy(*self._folders)
+        arranged = self._sorted((rows if is_dealt else self._dealt(rows)).withColumns(self._folders))
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", CODEC)
+        return arranged.write.option("compression", codec).partitionBy(*self._folders)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         """The rows as they are to be spread over files."""
         return rows
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """The rows of each task in the order in which they are to be written."""
+        return rows
+
     def _commit(self, staged: StagedRows, kind: str) -> None:
         if kind != _APPEND:
             (staged.change / _SCHEMA).write_text(staged.schema.json())
@@ -269,12 +287,49 @@ class MonthlyTable(Table):
     def parts_of(self, rows: DataFrame) -> set[int]:
         return {part for (part,) in rows.select(self._part).distinct().collect()}
 
+    def rows_per_part(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._part).count().collect())
+
     def staged_parts(self, staged: StagedRows) -> set[int]:
         return set(self._part_folders(staged.change / _WRITTEN))
 
     def read_parts(self, parts: Collection[int]) -> DataFrame:
         return self._read_folders(F.col(self.part_column).isin(*parts))
 
+    def in_parts(self, parts: Collection[int]) -> Column:
+        """Whether a row belongs in one of these parts."""
+        return self._part.isin(*parts)
+
+    def parts_sharing(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> set[int]:
+        """The parts outside of which neither frame has a key of the other, judged by the first key column."""
+        old, new = (key_bitmaps(side, keys[0], self._part) for side in (stored, rows))
+        new = new.select("word", F.col("place").alias("new_place"), F.col("bits").alias("new_bits"))
+        shared = old.join(new, "word").where(F.col("bits").bitwiseAND(F.col("new_bits")) != 0)
+        if self.time_column in keys:
+            shared = shared.where(F.col("place") == F.col("new_place"))
+        return {part for (part,) in shared.select(F.explode(F.array("place", "new_place"))).distinct().collect()}
+
+    def deal(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> DataFrame:
+        """One shuffle, into ranges of day and key, both finds the repeats and lays out the files.
+
+        The keys are surveyed first. If one occurs on several days, or so often that it would fill a task, the rows
+        are thinned out and shuffled by key before they are dealt out by day.
+        """
+        words = key_bitmaps(rows, keys[0], self._day).groupBy("word")
+        words = words.agg(
+            F.sum("row_count").alias("row_count"),
+            F.max("row_count").alias("crowd"),
+            (F.sum(F.bit_count("bits")) > F.bit_count(F.bit_or("bits"))).alias("spans_days"),
+        )
+        row_count, crowd, spans_days = words.agg(F.sum("row_count"), F.max("crowd"), F.max("spans_days")).first()
+        if not row_count:
+            return rows.limit(0)
+        tasks = tasks_for(self.spark, row_count)
+        if crowd > max(row_count / tasks, MIN_ROWS_PER_TASK) or (spans_days and self.time_column not in keys):
+            return super().deal(rows, keys, order)
+        ranges = rows.withColumn(DAY, self._day).repartitionByRange(tasks, DAY, *keys)
+        return first_per_key(ranges, [*keys, DAY], order or keys).select(*rows.columns)
+
     def rewrite_parts(self, rows: DataFrame, parts: Collection[int]) -> None:
         """Make ``rows``, which are written once, the whole contents of ``parts``."""
         with self.stage(rows) as staged:
@@ -288,9 +343,11 @@ class MonthlyTable(Table):
             folders = [f"{month}/{day}" for month in folders for day in (root / month).names()]
         return {_number_of(folder): folder for folder in folders}
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        by_day = rows.withColumn(DAY, self._day).hint("rebalance", DAY).select(*rows.columns)
-        return by_day.sortWithinPartitions(*self._folders, self._instant)
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DAY, self._day).hint("rebalance", DAY).select(*rows.columns)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._folders, self._instant)
 
     def _latest_first(self, column: str) -> Iterator[DataFrame]:
         if column == self.time_column:
