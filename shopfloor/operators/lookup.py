@@ -31,3 +31,8 @@ def can_broadcast(details: DataFrame) -> bool:
     """Whether a count, rather than Spark's estimate, shows that a few short columns of these rows fit a broadcast."""
     is_allowed = not details.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return is_allowed and details.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(details: DataFrame) -> DataFrame:
+    """Mark narrow ``details`` for a broadcast if ``can_broadcast``, which spares the other side of a lookup a sort."""
+    return F.broadcast(details) if can_broadcast(details) else details

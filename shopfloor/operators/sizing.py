@@ -3,6 +3,8 @@
 Spark sizes tasks by compressed bytes, and telemetry takes ten to thirty times as many in memory.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks for each to sort or group its share of the rows in memory, and to keep the cores busy.
@@ -18,3 +22,16 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     """
     busy = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
     return max(2, busy, ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+@contextmanager
+def scans_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Within the block, read files in ``tasks_for`` so many rows, unless the session has chosen a number itself."""
+    if spark.conf.get(_SCAN_TASKS, None):
+        yield
+        return
+    spark.conf.set(_SCAN_TASKS, max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SCAN_TASKS)

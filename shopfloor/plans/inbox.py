@@ -16,6 +16,7 @@ from shopfloor import codes
 from shopfloor.conform.identity import ALIAS_COLUMNS, resolve_machines
 from shopfloor.functions.dates import key_date, shifted, utc_date
 from shopfloor.operators.frames import labelled, union_all
+from shopfloor.operators.lookup import broadcast_if_few
 from shopfloor.operators.merge import insert_if_absent
 from shopfloor.plans import bronze, silver
 from shopfloor.plans.imports import INSPECTION_RULES, WORK_ORDER_RULES
@@ -101,7 +102,7 @@ def _take_delivery(lake: Lake, spec: TableSpec, name: str, rows: DataFrame) -> N
         insert_if_absent(lake.quarantine(spec), identified.where(F.col(REASONS).isNotNull()), ["record_hash"])
         accepted = judged.where(F.col(REASONS).isNull())
         if spec in ALIAS_COLUMNS:
-            accepted = resolve_machines(accepted, lake.current(MACHINES), ALIAS_COLUMNS[spec])
+            accepted = resolve_machines(accepted, broadcast_if_few(lake.current(MACHINES)), ALIAS_COLUMNS[spec])
         silver.merge(spec, accepted.select(*bronze.stamped_schema(spec).names), lake.silver(spec))
         landed.append_staged(staged, receipt=name)
 

@@ -28,6 +28,7 @@ class Lake(Source):
     root: str
     name: str = "silver"
     changed_at = bronze.LOADED_AT
+    has_daily_files = True
 
     def bronze(self, spec: TableSpec) -> bronze.BronzeTable:
         return bronze.BronzeTable(self.spark, f"{self.root}/bronze", spec)

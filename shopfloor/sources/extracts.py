@@ -17,10 +17,12 @@ class Source(ABC):
     """Anything that delivers the operational tables. ``name`` is recorded on the rows loaded from it.
 
     If the source stamps each row with the time at which it last changed there, ``changed_at`` names that column.
+    ``has_daily_files`` tells that each of its telemetry files holds a single day.
     """
 
     name: str
     changed_at: ClassVar[str | None] = None
+    has_daily_files: ClassVar[bool] = False
 
     @abstractmethod
     def raw(self, spec: TableSpec) -> DataFrame:

@@ -1,17 +1,20 @@
 """The stored warehouse, and the loads that keep it current."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.dimensions import new_versions, versioned_dimension, with_stable_keys
 from shopfloor.operators.frames import bounds, union_all
+from shopfloor.operators.lookup import can_broadcast
 from shopfloor.operators.merge import upsert, upsert_staged
+from shopfloor.operators.sizing import scans_sized_for
 from shopfloor.session import map_concurrently
 from shopfloor.sources import catalog
 from shopfloor.sources.extracts import Source
-from shopfloor.sources.tables import Table, table_for
+from shopfloor.sources.tables import StagedRows, Table, table_for
 from shopfloor.warehouse import calendar, facts, partners, staging
 
 FIXED_DIMENSIONS = {"dim_date": calendar.dim_date, "dim_time": calendar.dim_time}
@@ -149,7 +152,7 @@ class Warehouse:
         is_noted = column != spec.dated_by
         if not full_refresh and (mark := table.progress(column) if is_noted else table.high_water_mark(column)):
             changed = changed.where(F.col(column) > mark) if source.changed_at else source.current(spec, after=mark)
-        with table.stage(self._fact_rows(model, source, changed)) as staged:
+        with self._stage_fact(model, source, changed) as staged:
             reached = is_noted and bounds(changed if source.changed_at else staged.rows, [column])[column].greatest
             if full_refresh:
                 table.replace_by_staged(staged)
@@ -158,6 +161,19 @@ class Warehouse:
         if reached:
             table.record_progress(column, reached)
 
+    @contextmanager
+    def _stage_fact(self, model: str, source: Source, changed: DataFrame) -> Iterator[StagedRows]:
+        """Telemetry that lies in files by day already is keyed without a shuffle, if the machines can be broadcast."""
+        table = self.tables[model]
+        if model == "fact_sensor_readings" and source.has_daily_files and can_broadcast(self["dim_machine"]):
+            rows = facts.sensor_readings(staging.readings(changed), F.broadcast(self["dim_machine"]))
+            scanned = source.current(catalog.READINGS).count()
+            with scans_sized_for(self.spark, scanned), table.stage(rows, is_dealt=True) as staged:
+                yield staged
+        else:
+            with table.stage(self._fact_rows(model, source, changed)) as staged:
+                yield staged
+
     def _fact_rows(self, model: str, source: Source, changed: DataFrame | None = None) -> DataFrame:
         """All rows of a fact that is rebuilt, or those of an incremental one for its ``changed`` source rows."""
         dimensions = [self[dimension] for dimension in DIMENSIONS_OF[model]]

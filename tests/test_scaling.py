@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import merge
 from shopfloor.plans import scorecard
-from shopfloor.plans.lake import Lake
-from shopfloor.sources.catalog import READINGS, STOPS
+from shopfloor.plans.lake import Lake, run_etl
+from shopfloor.sources.catalog import MACHINES, READINGS, STOPS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import DailyTable
-from tests.rows import MORNING, after, contents, executed_plan, reading, stop
+from shopfloor.warehouse.build import Warehouse
+from tests.rows import MORNING, after, contents, executed_plan, machine, reading, stop
 
 DAY = 24 * 60
 
@@ -66,3 +67,13 @@ def test_an_upsert_is_the_same_for_few_and_for_many_matches(spark, frame, tmp_pa
     with mock.patch.object(merge, "MAX_BROADCAST_ROWS", few):
         merge.upsert(table, changes, ["id"], ["version"])
     assert contents(table.read(), "id", "version") == [(None, 2), (1, 2), (2, 5), (3, 1), (4, 2)]
+
+
+def test_telemetry_goes_from_silver_to_its_fact_without_a_shuffle(spark, plant, lake, tmp_path, shuffles_into):
+    rows = [reading(1), reading(2, after(DAY), machine_id="M9")]
+    run_etl(Extracts(spark, plant({READINGS: rows, MACHINES: [machine()]})), lake, specs=[MACHINES, READINGS])
+    warehouse, settings = Warehouse(spark, f"{tmp_path}/warehouse"), spark.conf.getAll
+    warehouse.build(lake, ["dim_machine", "fact_sensor_readings"])
+    assert contents(warehouse["fact_sensor_readings"], "reading_id", "machine_key") == [(1, 1), (2, None)]
+    assert shuffles_into("fact_sensor_readings") == [0]
+    assert spark.conf.getAll == settings
