@@ -55,7 +55,19 @@ def upsert_staged(table: Table, staged: StagedRows, keys: Sequence[str], newest_
 def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each key that the table lacks. Stored rows never change."""
     table.recover()
-    table.append(absent_rows(table, rows, keys))
+    if isinstance(table, DailyTable):
+        append_unseen(table, rows, keys, _stored_near(table, rows, keys) if table.exists() else None)
+    else:
+        table.append(absent_rows(table, rows, keys))
+
+
+def append_unseen(table: DailyTable, rows: DataFrame, keys: Sequence[str], seen: DataFrame | None) -> None:
+    """Append one row for each key that ``seen`` lacks. Only the days on which both may have a key are joined."""
+    if seen is not None and (days := table.parts_sharing(seen, rows, keys)):
+        in_doubt = table.in_parts(days)
+        unseen = drop_copies(rows.where(in_doubt), keys).join(seen.where(in_doubt), list(keys), "left_anti")
+        rows = rows.where(~in_doubt).unionByName(unseen)
+    table.append(table.deal(rows, keys), is_dealt=True)
 
 
 def absent_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

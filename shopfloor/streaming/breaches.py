@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.functions.dates import DAY, floor_time, micros, shifted
 from shopfloor.operators.frames import literal_rows
-from shopfloor.operators.lookup import lookup
+from shopfloor.operators.lookup import can_broadcast, lookup
 from shopfloor.operators.merge import insert_if_absent
 from shopfloor.sources.catalog import READINGS
 from shopfloor.sources.folders import Scratch
@@ -47,16 +47,20 @@ class LiveBreaches:
             outdated = scratch.store("outdated", lookup(self._runs.read(), reach, SENSOR, "inner").where(overlaps))
             spans = reach.union(outdated.select(*_RUN, "run_end")).groupBy(*SENSOR)
             spans = scratch.store("spans", spans.agg(F.min("opens").alias("opens"), F.max("closes").alias("closes")))
-            found = scratch.store("found", breach_runs(self._readings_within(spans), self._machines))
+            found = scratch.store("found", breach_runs(self._readings_within(spans, scratch), self._machines))
 
             if months := self._runs.months_of(found.select(*_RUN).union(outdated.select(*_RUN))):
                 runs = self._runs.read_months(months).join(outdated, _RUN, "left_anti").unionByName(found)
                 self.alarms.rewrite_months(runs.where(is_sustained()), months)
                 self._runs.rewrite_months(runs, months)
 
-    def _readings_within(self, spans: DataFrame) -> DataFrame:
+    def _readings_within(self, spans: DataFrame, scratch: Scratch) -> DataFrame:
+        """These are scanned several times, so a lookup that has to shuffle them is done once and stored."""
         days = F.sequence(F.unix_micros(floor_time("opens", DAY)), F.unix_micros("closes"), F.lit(micros(DAY)))
         midnights = spans.select(F.explode(F.transform(days, F.timestamp_micros)).alias(READINGS.dated_by))
         stored = self._readings.read_parts(self._readings.parts_of(midnights))
         within = F.col("reading_timestamp").between(F.col("opens"), F.col("closes"))
-        return lookup(stored, spans, SENSOR, "inner").where(within)
+        if can_broadcast(spans):
+            return lookup(stored, F.broadcast(spans), SENSOR, "inner").where(within)
+        needed = [READINGS.key, *SENSOR, "reading_timestamp", "value", "is_anomaly_flagged"]
+        return scratch.store("readings", lookup(stored, spans, SENSOR, "inner").where(within).select(*needed))

@@ -12,6 +12,7 @@ from shopfloor.functions.dates import HOUR, MINUTE, SECOND, elapsed, floor_time
 from shopfloor.operators.dedupe import newest_per_key, thin_floods
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.series import find_gaps
+from shopfloor.operators.sizing import tasks_for
 
 SENSOR = ["machine_id", "sensor_type"]
 
@@ -40,13 +41,14 @@ def first_writes(readings: DataFrame) -> DataFrame:
     """One reading per sensor and instant, the first one written, with its ``hour_start``.
 
     The readings are shuffled once, by machine and hour, so that aggregates and windows by ``hour_start`` need no
-    second shuffle and those by day only a small one.
+    second shuffle and those by day only a small one. They are counted first, since a task holds an entry in memory
+    for each of its readings.
     """
     instant, content = [*SENSOR, "reading_timestamp"], ["value", "is_anomaly_flagged"]
     return (
         thin_floods(readings.select(*instant, "reading_id", *content), instant, "reading_id")
         .withColumn("hour_start", floor_time("reading_timestamp", HOUR))
-        .repartition("machine_id", "hour_start")
+        .repartition(tasks_for(readings.sparkSession, readings.count()), "machine_id", "hour_start")
         .groupBy(*instant, "hour_start")
         .agg(*(F.min_by(name, "reading_id").alias(name) for name in content))
     )

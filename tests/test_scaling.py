@@ -13,6 +13,7 @@ from shopfloor.plans.lake import Lake, run_etl
 from shopfloor.sources.catalog import MACHINES, READINGS, STOPS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import DailyTable
+from shopfloor.streaming.breaches import LiveBreaches
 from shopfloor.warehouse.build import Warehouse
 from tests.rows import MORNING, after, contents, executed_plan, machine, reading, stop
 
@@ -77,3 +78,13 @@ def test_telemetry_goes_from_silver_to_its_fact_without_a_shuffle(spark, plant,
     assert contents(warehouse["fact_sensor_readings"], "reading_id", "machine_key") == [(1, 1), (2, None)]
     assert shuffles_into("fact_sensor_readings") == [0]
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_live_alarms_store_a_batch_with_one_shuffle(spark, plant, configure, tmp_path, shuffles_into, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    live = LiveBreaches(spark, f"{tmp_path}/live", Extracts(spark, plant({MACHINES: [machine()]})).raw(MACHINES))
+    for minutes in ([1, 1, 9], [5]):
+        live.apply(Extracts(spark, plant({READINGS: [reading(n, after(n), 90) for n in minutes]})).raw(READINGS))
+    assert contents(live.alarms.read(), "reading_count") == [3]
+    assert shuffles_into("live/sensor_readings") == [1, 1]
