@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.arithmetic import ratio, sample_stddev
 from shopfloor.ml.anomaly import WATCHED_SENSORS
-from shopfloor.operators.lookup import lookup
+from shopfloor.operators.lookup import broadcast_if_few, lookup
 from shopfloor.telemetry.readings import trusted, values_of
 
 # The 99th percentile of the chi-squared distribution, for one to four sensors.
@@ -27,9 +27,10 @@ MIN_DETERMINANT = 1e-6
 
 
 def moments(readings: DataFrame) -> DataFrame:
-    """One row per machine and instant, with a column per watched sensor."""
+    """One row per machine and instant, with a column per watched sensor. Grouping by hour too saves a shuffle."""
     values = (F.max(values_of(kind)).cast("double").alias(kind) for kind in WATCHED_SENSORS)
-    return trusted(readings, WATCHED_SENSORS).groupBy("machine_id", "reading_timestamp").agg(*values)
+    instants = trusted(readings, WATCHED_SENSORS).groupBy("machine_id", "hour_start", "reading_timestamp")
+    return instants.agg(*values).drop("hour_start")
 
 
 def fit(training: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def fit(training: DataFrame) -> DataFrame:
     """
     fitted = training.groupBy("machine_id").agg(*((F.count(kind) > 0).alias(f"has_{kind}") for kind in WATCHED_SENSORS))
     statistics = (
-        lookup(training, fitted, "machine_id")
+        lookup(training, broadcast_if_few(fitted), "machine_id")
         .where(_is_complete())
         .groupBy("machine_id")
         .agg(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shopfloor.ml import joint_baseline
 from shopfloor.operators import merge
 from shopfloor.plans import scorecard
 from shopfloor.plans.lake import Lake, run_etl
@@ -88,3 +89,10 @@ def test_live_alarms_store_a_batch_with_one_shuffle(spark, plant, configure, tmp
         live.apply(Extracts(spark, plant({READINGS: [reading(n, after(n), 90) for n in minutes]})).raw(READINGS))
     assert contents(live.alarms.read(), "reading_count") == [3]
     assert shuffles_into("live/sensor_readings") == [1, 1]
+
+
+def test_moments_need_no_shuffle_of_their_own(spark, plant):
+    rows = [reading(1), reading(2, value=3, sensor_type="vibration"), reading(3, after(60), 50)]
+    moments = joint_baseline.moments(Extracts(spark, plant({READINGS: rows})).raw(READINGS))
+    assert shuffles_in(executed_plan(moments)) == 1
+    assert contents(moments, "temperature", "vibration") == [(40, 3), (50, None)]
