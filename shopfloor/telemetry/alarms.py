@@ -10,7 +10,7 @@ from shopfloor.functions.columns import recode
 from shopfloor.functions.dates import HOUR, MINUTE, SECOND, elapsed
 from shopfloor.functions.measures import highest, lowest, row_count
 from shopfloor.operators.asof import asof_join
-from shopfloor.operators.lookup import lookup
+from shopfloor.operators.lookup import broadcast_if_few, lookup
 from shopfloor.operators.series import find_runs
 from shopfloor.telemetry.readings import MAX_SILENCE, SENSOR, trusted
 
@@ -45,7 +45,7 @@ def breach_runs(readings: DataFrame, machines: DataFrame) -> DataFrame:
         "pressure": F.abs(value - set_point) > set_point * F.lit(MAX_PRESSURE_DEVIATION),
         "power": value > F.col("rated_power") * F.lit(MAX_POWER),
     }
-    bases = machines.select("machine_id", "pressure_setpoint", "rated_power")
+    bases = broadcast_if_few(machines.select("machine_id", "pressure_setpoint", "rated_power"))
     watched = lookup(trusted(readings, LIMITED_SENSORS), bases, "machine_id")
     measures = {"reading_count": row_count(), "min_value": lowest(value), "max_value": highest(value)}
     is_breach = recode("sensor_type", breaches)

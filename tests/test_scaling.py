@@ -15,8 +15,9 @@ from shopfloor.sources.catalog import MACHINES, READINGS, STOPS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import DailyTable
 from shopfloor.streaming.breaches import LiveBreaches
+from shopfloor.telemetry import alarms
 from shopfloor.warehouse.build import Warehouse
-from tests.rows import MORNING, after, contents, executed_plan, machine, reading, stop
+from tests.rows import MORNING, after, contents, executed_plan, machine, reading, shuffled_rows, stop
 
 DAY = 24 * 60
 
@@ -96,3 +97,12 @@ def test_moments_need_no_shuffle_of_their_own(spark, plant):
     moments = joint_baseline.moments(Extracts(spark, plant({READINGS: rows})).raw(READINGS))
     assert shuffles_in(executed_plan(moments)) == 1
     assert contents(moments, "temperature", "vibration") == [(40, 3), (50, None)]
+
+
+def test_alarm_limits_are_looked_up_in_place_while_machines_are_few(spark, plant, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    rows = [reading(minute, after(minute), 90) for minute in range(100)]
+    source = Extracts(spark, plant({READINGS: rows, MACHINES: [machine()]}))
+    runs = alarms.sustained_breaches(source.raw(READINGS), source.raw(MACHINES))
+    assert shuffled_rows(runs) < 1.5 * len(rows)
+    assert contents(runs, "reading_count") == [100]
