@@ -15,7 +15,7 @@ from shopfloor.sources.catalog import INSPECTIONS, MACHINES, READINGS, STOPS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import DailyTable
 from shopfloor.streaming.breaches import LiveBreaches
-from shopfloor.telemetry import alarms
+from shopfloor.telemetry import alarms, precursors
 from shopfloor.warehouse.build import Warehouse
 from tests.rows import MORNING, after, contents, executed_plan, inspection, machine, reading, shuffled_rows, stop
 
@@ -114,3 +114,21 @@ def test_silver_drops_copies_in_the_shuffle_that_lays_out_its_files(spark, plant
     for spec in tables:
         assert lake.silver(spec).count() == 1
         assert shuffles_into(f"silver/{spec.name}") == [1]
+
+
+def readings_per_task(spark, summary) -> float:
+    """The share of ten million readings that the plan of a summary gives to each task."""
+    readings = spark.range(10_000_000).selectExpr(
+        "id AS reading_id",
+        "string(id % 100) AS machine_id",
+        "'temperature' AS sensor_type",
+        "timestamp_seconds(id) AS reading_timestamp",
+        "cast(40 AS decimal(14, 6)) AS value",
+        "false AS is_anomaly_flagged",
+    )
+    tasks = re.search(r"hour_start#\d+, (\d+)\), REPARTITION", executed_plan(summary(readings)))
+    return readings.count() / int(tasks[1])
+
+
+def test_pump_alerts_give_more_readings_more_tasks(spark):
+    assert readings_per_task(spark, precursors.coolant_pump_wear) <= 500_000
