@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.functions.dates import HOUR, floor_time, micros, micros_between, utc_date
-from shopfloor.operators.dedupe import drop_copies, newest_per_key
+from shopfloor.operators.dedupe import newest_per_key
 from shopfloor.operators.lookup import lookup
-from shopfloor.operators.merge import insert_if_absent, upsert
+from shopfloor.operators.merge import append_unseen, insert_if_absent, upsert
 from shopfloor.plans import bronze, silver
 from shopfloor.sources.catalog import READINGS
 from shopfloor.sources.folders import Scratch
@@ -90,7 +90,7 @@ def roll_up_hourly(
         with Scratch(counted.spark) as scratch:
             touched = _TouchedHours(batch, counted, scratch)
             touched.add_unseen([READINGS.key])
-            upsert(summary, touched.stored().groupBy(*_SENSOR_HOUR).agg(*value_statistics()), _SENSOR_HOUR)
+            upsert(summary, touched.statistics(), _SENSOR_HOUR)
 
     measurements = timely(readings.where(is_measurement()), lateness)
     needed = measurements.select(READINGS.key, *SENSOR, "reading_timestamp", "value", "is_anomaly_flagged")
@@ -122,12 +122,19 @@ class _TouchedHours:
         table.recover()
         table.schema = batch.schema
 
-    def stored(self) -> DataFrame:
-        return self._with_hour(self._table.read_parts(self._days)).join(self._hours, _SENSOR_HOUR, "left_semi")
+    def statistics(self) -> DataFrame:
+        """Summarising comes first, so that no readings are shuffled. Spark joins first if the hours are few."""
+        return self._touched(self._stored_days().groupBy(*_SENSOR_HOUR).agg(*value_statistics()))
 
     def add_unseen(self, keys: list[str]) -> None:
-        unseen = drop_copies(self._batch, keys).join(self.stored(), keys, "left_anti")
-        self._table.append(unseen.select(*self._batch.columns))
+        seen = self._touched(self._stored_days()) if self._table.exists() else None
+        append_unseen(self._table, self._batch, keys, seen)
+
+    def _stored_days(self) -> DataFrame:
+        return self._with_hour(self._table.read_parts(self._days))
+
+    def _touched(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hours, _SENSOR_HOUR, "left_semi")
 
     @staticmethod
     def _with_hour(readings: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from shopfloor.plans.lake import Lake, run_etl
 from shopfloor.sources.catalog import INSPECTIONS, MACHINES, READINGS, STOPS
 from shopfloor.sources.extracts import Extracts
 from shopfloor.sources.tables import DailyTable
+from shopfloor.streaming import feeds
+from shopfloor.streaming.app import Streams
 from shopfloor.streaming.breaches import LiveBreaches
 from shopfloor.telemetry import alarms, precursors
 from shopfloor.warehouse.build import Warehouse
@@ -132,3 +134,13 @@ def readings_per_task(spark, summary) -> float:
 
 def test_pump_alerts_give_more_readings_more_tasks(spark):
     assert readings_per_task(spark, precursors.coolant_pump_wear) <= 500_000
+
+
+def test_the_hourly_rollup_stores_a_batch_with_one_shuffle(spark, plant, tmp_path, shuffles_into):
+    streams = Streams(spark, f"{tmp_path}/inbox", f"{tmp_path}/target")
+    for ids in ([1, 1, 3], [2]):
+        batch = Extracts(spark, plant({READINGS: [reading(n, value=n) for n in ids]})).raw(READINGS)
+        batch.write.parquet(f"{tmp_path}/inbox/{READINGS.name}", mode="append")
+        feeds.run(streams.hourly_rollup())
+    assert contents(streams.hourly_summary.read(), "reading_count", "mean_value") == [(3, 2)]
+    assert shuffles_into("counted/sensor_readings") == [1, 1]
