@@ -144,3 +144,7 @@ def test_the_hourly_rollup_stores_a_batch_with_one_shuffle(spark, plant, tmp_pat
         feeds.run(streams.hourly_rollup())
     assert contents(streams.hourly_summary.read(), "reading_count", "mean_value") == [(3, 2)]
     assert shuffles_into("counted/sensor_readings") == [1, 1]
+
+
+def test_bearing_alerts_give_more_readings_more_tasks(spark):
+    assert readings_per_task(spark, precursors.bearing_wear) <= 500_000
