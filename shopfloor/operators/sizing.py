@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
@@ -24,6 +24,18 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(2, busy, ceil(row_count / MAX_ROWS_PER_TASK))
 
 
+def repartition_by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by keys into tasks of bounded size. Spark may merge partitions only if all rows fit one task.
+
+    There are no fewer partitions than the session's, since a later join on those keys would shuffle the rows again.
+    """
+    spark, row_count = rows.sparkSession, rows.count()
+    if row_count <= MAX_ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks_for(spark, row_count), usual), *keys)
+
+
 @contextmanager
 def scans_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
     """Within the block, read files in ``tasks_for`` so many rows, unless the session has chosen a number itself."""

@@ -12,7 +12,7 @@ from shopfloor.functions.dates import HOUR, MINUTE, SECOND, elapsed, floor_time
 from shopfloor.operators.dedupe import newest_per_key, thin_floods
 from shopfloor.operators.lookup import lookup
 from shopfloor.operators.series import find_gaps
-from shopfloor.operators.sizing import tasks_for
+from shopfloor.operators.sizing import repartition_by_size
 
 SENSOR = ["machine_id", "sensor_type"]
 
@@ -48,7 +48,7 @@ def first_writes(readings: DataFrame) -> DataFrame:
     return (
         thin_floods(readings.select(*instant, "reading_id", *content), instant, "reading_id")
         .withColumn("hour_start", floor_time("reading_timestamp", HOUR))
-        .repartition(tasks_for(readings.sparkSession, readings.count()), "machine_id", "hour_start")
+        .transform(repartition_by_size, "machine_id", "hour_start")
         .groupBy(*instant, "hour_start")
         .agg(*(F.min_by(name, "reading_id").alias(name) for name in content))
     )
